@@ -69,16 +69,14 @@ class GroupAggregate:
 
 @dataclass(frozen=True)
 class Neighbour:
-    """The value at an offset in the group, -1 being the row before. The order must begin with the group."""
+    """The value at an offset in the group, -1 being the row before, or null. The order must begin with the group."""
 
     value: ColumnOrName
     offset: int
     within: Sequence[str] = ()
-    default: object = None
 
     def inside_block(self, name: str, rows: WindowSpec) -> Column:
-        shift = F.lag if self.offset < 0 else F.lead
-        return shift(self.value, abs(self.offset), self.default).over(rows)
+        return F.lead(self.value, self.offset).over(rows)
 
 
 @dataclass(frozen=True)

@@ -4,8 +4,19 @@ from collections.abc import Iterable
 from functools import reduce
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 
 def union_all(tables: Iterable[DataFrame]) -> DataFrame:
     """All rows of all tables, matched by column name. A column that a table lacks is null in its rows."""
     return reduce(lambda rows, more: rows.unionByName(more, allowMissingColumns=True), tables)
+
+
+def compare_sets(**tables: DataFrame) -> DataFrame:
+    """Every distinct row of the tables, with one boolean per keyword that says whether that table has it.
+
+    Null equals null. The union, the intersection and every difference are filters on this one shuffle.
+    """
+    tagged = union_all(rows.withColumn("_table", F.lit(name)) for name, rows in tables.items())
+    found_in = (F.bool_or(F.col("_table") == name).alias(name) for name in tables)
+    return tagged.groupBy(*tagged.drop("_table").columns).agg(*found_in)

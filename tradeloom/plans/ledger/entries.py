@@ -1,38 +1,18 @@
 """The four kinds of ledger line in one shape: indirect sales (IS) and returns (IR), direct ones (DS, G2)."""
 
-from datetime import date, timedelta
-from typing import NamedTuple, Self
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tradeloom.functions.dates import on_days, week_number, week_start
 from tradeloom.plans.ledger.direct import PIECES, direct_lines
-from tradeloom.plans.ledger.indirect import account_returns, account_sales
+from tradeloom.plans.ledger.indirect import account_returns, account_sales, sale_amount
+from tradeloom.plans.periods import Weeks
 from tradeloom.plans.trade import DISCOUNTS, INVOICE_KEY
 from tradeloom.sources.schemas import MONEY_TOTAL
 
-_SATURDAY = 6
 _INDIRECT_DETAILS = ("line_id", "account_list", "retailer_code", "category", "rate", *DISCOUNTS)
 
 
-class Weeks(NamedTuple):
-    """Whole reporting weeks, from a Sunday (or from the very start) to a Saturday."""
-
-    first_day: date | None
-    last_day: date
-
-    @classmethod
-    def ended_by(cls, as_of: date, *, last_only: bool = False) -> Self:
-        """All weeks that ended on or before a day, or only the last of them."""
-        last_day = as_of - timedelta(days=(as_of.isoweekday() - _SATURDAY) % 7)
-        return cls(last_day - timedelta(days=6) if last_only else None, last_day)
-
-    def include(self, week: str) -> bool:
-        """Whether the week that starts on this ISO date is one of them."""
-        return (self.first_day or date.min).isoformat() <= week <= self.last_day.isoformat()
-
-
 def _as_entries(lines: DataFrame, *details: str) -> DataFrame:
     return lines.withColumn("week_start", week_start("line_date")).select(
         *INVOICE_KEY,
@@ -55,7 +35,7 @@ def indirect_sales_entries(
 ) -> DataFrame:
     """The IS lines, valued at the selling rate plus tax."""
     sales = account_sales(trade_lines.where(on_days("doc_date", *weeks)), retailers, skus, counted=counted)
-    valued = sales.withColumns({"sale_flag": F.lit("IS"), "amount": F.col("qty") * F.col("rate") + F.col("tax")})
+    valued = sales.withColumns({"sale_flag": F.lit("IS"), "amount": sale_amount()})
     renamed = valued.withColumnsRenamed({"doc_date": "line_date", "qty": "pieces"})
     return _as_entries(renamed, *_INDIRECT_DETAILS, "invoice_amount", "opens_invoice")
 

@@ -12,9 +12,16 @@ from tradeloom.operators.mutations import update_where
 from tradeloom.operators.selection import mark_first_per_key
 from tradeloom.plans.periods import DEFAULT_AS_OF, business_day, business_month, with_calendar
 from tradeloom.plans.products import of_known_products
-from tradeloom.plans.trade import INVOICE_KEY, RETAILER_KEY, of_kind
+from tradeloom.plans.trade import INVOICE_KEY, RETAILER_KEY, money_total, of_kind
 from tradeloom.sources.tables import read_tables
 
+_RETURN_FIGURES = ("sku_id", "pieces", "rate", "tax", "net_rate", "confirmed")
+
+
+def sale_amount() -> Column:
+    """What a sales line is worth in the ledger: its pieces at the selling rate, plus tax."""
+    return F.col("qty") * F.col("rate") + F.col("tax")
+
 
 def confirmed() -> Column:
     """A master's ``confirm_flag`` as the ledger shows it: C becomes Y, U becomes N, and others stay."""
@@ -80,6 +87,32 @@ def ledger_indirect_sales(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def ledger_indirect_returns(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Returns from key and transferred accounts by reporting week, with pieces and tax negated."""
+    return account_returns(*read_tables(spark, data_dir, "trade_lines", "retailers", "skus")).select(
+        "line_id",
+        "account_list",
+        week_start("doc_date").alias("week_start"),
+        *RETAILER_KEY,
+        "doc_no",
+        *_RETURN_FIGURES,
+    )
+
+
+def accounts_on_both_lists(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Retailers that are both key and transferred accounts, and the sales that the ledger so counts twice."""
+    trade_lines, retailers, skus = read_tables(spark, data_dir, "trade_lines", "retailers", "skus")
+    doubled = retailers.where(is_set("key_account", "account_active", "transferred"))
+    sales = (
+        of_known_products(of_kind(trade_lines, "sale"), skus)
+        .groupBy(*RETAILER_KEY)
+        .agg(F.count("*").alias("line_count"), money_total(sale_amount()).alias("amount"))
+    )
+    return doubled.join(sales, RETAILER_KEY, "left").select(
+        "retailer_id", *RETAILER_KEY, or_zero("line_count").alias("line_count"), or_zero("amount").alias("amount")
+    )
+
+
 def monthly_returns(
     spark: SparkSession, data_dir: str, *, as_of: date = DEFAULT_AS_OF, last_month_only: bool = False
 ) -> DataFrame:
@@ -94,16 +127,5 @@ def monthly_returns(
     )
     lines = with_calendar(trade_lines, closed_days, month=last_closed if last_month_only else None)
     return account_returns(lines, retailers, skus).select(
-        "line_id",
-        "account_list",
-        "period_start",
-        "period_end",
-        *RETAILER_KEY,
-        "category",
-        "sku_id",
-        "pieces",
-        "rate",
-        "tax",
-        "net_rate",
-        "confirmed",
+        "line_id", "account_list", "period_start", "period_end", *RETAILER_KEY, "category", *_RETURN_FIGURES
     )

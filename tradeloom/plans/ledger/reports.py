@@ -6,11 +6,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tradeloom.operators.joins import lookup
-from tradeloom.plans.ledger.entries import Weeks, direct_entries, indirect_sales_entries
-from tradeloom.plans.periods import DEFAULT_AS_OF
+from tradeloom.plans.ledger.entries import direct_entries, indirect_sales_entries
+from tradeloom.plans.periods import DEFAULT_AS_OF, Weeks
 from tradeloom.plans.staff.people import display_name
 from tradeloom.plans.trade import money_total
-from tradeloom.sources.tables import read_tables
+from tradeloom.sources.tables import read_table, read_tables
 
 
 def control_totals(ledger: DataFrame) -> DataFrame:
@@ -54,8 +54,12 @@ def ledger_control_totals(spark: SparkSession, data_dir: str, *, as_of: date = D
     return control_totals(indirect.unionByName(direct, allowMissingColumns=True))
 
 
+def rep_sales_details(spark: SparkSession, data_dir: str, *, as_of: date = DEFAULT_AS_OF) -> DataFrame:
+    """Each representative's weekly key-account sales, distributor by distributor, straight from the inputs."""
+    trade_lines, retailers, skus = read_tables(spark, data_dir, "trade_lines", "retailers", "skus")
+    return rep_details(indirect_sales_entries(trade_lines, retailers, skus, Weeks.ended_by(as_of)), retailers)
+
+
 def rep_sales_summary(spark: SparkSession, data_dir: str, *, as_of: date = DEFAULT_AS_OF) -> DataFrame:
     """Credit each representative with the weekly key-account sales of the distributors they serve."""
-    trade_lines, retailers, skus, staff = read_tables(spark, data_dir, "trade_lines", "retailers", "skus", "staff")
-    sales = indirect_sales_entries(trade_lines, retailers, skus, Weeks.ended_by(as_of))
-    return rep_headers(rep_details(sales, retailers), staff)
+    return rep_headers(rep_sales_details(spark, data_dir, as_of=as_of), read_table(spark, data_dir, "staff"))

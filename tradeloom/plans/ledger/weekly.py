@@ -6,9 +6,9 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tradeloom.plans.ledger.entries import Weeks, direct_entries, indirect_return_entries, indirect_sales_entries
+from tradeloom.plans.ledger.entries import direct_entries, indirect_return_entries, indirect_sales_entries
 from tradeloom.plans.ledger.reports import control_totals, rep_details, rep_headers
-from tradeloom.plans.periods import DEFAULT_AS_OF
+from tradeloom.plans.periods import DEFAULT_AS_OF, Weeks
 from tradeloom.plans.trade import INVOICE_KEY
 from tradeloom.session import run_together
 from tradeloom.sources.literals import literal_rows

@@ -1,6 +1,6 @@
-"""The business calendar, whose months are four or five Sunday-to-Saturday weeks."""
+"""Reporting weeks, which run from Sunday to Saturday, and business months, which are four or five of them."""
 
-from datetime import date
+from datetime import date, timedelta
 from typing import NamedTuple, Self
 
 from pyspark.sql import Column, DataFrame
@@ -13,6 +13,25 @@ from tradeloom.operators.joins import lookup
 # No job reads the clock, so that any run can be repeated. This is the day used when none is passed.
 DEFAULT_AS_OF = date(2019, 11, 20)
 
+_SATURDAY = 6
+
+
+class Weeks(NamedTuple):
+    """Whole reporting weeks, from a Sunday (or from the very start) to a Saturday."""
+
+    first_day: date | None
+    last_day: date
+
+    @classmethod
+    def ended_by(cls, as_of: date, *, last_only: bool = False) -> Self:
+        """All weeks that ended on or before a day, or only the last of them."""
+        last_day = as_of - timedelta(days=(as_of.isoweekday() - _SATURDAY) % 7)
+        return cls(last_day - timedelta(days=6) if last_only else None, last_day)
+
+    def include(self, week: str) -> bool:
+        """Whether the week that starts on this ISO date is one of them."""
+        return (self.first_day or date.min).isoformat() <= week <= self.last_day.isoformat()
+
 
 class BusinessMonth(NamedTuple):
     year: int

@@ -13,8 +13,7 @@ from pyspark.sql import functions as F
 from tradeloom.functions.columns import or_zero
 from tradeloom.functions.dates import on_days, week_start
 from tradeloom.operators.joins import for_each_listed
-from tradeloom.plans.ledger.entries import Weeks
-from tradeloom.plans.periods import DEFAULT_AS_OF
+from tradeloom.plans.periods import DEFAULT_AS_OF, Weeks
 from tradeloom.plans.trade import of_kind
 from tradeloom.sources.scratch import freeze
 from tradeloom.sources.store import TableStore

@@ -13,7 +13,7 @@ from tradeloom.operators.selection import first_per_key
 from tradeloom.plans.periods import DEFAULT_AS_OF, BusinessDay, business_day, business_month
 from tradeloom.plans.replenishment.scope import Scope
 from tradeloom.plans.trade import STOCK_KEY, of_kind
-from tradeloom.sources.tables import read_table
+from tradeloom.sources.tables import read_table, read_tables
 
 # Trade peaks towards the end of a business month, so these weeks carry extra stock.
 UPLIFT_COLUMNS = {4: "w4_pct", 5: "w5_pct", 6: "w6_pct"}
@@ -49,6 +49,14 @@ def with_target_stock(lines: DataFrame, scope: Scope, today: BusinessDay) -> Dat
     )
 
 
+def effective_overrides(spark: SparkSession, data_dir: str, *, as_of: date = DEFAULT_AS_OF) -> DataFrame:
+    """The planning override in force for each distributor and product that has one."""
+    plan_inputs, calendar = read_tables(spark, data_dir, "plan_inputs", "business_calendar")
+    return overrides_in_force(plan_inputs, business_day(calendar, as_of)).select(
+        *STOCK_KEY, "input_id", "biz_year", "biz_month", "avg_daily_qty", "target_pieces", "safety_days"
+    )
+
+
 def target_stock(spark: SparkSession, data_dir: str, *, as_of: date = DEFAULT_AS_OF) -> DataFrame:
     """Target stock per due distributor and planning product."""
     scope = Scope.read(spark, data_dir, as_of)

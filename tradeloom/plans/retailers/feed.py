@@ -8,7 +8,8 @@ from tradeloom.operators.selection import first_per_key
 INSERT, UPDATE, DELETE = "I", "U", "D"
 
 CHANGE_ORDER = ["created_at", "change_id"]
-AUDITED_COLUMNS = ["retailer_name", "email", "mobile", "status"]
+CONTACT_COLUMNS = ["retailer_name", "email", "mobile"]
+AUDITED_COLUMNS = [*CONTACT_COLUMNS, "status"]
 IMAGE_COLUMNS = ["distributor_id", "retailer_code", *AUDITED_COLUMNS]
 
 

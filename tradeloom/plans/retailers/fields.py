@@ -26,6 +26,19 @@ def retailer_text_fields(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def retailer_label_fields(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What printed labels and file names need from each retailer's name."""
+    name = text.blank_to_null(text.unquote_name(F.trim("retailer_name"), '"'))
+    return read_table(spark, data_dir, "retailers").select(
+        "retailer_id",
+        text.from_code_point(text.first_code_point(F.upper(name))).alias("initial"),
+        position_of("[0-9]", name).alias("first_digit_at"),
+        F.translate(F.lower(name), " /\\", "---").alias("slug"),
+        F.repeat(F.lit("="), F.length(name)).alias("underline"),
+        text.quote_name(name, '"').alias("quoted_name"),
+    )
+
+
 def convert_typed_text(spark: SparkSession, data_dir: str) -> DataFrame:
     """Credit limits and opening dates as a number and a time, and whether narrow date types can hold the time."""
     typed = F.trim("opened_on")

@@ -10,7 +10,7 @@ from tradeloom.operators.mutations import MERGE_ACTION, after_merge, merge, shap
 from tradeloom.operators.ordering import OrderedRows
 from tradeloom.operators.selection import drop_duplicates, first_per_key
 from tradeloom.operators.sequences import NumberSequence
-from tradeloom.plans.retailers.feed import CHANGE_ORDER, IMAGE_COLUMNS, INSERT, surviving_images
+from tradeloom.plans.retailers.feed import CHANGE_ORDER, CONTACT_COLUMNS, IMAGE_COLUMNS, INSERT, surviving_images
 from tradeloom.plans.trade import RETAILER_KEY
 from tradeloom.sources.schemas import require_schema
 from tradeloom.sources.scratch import freeze
@@ -26,7 +26,6 @@ LAST_RETAILER_ID = "last_retailer_id"
 NEW_RETAILERS_SCHEMA = """
     change_id bigint, distributor_id bigint, retailer_code string, retailer_name string,
     email string, mobile string, status int, created_at timestamp_ntz"""
-CONTACT_COLUMNS = ("retailer_name", "email", "mobile")
 
 
 def merge_retailers(store: TableStore, source: DataFrame) -> DataFrame:

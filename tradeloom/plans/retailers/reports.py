@@ -8,6 +8,8 @@ from tradeloom.functions.columns import first_that_applies, holds, or_zero
 from tradeloom.functions.text import fold, sound_code, sound_likeness
 from tradeloom.operators.joins import lookup
 from tradeloom.operators.selection import latest_rows, top_per_key
+from tradeloom.operators.sets import compare_sets
+from tradeloom.plans.retailers.feed import CONTACT_COLUMNS
 from tradeloom.plans.trade import RETAILER_KEY
 from tradeloom.sources.scratch import freeze
 from tradeloom.sources.tables import read_tables
@@ -46,6 +48,13 @@ def retailer_status_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     return counts
 
 
+def contact_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every distinct contact, ignoring case and trailing spaces, and whether the master and the feed have it."""
+    contact = [fold(name).alias(name) for name in CONTACT_COLUMNS]
+    master, feed = read_tables(spark, data_dir, "retailers", "retailer_feed")
+    return compare_sets(in_master=master.select(*contact), in_feed=feed.select(*contact))
+
+
 def sound_alike_retailers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Match each incoming name by sound against the other shops of its distributor.
 

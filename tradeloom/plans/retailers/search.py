@@ -1,10 +1,11 @@
 """Searching retailers by optional criteria. Criteria become literals in a plan, so none can act as query text."""
 
+import json
 import logging
 from collections.abc import Sequence
 from dataclasses import dataclass
 from datetime import date
-from typing import NamedTuple
+from typing import NamedTuple, Self
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -32,6 +33,13 @@ class Criteria:
     created_from: date | None = None
     created_to: date | None = None
 
+    @classmethod
+    def parse(cls, text: str) -> Self:
+        """Read criteria from a JSON object such as {"name_like": "r%", "created_from": "2016-07-01"}."""
+        given = json.loads(text)
+        days = {name: date.fromisoformat(given[name]) for name in ("created_from", "created_to") if given.get(name)}
+        return cls(**given | days)
+
     def condition(self) -> Column:
         def among(column: str, values: Sequence[str]) -> Column:
             return fold(column).isin([fold(F.lit(value)) for value in values])

@@ -101,3 +101,11 @@ def approx_retailer_reach(spark: SparkSession, data_dir: str) -> DataFrame:
             F.hll_sketch_estimate(F.hll_union_agg("retailers")).alias("reach"),
         )
     )
+
+
+def product_sales_totals(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The pieces sold of every product, and when it last sold; both null for one that never did."""
+    skus, trade_lines = read_tables(spark, data_dir, "skus", "trade_lines")
+    sold = of_kind(trade_lines, "sale").groupBy("sku_id")
+    totals = sold.agg(F.sum("qty").alias("qty_sold"), F.max("doc_date").alias("last_sale_date"))
+    return skus.select("sku_id", "sku_name").join(totals, "sku_id", "left")

@@ -31,6 +31,19 @@ def document_date_fields(spark: SparkSession, data_dir: str, *, credit_months: i
     )
 
 
+def load_time_fields(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each line's load time as a day and a time of day, and rounded to what narrower time types can hold."""
+    steps = {"to_millisecond": timedelta(milliseconds=1), "to_second": timedelta(seconds=1)}
+    return read_table(spark, data_dir, "trade_lines").select(
+        "line_id",
+        F.to_date("created_at").alias("load_day"),
+        F.make_date(F.year("created_at"), F.month("created_at"), F.lit(1)).alias("load_month"),
+        F.dayofmonth(dates.month_end("created_at")).alias("days_in_month"),
+        dates.time_of_day("created_at").cast("decimal(11,6)").alias("seconds_into_day"),
+        *(dates.round_time("created_at", step).alias(name) for name, step in steps.items()),
+    )
+
+
 def localized_document_dates(
     spark: SparkSession, data_dir: str, *, cultures: Sequence[str] = ("en-US", "nb-NO", "zu-ZA")
 ) -> DataFrame:

@@ -22,8 +22,8 @@ def invoice_history_windows(spark: SparkSession, data_dir: str) -> DataFrame:
     valued = invoices(read_table(spark, data_dir, "trade_lines")).withColumn("gross", or_zero("gross"))
     distributor, in_turn = ["distributor_id"], F.struct("row_no", "gross")
     history = OrderedRows.of(valued, ["distributor_id", "invoice_date", "doc_no"]).with_windows(
-        previous_gross=Neighbour("gross", -1, distributor, NO_NEIGHBOUR),
-        second_next_gross=Neighbour("gross", 2, distributor, NO_NEIGHBOUR),
+        previous_gross=Neighbour("gross", -1, distributor),
+        second_next_gross=Neighbour("gross", 2, distributor),
         first=GroupAggregate(F.min, in_turn, distributor),
         last=GroupAggregate(F.max, in_turn, distributor),
         day_last=GroupAggregate(F.max, in_turn, [*distributor, "invoice_date"]),
@@ -32,7 +32,7 @@ def invoice_history_windows(spark: SparkSession, data_dir: str) -> DataFrame:
         min_gross=GroupAggregate(F.min, "gross", distributor),
         max_gross=GroupAggregate(F.max, "gross", distributor),
     )
-    return history.select(
+    return history.fillna(NO_NEIGHBOUR, ["previous_gross", "second_next_gross"]).select(
         *valued.columns,
         "previous_gross",
         "second_next_gross",

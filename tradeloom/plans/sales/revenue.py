@@ -88,3 +88,21 @@ def sell_in_vs_sell_out(spark: SparkSession, data_dir: str) -> DataFrame:
     side = first_that_applies({"in_only": F.col("sell_out").isNull(), "out_only": F.col("sell_in").isNull()}, "both")
     gap = (or_zero("sell_in") - or_zero("sell_out")).cast(MONEY_TOTAL)
     return sell_in.join(sell_out, _MONTHLY_KEY, "full").withColumns({"side": side, "gap": gap})
+
+
+def business_month_sales(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each business month's first and last day, and its sales beside those of the month before."""
+    trade_lines, calendar = read_tables(spark, data_dir, "trade_lines", "business_calendar")
+    daily = of_kind(trade_lines, "sale").groupBy(F.col("doc_date").alias("cal_date"))
+    months = (
+        calendar.join(daily.agg(F.count("*").alias("line_count"), F.sum("gross").alias("gross")), "cal_date", "left")
+        .groupBy("biz_year", "biz_month")
+        .agg(
+            F.min("cal_date").alias("period_start"),
+            F.max("cal_date").alias("period_end"),
+            F.sum(or_zero("line_count")).alias("line_count"),
+            money_total("gross").alias("gross"),
+        )
+    )
+    before = months.select(F.date_add("period_end", 1).alias("period_start"), F.col("gross").alias("previous_gross"))
+    return months.join(before, "period_start", "left").select(*months.columns, "previous_gross")

@@ -11,6 +11,7 @@ from tradeloom.functions.dates import boundaries_crossed
 from tradeloom.functions.numbers import int_div, whole_percent
 from tradeloom.functions.text import fold
 from tradeloom.operators.joins import lookup
+from tradeloom.operators.ordering import GroupAggregate, OrderedRows, RunningSum
 from tradeloom.operators.selection import highest_values
 from tradeloom.plans.periods import DEFAULT_AS_OF
 from tradeloom.sources.tables import read_table
@@ -62,3 +63,27 @@ def nth_highest_salary(spark: SparkSession, data_dir: str, *, places: Sequence[i
     salaries = highest_values(in_scopes, ["peers"], "salary", max(places), place="nth")
     earners = lookup(in_scopes, salaries.where(F.col("nth").isin(*places)), ["peers", "salary"], "inner")
     return earners.select("scope", "staff_id", "nth", "department", "salary")
+
+
+def salary_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each salary beside its department's figures, with its rank there and the payroll from the top down to it."""
+    paid = _payroll(spark, data_dir).select("staff_id", "department", "salary").dropna(subset="salary")
+    department = ["department"]
+    compared = OrderedRows.of(paid, ["department", F.desc("salary"), "staff_id"]).with_windows(
+        paid_count=GroupAggregate(F.sum, F.lit(1), department),
+        total_salary=GroupAggregate(F.sum, "salary", department),
+        min_salary=GroupAggregate(F.min, "salary", department),
+        max_salary=GroupAggregate(F.max, "salary", department),
+        running_payroll=RunningSum("salary", department),
+        department_starts=GroupAggregate(F.min, "row_no", department),
+        salary_starts=GroupAggregate(F.min, "row_no", [*department, "salary"]),
+    )
+    return compared.select(
+        *paid.columns,
+        "paid_count",
+        int_div("total_salary", F.col("paid_count")).alias("avg_salary"),
+        "min_salary",
+        "max_salary",
+        (F.col("salary_starts") - F.col("department_starts") + 1).alias("salary_rank"),
+        "running_payroll",
+    )

@@ -5,8 +5,9 @@ from datetime import date
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tradeloom.functions.dates import age
+from tradeloom.functions.dates import age, boundaries_crossed
 from tradeloom.operators.hierarchy import trace_to_roots
+from tradeloom.operators.joins import lookup
 from tradeloom.plans.periods import DEFAULT_AS_OF
 from tradeloom.sources.tables import read_table
 
@@ -30,6 +31,19 @@ def staff_ages(spark: SparkSession, data_dir: str, *, as_of: date = DEFAULT_AS_O
     return ages.withColumn("age_text", F.when(F.col("age_years").isNotNull(), in_words))
 
 
+def recent_hires(spark: SparkSession, data_dir: str, *, as_of: date = DEFAULT_AS_OF, months: int = 12) -> DataFrame:
+    """Who was hired in this calendar month so far or in the ``months`` before it, and who manages them."""
+    staff = read_table(spark, data_dir, "staff")
+    since = {f"{unit}s_since": boundaries_crossed(unit, "hired_on", F.lit(as_of)) for unit in ("month", "day")}
+    hires = (
+        staff.select("staff_id", display_name().alias("display_name"), "hired_on", "manager_id")
+        .withColumns(since)
+        .where((F.col("hired_on") <= as_of) & (F.col("months_since") <= months))
+    )
+    managers = staff.select(F.col("staff_id").alias("manager_id"), display_name().alias("manager_name"))
+    return lookup(hires, managers, "manager_id")
+
+
 def reporting_chain(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every employee's top manager, the steps up to them, and the number of people below the employee."""
     traced = trace_to_roots(read_table(spark, data_dir, "staff"), "staff_id", "manager_id")
