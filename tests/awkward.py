@@ -76,7 +76,7 @@ class _Dice(random.Random):
 def write_awkward_tables(folder: Path, seed: int) -> str:
     dice = _Dice(seed)
     among, flag, list_of = dice.among, dice.flag, dice.list_of
-    distributors, skus, staff, retailers = 14, 16, 80, 90
+    distributors, skus, staff, retailers = 30, 60, 80, 180
 
     def stock_key() -> dict:
         return {"distributor_id": dice.key(distributors), "sku_id": dice.key(skus)}
@@ -141,7 +141,7 @@ def write_awkward_tables(folder: Path, seed: int) -> str:
             "distributor_name": among(NAMES),
             "region_code": among(["R1", "R1", "R2", "a/b=c%", ""]),
             "zone_code": among(ZONES),
-            "territory_code": among(TERRITORIES),
+            "territory_code": among([*TERRITORIES, f"T{key}"]),
             "state_code": among(STATES),
             "plant_state": among(STATES),
             "channel": among(CHANNELS),
@@ -150,7 +150,7 @@ def write_awkward_tables(folder: Path, seed: int) -> str:
             "direct_account": flag(),
             "confirm_flag": among(["C", "U", "X", "c"]),
             "outstanding": among(MONEY),
-            "order_dates": list_of(lambda: dice.choice(DAYS[:3]), 6),
+            "order_dates": list_of(lambda: dice.choice(DAYS[:3]), 9),
         }
 
     def person(key: int) -> dict:
@@ -167,7 +167,7 @@ def write_awkward_tables(folder: Path, seed: int) -> str:
             "born_on": born_on,
             "hired_on": among([*DAYS, date(1999, 2, 28), date(2009, 11, 20), date(2013, 12, 1), date(2021, 1, 1)]),
             "deleted": among(["N", "F", "n", "Y", "y ", " Y"]),
-            "territory_code": among(TERRITORIES),
+            "territory_code": among([*TERRITORIES, f"T{dice.key(distributors)}"]),
             "claims_territory": among(TERRITORIES),
             "roles": list_of(lambda: dice.choice(["rep", "REP ", " rep", "lead", ""]), 4),
             "geo_mappings": list_of(
@@ -272,7 +272,7 @@ def write_awkward_tables(folder: Path, seed: int) -> str:
             "run_id": among([1, 2, 2]),
             "biz_year": among([2018, 2019, 2019, 2019, 2020]),
             "biz_month": among([10, 11, 11, 11, 12]),
-            "target_pieces": among([0, 0, 45, -9]),
+            "target_pieces": among([0, 0, 450, 33, -9]),
             **{name: dice.pieces() for name in figures},
             "unit": among(UNITS),
         }
@@ -321,11 +321,11 @@ def write_awkward_tables(folder: Path, seed: int) -> str:
         distributors=table(distributor, distributors),
         staff=table(person, staff),
         retailers=table(lambda key: retailer(key, shops[key]), retailers),
-        retailer_feed=table(change, 300, repeats=60),
+        retailer_feed=table(change, 500, repeats=60),
         trade_lines=table(trade_line, 1200, spaced=2**40 + 1),
         billing_lines=table(billing_line, 500, repeats=60),
         stock_reports=table(stock_report, 700),
-        plan_inputs=table(plan_input, 1500),
+        plan_inputs=table(plan_input, 9000),
         claim_lines=table(claim_line, 120),
         inbox_records=table(inbox_record, 900),
         customer=table(lambda key: {"c_custkey": key, "c_name": among(NAMES), "c_nationkey": among([1, 2, 3])}, 20),

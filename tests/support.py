@@ -1,8 +1,9 @@
 """Building small input folders, and comparing results."""
 
+import io
 import math
 from collections.abc import Iterator
-from contextlib import contextmanager
+from contextlib import contextmanager, redirect_stdout
 from datetime import date, timedelta
 from functools import cache
 from pathlib import Path
@@ -10,25 +11,63 @@ from pathlib import Path
 import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
+import pytest
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 
+from tradeloom.sources.files import Folder
 from tradeloom.sources.schemas import TABLES, as_struct
 
 NO_BROADCAST = {"spark.sql.autoBroadcastJoinThreshold": "-1"}
 NO_COALESCING = {"spark.sql.adaptive.coalescePartitions.enabled": "false"}
 
+# A session as unlike the default as can be: joins take their large-scale path, sorts span many
+# partitions, clocks skip and repeat an hour, and errors turn into nulls.
+UNUSUAL_SESSION = {
+    **NO_BROADCAST,
+    **NO_COALESCING,
+    "spark.sql.shuffle.partitions": "3",
+    "spark.sql.session.timeZone": "America/Los_Angeles",
+    "spark.sql.ansi.enabled": "false",
+}
+
 
 @contextmanager
 def settings(spark: SparkSession, changed: dict[str, str]) -> Iterator[None]:
-    before = {key: spark.conf.get(key) for key in changed}
+    before = {key: spark.conf.get(key, None) for key in changed}
     for key, value in changed.items():
         spark.conf.set(key, value)
     try:
         yield
     finally:
         for key, value in before.items():
-            spark.conf.set(key, value)
+            spark.conf.unset(key)
+            if value is not None:
+                spark.conf.set(key, value)
+
+
+@contextmanager
+def stopped_before_publishing() -> Iterator[None]:
+    """Expect the job in the block to die after writing its files, just before they would become visible."""
+
+    def die(*_: object) -> None:
+        raise KeyboardInterrupt
+
+    with pytest.MonkeyPatch.context() as patch, pytest.raises(KeyboardInterrupt):
+        patch.setattr(Folder, "publish_text", die)
+        yield
+
+
+def plan_of(rows: DataFrame, mode: str = "simple") -> str:
+    with redirect_stdout(io.StringIO()) as printed:
+        rows.explain(mode)
+    return printed.getvalue()
+
+
+def largest_partition_share(rows: DataFrame) -> float:
+    sizes = values_of(rows.groupBy(F.spark_partition_id()).count(), "count")
+    return max(sizes) / sum(sizes)
 
 
 def calendar_rows() -> list[dict]:

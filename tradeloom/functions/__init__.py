@@ -1 +1 @@
-"""Column expressions, all built from Spark's own functions, for rules that no single one of them gives."""
+"""Column expressions for rules that no single built-in function gives."""

@@ -1,56 +1,39 @@
-"""Reading text fields out of a column of XML documents, some of which may be broken."""
+"""Reading text fields out of a column of XML documents, some of which may be broken.
 
-from collections.abc import Iterable, Mapping
-
-from pyspark.sql import Column, DataFrame
-from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, StringType, StructField, StructType
-
-from tradeloom.functions.columns import holds
-
-_PROLOG = r"\A\x{feff}?(<\?xml\s[^>]*\?>)?(\s*<!DOCTYPE\s[^>\[]*>)?"
-_WHITE_SPACE = " \t\r\n"
-_OPTIONS = {"columnNameOfCorruptRecord": "broken", "wildcardColName": "others", "valueTag": "loose_text"}
+This needs a real parser: Spark's ``xpath`` functions fail the job on a broken document, and ``from_xml``
+accepts any root, ignores whatever follows it and matches element names regardless of case.
+"""
 
+from collections.abc import Mapping
+from xml.etree import ElementTree
 
-def _element_schema(paths: Iterable[list[str]]) -> StructType:
-    """Every element is a list, because a repeated element would otherwise give its last value."""
-    below: dict[str, list[list[str]]] = {}
-    for name, *rest in paths:
-        below.setdefault(name, []).extend([rest] if rest else [])
-    return StructType(
-        [StructField(name, ArrayType(_element_schema(rest) if rest else StringType())) for name, rest in below.items()]
-    )
-
+import pyarrow as pa
+from pyspark.sql import Column
+from pyspark.sql import functions as F
+from pyspark.sql.types import StringType, StructField, StructType
 
-def _first_text(element: Column, path: list[str]) -> Column:
-    found = F.array(element)
-    for name in path:
-        found = F.flatten(F.array_compact(found.getField(name)))
-    text = F.btrim(F.get(found, 0), F.lit(_WHITE_SPACE))
-    return F.nullif(text, F.lit(""))
+from tradeloom.functions.columns import ColumnOrName
 
 
-def with_xml_fields(rows: DataFrame, document: str, root: str, fields: Mapping[str, str]) -> DataFrame:
-    """Add ``parsed`` and one text column per field, given as a path such as 'Command/Text' below ``root``.
+def xml_fields(documents: ColumnOrName, root: str, paths: Mapping[str, str]) -> Column:
+    """A struct with one text field per path, such as 'Command/Text', below the root element.
 
-    ``parsed`` is false, and all fields are null, unless the document is well-formed and has that root.
-    A field is the trimmed text of the first such element; missing and empty elements give null.
-    Documents that define entities of their own are not parsed.
+    A field is the trimmed text of the first such element, or null if that is missing or empty. The whole
+    struct is null unless the document is well-formed and has that root. External entities are never loaded.
     """
-    paths = {name: [root, *path.split("/")] for name, path in fields.items()}
-    schema = _element_schema([*paths.values(), ["envelope_end"], ["others"], ["loose_text"]]).add("broken", "string")
-    # from_xml ignores the root's name and whatever follows it. Inside an envelope it has to show both.
-    content = F.regexp_replace(document, _PROLOG, "")
-    wrapped = F.concat(F.lit("<envelope>"), content, F.lit("<envelope_end>.</envelope_end></envelope>"))
-    envelope = F.col("_envelope")
-    parsed = holds(
-        (F.array_size(envelope[root]) == 1)
-        & (F.array_size(envelope["envelope_end"]) == 1)
-        & envelope["others"].isNull()
-        & envelope["loose_text"].isNull()
-        & envelope["broken"].isNull()
-    )
-    texts = {name: F.when(parsed, _first_text(envelope, path)) for name, path in paths.items()}
-    opened = rows.withColumn("_envelope", F.from_xml(wrapped, schema, _OPTIONS))
-    return opened.withColumns({"parsed": parsed, **texts}).drop("_envelope")
+
+    def read_one(document: str | None) -> dict[str, str | None] | None:
+        try:
+            top = ElementTree.fromstring(document or "")
+        except ElementTree.ParseError:
+            return None
+        if top.tag != root:
+            return None
+        found = ((name, top.find(path)) for name, path in paths.items())
+        return {name: "".join(at.itertext()).strip(" \t\r\n") or None for name, at in found if at is not None}
+
+    @F.arrow_udf(StructType([StructField(name, StringType()) for name in paths]))
+    def read_batch(batch: pa.Array) -> pa.Array:
+        return pa.array(map(read_one, batch.to_pylist()), pa.struct(dict.fromkeys(paths, pa.string())))
+
+    return read_batch(documents)

@@ -1,5 +1,6 @@
 """Joins of large, skewed tables to their masters."""
 
+import math
 from collections.abc import Sequence
 from typing import Literal
 
@@ -12,6 +13,7 @@ from tradeloom.session import shuffle_width
 # Hot keys are the most frequent ones in a sample. The sample only steers the salting, never the result.
 HOT_KEY_COUNT = 100
 HOT_KEY_SAMPLE = 0.01
+SALTS_PER_TASK = 16
 
 _SALT = "_salt"
 
@@ -53,11 +55,9 @@ def lookup(
 def _salt_hot_keys(
     facts: DataFrame, master: DataFrame, keys: list[str], hot_in: DataFrame
 ) -> tuple[DataFrame, DataFrame]:
-    """Give each fact of a hot key one salt, and its master rows every salt. Other keys get salt 0."""
+    """Give each fact one of its key's salts, and each master row all of them. Most keys have only salt 0."""
     key_hash = F.xxhash64(*(F.col(key).try_cast(facts.schema[key].dataType) for key in keys))
-    sampled = hot_in.select(key_hash.alias("key_hash")).sample(HOT_KEY_SAMPLE, seed=0)
-    hottest = sampled.groupBy("key_hash").count().orderBy(F.desc("count")).take(HOT_KEY_COUNT)
-    salts = F.when(key_hash.isin([key.key_hash for key in hottest]), shuffle_width(facts.sparkSession)).otherwise(1)
+    salts = _salts_by_share(hot_in, key_hash)
     spread_by = next((name for name in facts.columns if name not in keys), keys[0])
     return (
         facts.withColumn(_SALT, F.pmod(F.hash(spread_by), salts)),
@@ -65,6 +65,18 @@ def _salt_hot_keys(
     )
 
 
+def _salts_by_share(rows: DataFrame, key_hash: Column) -> Column:
+    """How many salts a key gets: in proportion to its share of the rows, so the copies made are few in all."""
+    sampled = rows.select(key_hash.alias("key_hash")).sample(HOT_KEY_SAMPLE, seed=0)
+    counts = dict(sampled.rollup("key_hash").count().orderBy(F.desc("count")).take(HOT_KEY_COUNT + 1))
+    rows_per_salt = counts.pop(None, 0) / (SALTS_PER_TASK * shuffle_width(rows.sparkSession))
+    salts = {key: math.ceil(count / rows_per_salt) for key, count in counts.items() if count > rows_per_salt}
+    if not salts:
+        return F.lit(1)
+    by_key = F.map_from_arrays(F.lit(list(salts)), F.lit(list(salts.values())))
+    return F.coalesce(F.try_element_at(by_key.cast("map<bigint,int>"), key_hash), F.lit(1))
+
+
 def lookup_as_of(facts: DataFrame, history: DataFrame, on: Sequence[str], *, at: str, valid_from: str) -> DataFrame:
     """Give each fact the history row in force at its time, or nulls. No fact is lost or multiplied.
 

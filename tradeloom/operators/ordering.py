@@ -64,7 +64,7 @@ class GroupAggregate:
         return self.aggregate(name).over(blocks.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing))
 
     def inside_block(self, name: str, rows: WindowSpec) -> Column:
-        return F.first(name).over(rows.rowsBetween(Window.unboundedPreceding, Window.currentRow))
+        return F.first(name, ignorenulls=True).over(rows.rowsBetween(Window.unboundedPreceding, Window.currentRow))
 
 
 @dataclass(frozen=True)

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tradeloom.functions.conversion import try_timestamp
-from tradeloom.functions.xml import with_xml_fields
+from tradeloom.functions.xml import xml_fields
 from tradeloom.session import run_together
 from tradeloom.sources.scratch import freeze
 from tradeloom.sources.store import TableStore
@@ -30,10 +30,12 @@ AUDIT_COLUMNS = {
 def parse_events(records: DataFrame) -> DataFrame:
     """Add ``parsed`` and the audit columns, read from each record's whole ``payload``."""
     paths = {name: path for name, (path, _) in AUDIT_COLUMNS.items()} | {"posted_at": "PostTime"}
-    return (
-        with_xml_fields(records, "payload", "EVENT_INSTANCE", paths)
-        .withColumns({name: F.substring(name, 1, width) for name, (_, width) in AUDIT_COLUMNS.items()})
-        .withColumn("posted_at", try_timestamp("posted_at", separator="T", fraction=True))
+    event = F.col("event")
+    return records.withColumn("event", xml_fields("payload", "EVENT_INSTANCE", paths)).select(
+        *records.columns,
+        event.isNotNull().alias("parsed"),
+        *(F.substring(event[name], 1, width).alias(name) for name, (_, width) in AUDIT_COLUMNS.items()),
+        try_timestamp(event["posted_at"], separator="T", fraction=True).alias("posted_at"),
     )
 
 

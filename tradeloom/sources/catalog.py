@@ -1,5 +1,6 @@
 """Named tables in Spark's catalog. Names are always quoted, so they can never act as query text."""
 
+import re
 import uuid
 from collections import Counter
 from collections.abc import Mapping
@@ -87,6 +88,8 @@ class Database:
         uses.update(f"{final}_old" for final in {name.lower() for name in final_names.values()})
         if clashes := sorted(name for name, count in uses.items() if count > 1):
             raise Refused(f"the promotion needs these names more than once: {', '.join(clashes)}")
+        if invalid := [name for name in uses if not re.fullmatch(r"\w+", name, re.ASCII)]:
+            raise Refused(f"the catalog does not allow these names: {', '.join(invalid)}")
         pending = {staged: final for staged, final in final_names.items() if staged in self}
         if lost := [staged for staged, final in final_names.items() if staged not in pending and final not in self]:
             raise Refused(f"these staged tables do not exist: {', '.join(lost)}")

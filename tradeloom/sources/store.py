@@ -3,7 +3,7 @@
 Plain Parquet cannot be updated in place, and two folders cannot be swapped at once. So a job writes
 only new folders, and ends by adding one small version file that lists the folders of every table::
 
-    <root>/tables/<table>/<write id>/[part=<value>/]*.parquet
+    <root>/tables/<table>/<write id>/[stored_part=<value>/]*.parquet
     <root>/versions/<number>.json
 
 Readers follow the newest version file, so a job that stops halfway has changed nothing. A store has
@@ -31,6 +31,7 @@ from tradeloom.sources.literals import literal_rows
 JOB_LOG = "job_log"
 _JOB_LOG_SCHEMA = "job string, failed_at timestamp, error string, reason string"
 _WHOLE_TABLE = ""
+_PART_COLUMN = "stored_part"
 
 # The part that written rows belong to: a column to split them by, or one name for them all.
 Part = Column | str
@@ -133,10 +134,10 @@ class Draft(Version):
             rows.write.parquet(self._store.folder / folder)
             return {part: [folder]}
         # Rebalancing gathers each part into few files, yet splits a part that is too large for one task.
-        balanced = rows.withColumn("part", part.cast("string")).hint("rebalance", "part")
-        balanced.write.partitionBy("part").parquet(self._store.folder / folder)
+        balanced = rows.withColumn(_PART_COLUMN, part.cast("string")).hint("rebalance", _PART_COLUMN)
+        balanced.write.partitionBy(_PART_COLUMN).parquet(self._store.folder / folder)
         return {
-            unquote(name.removeprefix("part=")): [f"{folder}/{name}"]
+            unquote(name.removeprefix(f"{_PART_COLUMN}=")): [f"{folder}/{name}"]
             for name in self._store.folder.subfolders(folder)
         }
 
