@@ -20,7 +20,8 @@ DAYS = [
 ]
 CLOCK = [timedelta(0), timedelta(hours=2, minutes=30), timedelta(seconds=30), timedelta(days=1, microseconds=-1)]
 # 2019-03-10 02:30 and 2019-11-03 01:30 are skipped and repeated by American clocks.
-MOMENTS = [datetime(2019, 3, 10, 2, 30), datetime(2019, 11, 3, 1, 30), datetime(2019, 11, 15), datetime(2018, 6, 30, 12)]
+MOMENTS = [datetime(2019, 3, 10, 2, 30), datetime(2019, 11, 3, 1, 30)]
+MOMENTS += [datetime(2019, 11, 15), datetime(2018, 6, 30, 12)]
 MONEY = [Decimal(text) for text in ("0", "0.01", "0.50", "1.25", "-2.50", "12.34", "99.99", "1000")]
 RATIOS = [Decimal(text) for text in ("0", "0.5", "1", "2", "12", "13.333", "24", "-6")]
 UNITS = ["PC", "PC", "DZ", "BX", "CS", ""]
@@ -30,7 +31,8 @@ TERRITORIES = ["T1", "T1", "T2", "Z1", "ALL"]
 CHANNELS = ["general", "general", "General ", "modern", "pharmacy", "online", ""]
 NAMES = [
     *("Rim Mart", "rim mart  ", " Rim Mart", "Rym Mord", "Ashcraft", "Ascroft", "Tymczak", "Pfister", "Whhw", "Hwang"),
-    *("🛒 Crème MART 24/7", "Žižk [a]] 9 x", "दुकान", "x' or '1'='1 ", "7\n!", '"A ""B""" ', "", "  ", "r" * 128, "R" * 129),
+    *("🛒 Crème MART 24/7", "Žižk [a]] 9 x", "दुकान", "x' or '1'='1 ", "7\n!", '"A ""B""" '),
+    *("", "  ", "r" * 128, "R" * 129),
 ]
 EMAILS = ["a@shop.example", "A@SHOP.example ", "b@shop.example", "", " "]
 MOBILES = ["0001234567", "0001234567 ", "0001", "00012", "000", "0", ""]
@@ -44,9 +46,10 @@ TYPED_NUMBERS = [
     *("9" * 16, "9" * 17, "٣"),
 ]
 TYPED_DATES = [
-    *("2019-02-28", " 2019-02-29", "2016-02-29 ", "20191120", "20191301", "1/2/2019", "01/02/2019", "13/1/2019", "1/2/19"),
+    *("2019-02-28", " 2019-02-29", "2016-02-29 ", "20191120", "20191301", "1/2/2019", "01/02/2019"),
+    *("13/1/2019", "1/2/19", "0000-01-01", "1500-02-29", ""),
     *("2019-1-2", "2079-06-06 23:59:59", "2079-06-07", "1899-12-31", "1753-01-01", "1752-12-31", "9999-12-31 23:59:59"),
-    *("2019-03-10 02:30:00", "2019-01-01 24:00:00", "2019-01-01T10:00:00", "2019-01-01\n", "0000-01-01", "1500-02-29", ""),
+    *("2019-03-10 02:30:00", "2019-01-01 24:00:00", "2019-01-01T10:00:00", "2019-01-01\n"),
 ]
 
 
@@ -119,7 +122,8 @@ def write_awkward_tables(folder: Path, seed: int) -> str:
             ),
             "channels": among([[], list_of(lambda: dice.choice(CHANNELS[:4]), 2)]),
             "uplifts": list_of(
-                lambda: {"zone_code": among(ZONES), **{f"w{week}_pct": among([0, 10, 33, -15]) for week in (4, 5, 6)}}, 5
+                lambda: {"zone_code": among(ZONES), **{f"w{week}_pct": among([0, 10, 33, -15]) for week in (4, 5, 6)}},
+                5,
             ),
             "schemes": list_of(
                 lambda: {
@@ -225,7 +229,11 @@ def write_awkward_tables(folder: Path, seed: int) -> str:
             "bill_status": among([0, 2, 3, 4]),
             **{name: among(MONEY) for name in amounts.split()},
             "payouts": list_of(
-                lambda: {"scheme_code": among(["P1"]), "amount": among(MONEY), "run_started_at": among([dice.moment()])},
+                lambda: {
+                    "scheme_code": among(["P1"]),
+                    "amount": among(MONEY),
+                    "run_started_at": among([dice.moment()]),
+                },
                 2,
             ),
             "created_at": dice.moment(),

@@ -1,5 +1,6 @@
 """The command line."""
 
+import json
 from datetime import date
 
 import pytest
@@ -29,3 +30,13 @@ def test_a_job_writes_its_result(spark, tmp_path):
 def test_a_refusal_ends_with_its_reason(spark, tmp_path):
     with pytest.raises(SystemExit, match="refused: there are no products"):
         main(["generate_test_sales", write_tables(tmp_path), "--row-count", "5"])
+
+
+def test_a_statement_takes_its_table_and_values_as_parameters(spark, tmp_path):
+    # This injection attempt is made up for the test.
+    hostile = "A' OR '1'='1"
+    data_dir = write_tables(tmp_path, trade_lines=[sale(doc_no="A", qty=1), sale(doc_no=hostile, qty=2)])
+    statement = "SELECT sum(qty) AS qty FROM IDENTIFIER(:table) WHERE doc_no = :doc_no"
+    values = json.dumps({"table": "trade_lines", "doc_no": hostile})
+    main(["run_statement", data_dir, statement, "--values", values, "--output", str(tmp_path / "result")])
+    assert rows_of(spark.read.parquet(str(tmp_path / "result"))) == [(2,)]

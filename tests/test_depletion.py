@@ -2,8 +2,6 @@
 
 import random
 
-import pytest
-
 from tests.support import rows_of
 from tradeloom.operators import depletion
 from tradeloom.sources.literals import literal_rows

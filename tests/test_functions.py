@@ -5,6 +5,7 @@ from datetime import date, datetime, timedelta
 from decimal import Decimal
 from fnmatch import fnmatchcase
 from itertools import product
+from textwrap import wrap
 
 import pytest
 from pyspark.sql import functions as F
@@ -97,7 +98,8 @@ def test_choices_and_first_entries(spark, check):
     check("int", columns.choose("x", ["a", "b"]), {0: None, 1: "a", 2: "b", 3: None, None: None})
     entries = [{"k": "a", "v": None}, None, {"k": None, "v": 2}, {"k": "a", "v": 3}, {"k": "b", "v": 4}]
     listed = literal_rows(spark, [(entries,)], "x array<struct<k string, v int>>")
-    assert rows_of(listed.select(F.inline(columns.first_entries("x", lambda entry: entry.k)))) == [("a", None), ("b", 4)]
+    firsts = columns.first_entries("x", lambda entry: entry.k)
+    assert rows_of(listed.select(F.inline(firsts))) == [("a", None), ("b", 4)]
 
 
 @pytest.mark.parametrize("zone", ["UTC", "Pacific/Apia"])
@@ -169,6 +171,18 @@ def test_typed_dates(check):
     check("string", conversion.try_timestamp("x", separator="T", fraction=True), times)
 
 
+def test_compact_times(check):
+    def since_midnight(digits):
+        try:
+            return datetime.strptime(":".join(wrap(digits.zfill(6), 2)), "%H:%M:%S") - datetime(1900, 1, 1)
+        except ValueError:
+            return None
+
+    typed = ["".join(digits) for length in range(1, 7) for digits in product("02369", repeat=length)]
+    others = {"": None, "0000000": None, "240000": None, "-1": None, "235959": timedelta(days=1, seconds=-1)}
+    check("string", conversion.try_compact_time("x"), {digits: since_midnight(digits) for digits in typed} | others)
+
+
 def test_derived_guids_are_usable_and_distinct(spark):
     made = spark.range(5000).select(guids.usable_guid(guids.derived_guid(F.lit("t"), "id")).alias("guid"))
     assert made.agg(F.count_distinct("guid")).first()[0] == 5000

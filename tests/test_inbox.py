@@ -46,7 +46,8 @@ def test_each_request_ends_in_one_table_with_its_first_error(spark, tmp_path, st
 
 def event(kind, posted="2019-01-02T03:04:05.678", command="drop table t"):
     return (
-        f"<EVENT_INSTANCE><EventType>{kind}</EventType><PostTime>{posted}</PostTime><ObjectName>{'n' * 300}</ObjectName>"
+        f"<EVENT_INSTANCE><EventType>{kind}</EventType><PostTime>{posted}</PostTime>"
+        f"<ObjectName>{'n' * 300}</ObjectName>"
         f"<TSQLCommand><CommandText>\n{command}</CommandText></TSQLCommand></EVENT_INSTANCE>"
     )
 

@@ -35,7 +35,11 @@ def test_the_month_before_january_is_in_the_year_before():
 
 def test_the_stored_reports_agree_with_the_inputs(spark, awkward_dir, store, store_dir):
     weekly_ledger(spark, awkward_dir, store_dir=store_dir)
-    reports = {CONTROL_TOTALS: "ledger_control_totals", REP_DETAILS: "rep_sales_details", REP_HEADERS: "rep_sales_summary"}
+    reports = {
+        CONTROL_TOTALS: "ledger_control_totals",
+        REP_DETAILS: "rep_sales_details",
+        REP_HEADERS: "rep_sales_summary",
+    }
     for table, statement in reports.items():
         assert_matches_sql(store.read(table).drop("run_id"), awkward_dir, expected_sql()[statement])
 

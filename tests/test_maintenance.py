@@ -31,7 +31,8 @@ def test_exports_neither_lose_nor_double_rows(spark, tmp_path, store, store_dir)
     assert export(old, first) == [(1, 1)]
     assert export(old, first) == [(2, 0)]
     assert export(old, first, just_after) == [(3, 1)]
-    assert values_of(store.read(exports.export_of("trade_lines")), "line_id") == [first["line_id"], just_after["line_id"]]
+    exported = store.read(exports.export_of("trade_lines"))
+    assert values_of(exported, "line_id") == [first["line_id"], just_after["line_id"]]
     exports.set_export_mark(spark, store_dir, mark=datetime(2019, 1, 1), tables=["trade_lines"])
     assert export(old, first, just_after) == [(4, 3)]
 
@@ -67,8 +68,8 @@ def test_corrections_touch_nothing_else_and_settle_after_one_run(spark, awkward_
 def test_document_numbers_go_on_run_out_and_restart(spark, tmp_path, store, store_dir):
     def number(documents, **options):
         data_dir = write_tables(tmp_path, trade_lines=[sale(doc_no=doc_no) for doc_no in documents])
-        bounded = {"no": NumberSequence(start=10, step=10, maximum=30)}
-        numbered = numbering.shared_document_sequence(spark, data_dir, sequences=bounded, store_dir=store_dir, **options)
+        options["sequences"] = {"no": NumberSequence(start=10, step=10, maximum=30)}
+        numbered = numbering.shared_document_sequence(spark, data_dir, store_dir=store_dir, **options)
         return dict(rows_of(numbered, "doc_no", "no"))
 
     assert number("CB") == {"B": 10, "C": 20}
@@ -91,13 +92,15 @@ def test_replaced_catalog_tables_are_kept(spark, tmp_path):
     }
 
 
-def test_a_backup_is_not_appended_twice(spark, tmp_path):
-    data_dir = write_tables(tmp_path, retailers=[retailer()])
-    copy = partial(backup.remote_table_copy, spark, data_dir, url="jdbc:derby:memory:appended_twice;create=true")
-    first = copy()
-    with pytest.raises(ConstraintViolation, match="not empty"):
-        copy()
-    assert first.count() == 1
+def test_a_partial_backup_is_completed_and_a_wrong_count_is_reported(spark, tmp_path):
+    def copy(*keys):
+        data_dir = write_tables(tmp_path, retailers=[retailer(key) for key in keys])
+        return backup.remote_table_copy(spark, data_dir, url="jdbc:derby:memory:partial_backup;create=true")
+
+    copy(2)
+    assert values_of(copy(1, 2, 3), "retailer_id") == [1, 2, 3]
+    with pytest.raises(RuntimeError, match="holds 3 rows, but the master has 1"):
+        copy(1)
 
 
 @pytest.mark.parametrize("batch_id", [1, None])

@@ -2,8 +2,9 @@
 
 import argparse
 import inspect
+import json
 import logging
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from types import NoneType, UnionType
 from typing import Any, Literal, get_args, get_origin
 
@@ -19,6 +20,8 @@ def _how_to_read(annotation: Any) -> dict[str, Any] | None:
         return _how_to_read(next(kind for kind in arguments if kind is not NoneType))
     if origin is Sequence:
         return _how_to_read(arguments[0]) | {"nargs": "+"}
+    if annotation == Mapping[str, Any]:
+        return {"type": json.loads, "metavar": "JSON"}
     if origin is Literal:
         return {"choices": arguments}
     if annotation is bool:

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from tradeloom.functions.columns import ColumnOrName, as_column, holds
 from tradeloom.functions.dates import on_days
+from tradeloom.functions.numbers import int_div
 
 # The first and last day that the narrow date types of downstream databases can hold.
 DATETIME_RANGE = (date(1753, 1, 1), date(9999, 12, 31))
@@ -51,6 +52,12 @@ def try_timestamp(text: ColumnOrName, *, separator: str = " ", fraction: bool =
     return _if_written(text, form).try_cast("timestamp_ntz")
 
 
+def try_compact_time(text: ColumnOrName) -> Column:
+    """A real time of day written HHmmss, leading zeros optional, as the time since midnight: 905 is 00:09:05."""
+    number = _if_written(text, r"(((([01]?\d|2[0-3])?[0-5])?\d)?[0-5])?\d").cast("int")
+    return F.make_dt_interval(F.lit(0), int_div(number, 10_000), int_div(number, 100) % 100, number % 100)
+
+
 def fits(moment: ColumnOrName, days: tuple[date, date]) -> Column:
     """Whether a time lies in a range such as ``SMALL_DATETIME_RANGE``; false for null."""
     return holds(on_days(moment, *days))

@@ -14,6 +14,7 @@ from tradeloom.functions.columns import ColumnOrName, all_of, as_column, choose
 from tradeloom.functions.numbers import int_div
 
 FIRST_FISCAL_MONTH = 4
+MONTH_ABBREVIATIONS = ("JAN", "FEB", "MAR", "APR", "MAY", "JUN", "JUL", "AUG", "SEP", "OCT", "NOV", "DEC")
 
 # How each culture writes a date in full.
 LONG_DATE_FORMS = {
@@ -69,6 +70,10 @@ def month_name(day: ColumnOrName, culture: str = "en-US") -> Column:
     return choose(F.month(day), (_name_in(culture, "MMMM", month) for month in months))
 
 
+def month_abbreviation(day: ColumnOrName) -> Column:
+    return choose(F.month(day), MONTH_ABBREVIATIONS)
+
+
 def month_end(day: ColumnOrName, months_later: int = 0) -> Column:
     return F.last_day(F.add_months(day, months_later))
 

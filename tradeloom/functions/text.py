@@ -87,8 +87,7 @@ def unquote_name(quoted: ColumnOrName, delimiter: str = "[]") -> Column:
 
 def sound_code(name: ColumnOrName) -> Column:
     """The American Soundex code of a name's letters A to Z; null if it has none."""
-    letters = F.regexp_replace(name, "[^A-Za-z]+", "")
-    return F.nullif(F.soundex(letters), F.lit(""))
+    return F.when(as_column(name).rlike("[A-Za-z]"), F.soundex(F.regexp_replace(name, "[^A-Za-z]+", "")))
 
 
 def sound_likeness(code: ColumnOrName, other: ColumnOrName) -> Column:

@@ -4,6 +4,7 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame
 
+from tradeloom.plans import ad_hoc
 from tradeloom.plans.claims import audits, settlement
 from tradeloom.plans.inbox import invoice_requests, scheduler_log, schema_events
 from tradeloom.plans.inventory import fulfilment, valuation
@@ -139,6 +140,7 @@ JOBS_BY_AREA: dict[str, list[Job]] = {
         sales_streams.follow_daily_net_sales,
         stock_streams.consume_stock_uploads,
     ],
+    "ad hoc": [ad_hoc.run_statement],
 }
 
 JOBS: dict[str, Job] = {job.__name__: job for jobs in JOBS_BY_AREA.values() for job in jobs}

@@ -14,8 +14,8 @@ from pyspark.sql.types import StructType
 from tradeloom.functions.columns import or_zero
 from tradeloom.operators.joins import lookup
 from tradeloom.session import shuffle_width
-from tradeloom.sources.scratch import freeze
 from tradeloom.sources.literals import literal_rows
+from tradeloom.sources.scratch import freeze, write_aside
 
 MAX_UNSPLIT_REQUESTS = 50_000
 
@@ -23,54 +23,58 @@ MAX_UNSPLIT_REQUESTS = 50_000
 def draw_down(requests: DataFrame, stock: DataFrame, keys: Sequence[str], order_by: Sequence[str]) -> DataFrame:
     """Add ``accepted`` and ``stock_after`` to requests for a positive ``qty``.
 
-    ``stock`` holds one ``opening`` figure per key; a key that it lacks starts at 0. Keys are not null,
-    and the order breaks all ties. A key with very many requests is split over the cluster.
+    ``stock`` holds one ``opening`` figure per key; a key that it lacks starts at 0. Keys and the order
+    columns are not null, and the order breaks all ties. A key with very many requests is split over the cluster.
     """
     keys = list(keys)
-    busy = freeze(requests.groupBy(*keys).count().where(F.col("count") > MAX_UNSPLIT_REQUESTS).select(*keys))
-    requests = lookup(requests, stock, keys).withColumn("opening", or_zero("opening"))
+    busy = write_aside(requests.groupBy(*keys).count().where(F.col("count") > MAX_UNSPLIT_REQUESTS).drop("count"))
     if busy.isEmpty():
-        return _replay(requests.repartition(*keys), keys, order_by)
-    whole = _replay(lookup(requests, busy, keys, "anti").repartition(*keys), keys, order_by)
-    return whole.unionByName(_replay_in_ranges(lookup(requests, busy, keys, "semi"), keys, order_by))
+        return _replay_by_key(requests, stock, keys, order_by)
+    busy_stock = write_aside(busy.join(stock, keys, "left").fillna(0, "opening"))
+    return _replay_by_key(lookup(requests, busy, keys, "anti"), stock, keys, order_by).unionByName(
+        _replay_in_ranges(lookup(requests, busy_stock, keys, "inner"), keys, order_by)
+    )
+
+
+def _replay_by_key(requests: DataFrame, stock: DataFrame, keys: list[str], order_by: Sequence[str]) -> DataFrame:
+    """Replay each key in one task. Its stock travels as a row that sorts first, which saves a join."""
+    together = requests.unionByName(stock, allowMissingColumns=True).fillna(0, ["qty", "opening"])
+    return _replay(together.repartition(*keys), keys, order_by).where(F.col("qty") > 0)
 
 
 def _replay_in_ranges(requests: DataFrame, keys: list[str], order_by: Sequence[str]) -> DataFrame:
     """Replay consecutive ranges of a key side by side, until each starts with what the earlier ones left.
 
-    Every pass starts each range from what the ranges before it drew in the last pass. The first range
-    is exact at once and each pass makes at least one more so; when nothing changes, all are. That takes
-    few passes, since the ranges before the stock runs low draw the same in every pass, and the ranges
-    after it draw next to nothing.
+    The first guess is that every range gets all it asks for. Every pass then starts each range from what
+    the ranges before it drew in the last one. The first range is exact at once and each pass makes at
+    least one more so; when nothing changes, all are. That takes few passes, since the ranges before the
+    stock runs low were guessed right, and the ranges after it draw next to nothing.
     """
-    spark = requests.sparkSession
+    spark, segment = requests.sparkSession, [*keys, "_range"]
     ranged = requests.repartitionByRange(shuffle_width(spark), *keys, *order_by)
     ranged = freeze(ranged.withColumn("_range", F.spark_partition_id()))
+    affordable = F.col("qty") <= F.col("opening")
+    asked = freeze(ranged.groupBy(*segment).agg(F.sum(F.when(affordable, F.col("qty"))).alias("_drawn")))
     earlier = Window.partitionBy(*keys).orderBy("_range").rowsBetween(Window.unboundedPreceding, -1)
-    started, carried = ranged, set()
+
+    drawn, carried = asked, None
     while True:
-        affordable = _replay(started.where(F.col("qty") <= F.col("opening")), keys, order_by)
-        drawn = affordable.where("accepted").groupBy(*keys, "_range").agg(F.sum("qty").alias("_drawn"))
         # Only the first key of a range can have begun earlier, so this has at most one row per range.
-        carries = (
-            ranged.select(*keys, "_range")
-            .distinct()
-            .join(drawn, [*keys, "_range"], "left")
-            .withColumn("_drawn", F.sum("_drawn").over(earlier))
-            .where(F.col("_drawn") > 0)
-        )
+        carries = drawn.withColumn("_drawn", F.sum("_drawn").over(earlier)).where(F.col("_drawn") > 0)
         previous, carried = carried, set(carries.collect())
-        if carried == previous:
-            return _replay(started, keys, order_by).drop("_range")
         started = (
-            ranged.join(F.broadcast(literal_rows(spark, carried, carries.schema)), [*keys, "_range"], "left")
+            ranged.join(F.broadcast(literal_rows(spark, carried, carries.schema)), segment, "left")
             .withColumn("opening", F.col("opening") - or_zero("_drawn"))
             .drop("_drawn")
         )
+        if carried == previous:
+            return _replay(started, keys, order_by).drop("_range")
+        served = _replay(started.where(affordable), keys, order_by).where("accepted")
+        drawn = asked.select(*segment).join(served.groupBy(*segment).agg(F.sum("qty").alias("_drawn")), segment, "left")
 
 
 def _replay(requests: DataFrame, keys: list[str], order_by: Sequence[str]) -> DataFrame:
-    """Stream through each partition in order, holding only the current key's stock."""
+    """Stream through each partition in order. A key starts with the ``opening`` of its first row there."""
 
     def serve(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         current, left = None, 0

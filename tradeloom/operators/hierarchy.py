@@ -67,5 +67,5 @@ def _jump(state: DataFrame) -> DataFrame:
 def _keep(state: DataFrame) -> tuple[DataFrame, int]:
     """Cut the lineage, counting on the way the nodes that have not reached a root."""
     progress = Observation()
-    kept = write_aside(state.observe(progress, F.count("ancestor").alias("climbing")), "hierarchy")
+    kept = write_aside(state.observe(progress, F.count("ancestor").alias("climbing")))
     return kept, progress.get["climbing"]

@@ -35,16 +35,18 @@ def lookup(
 ) -> DataFrame:
     """Join facts, in which a key may be hot, to a master that has few rows for each key.
 
-    Spark broadcasts a master that passes its size check, and the facts do not move. Beyond that size
-    the hot keys are salted, so that the facts of one key are spread over the whole shuffle. They are
-    spread by their first column that is no key, so put a row id or another varied column first.
+    Spark broadcasts a master that passes its size check, and the facts do not move. If both are larger,
+    the hot keys are salted, so that the facts of one key are spread over the whole shuffle. The salt
+    hashes the first two other columns, so put what identifies a row first. Rows that agree in those
+    too share a salt, and are left to Spark's adaptive skew join, which this plan always allows.
 
     ``where`` adds a condition on the columns of both sides. If the facts are costly to compute,
     ``hot_in`` names the plain table they come from, in which the hot keys are then looked for.
     """
     keys = [on] if isinstance(on, str) else list(on)
-    if not fits_broadcast(master):
-        facts, master = _salt_hot_keys(facts, master, keys, facts if hot_in is None else hot_in)
+    hot_in = facts if hot_in is None else hot_in
+    if not fits_broadcast(master) and not fits_broadcast(hot_in):
+        facts, master = _salt_hot_keys(facts, master, keys, hot_in)
         keys.append(_SALT)
     master_keys = {key: f"_master_{key}" for key in keys}
     condition = all_of(F.col(key) == F.col(master_key) for key, master_key in master_keys.items())
@@ -58,16 +60,16 @@ def _salt_hot_keys(
     """Give each fact one of its key's salts, and each master row all of them. Most keys have only salt 0."""
     key_hash = F.xxhash64(*(F.col(key).try_cast(facts.schema[key].dataType) for key in keys))
     salts = _salts_by_share(hot_in, key_hash)
-    spread_by = next((name for name in facts.columns if name not in keys), keys[0])
+    spread_by = [name for name in facts.columns if name not in keys][:2] or keys
     return (
-        facts.withColumn(_SALT, F.pmod(F.hash(spread_by), salts)),
+        facts.withColumn(_SALT, F.pmod(F.hash(*spread_by), salts)),
         master.withColumn(_SALT, F.explode(F.sequence(F.lit(0), salts - 1))),
     )
 
 
 def _salts_by_share(rows: DataFrame, key_hash: Column) -> Column:
     """How many salts a key gets: in proportion to its share of the rows, so the copies made are few in all."""
-    sampled = rows.select(key_hash.alias("key_hash")).sample(HOT_KEY_SAMPLE, seed=0)
+    sampled = rows.sample(HOT_KEY_SAMPLE, seed=0).select(key_hash.alias("key_hash"))
     counts = dict(sampled.rollup("key_hash").count().orderBy(F.desc("count")).take(HOT_KEY_COUNT + 1))
     rows_per_salt = counts.pop(None, 0) / (SALTS_PER_TASK * shuffle_width(rows.sparkSession))
     salts = {key: math.ceil(count / rows_per_salt) for key, count in counts.items() if count > rows_per_salt}

@@ -64,7 +64,8 @@ class GroupAggregate:
         return self.aggregate(name).over(blocks.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing))
 
     def inside_block(self, name: str, rows: WindowSpec) -> Column:
-        return F.first(name, ignorenulls=True).over(rows.rowsBetween(Window.unboundedPreceding, Window.currentRow))
+        whole = rows.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+        return F.coalesce(self.aggregate(name).over(whole), self.aggregate(self.value).over(whole))
 
 
 @dataclass(frozen=True)
@@ -129,13 +130,15 @@ class OrderedRows:
         return max(MIN_BLOCK_ROWS, math.ceil(self.count / blocks))
 
     def _summaries(self, within: Sequence[str], columns: dict[str, RunningSum | GroupAggregate]) -> DataFrame:
-        """One row for each group in each block, with what that block must know about the group."""
+        """For each group that spans blocks, one row per block with what that block must know about the group."""
         per_block = self.rows.groupBy(self._block().alias(_BLOCK), *within).agg(
             *(column.of_block().alias(name) for name, column in columns.items())
         )
         if within:
-            blocks = Window.partitionBy(*within).orderBy(_BLOCK)
-            return per_block.withColumns({name: column.across_blocks(name, blocks) for name, column in columns.items()})
+            group = Window.partitionBy(*within)
+            shared = {name: column.across_blocks(name, group.orderBy(_BLOCK)) for name, column in columns.items()}
+            spans = F.count("*").over(group) > 1
+            return per_block.withColumns(shared | {"_spans": spans}).where("_spans").drop("_spans")
         before, _ = _totals_before(per_block, _BLOCK)
         all_blocks = self.rows.sparkSession.range(math.ceil(self.count / self._block_rows()), numPartitions=1)
         return all_blocks.toDF(_BLOCK).withColumns(before)

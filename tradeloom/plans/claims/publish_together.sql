@@ -1,5 +1,6 @@
 WITH open_lines AS (
-    SELECT *, amount IS NULL OR batch_id IS NULL OR distributor_id NOT IN (SELECT distributor_id FROM distributors) AS bad
+    SELECT *, amount IS NULL OR batch_id IS NULL
+              OR distributor_id NOT IN (SELECT distributor_id FROM distributors) AS bad
     FROM claim_lines
     WHERE journal_generated IS DISTINCT FROM 'Y'
 ), attempts AS (

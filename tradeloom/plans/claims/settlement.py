@@ -27,7 +27,8 @@ def _with_soundness(tables: Version) -> DataFrame:
     """The claim lines, marked ``sound`` if they have an amount, a batch and a known distributor."""
     known = tables.read(DISTRIBUTORS).select("distributor_id", F.lit(True).alias("sound"))
     complete = F.col("amount").isNotNull() & F.col("batch_id").isNotNull()
-    return lookup(tables.read(CLAIM_LINES), known, "distributor_id").withColumn("sound", holds(complete & F.col("sound")))
+    claims = lookup(tables.read(CLAIM_LINES), known, "distributor_id")
+    return claims.withColumn("sound", holds(complete & F.col("sound")))
 
 
 def positions(tables: Version) -> DataFrame:

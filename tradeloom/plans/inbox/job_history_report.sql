@@ -13,6 +13,8 @@ WITH runs AS (
     GROUP BY ALL
 )
 SELECT *,
-       (SELECT max(run_at) FROM runs r WHERE r.job_name = daily.job_name AND outcome = 'ok' AND run_at::DATE <= run_date)
-           AS last_ok_at
+       (
+           SELECT max(run_at) FROM runs r
+           WHERE r.job_name = daily.job_name AND outcome = 'ok' AND run_at::DATE <= run_date
+       ) AS last_ok_at
 FROM daily

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tradeloom.functions.conversion import DateForm, try_date, try_timestamp
+from tradeloom.functions.conversion import DateForm, try_compact_time, try_date
 from tradeloom.functions.text import fold
 from tradeloom.plans.inbox.fields import with_payload_fields
 from tradeloom.sources.tables import read_table
@@ -12,12 +12,9 @@ LOG_FIELDS = ("job_name", "enabled", "step", "run_date", "run_time", "outcome")
 
 
 def enabled_runs(records: DataFrame) -> DataFrame:
-    """The readable log lines of enabled jobs. The log writes a time as HHmmss without leading zeros."""
-    lines = with_payload_fields(records, LOG_FIELDS).where(
-        (F.col("enabled") == "1") & F.col("run_time").rlike(r"\A\d{1,6}\z")
-    )
-    clock = F.regexp_replace(F.lpad("run_time", 6, "0"), "(..)(..)(..)", " $1:$2:$3")
-    run_at = try_timestamp(F.concat(try_date("run_date", DateForm.COMPACT).cast("string"), clock))
+    """The readable log lines of enabled jobs."""
+    lines = with_payload_fields(records, LOG_FIELDS).where(F.col("enabled") == "1")
+    run_at = try_date("run_date", DateForm.COMPACT).cast("timestamp_ntz") + try_compact_time("run_time")
     runs = lines.select("record_id", fold("job_name").alias("job_name"), run_at.alias("run_at"), "outcome")
     return runs.dropna(subset="run_at")
 

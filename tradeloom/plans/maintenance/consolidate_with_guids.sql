@@ -9,6 +9,7 @@ WITH parties AS (
     UNION ALL SELECT 'staff', staff_id, last_name, NULL FROM staff
 )
 SELECT * EXCLUDE (digest),
-       coalesce(kept_guid, concat_ws('-', digest[:8], digest[9:12], '8' || digest[13:15], '8' || digest[16:18], digest[19:30]))
-           AS party_guid
+       coalesce(kept_guid, concat_ws(
+           '-', digest[:8], digest[9:12], '8' || digest[13:15], '8' || digest[16:18], digest[19:30]
+       )) AS party_guid
 FROM (SELECT *, sha256(source_table || chr(31) || source_id) AS digest FROM parties)

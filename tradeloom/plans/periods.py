@@ -30,7 +30,7 @@ class Weeks(NamedTuple):
 
     def include(self, week: str) -> bool:
         """Whether the week that starts on this ISO date is one of them."""
-        return (self.first_day or date.min).isoformat() <= week <= self.last_day.isoformat()
+        return str(self.first_day or "") <= week <= str(self.last_day)
 
 
 class BusinessMonth(NamedTuple):

@@ -1,10 +1,11 @@
 """The child lists of the product master as tables. Where entries conflict, the first in the list wins."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tradeloom.functions.columns import first_entries
 from tradeloom.operators.joins import lookup
+from tradeloom.sources.schemas import RATIO
 
 PIECE = "PC"
 DOZEN = "DZ"
@@ -14,12 +15,22 @@ def of_known_products(rows: DataFrame, skus: DataFrame) -> DataFrame:
     return lookup(rows, skus.select("sku_id"), "sku_id", "semi")
 
 
-def with_piece_ratio(rows: DataFrame, skus: DataFrame) -> DataFrame:
-    """Add ``ratio``, the pieces in one ``unit`` of the row's product: 1 for a piece, and null if unknown."""
+def piece_ratios() -> Column:
+    """A product's map from each unit to the pieces that it holds."""
     to_pieces = first_entries("unit_ratios", lambda entry: F.when(entry.to_unit == PIECE, entry.from_unit))
-    ratios = skus.select("sku_id", F.inline(to_pieces)).select("sku_id", F.col("from_unit").alias("unit"), "ratio")
-    ratio = F.when(F.col("unit") == PIECE, F.lit(1).cast(ratios.schema["ratio"].dataType)).otherwise(F.col("ratio"))
-    return lookup(rows, ratios, ["sku_id", "unit"]).withColumn("ratio", ratio)
+    return F.map_from_entries(F.transform(to_pieces, lambda entry: F.struct(entry.from_unit, entry.ratio)))
+
+
+def pieces_in(unit: Column, ratios: Column) -> Column:
+    """The pieces in a unit by a product's :func:`piece_ratios`: always 1 for a piece, and null if unknown."""
+    return F.when(unit == PIECE, F.lit(1).cast(RATIO)).otherwise(F.try_element_at(ratios, unit))
+
+
+def with_piece_ratio(rows: DataFrame, skus: DataFrame) -> DataFrame:
+    """Add ``ratio``, the pieces in the row's ``unit``, and ``known_product``, which is true or null."""
+    products = skus.select("sku_id", piece_ratios().alias("ratios"), F.lit(True).alias("known_product"))
+    ratio = pieces_in(F.col("unit"), F.col("ratios"))
+    return lookup(rows, products, "sku_id").withColumn("ratio", ratio).drop("ratios")
 
 
 def price_history(skus: DataFrame) -> DataFrame:

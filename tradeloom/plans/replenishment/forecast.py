@@ -69,7 +69,9 @@ def fit_products(demand: DataFrame, weeks: DataFrame, network: DataFrame) -> Dat
     with the product's spread, by the Wilson-Hilferty approximation.
     """
     weighted = weeks.join(network, "biz_week").select(
-        "week_start", _network_demand().alias("network"), F.pow(2.0, F.col("week_index") / HALF_LIFE_WEEKS).alias("weight")
+        "week_start",
+        _network_demand().alias("network"),
+        F.pow(2.0, F.col("week_index") / HALF_LIFE_WEEKS).alias("weight"),
     )
     qty, weight, expected = F.col("qty"), F.col("weight"), F.col("network")
     exposure = weighted.select(_exact_sum(weight * expected)).scalar()

@@ -127,7 +127,7 @@ def allocation_adjusted_orders(
     transit_days: int = stock.DEFAULT_TRANSIT_DAYS,
     adjustment: Adjustment = standard_adjustment,
 ) -> DataFrame:
-    """Preview the order lines that an order multiple or an allocation governs, before and after adjusting."""
+    """The order lines that an order multiple or an allocation governs, before and after adjusting."""
     scope = Scope.read(spark, data_dir, as_of)
     calendar, stock_reports, billing_lines = read_tables(
         spark, data_dir, "business_calendar", "stock_reports", "billing_lines"

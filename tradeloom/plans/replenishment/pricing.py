@@ -5,7 +5,7 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tradeloom.operators.joins import lookup
+from tradeloom.operators.mutations import update_where
 from tradeloom.operators.selection import first_per_key
 from tradeloom.plans.periods import DEFAULT_AS_OF
 from tradeloom.plans.products import active_schemes, price_history
@@ -35,9 +35,12 @@ def with_terms(lines: DataFrame, prices: DataFrame, skus: DataFrame, day: date)
     current = active_schemes(skus).where(F.lit(day).between(F.col("from_date"), F.col("to_date")))
     scheme_key = ["sku_id", "zone_code"]
     schemes = first_per_key(current, scheme_key, ["entry_no"]).select(*scheme_key, "base_qty", "free_qty")
-    offered = lookup(lines, schemes, scheme_key, where=F.col("adjust_rule") == "none")
-    priced = lookup(offered, prices.select(*_PRICE_KEY, "rate", "pack_price"), _PRICE_KEY)
-    return priced.fillna(0, ["base_qty", "free_qty", "rate", "pack_price"])
+    offered = (
+        lines.join(schemes, scheme_key, "left")
+        .join(prices.select(*_PRICE_KEY, "rate", "pack_price"), _PRICE_KEY, "left")
+        .fillna(0, ["base_qty", "free_qty", "rate", "pack_price"])
+    )
+    return update_where(offered, F.col("adjust_rule") != "none", {"base_qty": F.lit(0), "free_qty": F.lit(0)})
 
 
 def build_price_list(

@@ -83,7 +83,10 @@ class Scope:
         return cls(day, skus, inputs, due_on(distributors, inputs, day))
 
     def blank_lines(self, distributors: DataFrame | None = None) -> DataFrame:
-        """An order has a line for every planning product. These are the lines, by default of all due distributors."""
+        """A line for every planning product, by default for each due distributor.
+
+        Every product and every distributor has the same number of lines, so plain joins meet no hot key here.
+        """
         products = planning_products(self.skus).select("sku_id", "promo_end", "channels", "multiplier")
         return for_each_listed(self.due if distributors is None else distributors, products)
 

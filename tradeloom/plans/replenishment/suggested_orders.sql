@@ -14,7 +14,8 @@ WITH needs AS (
     JOIN skus USING (sku_id)
     LEFT JOIN {{build_price_list}} p USING (state_code, sku_id)
     LEFT JOIN (
-        FROM {{allocation_balance}} JOIN business_calendar USING (biz_year, biz_month) WHERE cal_date = DATE '2019-11-20'
+        FROM {{allocation_balance}} JOIN business_calendar USING (biz_year, biz_month)
+        WHERE cal_date = DATE '2019-11-20'
     ) USING (distributor_id, sku_id)
     LEFT JOIN {{stock_on_hand}} h ON h.distributor_id = t.distributor_id AND h.planning_sku_id = t.sku_id
     LEFT JOIN {{stock_in_transit}} i ON i.distributor_id = t.distributor_id AND i.planning_sku_id = t.sku_id
@@ -25,7 +26,8 @@ SELECT distributor_id, sku_id, target_qty, held AS on_hand, coming AS in_transit
        adjust_rule,
        CASE adjust_rule
            WHEN 'multiplier' THEN
-               (1000 * net_qty + pack_thousandths * multiplier - 1) // (pack_thousandths * multiplier) * multiplier * ratio
+               (1000 * net_qty + pack_thousandths * multiplier - 1) // (pack_thousandths * multiplier)
+               * multiplier * ratio
            WHEN 'allocation' THEN least(pack_qty, 1000 * greatest(remaining, 0) // pack_thousandths * ratio)
            ELSE pack_qty
        END::DECIMAL(38, 3) AS order_qty,

@@ -7,7 +7,6 @@ from pyspark.sql import functions as F
 
 from tradeloom.functions.columns import first_entries, or_zero
 from tradeloom.functions.numbers import whole_percent
-from tradeloom.operators.joins import lookup
 from tradeloom.operators.mutations import delete_where
 from tradeloom.operators.selection import first_per_key
 from tradeloom.plans.periods import DEFAULT_AS_OF, BusinessDay, business_day, business_month
@@ -40,9 +39,9 @@ def with_target_stock(lines: DataFrame, scope: Scope, today: BusinessDay) -> Dat
     on_offer = delete_where(lines, F.col("promo_end") < today.day)
     days_of_cover = F.col("avg_daily_qty") * F.col("safety_days")
     return (
-        lookup(on_offer, uplifts, ["sku_id", "zone_code"])
-        .join(demand, STOCK_KEY, "left")
+        on_offer.join(demand, STOCK_KEY, "left")
         .join(overrides, STOCK_KEY, "left")
+        .join(uplifts, ["sku_id", "zone_code"], "left")
         .fillna(0, ["avg_daily_qty", "safety_days", "uplift_pct"])
         .withColumn("plain_qty", F.coalesce(F.nullifzero("target_pieces"), days_of_cover))
         .withColumn("target_qty", F.col("plain_qty") + whole_percent("plain_qty", F.col("uplift_pct")))

@@ -9,11 +9,27 @@ from tradeloom.functions.columns import first_that_applies, or_zero
 from tradeloom.operators.joins import lookup
 from tradeloom.operators.selection import first_per_key
 from tradeloom.plans.periods import DEFAULT_AS_OF
-from tradeloom.plans.products import with_piece_ratio
+from tradeloom.plans.products import piece_ratios, pieces_in, with_piece_ratio
 from tradeloom.plans.replenishment.scope import Scope
 from tradeloom.plans.trade import STOCK_KEY, of_kind
 
-_UNITS_BY_PREFERENCE = ("planning_unit", "sale_unit", "base_unit")
+_DEFAULT_UNITS = ("planning_unit", "sale_unit", "base_unit")
+
+
+def _default_units(scope: Scope) -> DataFrame:
+    """The unit and ratio of each product for which any due distributor has demand or an override."""
+    planned = of_kind(scope.inputs, "demand", "override")
+    wanted = lookup(planned, scope.due.select("distributor_id"), "distributor_id", "semi").select("sku_id").distinct()
+    unit = F.coalesce(*(F.nullif(name, F.lit("")) for name in _DEFAULT_UNITS))
+    default = F.struct(unit.alias("unit"), pieces_in(unit, piece_ratios()).alias("ratio"))
+    return scope.skus.join(wanted, "sku_id", "semi").select("sku_id", default.alias("default"))
+
+
+def _own_units(scope: Scope) -> DataFrame:
+    """The unit that a distributor last chose for a product, with its ratio."""
+    chosen = with_piece_ratio(of_kind(scope.inputs, "unit").dropna(subset="unit"), scope.skus)
+    latest = first_per_key(chosen, STOCK_KEY, [F.desc("input_id")])
+    return latest.select(*STOCK_KEY, F.struct("unit", "ratio").alias("own"))
 
 
 def with_order_unit(lines: DataFrame, scope: Scope) -> DataFrame:
@@ -22,17 +38,10 @@ def with_order_unit(lines: DataFrame, scope: Scope) -> DataFrame:
     The flag is about the product: 'P' if no due distributor has demand or an override for it, so that it
     has no default unit; 'U' if its default unit is missing or has no usable ratio; otherwise 'N'.
     """
-    wanted = of_kind(scope.inputs, "demand", "override").join(scope.due, "distributor_id", "semi")
-    default_unit = F.coalesce(*(F.nullif(unit, F.lit("")) for unit in _UNITS_BY_PREFERENCE))
-    defaults = scope.skus.join(wanted.select("sku_id").distinct(), "sku_id", "semi").select(
-        "sku_id", default_unit.alias("unit"), F.lit(True).alias("wanted")
-    )
-    chosen = of_kind(scope.inputs, "unit").dropna(subset="unit")
-    own_units = first_per_key(chosen, STOCK_KEY, [F.desc("input_id")]).select(*STOCK_KEY, F.col("unit").alias("own"))
-    flag = first_that_applies({"P": F.col("wanted").isNull(), "U": or_zero("ratio") == 0}, "N")
-    flagged = with_piece_ratio(lookup(lines, defaults, "sku_id"), scope.skus).withColumn("exception_flag", flag)
-    final = flagged.join(own_units, STOCK_KEY, "left").withColumn("unit", F.coalesce("own", "unit"))
-    return with_piece_ratio(final.drop("wanted", "own", "ratio"), scope.skus)
+    joined = lines.join(_own_units(scope), STOCK_KEY, "left").join(_default_units(scope), "sku_id", "left")
+    used = F.coalesce("own", "default")
+    flag = first_that_applies({"P": F.col("default").isNull(), "U": or_zero("default.ratio") == 0}, "N")
+    return joined.withColumns({"unit": used.unit, "ratio": used.ratio, "exception_flag": flag}).drop("own", "default")
 
 
 def order_units(spark: SparkSession, data_dir: str, *, as_of: date = DEFAULT_AS_OF) -> DataFrame:

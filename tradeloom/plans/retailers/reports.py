@@ -66,15 +66,17 @@ def sound_alike_retailers(spark: SparkSession, data_dir: str) -> DataFrame:
     code = sound_code("retailer_name").alias("sound_code")
     stored = retailers.select("retailer_id", "distributor_id", code)
     incoming = feed.select("change_id", "retailer_id", "distributor_id", code)
-    lowest_ids = top_per_key(stored, group, ["retailer_id"], 2).groupBy(*group)
-    lowest_ids = lowest_ids.agg(F.collect_list("retailer_id").alias("lowest_ids"))
+    groups = (
+        top_per_key(stored, group, ["retailer_id"], 2)
+        .groupBy(*group)
+        .agg(F.collect_list("retailer_id").alias("lowest_ids"))
+        .join(stored.groupBy(*group).count(), group)
+    )
     own = stored.select("retailer_id", F.struct(*group).alias("own"))
 
     matched = lookup(incoming.distinct().dropna(subset="sound_code"), own, "retailer_id", hot_in=incoming)
-    for summary in (stored.groupBy(*group).count(), lowest_ids):
-        matched = lookup(matched, summary, group, hot_in=incoming)
     counts_itself = holds(F.col("own") == F.struct(*group))
-    return matched.select(
+    return lookup(matched, groups, group, hot_in=incoming).select(
         "change_id",
         "retailer_id",
         "sound_code",

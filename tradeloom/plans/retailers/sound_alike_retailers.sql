@@ -11,5 +11,6 @@ SELECT change_id, i.retailer_id, i.sound_code,
 FROM incoming i
 LEFT JOIN stored own ON own.retailer_id = i.retailer_id
 LEFT JOIN stored other
-    ON other.distributor_id = i.distributor_id AND other.sound_code = i.sound_code AND other.retailer_id <> i.retailer_id
+    ON other.distributor_id = i.distributor_id AND other.sound_code = i.sound_code
+    AND other.retailer_id <> i.retailer_id
 GROUP BY ALL

@@ -24,7 +24,6 @@ def unsold_brands(spark: SparkSession, data_dir: str) -> DataFrame:
     sold = (
         lookup(of_kind(trade_lines, "sale"), branded.select("sku_id", "brand"), "sku_id", "inner")
         .select("distributor_id", "brand")
-        .where(F.col("distributor_id").isNotNull())
         .distinct()
     )
     sellers = sold.groupBy("brand").agg(F.count("*").alias("selling_distributors"))

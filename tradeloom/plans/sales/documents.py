@@ -18,7 +18,7 @@ def document_date_fields(spark: SparkSession, data_dir: str, *, credit_months: i
         "line_id",
         F.dayofweek("doc_date").alias("weekday_no"),
         dates.weekday_name("doc_date").alias("weekday_name"),
-        F.upper(F.monthname("doc_date")).alias("month_label"),
+        dates.month_abbreviation("doc_date").alias("month_label"),
         dates.week_number("doc_date", "year").alias("week_of_year"),
         dates.fiscal_year_label("doc_date").alias("fiscal_year"),
         dates.digits_of("doc_date", "/").alias("slash_date"),

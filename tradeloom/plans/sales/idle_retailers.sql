@@ -11,4 +11,6 @@ SELECT retailer_id, distributor_id, retailer_code,
              AND doc_date < DATE '2019-10-22'
        ) AS last_sale_date
 FROM retailers r
-WHERE NOT EXISTS (FROM sales s WHERE recent AND s.distributor_id = r.distributor_id AND s.retailer_code = r.retailer_code)
+WHERE NOT EXISTS (
+    FROM sales s WHERE recent AND s.distributor_id = r.distributor_id AND s.retailer_code = r.retailer_code
+)

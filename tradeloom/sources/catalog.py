@@ -8,6 +8,7 @@ from collections.abc import Mapping
 from pyspark.sql import DataFrame, SparkSession
 
 from tradeloom.errors import Refused
+from tradeloom.sources.files import Folder
 from tradeloom.sources.scratch import new_folder
 
 
@@ -30,7 +31,7 @@ class Database:
             f"CREATE DATABASE IF NOT EXISTS {quote_identifier(self.name)} LOCATION :location",
             {"location": location or new_folder(spark, "database")},
         )
-        self.location = spark.catalog.getDatabase(quote_identifier(self.name)).locationUri
+        self.folder = Folder(spark, spark.catalog.getDatabase(quote_identifier(self.name)).locationUri)
 
     def __contains__(self, table: str) -> bool:
         return self.spark.catalog.tableExists(self._identifier(table))
@@ -43,8 +44,8 @@ class Database:
         return self.spark.table(self._identifier(table))
 
     def new_location(self, label: str) -> str:
-        """An unused folder inside the database."""
-        return f"{self.location}/{label}-{uuid.uuid4().hex}"
+        """A new, empty folder inside the database."""
+        return self.folder.make_subfolder(f"{label}-{uuid.uuid4().hex}")
 
     def create_from(self, table: str, rows: DataFrame) -> None:
         """Create a table from a query."""
@@ -52,12 +53,9 @@ class Database:
 
     def declare(self, table: str, columns: str, location: str | None = None) -> None:
         """Create a table from column definitions, which may carry defaults: empty, or over written files."""
-        if location is None:
-            location = self.new_location(table)
-            self.spark.range(0).write.parquet(location)
         self.spark.sql(
             f"CREATE TABLE {self._identifier(table)} ({columns}) USING parquet LOCATION :location",
-            {"location": location},
+            {"location": location or self.new_location(table)},
         )
 
     def insert(self, table: str, rows: DataFrame) -> None:

@@ -9,7 +9,8 @@ class Folder:
     """A folder on storage that the whole cluster sees. Nothing in it is ever replaced or removed."""
 
     def __init__(self, spark: SparkSession, location: str):
-        self._path = spark._jvm.org.apache.hadoop.fs.Path
+        self._apache = spark._jvm.org.apache
+        self._path = self._apache.hadoop.fs.Path
         self._fs = self._path(location).getFileSystem(spark._jsparkSession.sessionState().newHadoopConf())
         self.location = self._fs.makeQualified(self._path(location)).toString()
 
@@ -19,6 +20,10 @@ class Folder:
     def holds(self, name: str) -> bool:
         return self._fs.exists(self._path(self / name))
 
+    def make_subfolder(self, name: str) -> str:
+        self._fs.mkdirs(self._path(self / name))
+        return self / name
+
     def subfolders(self, name: str) -> list[str]:
         """The names of the folders directly inside ``name``."""
         entries = self._fs.listStatus(self._path(self / name))
@@ -27,7 +32,7 @@ class Folder:
     def read_text(self, name: str) -> str:
         stream = self._fs.open(self._path(self / name))
         try:
-            return stream.readAllBytes().decode()
+            return self._apache.commons.io.IOUtils.toString(stream, "UTF-8")
         finally:
             stream.close()
 

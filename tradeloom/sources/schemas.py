@@ -4,6 +4,8 @@ A maker of consumer goods bills distributors, who sell on to retailers. Times ar
 without a zone, and flags hold 'Y' or 'N'.
 """
 
+from functools import cache
+
 from pyspark.sql import DataFrame
 from pyspark.sql.types import StructType
 
@@ -82,9 +84,11 @@ TABLES = {
 # A schema, or its columns written as in a CREATE TABLE statement.
 Schema = StructType | str
 
+_parse_schema = cache(StructType.fromDDL)
+
 
 def as_struct(schema: Schema) -> StructType:
-    return StructType.fromDDL(schema) if isinstance(schema, str) else schema
+    return _parse_schema(schema) if isinstance(schema, str) else schema
 
 
 def require_schema(rows: DataFrame, declared: Schema, what: str, *, allow_extra: bool = False) -> DataFrame:
@@ -100,4 +104,4 @@ def require_schema(rows: DataFrame, declared: Schema, what: str, *, allow_extra:
         problems += [f"{name} is not declared" for name in found if name not in wanted]
     if problems:
         raise SchemaMismatch(f"{what}: {'; '.join(problems)}")
-    return rows.select(*wanted)
+    return rows if list(found) == list(wanted) else rows.select(*wanted)

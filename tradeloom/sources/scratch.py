@@ -34,9 +34,9 @@ def freeze(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
-def write_aside(rows: DataFrame, label: str) -> DataFrame:
+def write_aside(rows: DataFrame) -> DataFrame:
     """Like :func:`freeze`, but as Parquet, so that Spark plans the next step from the true size."""
-    folder = new_folder(rows.sparkSession, label)
+    folder = new_folder(rows.sparkSession, "aside")
     rows.write.parquet(folder)
     return rows.sparkSession.read.schema(rows.schema).parquet(folder)
 

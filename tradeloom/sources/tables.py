@@ -23,7 +23,8 @@ def read_table(spark: SparkSession, data_dir: str, table: str, *, verify: bool =
 
 def read_tables(spark: SparkSession, data_dir: str, *tables: str, verify: bool = False) -> list[DataFrame]:
     """Read several tables, in the order named."""
-    return [read_table(spark, data_dir, table, verify=verify) for table in tables]
+    reads = [partial(read_table, spark, data_dir, table, verify=verify) for table in tables]
+    return run_together(spark, reads) if verify else [read() for read in reads]
 
 
 def copy_missing_tables(store: TableStore, data_dir: str, *tables: str) -> None:
