@@ -42,6 +42,12 @@ def test_on_awkward_tables_in_an_unusual_session(spark, awkward_dir, job):
         assert_matches_sql(JOBS[job](spark, awkward_dir), awkward_dir, EXPECTED[job])
 
 
+@pytest.mark.parametrize("job", ["check_foreign_keys", "ledger_direct_billing", "nth_highest_salary", "user_coverage"])
+def test_with_masters_that_are_measured_and_found_too_large(spark, awkward_dir, job):
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "1"}):
+        assert_matches_sql(JOBS[job](spark, awkward_dir), awkward_dir, EXPECTED[job])
+
+
 @pytest.mark.parametrize(
     "job",
     [

@@ -157,6 +157,11 @@ def test_times_round_on_the_wall_clock(spark, check):
         dates.round_time("x", timedelta(seconds=7))
 
 
+def test_offsets_follow_daylight_saving(check):
+    offsets = {datetime(2019, 1, 1): -210, datetime(2019, 7, 1): -150, None: None}
+    check("timestamp_ntz", dates.utc_offset_minutes("x", "America/St_Johns"), offsets)
+
+
 def test_typed_numbers(check):
     check("string", conversion.try_int("x"), {"+007": 7, "": 0, "2147483648": None, "1.0": None, "5\n": None})
     typed = {"-1.5": Decimal("-1.5"), "999": Decimal(999), "1000": None, "1.005": None, "1.": None, "": None}

@@ -43,6 +43,13 @@ def test_only_a_master_within_the_limit_is_broadcast(spark, facts, master):
         assert "Broadcast" not in plan_of(lookup(facts, master, "key"))
 
 
+def test_a_master_that_only_looks_large_is_broadcast(spark, facts):
+    totals = spark.range(10**6).groupBy((F.col("id") % 10).alias("key")).count()
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "50k"}):
+        assert not fits_broadcast(totals) and not fits_broadcast(facts)
+        assert "Exchange hashpartitioning" not in plan_of(lookup(facts, totals, "key"))
+
+
 def test_as_of_lookup_takes_the_row_in_force(spark):
     times = literal_rows(spark, [(at, "a") for at in (None, 9, 10, 19, 20, 99)] + [(50, "b")], "at int, key string")
     history = literal_rows(spark, [("a", 10, "x"), ("a", 20, "y"), ("a", None, "z")], "key string, since int, v string")

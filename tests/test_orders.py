@@ -37,10 +37,10 @@ def test_a_worked_order(spark, tmp_path, store, store_dir):
         stock_reports=[stock_report("snapshot", qty=20)],
         billing_lines=[invoice | {"doc_date": date(2019, 11, day)} for day in (16, 17)],
     )
-    suggested_orders(spark, data_dir, transit_days=3, store_dir=store_dir)
+    suggested_orders(spark, data_dir, transit_days=3, requested_by=42, store_dir=store_dir)
     figures = ("order_id", "plain_qty", "target_qty", "net_qty", "order_qty", "exception_flag")
     assert rows_of(store.read(ORDER_LINES), *figures) == [(1, 77, 84, 54, 60, "N")]
-    assert rows_of(store.read(ORDER_HEADERS)) == [(1, 1, TODAY, "snapshot", "N", None, NOON, 99)]
+    assert rows_of(store.read(ORDER_HEADERS)) == [(1, 1, TODAY, "snapshot", "N", None, NOON, 99, 42)]
 
 
 def test_multiples_round_up_and_allocations_cut_down(spark, tmp_path):

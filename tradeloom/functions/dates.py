@@ -136,6 +136,12 @@ def time_of_day(moment: ColumnOrName) -> Column:
     return as_column(moment) - F.to_date(moment).cast("timestamp_ntz")
 
 
+def utc_offset_minutes(moment: ColumnOrName, zone: str) -> Column:
+    """How far the clocks of a zone were ahead of UTC when they showed this time."""
+    in_utc = F.convert_timezone(F.lit(zone), F.lit("UTC"), moment)
+    return (as_column(moment) - in_utc).cast("interval minute").cast("int")
+
+
 def digits_of(day: ColumnOrName, separator: str = "") -> Column:
     """A date as year, month and day in digits: 20191120, or 2019/11/20 with a slash."""
     return F.replace(as_column(day).cast("string"), F.lit("-"), F.lit(separator))

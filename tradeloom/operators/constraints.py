@@ -6,8 +6,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tradeloom.errors import ConstraintViolation
-from tradeloom.functions.columns import any_of
-from tradeloom.operators.joins import lookup
+from tradeloom.functions.columns import all_of, any_of
+from tradeloom.operators.joins import fits_broadcast, lookup
 
 
 def key_violations(rows: DataFrame, key: Sequence[str], *, primary: bool = False) -> DataFrame:
@@ -20,7 +20,12 @@ def key_violations(rows: DataFrame, key: Sequence[str], *, primary: bool = False
 def orphans(children: DataFrame, parents: DataFrame, key: Mapping[str, str]) -> DataFrame:
     """Children without a parent; ``key`` maps child to parent columns. A key with a null part passes."""
     parent_keys = parents.select(*(F.col(parent).alias(child) for child, parent in key.items()))
-    return lookup(children.dropna(subset=list(key)), parent_keys, list(key), "anti")
+    on = list(key)
+    children = children.where(all_of(F.col(part).isNotNull() for part in on))
+    if fits_broadcast(parent_keys):
+        return lookup(children, parent_keys, on, "anti")
+    # Only distinct keys are shuffled. The missing ones are usually few enough to be sent to the children.
+    return lookup(children, children.select(*on).distinct().join(parent_keys, on, "anti"), on, "semi")
 
 
 def failed_rules(rules: Mapping[str, Column]) -> Column:

@@ -4,11 +4,12 @@ import math
 from collections.abc import Sequence
 from typing import Literal
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tradeloom.functions.columns import all_of
 from tradeloom.session import shuffle_width
+from tradeloom.sources.scratch import write_aside
 
 # Hot keys are the most frequent ones in a sample. The sample only steers the salting, never the result.
 HOT_KEY_COUNT = 100
@@ -18,10 +19,19 @@ SALTS_PER_TASK = 16
 _SALT = "_salt"
 
 
+def _broadcast_limit(spark: SparkSession) -> int:
+    return spark._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
+
+
 def fits_broadcast(rows: DataFrame) -> bool:
     """Whether Spark's size estimate is within the session's ``spark.sql.autoBroadcastJoinThreshold``."""
-    limit = rows.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
-    return rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes() <= limit
+    limit = _broadcast_limit(rows.sparkSession)
+    return limit > 0 and rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes() <= limit
+
+
+def _measured(rows: DataFrame) -> DataFrame:
+    """The rows under their true size. Estimates ignore what filters and aggregates remove, so they can be far off."""
+    return write_aside(rows) if _broadcast_limit(rows.sparkSession) > 0 else rows
 
 
 def lookup(
@@ -46,8 +56,10 @@ def lookup(
     keys = [on] if isinstance(on, str) else list(on)
     hot_in = facts if hot_in is None else hot_in
     if not fits_broadcast(master) and not fits_broadcast(hot_in):
-        facts, master = _salt_hot_keys(facts, master, keys, hot_in)
-        keys.append(_SALT)
+        master = _measured(master)
+        if not fits_broadcast(master):
+            facts, master = _salt_hot_keys(facts, master, keys, hot_in)
+            keys.append(_SALT)
     master_keys = {key: f"_master_{key}" for key in keys}
     condition = all_of(F.col(key) == F.col(master_key) for key, master_key in master_keys.items())
     joined = facts.join(master.withColumnsRenamed(master_keys), condition if where is None else condition & where, how)
@@ -58,7 +70,8 @@ def _salt_hot_keys(
     facts: DataFrame, master: DataFrame, keys: list[str], hot_in: DataFrame
 ) -> tuple[DataFrame, DataFrame]:
     """Give each fact one of its key's salts, and each master row all of them. Most keys have only salt 0."""
-    key_hash = F.xxhash64(*(F.col(key).try_cast(facts.schema[key].dataType) for key in keys))
+    # Equal values of different types hash differently, so both sides hash the keys as the facts' types.
+    key_hash = F.xxhash64(*(F.col(key).try_cast(kind) for key, kind in facts.dtypes if key in keys))
     salts = _salts_by_share(hot_in, key_hash)
     spread_by = [name for name in facts.columns if name not in keys][:2] or keys
     return (

@@ -50,6 +50,7 @@ def check_foreign_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     findings = []
     for name, (child, parent, key) in FOREIGN_KEYS.items():
         children = read_table(spark, data_dir, child)
-        broken = orphans(children, read_table(spark, data_dir, parent), key)
-        findings.append(broken.select(F.lit(name).alias("constraint_name"), F.col(children.columns[0]).alias("row_id")))
+        links = children.select(F.col(children.columns[0]).alias("row_id"), *key)
+        broken = orphans(links, read_table(spark, data_dir, parent), key)
+        findings.append(broken.select(F.lit(name).alias("constraint_name"), "row_id"))
     return union_all(findings)

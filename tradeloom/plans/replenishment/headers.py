@@ -29,7 +29,14 @@ def number_orders(draft: Draft, distributors: DataFrame) -> DataFrame:
     return orders.rows.withColumn("order_id", F.col("order_id") + highest)
 
 
-def add_headers(draft: Draft, orders: DataFrame, stock_reports: DataFrame, day: date, source: StockSource) -> None:
+def add_headers(
+    draft: Draft,
+    orders: DataFrame,
+    stock_reports: DataFrame,
+    day: date,
+    source: StockSource,
+    requested_by: int | None = None,
+) -> None:
     """Store a header for each numbered order, cancelling its distributor's open order of the same day."""
     stock_dates = of_kind(stock_reports, "snapshot").groupBy("distributor_id")
     stock_dates = stock_dates.agg(F.max("reported_at").alias("stock_at"))
@@ -42,6 +49,7 @@ def add_headers(draft: Draft, orders: DataFrame, stock_reports: DataFrame, day:
         F.lit(None).cast("bigint").alias("superseded_by"),
         "stock_at",
         "outstanding",
+        F.lit(requested_by).cast("bigint").alias("requested_by"),
     )
     part = day.isoformat()
     if part in draft.parts(ORDER_HEADERS):
@@ -75,4 +83,4 @@ def supersede_orders(
         with store.commit("supersede_orders") as draft:
             orders = number_orders(draft, ordering.select("distributor_id", "outstanding"))
             add_headers(draft, orders, stock_reports, as_of, source)
-    return store.read(ORDER_HEADERS, [as_of.isoformat()]).drop("order_date")
+    return store.read(ORDER_HEADERS, [as_of.isoformat()]).drop("order_date", "requested_by")

@@ -67,6 +67,7 @@ def suggested_orders(
     transit_days: int = stock.DEFAULT_TRANSIT_DAYS,
     distributor_ids: Sequence[int] | None = None,
     refresh_prices: bool = False,
+    requested_by: int | None = None,
     adjustment: Adjustment = standard_adjustment,
     store_dir: str | None = None,
 ) -> DataFrame:
@@ -75,6 +76,7 @@ def suggested_orders(
     With the 'upload' source only distributors with pending stock uploads order, and those uploads are
     marked as used. Headers, lines and marks are published together; a failure goes to the job log.
     Lines are priced from the store's price list if it has one, else from the product master.
+    ``requested_by`` is the staff id to name in the headers.
     """
     store = TableStore(spark, store_dir)
     read = partial(read_table, spark, data_dir, verify=True)
@@ -106,7 +108,7 @@ def suggested_orders(
         )
         run = str(draft.next_number("order_runs"))
         writes.append(partial(draft.append, ORDER_LINES, lines, part=run))
-        writes.append(partial(add_headers, draft, orders, stock_reports, as_of, stock_source))
+        writes.append(partial(add_headers, draft, orders, stock_reports, as_of, stock_source, requested_by))
         run_together(spark, writes)
     return store.read(ORDER_LINES, [run]).select(*_NEED_COLUMNS, *_OFFER_COLUMNS)
 

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tradeloom.functions.text import fold
+from tradeloom.operators.joins import lookup
 from tradeloom.operators.mutations import MERGE_ACTION, after_merge, merge, shaped_like
 from tradeloom.operators.ordering import OrderedRows
 from tradeloom.operators.selection import drop_duplicates, first_per_key
@@ -52,8 +53,8 @@ def append_retailers(store: TableStore, batch: DataFrame) -> tuple[DataFrame, in
     with store.commit("append_retailers") as draft:
         batch = require_schema(batch, NEW_RETAILERS_SCHEMA, "new retailers")
         master = draft.read(RETAILERS)
-        unknown = first_per_key(batch, RETAILER_KEY, CHANGE_ORDER).join(master, RETAILER_KEY, "anti")
-        new = OrderedRows.of(unknown, CHANGE_ORDER)
+        unknown = lookup(batch, master.select(*RETAILER_KEY), RETAILER_KEY, "anti")
+        new = OrderedRows.of(first_per_key(unknown, RETAILER_KEY, CHANGE_ORDER), CHANGE_ORDER)
         highest = master.agg(F.max("retailer_id")).first()[0] or 0
         # A key that was given out is not used again, even if its retailer has been deleted since.
         highest = max(highest, draft.counters.get(LAST_RETAILER_ID, highest))

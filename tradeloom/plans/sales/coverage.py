@@ -21,9 +21,11 @@ def unsold_brands(spark: SparkSession, data_dir: str) -> DataFrame:
     distributors, skus, trade_lines = read_tables(spark, data_dir, "distributors", "skus", "trade_lines")
     branded = skus.where(F.col("brand").isNotNull())
     brands = branded.where(is_set("active")).groupBy("brand").agg(F.count("*").alias("active_skus"))
+    # With the null filter that the anti join implies stated here, both uses of this table share one shuffle.
     sold = (
         lookup(of_kind(trade_lines, "sale"), branded.select("sku_id", "brand"), "sku_id", "inner")
         .select("distributor_id", "brand")
+        .where(F.col("distributor_id").isNotNull())
         .distinct()
     )
     sellers = sold.groupBy("brand").agg(F.count("*").alias("selling_distributors"))

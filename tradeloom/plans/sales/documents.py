@@ -31,8 +31,8 @@ def document_date_fields(spark: SparkSession, data_dir: str, *, credit_months: i
     )
 
 
-def load_time_fields(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each line's load time as a day and a time of day, and rounded to what narrower time types can hold."""
+def load_time_fields(spark: SparkSession, data_dir: str, *, zone: str = "UTC") -> DataFrame:
+    """Each line's load time in parts, rounded for narrower time types, and with the offset of the loader's zone."""
     steps = {"to_millisecond": timedelta(milliseconds=1), "to_second": timedelta(seconds=1)}
     return read_table(spark, data_dir, "trade_lines").select(
         "line_id",
@@ -41,6 +41,7 @@ def load_time_fields(spark: SparkSession, data_dir: str) -> DataFrame:
         F.dayofmonth(dates.month_end("created_at")).alias("days_in_month"),
         dates.time_of_day("created_at").cast("decimal(11,6)").alias("seconds_into_day"),
         *(dates.round_time("created_at", step).alias(name) for name, step in steps.items()),
+        dates.utc_offset_minutes("created_at", zone).alias("utc_offset_minutes"),
     )
 
 

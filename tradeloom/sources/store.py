@@ -91,7 +91,10 @@ class Version:
 
 
 class Draft(Version):
-    """The next version, as a job builds it. It reads its own writes; nobody else sees them yet."""
+    """The next version, as a job builds it. It reads its own writes; nobody else sees them yet.
+
+    Different tables may be written from different threads.
+    """
 
     def next_number(self, counter: str) -> int:
         """Raise a counter by one, starting at 1."""

@@ -16,6 +16,7 @@ RETAILER_HISTORY = "retailer_history"
 RETAILER_STATES = "retailer_states"
 
 RETAILERS_PER_BUCKET = 1_000_000
+MIN_BUCKETS = 8
 _BUCKETS = f"{RETAILER_STATES}.buckets"
 
 
@@ -75,7 +76,7 @@ def follow_retailer_master(
     with store.commit(RETAILER_STATES) as draft:
         if RETAILER_STATES not in draft:
             master = read_table(spark, data_dir, "retailers", verify=True)
-            draft.counters[_BUCKETS] = max(1, math.ceil(master.count() / RETAILERS_PER_BUCKET))
+            draft.counters[_BUCKETS] = max(MIN_BUCKETS, math.ceil(master.count() / RETAILERS_PER_BUCKET))
             unchanged = {"decided_by": F.lit(None).cast(changes.select(*CHANGE_ORDER).schema), "gone": F.lit(False)}
             draft.replace(RETAILER_STATES, master.withColumns(unchanged), part=_bucket(draft))
     consume(changes.select("retailer_id", "op", *IMAGE_COLUMNS, *CHANGE_ORDER), store, RETAILER_STATES, _merge_changes)

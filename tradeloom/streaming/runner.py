@@ -4,6 +4,7 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tradeloom.errors import Refused
 from tradeloom.sources.schemas import TABLES
 from tradeloom.sources.store import Draft, TableStore
 
@@ -27,7 +28,10 @@ def consume(arrivals: DataFrame, store: TableStore, job: str, apply: Callable[[D
 
     def commit_batch(batch: DataFrame, number: int) -> None:
         with store.commit(job) as draft:
-            if number > draft.counters.get(last_batch, -1):
+            committed = draft.counters.get(last_batch, -1)
+            if number < committed:
+                raise Refused(f"{job} is at batch {number}, but its table is at {committed}: its progress was lost")
+            if number > committed:
                 apply(draft, batch)
                 draft.counters[last_batch] = number
 
