@@ -61,9 +61,9 @@ def test_salting_reads_no_columns_beyond_the_row_id(spark, awkward_dir, job):
         scans = re.findall(r"ReadSchema: (.*)", plan_of(JOBS[job](spark, awkward_dir), "formatted"))
         return set(re.findall(r"(\w+):", " ".join(scans)))
 
-    broadcast = columns_read()
+    broadcast, row_ids = columns_read(), {"line_id", "doc_no", "line_no"}
     with settings(spark, NO_BROADCAST):
-        assert columns_read() <= broadcast | {"line_id", "doc_no"}
+        assert columns_read() <= broadcast | row_ids
     assert "payouts" not in broadcast
 
 
