@@ -2,8 +2,10 @@
 
 import random
 
-from tests.support import rows_of
+from tests.builders import sale, stock_report
+from tests.support import rows_of, write_tables
 from tradeloom.operators import depletion
+from tradeloom.plans.inventory import fulfilment
 from tradeloom.sources.literals import literal_rows
 
 
@@ -40,3 +42,15 @@ def test_requests_that_each_just_miss_the_stock(spark, monkeypatch):
     monkeypatch.setattr(depletion, "MAX_UNSPLIT_REQUESTS", 10)
     requests = [("a", qty) for n in range(100) for qty in (1, 1000 - n)]
     assert served(spark, requests, {"a": 1000}) == served_one_by_one(requests, {"a": 1000})
+
+
+def test_sales_refusals_and_closing_stock_are_stored(spark, tmp_path, store, store_dir):
+    data_dir = write_tables(
+        tmp_path,
+        trade_lines=[sale(qty=qty) for qty in (6, 7, 3)],
+        stock_reports=[stock_report("snapshot", sku_id=sku_id, qty=5) for sku_id in (1, 1, 2)],
+    )
+    fulfilment.apply_sales_to_stock(spark, data_dir, store_dir=store_dir)
+    assert rows_of(store.read(fulfilment.ACCEPTED_SALES), "sale_no", "qty") == [(1, 6), (2, 3)]
+    assert rows_of(store.read(fulfilment.REFUSED_SALES), "qty", "reason") == [(7, "Not enough stock: 4 left")]
+    assert rows_of(store.read(fulfilment.CLOSING_STOCK), "sku_id", "opening", "closing") == [(1, 10, 1), (2, 5, 5)]

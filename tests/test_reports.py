@@ -114,3 +114,9 @@ def test_every_document_is_dated_once_in_each_culture(spark, tmp_path):
         ("A", "nb-NO", "lørdag 10. desember 1994"),
         ("A", "zu-ZA", "UMgqibelo, Disemba 10, 1994"),
     ]
+
+
+def test_both_monthly_sides_stay_for_later_queries(spark, awkward_dir):
+    compared = JOBS["sell_in_vs_sell_out"](spark, awkward_dir)
+    for side in ("sell_in", "sell_out"):
+        assert rows_of(spark.sql(f"SELECT sum({side}) FROM monthly_{side}")) == rows_of(compared.agg(F.sum(side)))

@@ -8,12 +8,12 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 
-from tests.builders import sku, stock_report
+from tests.builders import sale, sku, stock_report
 from tests.support import assert_matches_sql, rows_of, write_rows, write_tables
 from tradeloom.expected import expected_sql
 from tradeloom.sources.files import Folder
 from tradeloom.streaming.retailers import follow_retailer_master, record_retailer_history
-from tradeloom.streaming.sales import follow_daily_net_sales
+from tradeloom.streaming.sales import DAILY_NET_SALES, follow_daily_net_sales
 from tradeloom.streaming.stock import consume_stock_uploads
 
 YEAR_IN_SECONDS = 365 * 24 * 3600
@@ -90,3 +90,11 @@ def test_each_upload_is_stamped_by_the_run_that_took_it(spark, tmp_path, store_d
     write_rows(landing / "b.parquet", "stock_reports", [pending(unit="CS"), pending(sku_id=404)])
     run()
     assert rows_of(run(), "run_id", "closing_pieces") == [(2, 12), (3, None), (3, 2)]
+
+
+def test_a_stream_whose_progress_is_behind_its_table_is_refused(spark, tmp_path, store, store_dir):
+    with store.commit("test") as draft:
+        draft.counters[f"{DAILY_NET_SALES}.last_batch"] = 5
+    write_rows(tmp_path / "landing" / "a.parquet", "trade_lines", [sale()])
+    with pytest.raises(StreamingQueryException, match="progress was lost"):
+        follow_daily_net_sales(spark, str(tmp_path / "landing"), store_dir=store_dir)

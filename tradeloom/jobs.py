@@ -15,7 +15,17 @@ from tradeloom.plans.quality import counts, keys, lines, staff_rules
 from tradeloom.plans.replenishment import allocation, forecast, headers, orders, pricing, scope, stock, targets, units
 from tradeloom.plans.retailers import credit, fields, history, master, search, view
 from tradeloom.plans.retailers import reports as retailer_reports
-from tradeloom.plans.sales import coverage, documents, invoicing, promotions, rankings, revenue, salvage, subtotals
+from tradeloom.plans.sales import (
+    coverage,
+    documents,
+    geography,
+    invoicing,
+    promotions,
+    rankings,
+    revenue,
+    salvage,
+    subtotals,
+)
 from tradeloom.plans.staff import access, payroll, people
 from tradeloom.streaming import retailers as retailer_streams
 from tradeloom.streaming import sales as sales_streams
@@ -32,6 +42,7 @@ JOBS_BY_AREA: dict[str, list[Job]] = {
         subtotals.sales_rollup,
         subtotals.sales_cube,
         subtotals.sales_pivot_by_channel,
+        geography.geo_hierarchy,
         promotions.scheme_payout,
         promotions.sales_under_schemes,
         promotions.unpivot_discounts,
@@ -109,7 +120,6 @@ JOBS_BY_AREA: dict[str, list[Job]] = {
         payroll.salary_comparison,
         access.users_by_role,
         access.user_coverage,
-        access.geo_hierarchy,
     ],
     "inbox": [invoice_requests.load_invoice_requests, schema_events.ddl_audit_log, scheduler_log.job_history_report],
     "quality": [

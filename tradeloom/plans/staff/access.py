@@ -64,11 +64,3 @@ def user_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
         .where(F.col("place").isNotNull())
         .select("staff_id", "hier_level", "hier_code", "user_status", "place.*")
     )
-
-
-def geo_hierarchy(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every customer of a known zone with that zone and its region. The ``nation`` table holds the zones."""
-    customer, nation, region = read_tables(spark, data_dir, "customer", "nation", "region")
-    customers = customer.select("c_custkey", "c_name", "c_nationkey").toDF("customer_id", "customer_name", "zone_code")
-    zoned = lookup(customers, nation.toDF("zone_code", "zone_name", "region_code"), "zone_code", "inner")
-    return lookup(zoned, region.toDF("region_code", "region_name"), "region_code")

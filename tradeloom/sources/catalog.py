@@ -1,5 +1,6 @@
 """Named tables in Spark's catalog. Names are always quoted, so they can never act as query text."""
 
+import logging
 import re
 import uuid
 from collections import Counter
@@ -11,6 +12,8 @@ from tradeloom.errors import Refused
 from tradeloom.sources.files import Folder
 from tradeloom.sources.scratch import new_folder
 
+log = logging.getLogger(__name__)
+
 
 def quote_identifier(*parts: str) -> str:
     """Write the parts of a name, such as database and table, as one quoted SQL identifier."""
@@ -97,6 +100,7 @@ class Database:
 
     def _rename(self, table: str, name: str) -> None:
         self.spark.sql(f"ALTER TABLE {self._identifier(table)} RENAME TO {self._identifier(name)}")
+        log.info("renamed %s to %s in database %s", table, name, self.name)
 
     def _identifier(self, table: str) -> str:
         return quote_identifier(self.name, table)

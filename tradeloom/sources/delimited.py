@@ -1,7 +1,11 @@
 """Delimited text with a header, quoted the way spreadsheets expect."""
 
+import logging
+
 from pyspark.sql import DataFrame, SparkSession
 
+log = logging.getLogger(__name__)
+
 _DIALECT = {
     "header": True,
     "quote": '"',
@@ -15,6 +19,7 @@ _DIALECT = {
 def write_delimited(rows: DataFrame, folder: str, *, separator: str = ",") -> None:
     """Write to a new folder, one file per task. Outer spaces, quotes and line breaks survive."""
     rows.write.options(sep=separator, **_DIALECT).csv(folder)
+    log.info("wrote delimited text to %s", folder)
 
 
 def read_delimited(spark: SparkSession, folder: str, schema: str, *, separator: str = ",") -> DataFrame:

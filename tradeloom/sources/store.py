@@ -12,6 +12,7 @@ one writer at a time.
 
 import bisect
 import json
+import logging
 import uuid
 from collections.abc import Callable, Iterable, Iterator
 from contextlib import contextmanager
@@ -28,6 +29,8 @@ from tradeloom.sources.literals import literal_rows
 from tradeloom.sources.schemas import Schema, as_struct, require_schema
 from tradeloom.sources.scratch import new_folder
 
+log = logging.getLogger(__name__)
+
 JOB_LOG = "job_log"
 _JOB_LOG_SCHEMA = "job string, failed_at timestamp, error string, reason string"
 _WHOLE_TABLE = ""
@@ -59,8 +62,13 @@ class Version:
     def __contains__(self, table: str) -> bool:
         return table in self._tables
 
+    def _entry(self, table: str) -> dict[str, Any]:
+        if table not in self:
+            raise LookupError(f"{self._store.folder.location} has no table {table}, only {sorted(self._tables)}")
+        return self._tables[table]
+
     def schema(self, table: str) -> StructType:
-        return StructType.fromJson(self._tables[table]["schema"])
+        return StructType.fromJson(self._entry(table)["schema"])
 
     def parts(self, table: str) -> list[str]:
         """The parts, such as weeks or regions, in which a table has rows."""
@@ -68,7 +76,7 @@ class Version:
 
     def folders(self, table: str, parts: Iterable[str] | None = None) -> list[str]:
         """The Parquet folders that hold a table, or only the given parts of it."""
-        stored = self._tables[table]["parts"]
+        stored = self._entry(table)["parts"]
         wanted = stored if parts is None else parts
         return [self._store.folder / folder for part in wanted for folder in stored.get(part, [])]
 
@@ -129,7 +137,7 @@ class Draft(Version):
 
     def keep_copy(self, table: str, name: str) -> None:
         """Keep the table's present rows under another name. Folders never change, so no data moves."""
-        self._tables[name] = self._tables[table]
+        self._tables[name] = self._entry(table)
 
     def _write(self, table: str, rows: DataFrame, part: Part) -> dict[str, list[str]]:
         folder = f"tables/{table}/{uuid.uuid4().hex}"
@@ -168,16 +176,16 @@ class TableStore:
     def commit(self, job: str) -> Iterator[Draft]:
         """Publish all changes made in the block at once. If it fails, only the job log gains a row."""
         try:
-            with self._draft() as draft:
+            with self._draft(job) as draft:
                 yield draft
         except Exception as error:
             entry = (job, datetime.now(UTC), type(error).__name__, str(error))
-            with self._draft() as log:
-                log.append(JOB_LOG, literal_rows(self.spark, [entry], _JOB_LOG_SCHEMA))
+            with self._draft(JOB_LOG) as draft:
+                draft.append(JOB_LOG, literal_rows(self.spark, [entry], _JOB_LOG_SCHEMA))
             raise
 
     @contextmanager
-    def _draft(self) -> Iterator[Draft]:
+    def _draft(self, job: str) -> Iterator[Draft]:
         draft = Draft(self, self.current().number)
         unchanged = draft.to_json()
         yield draft
@@ -185,3 +193,4 @@ class TableStore:
             return
         if not self.folder.publish_text(_version_file(draft.number + 1), draft.to_json()):
             raise ConcurrentCommit(f"{self.folder.location} changed after version {draft.number}; run again")
+        log.info("%s published version %d of %s", job, draft.number + 1, self.folder.location)
