@@ -8,10 +8,10 @@ from statistics import correlation, fmean
 import pytest
 
 from tests.builders import sale, sku
-from tests.support import calendar_rows, rows_of, run_sql, settings, values_of, write_tables
+from tests.support import UNUSUAL_SESSION, calendar_rows, rows_of, run_sql, settings, values_of, write_tables
 from tradeloom.expected import expected_sql
 from tradeloom.plans.maintenance.load_testing import generate_test_sales
-from tradeloom.plans.replenishment.forecast import FORECAST_ERRORS, demand_forecast
+from tradeloom.plans.replenishment.forecast import FORECAST_ERRORS, FORECASTS, demand_forecast
 from tradeloom.plans.sales.coverage import approx_retailer_reach
 from tradeloom.plans.sales.invoicing import approx_invoice_bands
 
@@ -64,15 +64,29 @@ def test_the_forecast_beats_the_recent_mean_on_unseen_weeks(spark, sample_root,
     assert rows_of(store.read(FORECAST_ERRORS)) == [pytest.approx(errors)]
 
 
-def test_the_forecast_learns_the_month_end_peak_and_ignores_later_sales(spark, tmp_path):
+def test_the_forecast_learns_the_month_end_peak_and_ignores_freak_and_later_sales(spark, tmp_path):
     sundays = {day["cal_date"]: day["biz_week"] for day in calendar_rows()[::7]}
     history = [sale(day, qty=100 * week) for day, week in sundays.items() if day < date(2019, 10, 20)]
     later = [sale(date(2019, 10, 20) + timedelta(days=offset), qty=9999) for offset in range(30)]
-    data_dir = write_tables(tmp_path, skus=[sku(1), sku(2)], trade_lines=history + later)
+    odd = [sale(date(2019, 3, 20), qty=qty) for qty in (10**6, None, -50)] + [sale(date(2001, 1, 1), qty=9999)]
+    data_dir = write_tables(tmp_path, skus=[sku(1), sku(2)], trade_lines=history + odd + later)
     forecasts = [row[2] for row in rows_of(demand_forecast(spark, data_dir), "sku_id", "week_start", "forecast_qty")]
     assert forecasts == pytest.approx([400, 100, 200, 300, 0, 0, 0, 0])
 
 
+def test_the_stored_daily_averages_add_up_to_the_demand(spark, sample_root, store, store_dir):
+    demand_forecast(spark, str(sample_root / "sf0.1"), store_dir=store_dir)
+    actual, daily = zip(*rows_of(store.read(FORECASTS), "actual_qty", "avg_daily_qty"), strict=True)
+    assert 7 * sum(daily) == pytest.approx(sum(actual), rel=0.05)
+
+
+def test_the_forecast_is_the_same_in_any_session(spark, data_dir):
+    usual = rows_of(demand_forecast(spark, data_dir))
+    assert all(math.isfinite(row[4]) and row[4] >= 0 for row in usual)
+    with settings(spark, UNUSUAL_SESSION):
+        assert rows_of(demand_forecast(spark, data_dir)) == usual
+
+
 def test_generated_sales_are_uniform_independent_and_repeatable(spark, tmp_path):
     data_dir = write_tables(tmp_path, skus=[sku(key) for key in (-4, 10, 10**15)], trade_lines=[sale()] * 3)
     rows = rows_of(generate_test_sales(spark, data_dir, row_count=20_000, seed=5))

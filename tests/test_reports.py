@@ -120,3 +120,12 @@ def test_both_monthly_sides_stay_for_later_queries(spark, awkward_dir):
     compared = JOBS["sell_in_vs_sell_out"](spark, awkward_dir)
     for side in ("sell_in", "sell_out"):
         assert rows_of(spark.sql(f"SELECT sum({side}) FROM monthly_{side}")) == rows_of(compared.agg(F.sum(side)))
+
+
+def test_english_long_dates_agree_with_strftime(spark, awkward_dir):
+    dated = documents.localized_document_dates(spark, awkward_dir, cultures=["en-GB"])
+    expected = """
+        SELECT DISTINCT distributor_id, doc_no, doc_date, 'en-GB' AS culture,
+               strftime(doc_date, '%A, %-d %B %Y') AS long_date
+        FROM trade_lines"""
+    assert_matches_sql(dated, awkward_dir, expected)

@@ -6,8 +6,9 @@ more. The whole fit is a few aggregates, whatever the number of products.
 """
 
 from datetime import date, timedelta
+from functools import partial
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tradeloom.functions.columns import or_zero
@@ -15,6 +16,7 @@ from tradeloom.functions.dates import on_days, week_start
 from tradeloom.operators.joins import for_each_listed
 from tradeloom.plans.periods import DEFAULT_AS_OF, Weeks
 from tradeloom.plans.trade import of_kind
+from tradeloom.session import run_together
 from tradeloom.sources.scratch import freeze
 from tradeloom.sources.store import TableStore
 from tradeloom.sources.tables import read_tables
@@ -43,53 +45,65 @@ def calendar_weeks(calendar: DataFrame, origin: date) -> DataFrame:
     )
 
 
-def _network_demand() -> Column:
-    return F.greatest(F.col("intercept") + F.col("slope") * F.col("week_index"), F.lit(0.0))
-
-
 def _exact_sum(value: Column) -> Column:
     """Doubles add up differently in different orders; decimals give the same model on every run."""
-    return F.sum(value.cast("decimal(38,9)")).cast("double")
+    return F.sum(value.cast("decimal(28,24)")).cast("double")
+
+
+def network_totals(demand: DataFrame, weeks: DataFrame) -> DataFrame:
+    """The weeks with the ``total`` sold in each, over all products."""
+    totals = demand.groupBy("week_start").agg(F.sum("qty").alias("total"))
+    return weeks.join(totals, "week_start", "left").fillna(0, "total")
+
+
+def fit_network(totals: DataFrame) -> DataFrame:
+    """For each business week, the line through the medians of the earlier and the later half of its history.
 
+    Unlike a least-squares line, it is not pulled off course by a freak week.
+    """
+    is_late = F.ntile(2).over(Window.partitionBy("biz_week").orderBy(F.desc("week_index"))) == 1
+
+    def median(column: str, *, late: bool) -> Column:
+        return F.median(F.when(F.col("late") == late, F.col(column)))
 
-def fit_network(demand: DataFrame, weeks: DataFrame) -> DataFrame:
-    """A least-squares line through the network's weekly totals, for each business week."""
-    totals = weeks.join(demand.groupBy("week_start").agg(F.sum("qty").alias("qty")), "week_start", "left")
-    qty, index, count = or_zero("qty").cast("double"), F.col("week_index"), F.count("*")
-    covariance = count * _exact_sum(index * qty) - _exact_sum(index) * _exact_sum(qty)
-    slope = or_zero(F.try_divide(covariance, count * _exact_sum(index * index) - _exact_sum(index) ** 2))
-    intercept = (_exact_sum(qty) - slope * _exact_sum(index)) / count
-    return totals.groupBy("biz_week").agg(slope.alias("slope"), intercept.alias("intercept"))
+    rise, run = (median(column, late=True) - median(column, late=False) for column in ("total", "week_index"))
+    slope = or_zero(F.try_divide(rise, run))
+    intercept = median("total", late=True) - slope * median("week_index", late=True)
+    lines = totals.withColumn("late", is_late).groupBy("biz_week")
+    return lines.agg(slope.alias("slope"), intercept.alias("intercept"))
 
 
-def fit_products(demand: DataFrame, weeks: DataFrame, network: DataFrame) -> DataFrame:
+def fit_products(demand: DataFrame, totals: DataFrame) -> DataFrame:
     """Each product's mean ``share`` of the network, and the fraction of that mean sold in a ``typical`` week.
 
     Lumpy demand lies below its mean in most weeks. The fraction is the median of a gamma distribution
     with the product's spread, by the Wilson-Hilferty approximation.
     """
-    weighted = weeks.join(network, "biz_week").select(
-        "week_start",
-        _network_demand().alias("network"),
-        F.pow(2.0, F.col("week_index") / HALF_LIFE_WEEKS).alias("weight"),
-    )
-    qty, weight, expected = F.col("qty"), F.col("weight"), F.col("network")
-    exposure = weighted.select(_exact_sum(weight * expected)).scalar()
+    traded = totals.where(F.col("total") > 0)
+    weight, share = F.pow(2.0, F.col("week_index") / HALF_LIFE_WEEKS), F.col("qty") / F.col("total")
+    all_weights = traded.select(_exact_sum(weight)).scalar()
     moments = (
-        demand.join(weighted.where(expected > 0), "week_start")
+        demand.join(traded, "week_start")
         .groupBy("sku_id")
-        .agg(_exact_sum(weight * qty).alias("first"), _exact_sum(weight * qty * qty / expected).alias("second"))
+        .agg(_exact_sum(weight * share).alias("first"), _exact_sum(weight * share * share).alias("second"))
     )
-    relative_variance = F.try_divide(F.col("second") * exposure, F.col("first") ** 2) - 1
+    relative_variance = F.try_divide(F.col("second") * all_weights, F.col("first") ** 2) - 1
     typical = F.greatest(1 - relative_variance / 9, F.lit(0.0)) ** 3
-    return moments.select("sku_id", F.try_divide("first", exposure).alias("share"), typical.alias("typical"))
+    return moments.select("sku_id", F.try_divide("first", all_weights).alias("share"), typical.alias("typical"))
 
 
 def predict(lines: DataFrame, network: DataFrame, products: DataFrame) -> DataFrame:
-    """Add ``forecast_qty`` to rows of a product and a calendar week; 0 where the model has seen nothing."""
+    """Add two figures to rows of a product and a calendar week; both are 0 where the model has seen nothing.
+
+    ``forecast_qty`` is a typical week's demand, the guess with the least absolute error. For slow movers
+    it lies far below the mean, so stock should be planned from ``avg_daily_qty``, the mean per day.
+    """
     modelled = lines.join(network, "biz_week", "left").join(products, "sku_id", "left")
-    forecast = or_zero(_network_demand() * F.col("share") * F.col("typical"))
-    return modelled.select(*lines.columns, forecast.alias("forecast_qty"))
+    network_demand = F.greatest(F.col("intercept") + F.col("slope") * F.col("week_index"), F.lit(0.0))
+    mean = or_zero(network_demand * F.col("share"))
+    return modelled.select(
+        *lines.columns, or_zero(mean * F.col("typical")).alias("forecast_qty"), (mean / 7).alias("avg_daily_qty")
+    )
 
 
 def demand_forecast(
@@ -117,9 +131,10 @@ def demand_forecast(
         demand = freeze(weekly_demand(trade_lines.where(on_days("doc_date", first_day, last_day))))
         weeks = calendar_weeks(calendar.where(on_days("cal_date", first_day, last_day)), origin)
         seen = F.col("week_start") < origin
-        history, training = demand.where(seen), weeks.where(seen)
-        draft.replace(NETWORK_MODEL, fit_network(history, training))
-        draft.replace(PRODUCT_MODEL, fit_products(history, training, draft.read(NETWORK_MODEL)))
+        history = demand.where(seen)
+        totals = network_totals(history, weeks.where(seen))
+        model = {NETWORK_MODEL: fit_network(totals), PRODUCT_MODEL: fit_products(history, totals)}
+        run_together(spark, [partial(draft.replace, table, rows) for table, rows in model.items()])
 
         recent = history.where(F.col("week_start") >= origin - timedelta(weeks=BASELINE_WEEKS))
         baseline = recent.groupBy("sku_id").agg((F.sum("qty") / BASELINE_WEEKS).alias("baseline_qty"))
@@ -130,10 +145,10 @@ def demand_forecast(
             .join(baseline, "sku_id", "left")
             .fillna(0, ["actual_qty", "baseline_qty"])
         )
-        draft.replace(FORECASTS, forecasts.select("sku_id", "week_start", "actual_qty", "baseline_qty", "forecast_qty"))
+        draft.replace(FORECASTS, forecasts)
         errors = [
             F.sum(F.abs(F.col(f"{guess}_qty") - F.col("actual_qty"))).alias(f"{guess}_error")
             for guess in ("forecast", "baseline")
         ]
         draft.replace(FORECAST_ERRORS, draft.read(FORECASTS).agg(*errors))
-    return store.read(FORECASTS)
+    return store.read(FORECASTS).select("sku_id", "week_start", "actual_qty", "baseline_qty", "forecast_qty")
