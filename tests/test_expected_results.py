@@ -12,6 +12,14 @@ from tradeloom.sources.store import Draft
 
 EXPECTED = expected_sql()
 STATED_JOBS = [name for name in JOBS if name in EXPECTED]
+UNSTATED_JOBS = [
+    "approx_invoice_bands",
+    "approx_retailer_reach",
+    "ddl_audit_log",
+    "demand_forecast",
+    "generate_test_sales",
+    "localized_document_dates",
+]
 
 # Joins of everything with everything, Python called row by row, and a whole table sorted in one task.
 UNSCALABLE = re.compile(r"CartesianProduct|NestedLoopJoin|BatchEvalPython|Sort [^\n]*\n[^\n]*Exchange SinglePartition")
@@ -36,6 +44,13 @@ def test_on_sample_tables(spark, sample_dir, stored_frames, job):
     assert_matches_sql(result, sample_dir, EXPECTED[job])
 
 
+@pytest.mark.parametrize("job", UNSTATED_JOBS)
+def test_plans_of_jobs_that_sql_cannot_state(spark, awkward_dir, stored_frames, job):
+    result = JOBS[job](spark, awkward_dir)
+    for frame in [*stored_frames, result]:
+        assert not UNSCALABLE.search(plan_of(frame))
+
+
 @pytest.mark.parametrize("job", STATED_JOBS)
 def test_on_awkward_tables_in_an_unusual_session(spark, awkward_dir, job):
     with settings(spark, UNUSUAL_SESSION):

@@ -13,6 +13,7 @@ from tradeloom.operators.sequences import NumberSequence
 from tradeloom.plans.claims import settlement
 from tradeloom.plans.maintenance import archive, backup, corrections, exports, monthly_sales, numbering
 from tradeloom.plans.quality import counts, staff_rules
+from tradeloom.sources.jdbc import RemoteDatabase
 from tradeloom.sources.store import JOB_LOG
 from tradeloom.sources.tables import read_table, read_tables
 
@@ -92,14 +93,17 @@ def test_replaced_catalog_tables_are_kept(spark, tmp_path):
     }
 
 
-def test_a_partial_backup_is_completed_and_a_wrong_count_is_reported(spark, tmp_path):
+def test_a_partial_or_doubled_backup_is_mended_and_a_wrong_count_is_reported(spark, tmp_path):
+    url = "jdbc:derby:memory:partial_backup;create=true"
+
     def copy(*keys):
         data_dir = write_tables(tmp_path, retailers=[retailer(key) for key in keys])
-        return backup.remote_table_copy(spark, data_dir, url="jdbc:derby:memory:partial_backup;create=true")
+        return backup.remote_table_copy(spark, data_dir, url=url)
 
-    copy(2)
+    committed_twice = spark.createDataFrame(copy(2).toArrow())
+    RemoteDatabase(url).append("retailers_backup", committed_twice)
     assert values_of(copy(1, 2, 3), "retailer_id") == [1, 2, 3]
-    with pytest.raises(RuntimeError, match="holds 3 rows, but the master has 1"):
+    with pytest.raises(RuntimeError, match="holds 3 rows, but the source has 1"):
         copy(1)
 
 

@@ -139,7 +139,8 @@ def test_columns_left_out_of_an_insert_take_their_default(spark, database):
 
 
 def test_delimited_text_round_trip(spark, tmp_path):
-    texts = ["a\nb", "a\r\nb", '"quoted", too', "back\\", " spaced ", "#hash", "🛒" * 5000, None]
+    texts = ["a\nb", "a\r\nb", "a\r", "\r\n", '"quoted", too', '"', '""', "back\\", " spaced ", " ", "#hash"]
+    texts += ["a\x00", "🛒" * 5000, None]
     rows = literal_rows(spark, enumerate(texts), "id int, text string")
     write_delimited(rows, str(tmp_path / "text"))
     assert rows_of(read_delimited(spark, str(tmp_path / "text"), "id int, text string")) == rows_of(rows)

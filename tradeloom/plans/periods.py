@@ -10,7 +10,7 @@ from tradeloom.functions.columns import ColumnOrName
 from tradeloom.functions.dates import on_days
 from tradeloom.operators.joins import lookup
 
-# No job reads the clock, so that any run can be repeated. This is the day used when none is passed.
+# No result depends on the clock, so that any run can be repeated. This is the day used when none is passed.
 DEFAULT_AS_OF = date(2019, 11, 20)
 
 _SATURDAY = 6
