@@ -4,6 +4,9 @@ A window function sorts each of its groups in a single task, which fails for a w
 group. Here the table is sorted once across the cluster and cut into blocks of equal size. Each block
 is then handed a few extra rows that tell it what the other blocks hold, so ordinary windows inside
 the blocks give the exact results, all in one more shuffle.
+
+Each kind of window column says what to summarise per block (``of_block``), how the summaries of a group
+combine (``across_blocks``), and how a row gets its value from its block's rows and summary (``inside_block``).
 """
 
 import decimal
@@ -20,6 +23,7 @@ from tradeloom.functions.numbers import int_div
 from tradeloom.session import shuffle_width
 from tradeloom.sources.scratch import freeze
 
+# Blocks are hashed to tasks, so several per task even out the load.
 BLOCKS_PER_TASK = 8
 MIN_BLOCK_ROWS = 16
 
@@ -65,6 +69,7 @@ class GroupAggregate:
 
     def inside_block(self, name: str, rows: WindowSpec) -> Column:
         whole = rows.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+        # A group that lies in one block has no summary, and its own rows are all there is.
         return F.coalesce(self.aggregate(name).over(whole), self.aggregate(self.value).over(whole))
 
 
@@ -100,6 +105,7 @@ class OrderedRows:
 
     def with_windows(self, **columns: RunningSum | GroupAggregate | Neighbour) -> DataFrame:
         """The rows with one more column for each keyword."""
+        # A row near the edge of its block is also lent to the blocks that need it as a neighbour.
         offsets = [0, *(column.offset for column in columns.values() if isinstance(column, Neighbour))]
         lent_to = F.sequence(F.greatest(self._block(-max(offsets)), F.lit(0)), self._block(-min(offsets)))
         at_home = F.col(_BLOCK) == self._block()

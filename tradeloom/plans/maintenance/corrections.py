@@ -8,7 +8,7 @@ from tradeloom.operators.mutations import delete_matching, delete_unmatched, del
 from tradeloom.plans.products import price_history
 from tradeloom.sources.schemas import MONEY_TOTAL
 from tradeloom.sources.store import TableStore
-from tradeloom.sources.tables import copy_missing_tables, read_tables
+from tradeloom.sources.tables import copy_missing_tables, read_table, read_tables
 
 TRADE_LINES = "trade_lines"
 
@@ -25,11 +25,14 @@ def repriced(trade_lines: DataFrame, distributors: DataFrame, skus: DataFrame) -
 
 
 def reprice_sales(spark: SparkSession, data_dir: str, *, store_dir: str | None = None) -> DataFrame:
-    """Update the rates of the stored sales from the price list, and show each line's rate before and after."""
+    """Update the rates of the stored sales from the price list, and show each line's rate before and after.
+
+    A store that has no lines yet gets the input's, already repriced.
+    """
     store = TableStore(spark, store_dir)
-    copy_missing_tables(store, data_dir, TRADE_LINES)
     with store.commit("reprice_sales") as draft:
-        before = draft.read(TRADE_LINES)
+        is_stored = TRADE_LINES in draft
+        before = draft.read(TRADE_LINES) if is_stored else read_table(spark, data_dir, TRADE_LINES, verify=True)
         draft.replace(TRADE_LINES, repriced(before, *read_tables(spark, data_dir, "distributors", "skus", verify=True)))
     compared = store.read(TRADE_LINES).join(before.select("line_id", F.col("rate").alias("old_rate")), "line_id")
     changed = ~F.col("rate").eqNullSafe(F.col("old_rate"))

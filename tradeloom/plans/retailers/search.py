@@ -63,6 +63,7 @@ class SearchResult(NamedTuple):
     match_counts: list[int]
 
 
+# The searches that are run when none are given. The fifth shows that quotes in a value are only text.
 SAVED_SEARCHES = (
     Criteria(name_like="r%"),
     Criteria(name_like="_i%", category_in=("chemist", "kiosk"), status=1),
