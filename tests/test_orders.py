@@ -34,7 +34,7 @@ def test_a_worked_order(spark, tmp_path, store, store_dir):
         distributors=[distributor(outstanding=Decimal(99))],
         skus=[sku(uplifts=[{"zone_code": "Z", "w4_pct": 10}], **IN_DOZENS)],
         plan_inputs=[plan_input("demand", avg_daily_qty=11), plan_input("override", safety_days=7)],
-        stock_reports=[stock_report("snapshot", qty=20)],
+        stock_reports=[stock_report("snapshot", qty=20), stock_report("snapshot", reported_at=NOON.replace(day=21))],
         billing_lines=[invoice | {"doc_date": date(2019, 11, day)} for day in (16, 17)],
     )
     suggested_orders(spark, data_dir, transit_days=3, requested_by=42, store_dir=store_dir)

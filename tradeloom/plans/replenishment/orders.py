@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tradeloom.functions.columns import holds
+from tradeloom.functions.dates import on_days
 from tradeloom.operators.joins import lookup
 from tradeloom.operators.mutations import delete_where, update_where
 from tradeloom.plans.periods import DEFAULT_AS_OF, BusinessDay, business_day
@@ -108,7 +109,8 @@ def suggested_orders(
         )
         run = str(draft.next_number("order_runs"))
         writes.append(partial(draft.append, ORDER_LINES, lines, part=run))
-        writes.append(partial(add_headers, draft, orders, stock_reports, as_of, stock_source, requested_by))
+        reported = stock_reports.where(on_days("reported_at", last=as_of))
+        writes.append(partial(add_headers, draft, orders, reported, as_of, stock_source, requested_by))
         run_together(spark, writes)
     return store.read(ORDER_LINES, [run]).select(*_NEED_COLUMNS, *_OFFER_COLUMNS)
 
