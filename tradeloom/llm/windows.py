@@ -32,6 +32,8 @@ Classifier = Callable[[pa.RecordBatch], np.ndarray]
 GROUP_LIMIT = 1024
 _FAN_OUT = 12
 _BLOCK_SEGMENTS = 2048
+# Picking takes some thirty passes, so it is done on stretches that stay in the CPU's cache.
+_CACHED_UNITS = 2**14
 
 
 @dataclass(frozen=True)
@@ -138,8 +140,7 @@ class _Segments:
         if windows.unit == "word":
             self._bytes, offsets = spaced_words(units)
             units = Ragged(row_hashes(self._bytes), offsets)
-        prefixes = rolling_hashes(units.values, windows.size - windows.choices + 1)
-        picked = _sliding_argmin(prefixes, windows.choices)
+        prefixes, picked = _pick_suffixes(units.values, windows)
         stops = np.maximum(units.offsets[1:] - windows.size + 1, units.offsets[:-1])
         cuts = np.sort(np.concatenate([np.flatnonzero(changes(picked)), units.offsets, stops]))
         cuts = cuts[changes(cuts)]
@@ -162,6 +163,16 @@ class _Segments:
             yield chosen[part], self._bytes.cut(starts[part], ends[part] - starts[part]).to_binary()
 
 
+def _pick_suffixes(units: np.ndarray, windows: Windows) -> tuple[np.ndarray, np.ndarray]:
+    """The prefix hash of every suffix, and the suffix that every window picks."""
+    prefixes, picked = np.empty(len(units), np.uint64), np.empty(max(len(units) - windows.size + 1, 0), np.uint32)
+    for at in range(0, len(picked), _CACHED_UNITS):
+        hashes = rolling_hashes(units[at : at + _CACHED_UNITS + windows.size - 1], windows.size - windows.choices + 1)
+        prefixes[at : at + len(hashes)] = hashes
+        picked[at : at + _CACHED_UNITS] = _sliding_argmin(hashes, windows.choices) + at
+    return prefixes, picked
+
+
 def _sliding_argmin(hashes: np.ndarray, width: int) -> np.ndarray:
     """Where each run of ``width`` hashes has its lowest, by the upper 32 bits; the leftmost on a tie."""
     lowest = hashes & np.uint64(0xFFFFFFFF00000000)
