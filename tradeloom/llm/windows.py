@@ -213,8 +213,12 @@ def _cut_listed(windows: Windows, batches: Iterator[pa.RecordBatch]) -> Iterator
 
 def _runs_of_segments(classify: Classifier, segments: pa.RecordBatch) -> pa.RecordBatch:
     """The runs of windows in each segment that occur more than once, and first in the same document."""
-    counts, labels = segments["windows"].to_numpy(), classify(segments)
+    counts, opens_group = segments["windows"].to_numpy(), changes(segments["prefix"].to_numpy())
     segment = np.repeat(np.arange(len(segments)), counts)
+    # The windows of one segment all differ, as each has the prefix in another place. So a group of one needs no index.
+    labels, in_company = np.arange(len(segment)), ~(opens_group & np.append(opens_group[1:], True))
+    if in_company.any():
+        labels[in_company[segment]] = len(segment) + classify(segments.filter(in_company))
     repeats = (np.bincount(labels, segments["copies"].to_numpy()[segment]) > 1)[labels]
     first_docs = np.full(labels.max() + 1, np.iinfo(np.int64).max)
     np.minimum.at(first_docs, labels, segments["first_doc"].to_numpy()[segment])
