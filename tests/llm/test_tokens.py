@@ -19,7 +19,8 @@ from tradeloom.llm.queries import BYTE_LEVEL_TOKENIZER, PIECE_MODEL, tokenizer_f
 from tradeloom.llm.token_files import ByteLevelEncoder, read_token_files, read_token_range, write_token_files
 
 TRICKY = [" ", "  ", " " * 17, "\n", "\r", "\t", "▁", " ", " ", "<s>", "<|endoftext|>", "'s", "aaa", "=="]
-TEXTS = st.lists(st.lists(st.sampled_from([*TRICKY, "the", "ing", "é", "12"]) | st.text(max_size=4)).map("".join))
+ORDINARY = ["the", "Ing", "é", "12", ".", ","]
+TEXTS = st.lists(st.lists(st.sampled_from([*TRICKY, *ORDINARY]) | st.text(max_size=4)).map("".join))
 
 
 @pytest.fixture(scope="module")

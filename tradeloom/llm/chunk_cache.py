@@ -1,6 +1,6 @@
-"""Tokenizing each different word once, for tokenizers whose tokens never reach from a word into the space after it."""
+"""Tokenizing each different word once, for tokenizers whose tokens end where a word does."""
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 
 import numpy as np
 import pyarrow as pa
@@ -13,7 +13,11 @@ CAPACITY = 2**19
 
 
 class ChunkCache:
-    """Cuts texts before the spaces that follow a word, and remembers the ids of up to ``capacity`` frequent chunks."""
+    """Cuts texts into chunks, and remembers the ids of up to ``capacity`` frequent ones.
+
+    A cut lies before a space or line feed that follows anything but white space, between such a line feed and a
+    letter A-Z, and between such a letter and a full stop or comma.
+    """
 
     def __init__(self, encode_chunks: Callable[[pa.Array], Ragged], capacity: int = CAPACITY):
         self._encode_chunks, self._capacity = encode_chunks, capacity
@@ -36,12 +40,21 @@ class ChunkCache:
         return Ragged(encoded.values, encoded.offsets[np.searchsorted(bounds, texts.offsets)])
 
 
+def spans_a_cut(tokens: Sequence[str]) -> bool:
+    """Whether any of these tokens would be cut apart, so that its tokenizer cannot use the cache."""
+    texts = Ragged.of_texts(pa.array(tokens, pa.string()))
+    return not np.isin(_chunk_bounds(texts), texts.offsets).all()
+
+
 def _chunk_bounds(texts: Ragged) -> np.ndarray:
     data = texts.values
+    letter, line_feed = (data | 0x20) - np.uint8(ord("a")) < 26, data == ord("\n")
     cut = np.zeros(len(data) + 1, bool)
-    cut[1:-1] = (data[1:] == SPACE) & (data[:-1] > SPACE)
-    # White space beyond ASCII, and the sign that stands for a space, begin with the byte C2 or one of E1 to E3.
+    cut[1:-1] = ((data[1:] == SPACE) | line_feed[1:]) & (data[:-1] > SPACE)
+    # White space beyond ASCII begins with the byte C2 or one of E1 to E3.
     cut[2:] &= data[:-1] != 0xC2
     cut[3:] &= (data[:-2] < 0xE1) | (data[:-2] > 0xE3)
+    cut[1:-1] |= cut[:-2] & line_feed[:-1] & letter[1:]
+    cut[1:-1] |= letter[:-1] & ((data[1:] == ord(".")) | (data[1:] == ord(",")))
     cut[texts.offsets] = True
     return np.flatnonzero(cut)

@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame
 from sentencepiece import SentencePieceProcessor
 
 from tradeloom.llm.arrays import SPACE, Ragged, offsets_of
-from tradeloom.llm.chunk_cache import TEXT_BYTES_PER_CALL, ChunkCache
+from tradeloom.llm.chunk_cache import TEXT_BYTES_PER_CALL, ChunkCache, spans_a_cut
 from tradeloom.llm.documents import readable
 from tradeloom.llm.tasks import share, text_function, text_slices
 
@@ -150,7 +150,8 @@ class PieceCodec:
             len(byte_ids) == 256
             and model.normalize(_NORMALIZER_PROBE) == f" {_NORMALIZER_PROBE}".replace(" ", SPACE_SIGN)
             and all(scores[number].is_integer() and not model.is_unused(number) for number in pieces)
-            and not any(" " in piece.lstrip(" ") for piece in pieces.values())
+            and not spans_a_cut(list(pieces.values()))
+            and not any("\n" in piece for piece in pieces.values() if len(piece) > 1)
             and set(chain(*pieces.values())) <= set(pieces.values())
         )
         if not supported:

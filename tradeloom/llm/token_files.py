@@ -22,7 +22,7 @@ from tokenizers import Tokenizer
 from tokenizers.pre_tokenizers import ByteLevel
 
 from tradeloom.llm.arrays import Ragged, offsets_of, slices
-from tradeloom.llm.chunk_cache import TEXT_BYTES_PER_CALL, ChunkCache
+from tradeloom.llm.chunk_cache import TEXT_BYTES_PER_CALL, ChunkCache, spans_a_cut
 from tradeloom.llm.documents import readable
 from tradeloom.llm.patched_blocks import pack, unpack
 from tradeloom.llm.tasks import share, text_slices
@@ -38,7 +38,7 @@ _PAGES = (
 _SHARDS = "shard int, shard_start long"
 # A reader holds a whole row group, and the writer looks at its size only after so many rows.
 _FILE_OPTIONS = {"compression": "none", "parquet.block.size": str(2**25), "parquet.page.size.row.check.min": "4"}
-_BYTES_PER_LIBRARY_CALL = 2**13
+_BYTES_PER_LIBRARY_CALL = 2**10
 
 
 class ByteLevelEncoder:
@@ -52,8 +52,8 @@ class ByteLevelEncoder:
         self._tokenizer = tokenizer = Tokenizer.from_file(tokenizer_file)
         splitter, added = tokenizer.pre_tokenizer, tokenizer.get_added_tokens_decoder()
         splits_at_words = isinstance(splitter, ByteLevel) and splitter.use_regex and not splitter.add_prefix_space
-        takes_spaces = any(token.lstrip or token.rstrip or " " in token.content for token in added.values())
-        if not splits_at_words or takes_spaces or tokenizer.normalizer or tokenizer.truncation or tokenizer.padding:
+        reaches_out = any(token.lstrip or token.rstrip or spans_a_cut([token.content]) for token in added.values())
+        if not splits_at_words or reaches_out or tokenizer.normalizer or tokenizer.truncation or tokenizer.padding:
             raise ValueError(f"{tokenizer_file} is not a plain byte-level tokenizer")
         sizes = {number: len(token) for token, number in tokenizer.get_vocab().items()}
         sizes |= {number: len(token.content.encode()) for number, token in added.items()}
