@@ -43,3 +43,12 @@ def stock_report(kind, **columns) -> dict:
 def plan_input(kind, **columns) -> dict:
     ordinary = {"distributor_id": 1, "sku_id": 1, "run_id": 1, "biz_year": 2019, "biz_month": 11}
     return {"input_id": next(_ids), "kind": kind} | ordinary | columns
+
+
+def billing_line(bill_type="ZF2D", **columns) -> dict:
+    ordinary = {"line_no": 1, "distributor_id": 1, "doc_date": TODAY, "sku_id": 1, "unit": "PC", "created_at": NOON}
+    return {"doc_no": f"B{next(_ids)}", "bill_type": bill_type} | ordinary | columns
+
+
+def inbox_record(record_id, feed, payload) -> dict:
+    return {"record_id": record_id, "feed": feed, "file_name": f"{feed}.txt", "received_at": NOON, "payload": payload}

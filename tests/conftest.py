@@ -5,7 +5,7 @@ from collections.abc import Iterator
 from pathlib import Path
 
 import pytest
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 from tests.awkward import write_awkward_tables
 from tradeloom.session import build_session
@@ -33,6 +33,8 @@ def spark(tmp_path_factory: pytest.TempPathFactory) -> Iterator[SparkSession]:
 
 @pytest.fixture(scope="session")
 def sample_root() -> Path:
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("set TEST_DATA_DIR to the folder that holds sf0.001, sf0.01 and sf0.1", pytrace=False)
     return Path(os.environ["TEST_DATA_DIR"])
 
 
@@ -54,3 +56,14 @@ def store_dir(tmp_path: Path) -> str:
 @pytest.fixture
 def store(spark: SparkSession, store_dir: str) -> TableStore:
     return TableStore(spark, store_dir)
+
+
+@pytest.fixture
+def stored_frames(spark, monkeypatch) -> list[DataFrame]:
+    """The frames that a job checkpoints or stores on its way, whose plans its result no longer shows."""
+    seen = []
+    frame_type = type(spark.range(0))
+    checkpoint, writer = frame_type.checkpoint, frame_type.write
+    monkeypatch.setattr(frame_type, "checkpoint", lambda rows: seen.append(rows) or checkpoint(rows))
+    monkeypatch.setattr(frame_type, "write", property(lambda rows: seen.append(rows) or writer.fget(rows)))
+    return seen

@@ -134,11 +134,12 @@ def _same(found: object, expected: object) -> bool:
     return found == expected
 
 
-def assert_matches_sql(result: DataFrame, data_dir: str, sql: str) -> None:
-    """The result has the columns, types and rows that the statement gives."""
+def assert_matches_sql(result: DataFrame, data_dir: str, sql: str) -> int:
+    """The result has the columns, types and rows that the statement gives. Returns their number."""
     found, expected = result.toArrow(), run_sql(data_dir, sql)
     assert found.column_names == expected.column_names
     assert found.schema.types == expected.schema.types
     assert found.num_rows == expected.num_rows
     for found_row, expected_row in zip(rows_of(found), rows_of(expected), strict=True):
         assert found_row == expected_row or all(map(_same, found_row, expected_row)), (found_row, expected_row)
+    return found.num_rows

@@ -3,12 +3,10 @@
 import re
 
 import pytest
-from pyspark.sql import DataFrame
 
 from tests.support import UNUSUAL_SESSION, assert_matches_sql, plan_of, settings, write_tables
 from tradeloom.expected import expected_sql
 from tradeloom.jobs import JOBS
-from tradeloom.sources.store import Draft
 
 EXPECTED = expected_sql()
 STATED_JOBS = [name for name in JOBS if name in EXPECTED]
@@ -25,23 +23,12 @@ UNSTATED_JOBS = [
 UNSCALABLE = re.compile(r"CartesianProduct|NestedLoopJoin|BatchEvalPython|Sort [^\n]*\n[^\n]*Exchange SinglePartition")
 
 
-@pytest.fixture
-def stored_frames(spark, monkeypatch) -> list[DataFrame]:
-    """The frames that a job checkpoints or stores on its way, whose plans its result no longer shows."""
-    seen = []
-    frame_type, write = type(spark.range(0)), Draft._write
-    checkpoint = frame_type.checkpoint
-    monkeypatch.setattr(frame_type, "checkpoint", lambda rows: seen.append(rows) or checkpoint(rows))
-    monkeypatch.setattr(Draft, "_write", lambda *call: seen.append(call[2]) or write(*call))
-    return seen
-
-
 @pytest.mark.parametrize("job", STATED_JOBS)
 def test_on_sample_tables(spark, sample_dir, stored_frames, job):
     result = JOBS[job](spark, sample_dir)
     for frame in [*stored_frames, result]:
         assert not UNSCALABLE.search(plan_of(frame))
-    assert_matches_sql(result, sample_dir, EXPECTED[job])
+    assert assert_matches_sql(result, sample_dir, EXPECTED[job]) > 0, "two empty results prove nothing"
 
 
 @pytest.mark.parametrize("job", UNSTATED_JOBS)
@@ -58,7 +45,7 @@ def test_on_awkward_tables_in_an_unusual_session(spark, awkward_dir, job):
 
 
 @pytest.mark.parametrize("job", ["check_foreign_keys", "ledger_direct_billing", "nth_highest_salary", "user_coverage"])
-def test_with_masters_that_are_measured_and_found_too_large(spark, awkward_dir, job):
+def test_with_masters_that_are_too_large_to_broadcast(spark, awkward_dir, job):
     with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "1"}):
         assert_matches_sql(JOBS[job](spark, awkward_dir), awkward_dir, EXPECTED[job])
 

@@ -1,12 +1,14 @@
 """Joins give what a plain join gives, and spread a hot key where a plain join would not."""
 
 import pytest
+from pyspark.errors import AnalysisException
 from pyspark.sql import functions as F
 
 from tests.support import NO_BROADCAST, NO_COALESCING, largest_partition_share, plan_of, rows_of, settings
+from tradeloom.operators import joins
 from tradeloom.operators.joins import fits_broadcast, for_each_listed, lookup, lookup_as_of
-from tradeloom.operators.selection import latest_rows, mark_first_per_key, top_per_key
-from tradeloom.operators.sets import compare_sets
+from tradeloom.operators.selection import latest_rows, top_per_key
+from tradeloom.operators.sets import compare_sets, union_all
 from tradeloom.sources.literals import literal_rows
 
 
@@ -43,11 +45,27 @@ def test_only_a_master_within_the_limit_is_broadcast(spark, facts, master):
         assert "Broadcast" not in plan_of(lookup(facts, master, "key"))
 
 
-def test_a_master_that_only_looks_large_is_broadcast(spark, facts):
+def test_a_master_that_only_looks_large_is_broadcast_without_being_written(spark, facts, stored_frames):
     totals = spark.range(10**6).groupBy((F.col("id") % 10).alias("key")).count()
     with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "50k"}):
         assert not fits_broadcast(totals) and not fits_broadcast(facts)
-        assert "Exchange hashpartitioning" not in plan_of(lookup(facts, totals, "key"))
+        joined = lookup(facts, totals, "key")
+        joined.toArrow()
+        assert "BroadcastHashJoin" in plan_of(joined) and not stored_frames
+
+
+def test_a_tables_hot_keys_are_looked_for_once(spark, facts, master, monkeypatch):
+    scans, find = [], joins._hot_shares
+    monkeypatch.setattr(joins, "_hot_keys", {})
+    monkeypatch.setattr(joins, "_hot_shares", lambda *call: scans.append(call) or find(*call))
+    with settings(spark, NO_BROADCAST):
+        lookup(lookup(facts, master, "key", "semi"), master, "key", hot_in=facts)
+    assert len(scans) == 1
+
+
+def test_every_key_over_half_a_task_is_hot_however_many_there_are(spark):
+    hashes = spark.range(10**6).select((F.col("id") % 150).alias("key_hash"))
+    assert len(joins._hot_shares(hashes, 400)) == 150
 
 
 def test_as_of_lookup_takes_the_row_in_force(spark):
@@ -60,25 +78,31 @@ def test_as_of_lookup_takes_the_row_in_force(spark):
 
 @pytest.mark.parametrize("session", [{}, NO_BROADCAST])
 @pytest.mark.parametrize("listed", [0, 11])
-def test_every_row_meets_every_listed_entry_once(spark, session, listed):
+def test_every_row_meets_every_listed_entry_once(spark, monkeypatch, session, listed):
+    monkeypatch.setattr(joins, "ENTRIES_PER_CHUNK", 4)
     with settings(spark, session):
         grid = for_each_listed(spark.range(5).toDF("row"), spark.range(listed).toDF("entry"))
         assert rows_of(grid) == [(row, entry) for row in range(5) for entry in range(listed)]
 
 
+def test_rows_are_copied_by_the_size_of_the_list_and_not_of_the_cluster(spark):
+    with settings(spark, NO_BROADCAST | {"spark.sql.shuffle.partitions": "8000"}):
+        listed = spark.range(3 * joins.ENTRIES_PER_CHUNK).toDF("entry")
+        assert "sequence(0, 2," in plan_of(for_each_listed(spark.range(5), listed), "extended")
+
+
+def test_tables_with_other_columns_are_only_united_on_request(spark):
+    tables = [spark.range(1).toDF("a"), spark.range(1).toDF("b")]
+    with pytest.raises(AnalysisException):
+        union_all(tables)
+    assert rows_of(union_all(tables, fill_missing=True)) == [(None, 0), (0, None)]
+
+
 def test_top_rows_are_limited_before_the_shuffle(facts):
     plan = plan_of(top_per_key(facts, ["key"], ["id"], 3))
     assert plan.index("Exchange") < plan.index("Partial")
 
 
-def test_marking_first_rows_does_not_gather_a_hot_key(spark, facts):
-    with settings(spark, NO_COALESCING):
-        marked = mark_first_per_key(facts, ["key"], ["id"], "first")
-        assert rows_of(marked.where("first"), "key", "id") == rows_of(facts.groupBy("key").agg(F.min("id")))
-        assert marked.count() == facts.count()
-        assert largest_partition_share(marked.where(~F.col("first"))) < 0.4
-
-
 def test_latest_rows_keep_ties_and_drop_nulls(spark):
     rows = [(1, "a", 1), (2, "a", 2), (3, "a", 2), (4, "a", None), (5, None, 1)]
     latest = latest_rows(literal_rows(spark, rows, "id int, key string, at int"), ["key"], "at")

@@ -1,22 +1,26 @@
 """Joins of large, skewed tables to their masters."""
 
 import math
+from collections import defaultdict
 from collections.abc import Sequence
 from typing import Literal
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tradeloom.functions.columns import all_of
+from tradeloom.functions.columns import all_of, first_that_applies
 from tradeloom.session import shuffle_width
-from tradeloom.sources.scratch import write_aside
 
-# Hot keys are the most frequent ones in a sample. The sample only steers the salting, never the result.
-HOT_KEY_COUNT = 100
+# Hot keys are found in a sample. It only steers the salting, never the result.
 HOT_KEY_SAMPLE = 0.01
 SALTS_PER_TASK = 16
+ENTRIES_PER_CHUNK = 100_000
 
 _SALT = "_salt"
+_REMEMBERED_SCANS = 256
+
+# The hot keys of the tables scanned last, by application, plan and shuffle width.
+_hot_keys: dict[tuple[str, int, int], dict[int, float]] = {}
 
 
 def _broadcast_limit(spark: SparkSession) -> int:
@@ -29,11 +33,6 @@ def fits_broadcast(rows: DataFrame) -> bool:
     return limit > 0 and rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes() <= limit
 
 
-def _measured(rows: DataFrame) -> DataFrame:
-    """The rows under their true size. Estimates ignore what filters and aggregates remove, so they can be far off."""
-    return write_aside(rows) if _broadcast_limit(rows.sparkSession) > 0 else rows
-
-
 def lookup(
     facts: DataFrame,
     master: DataFrame,
@@ -45,21 +44,20 @@ def lookup(
 ) -> DataFrame:
     """Join facts, in which a key may be hot, to a master that has few rows for each key.
 
-    Spark broadcasts a master that passes its size check, and the facts do not move. If both are larger,
-    the hot keys are salted, so that the facts of one key are spread over the whole shuffle. The salt
-    hashes the first two other columns, so put what identifies a row first. Rows that agree in those
-    too share a salt, and are left to Spark's adaptive skew join, which this plan always allows.
+    Spark broadcasts a master that passes its size check, and the facts do not move. If both look larger,
+    the hot keys are salted, so that the facts of one key are spread over the whole shuffle; adaptive
+    execution still broadcasts a master that then proves small. The salt hashes the first two other
+    columns, so put what identifies a row first. Rows that agree in those too share a salt, and are left
+    to Spark's adaptive skew join, which this plan always allows.
 
     ``where`` adds a condition on the columns of both sides. If the facts are costly to compute,
-    ``hot_in`` names the plain table they come from, in which the hot keys are then looked for.
+    ``hot_in`` names the plain table they come from. Its key columns are scanned once, for all lookups.
     """
     keys = [on] if isinstance(on, str) else list(on)
     hot_in = facts if hot_in is None else hot_in
     if not fits_broadcast(master) and not fits_broadcast(hot_in):
-        master = _measured(master)
-        if not fits_broadcast(master):
-            facts, master = _salt_hot_keys(facts, master, keys, hot_in)
-            keys.append(_SALT)
+        facts, master = _salt_hot_keys(facts, master, keys, hot_in)
+        keys.append(_SALT)
     master_keys = {key: f"_master_{key}" for key in keys}
     condition = all_of(F.col(key) == F.col(master_key) for key, master_key in master_keys.items())
     joined = facts.join(master.withColumnsRenamed(master_keys), condition if where is None else condition & where, how)
@@ -82,14 +80,25 @@ def _salt_hot_keys(
 
 def _salts_by_share(rows: DataFrame, key_hash: Column) -> Column:
     """How many salts a key gets: in proportion to its share of the rows, so the copies made are few in all."""
-    sampled = rows.sample(HOT_KEY_SAMPLE, seed=0).select(key_hash.alias("key_hash"))
-    counts = dict(sampled.rollup("key_hash").count().orderBy(F.desc("count")).take(HOT_KEY_COUNT + 1))
-    rows_per_salt = counts.pop(None, 0) / (SALTS_PER_TASK * shuffle_width(rows.sparkSession))
-    salts = {key: math.ceil(count / rows_per_salt) for key, count in counts.items() if count > rows_per_salt}
-    if not salts:
-        return F.lit(1)
-    by_key = F.map_from_arrays(F.lit(list(salts)), F.lit(list(salts.values())))
-    return F.coalesce(F.try_element_at(by_key.cast("map<bigint,int>"), key_hash), F.lit(1))
+    spark, hashes = rows.sparkSession, rows.select(key_hash.alias("key_hash"))
+    width = shuffle_width(spark)
+    scan = (spark.sparkContext.applicationId, hashes.semanticHash(), width)
+    if (shares := _hot_keys.get(scan)) is None:
+        if len(_hot_keys) >= _REMEMBERED_SCANS:
+            _hot_keys.clear()
+        shares = _hot_keys[scan] = _hot_shares(hashes, width)
+    # Rounded up to powers of two, the counts need only a few set tests per row.
+    by_salts = defaultdict(list)
+    for key, share in shares.items():
+        by_salts[2 ** math.ceil(math.log2(share * width * SALTS_PER_TASK))].append(key)
+    return first_that_applies({salts: key_hash.isin(keys) for salts, keys in by_salts.items()}, 1)
+
+
+def _hot_shares(hashes: DataFrame, width: int) -> dict[int, float]:
+    """The share of every key that would fill over half a task. There can only be twice as many as tasks."""
+    counts = hashes.sample(HOT_KEY_SAMPLE, seed=0).groupBy("key_hash").count()
+    shares = counts.select("key_hash", (F.col("count") / counts.select(F.sum("count")).scalar()).alias("share"))
+    return dict(shares.where(F.col("share") > 0.5 / width).collect())
 
 
 def lookup_as_of(facts: DataFrame, history: DataFrame, on: Sequence[str], *, at: str, valid_from: str) -> DataFrame:
@@ -106,14 +115,20 @@ def lookup_as_of(facts: DataFrame, history: DataFrame, on: Sequence[str], *, at:
 def for_each_listed(rows: DataFrame, listed: DataFrame) -> DataFrame:
     """Repeat each row for every entry of a catalogue, for results that by definition hold that whole grid.
 
-    A catalogue that passes the broadcast size check travels as one list. A larger one is dealt into
-    chunks, each of which meets the rows in a task of its own.
+    A catalogue that passes the broadcast size check travels as one list. A larger one is dealt into chunks
+    of bounded size. A row is copied once per chunk, and a chunk as often as it takes to occupy every task.
     """
     width = shuffle_width(rows.sparkSession)
     if fits_broadcast(listed):
         entries = listed.select(F.collect_list(F.struct("*"))).scalar()
         # The rows are few before they fan out, so Spark would otherwise leave them in one task.
         return rows.repartition(width, rows.columns[0]).select("*", F.inline(entries))
-    chunks = listed.withColumn("_chunk", F.pmod(F.hash(*listed.columns), F.lit(width)))
-    copies = rows.withColumn("_chunk", F.explode(F.sequence(F.lit(0), F.lit(width - 1))))
-    return copies.repartition(width, "_chunk").join(chunks, "_chunk").drop("_chunk")
+    chunks = max(math.ceil(listed.count() / ENTRIES_PER_CHUNK), 1)
+    counts = {"_chunk": chunks, "_lane": math.ceil(width / chunks)}
+
+    def dealt(table: DataFrame, among: str, copied_to: str) -> DataFrame:
+        own = table.withColumn(among, F.pmod(F.hash(table.columns[0]), F.lit(counts[among])))
+        copies = own.withColumn(copied_to, F.explode(F.sequence(F.lit(0), F.lit(counts[copied_to] - 1))))
+        return copies.repartition(width, *counts)
+
+    return dealt(rows, "_lane", "_chunk").join(dealt(listed, "_chunk", "_lane"), list(counts)).drop(*counts)

@@ -7,7 +7,6 @@ from pyspark.sql import functions as F
 
 from tradeloom.functions.columns import ColumnOrName
 from tradeloom.operators.joins import lookup
-from tradeloom.session import shuffle_width
 
 
 def top_per_key(
@@ -26,21 +25,6 @@ def first_per_key(rows: DataFrame, keys: Sequence[str], order_by: Sequence[Colum
     return top_per_key(rows, keys, order_by, 1, place="_place").drop("_place")
 
 
-def mark_first_per_key(rows: DataFrame, keys: Sequence[str], order_by: Sequence[str], mark: str) -> DataFrame:
-    """Keep all rows, and set the boolean ``mark`` on the first of each key.
-
-    A key's rows are dealt into shares, and only the leaders of the shares ever meet in one task.
-    """
-    finalists = -1
-    leads = F.row_number().over(Window.partitionBy(*keys, "_share").orderBy(*order_by)) == 1
-    return (
-        rows.withColumn("_share", F.pmod(F.hash(*order_by), F.lit(shuffle_width(rows.sparkSession))))
-        .withColumn("_share", F.when(leads, finalists).otherwise(F.col("_share")))
-        .withColumn(mark, leads & (F.col("_share") == finalists))
-        .drop("_share")
-    )
-
-
 def highest_values(rows: DataFrame, keys: Sequence[str], value: str, count: int, *, place: str) -> DataFrame:
     """The ``count`` highest distinct non-null values of each key, with their place from 1."""
     values = rows.where(F.col(value).isNotNull()).select(*keys, value).distinct()

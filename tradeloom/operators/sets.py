@@ -7,9 +7,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 
-def union_all(tables: Iterable[DataFrame]) -> DataFrame:
-    """All rows of all tables, matched by column name. A column that a table lacks is null in its rows."""
-    return reduce(lambda rows, more: rows.unionByName(more, allowMissingColumns=True), tables)
+def union_all(tables: Iterable[DataFrame], *, fill_missing: bool = False) -> DataFrame:
+    """All rows of all tables, matched by column name. The columns must agree, unless missing ones may be null."""
+    return reduce(lambda rows, more: rows.unionByName(more, allowMissingColumns=fill_missing), tables)
 
 
 def compare_sets(**tables: DataFrame) -> DataFrame:

@@ -26,7 +26,7 @@ def direct_lines(billing_lines: DataFrame, distributors: DataFrame, skus: DataFr
     """
     accounts = distributors.where(is_set("direct_account")).select("distributor_id", confirmed().alias("confirmed"))
     postings = billing_lines.where(F.col("bill_type").isin(*SALE_TYPES, *CREDIT_TYPES))
-    postings = with_piece_ratio(lookup(postings, accounts, "distributor_id", "inner"), skus)
+    postings = with_piece_ratio(lookup(postings, accounts, "distributor_id", "inner"), skus, hot_in=postings)
 
     is_sale = F.col("bill_type").isin(*SALE_TYPES)
     qty, ratio = F.col("qty"), F.col("ratio")

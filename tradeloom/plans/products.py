@@ -26,11 +26,11 @@ def pieces_in(unit: Column, ratios: Column) -> Column:
     return F.when(unit == PIECE, F.lit(1).cast(RATIO)).otherwise(F.try_element_at(ratios, unit))
 
 
-def with_piece_ratio(rows: DataFrame, skus: DataFrame) -> DataFrame:
+def with_piece_ratio(rows: DataFrame, skus: DataFrame, *, hot_in: DataFrame | None = None) -> DataFrame:
     """Add ``ratio``, the pieces in the row's ``unit``, and ``known_product``, which is true or null."""
     products = skus.select("sku_id", piece_ratios().alias("ratios"), F.lit(True).alias("known_product"))
     ratio = pieces_in(F.col("unit"), F.col("ratios"))
-    return lookup(rows, products, "sku_id").withColumn("ratio", ratio).drop("ratios")
+    return lookup(rows, products, "sku_id", hot_in=hot_in).withColumn("ratio", ratio).drop("ratios")
 
 
 def price_history(skus: DataFrame) -> DataFrame:

@@ -48,7 +48,7 @@ def in_transit(billing_lines: DataFrame, skus: DataFrame, day: date, look_back_d
     )
     pieces = or_zero(F.col("qty") * F.col("ratio"))
     return (
-        with_planning_product(with_piece_ratio(unreceived, skus), skus)
+        with_planning_product(with_piece_ratio(unreceived, skus), skus, hot_in=unreceived)
         .groupBy(*_PLANNING_KEY)
         .agg(F.sum(pieces).cast("bigint").alias("in_transit"), F.count("*").alias("line_count"))
     )
