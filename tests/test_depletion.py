@@ -2,9 +2,12 @@
 
 import random
 
+import pytest
+
 from tests.builders import sale, stock_report
-from tests.support import rows_of, write_tables
+from tests.support import rows_of, settings, write_tables
 from tradeloom.operators import depletion
+from tradeloom.operators.ordering import OrderedRows
 from tradeloom.plans.inventory import fulfilment
 from tradeloom.sources.literals import literal_rows
 
@@ -37,11 +40,24 @@ def test_hot_keys_split_over_ranges_are_served_exactly(spark, monkeypatch):
     assert served(spark, requests, stock) == served_one_by_one(requests, stock)
 
 
-def test_requests_that_each_just_miss_the_stock(spark, monkeypatch):
+@pytest.mark.parametrize("partitions", ["4", "64"])
+def test_requests_that_each_just_miss_the_stock(spark, monkeypatch, partitions):
     """The hardest order for splitting: every range would accept a large request if it started one piece higher."""
+    passes, with_windows = [], OrderedRows.with_windows
     monkeypatch.setattr(depletion, "MAX_UNSPLIT_REQUESTS", 10)
+    monkeypatch.setattr(OrderedRows, "with_windows", lambda of, **sums: passes.append(1) or with_windows(of, **sums))
     requests = [("a", qty) for n in range(100) for qty in (1, 1000 - n)]
-    assert served(spark, requests, {"a": 1000}) == served_one_by_one(requests, {"a": 1000})
+    with settings(spark, {"spark.sql.shuffle.partitions": partitions}):
+        assert served(spark, requests, {"a": 1000}) == served_one_by_one(requests, {"a": 1000})
+    assert len(passes) == 1
+
+
+def test_keys_that_span_batches_keep_their_stock(spark):
+    dice = random.Random(2)
+    stock = {str(key): dice.randrange(-5, 400) for key in range(20)}
+    requests = [(str(dice.randrange(22)), dice.randrange(1, 60)) for _ in range(800)]
+    with settings(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": "50"}):
+        assert served(spark, requests, stock) == served_one_by_one(requests, stock)
 
 
 def test_sales_refusals_and_closing_stock_are_stored(spark, tmp_path, store, store_dir):

@@ -1,21 +1,24 @@
 """Serving ordered requests from a stock, refusing each one that exceeds what is left.
 
 A running sum cannot do this, because a refused request uses no stock: 10 pieces and requests for
-6, 7 and 4 give accept, refuse, accept. So the requests of a key are replayed in order.
+6, 7 and 4 give accept, refuse, accept. But it can test a guess: that just the requests for at most half
+of the stock are served. The guess holds up to the first request that it gets wrong, and after that one
+less than half is left. So the number of guesses grows only with the logarithm of the stock.
 """
 
 from collections.abc import Iterator, Sequence
+from dataclasses import replace
 
+import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from tradeloom.functions.columns import or_zero
 from tradeloom.operators.joins import lookup
-from tradeloom.session import shuffle_width
-from tradeloom.sources.literals import literal_rows
-from tradeloom.sources.scratch import freeze, write_aside
+from tradeloom.operators.ordering import OrderedRows, RunningSum
+from tradeloom.operators.sets import union_all
+from tradeloom.sources.scratch import write_aside
 
 MAX_UNSPLIT_REQUESTS = 50_000
 
@@ -31,65 +34,61 @@ def draw_down(requests: DataFrame, stock: DataFrame, keys: Sequence[str], order_
     if busy.isEmpty():
         return _replay_by_key(requests, stock, keys, order_by)
     busy_stock = write_aside(busy.join(stock, keys, "left").fillna(0, "opening"))
-    return _replay_by_key(lookup(requests, busy, keys, "anti"), stock, keys, order_by).unionByName(
-        _replay_in_ranges(lookup(requests, busy_stock, keys, "inner"), keys, order_by)
-    )
+    quiet = _replay_by_key(lookup(requests, busy, keys, "anti"), stock, keys, order_by)
+    return union_all([quiet, *_replay_across_tasks(lookup(requests, busy_stock, keys, "inner"), keys, order_by)])
 
 
-def _replay_by_key(requests: DataFrame, stock: DataFrame, keys: list[str], order_by: Sequence[str]) -> DataFrame:
-    """Replay each key in one task. Its stock travels as a row that sorts first, which saves a join."""
-    together = requests.unionByName(stock, allowMissingColumns=True).fillna(0, ["qty", "opening"])
-    return _replay(together.repartition(*keys), keys, order_by).where(F.col("qty") > 0)
-
-
-def _replay_in_ranges(requests: DataFrame, keys: list[str], order_by: Sequence[str]) -> DataFrame:
-    """Replay consecutive ranges of a key side by side, until each starts with what the earlier ones left.
-
-    The first guess is that every range gets all it asks for. Every pass then starts each range from what
-    the ranges before it drew in the last one. The first range is exact at once and each pass makes at
-    least one more so; when nothing changes, all are. That takes few passes, since the ranges before the
-    stock runs low were guessed right, and the ranges after it draw next to nothing.
-    """
-    spark, segment = requests.sparkSession, [*keys, "_range"]
-    ranged = requests.repartitionByRange(shuffle_width(spark), *keys, *order_by)
-    ranged = freeze(ranged.withColumn("_range", F.spark_partition_id()))
-    affordable = F.col("qty") <= F.col("opening")
-    asked = freeze(ranged.groupBy(*segment).agg(F.sum(F.when(affordable, F.col("qty"))).alias("_drawn")))
-    earlier = Window.partitionBy(*keys).orderBy("_range").rowsBetween(Window.unboundedPreceding, -1)
-
-    drawn, carried = asked, None
+def _replay_across_tasks(requests: DataFrame, keys: list[str], order_by: Sequence[str]) -> Iterator[DataFrame]:
+    """Make each guess a running sum over the cluster, and yield the requests that it settles."""
+    qty, before, turn = F.col("qty"), F.col("_before"), F.col("_turn")
+    guessed = F.when(qty <= F.col("opening") - qty, qty).otherwise(0)
+    outcome = {"accepted": qty <= before, "stock_after": F.when(qty <= before, before - qty).otherwise(before)}
+    waiting = OrderedRows.of(requests, [*keys, *order_by], position="_turn")
     while True:
-        # Only the first key of a range can have begun earlier, so this has at most one row per range.
-        carries = drawn.withColumn("_drawn", F.sum("_drawn").over(earlier)).where(F.col("_drawn") > 0)
-        previous, carried = carried, set(carries.collect())
-        started = (
-            ranged.join(F.broadcast(literal_rows(spark, carried, carries.schema)), segment, "left")
-            .withColumn("opening", F.col("opening") - or_zero("_drawn"))
-            .drop("_drawn")
-        )
-        if carried == previous:
-            return _replay(started, keys, order_by).drop("_range")
-        served = _replay(started.where(affordable), keys, order_by).where("accepted")
-        drawn = asked.select(*segment).join(served.groupBy(*segment).agg(F.sum("qty").alias("_drawn")), segment, "left")
+        summed = waiting.with_windows(_drawn=RunningSum(guessed, keys))
+        tried = summed.withColumn("_before", F.col("opening") - F.col("_drawn") + guessed).withColumns(outcome)
+        tried = write_aside(tried.drop("_drawn", "_before"))
+        wrong = tried.where(F.col("accepted") != (guessed > 0)).groupBy(*keys)
+        restarts = write_aside(wrong.agg(F.min(turn).alias("_last"), F.min_by("stock_after", turn).alias("opening")))
+        split = lookup(tried.drop("opening"), restarts, keys)
+        yield split.where(F.col("_last").isNull() | (turn <= F.col("_last"))).drop("_turn", "_last", "opening")
+        if restarts.isEmpty():
+            return
+        waiting = replace(waiting, rows=split.where(turn > F.col("_last")).drop("_last", *outcome))
 
 
-def _replay(requests: DataFrame, keys: list[str], order_by: Sequence[str]) -> DataFrame:
-    """Stream through each partition in order. A key starts with the ``opening`` of its first row there."""
+def _replay_by_key(requests: DataFrame, stock: DataFrame, keys: list[str], order_by: Sequence[str]) -> DataFrame:
+    """Make all guesses for a key in one task. Its stock travels as a row that sorts first, which saves a join."""
+
+    def stock_before(qty: np.ndarray, key: np.ndarray, opening: np.ndarray) -> np.ndarray:
+        before, waiting = np.empty_like(qty), np.arange(len(qty))
+        while len(waiting):
+            own, asked = key[waiting], qty[waiting]
+            guessed = asked <= opening[own] - asked
+            drawn = np.cumsum(asked * guessed) - asked * guessed
+            before[waiting] = left = opening[own] - (drawn - drawn[np.searchsorted(own, own)])
+            wrong = np.flatnonzero((asked <= left) != guessed)
+            first = wrong[np.unique(own[wrong], return_index=True)[1]]
+            opening[own[first]] = left[first] - asked[first] * ~guessed[first]
+            settled_to = np.full(len(opening), len(qty))
+            settled_to[own[first]] = waiting[first]
+            waiting = waiting[waiting > settled_to[own]]
+        return before
 
     def serve(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        current, left = None, 0
+        last_key, carried = None, 0
         for batch in batches:
-            accepted, stock_after = [], []
-            columns = (batch[name].to_numpy(zero_copy_only=False).tolist() for name in ("qty", "opening", *keys))
-            for qty, opening, *key in zip(*columns, strict=True):
-                if key != current:
-                    current, left = key, opening
-                accepted.append(qty <= left)
-                if qty <= left:
-                    left -= qty
-                stock_after.append(left)
-            served = batch.append_column("accepted", pa.array(accepted, pa.bool_()))
-            yield served.append_column("stock_after", pa.array(stock_after, pa.int64()))
+            qty, parts = batch["qty"].to_numpy(), [batch[name].to_numpy(zero_copy_only=False) for name in keys]
+            opens = np.append(True, np.logical_or.reduce([part[1:] != part[:-1] for part in parts]))
+            opening = batch["opening"].to_numpy()[opens]
+            if [part[0] for part in parts] == last_key:
+                opening[0] = carried
+            before = stock_before(qty, np.cumsum(opens) - 1, opening)
+            after = np.where(qty <= before, before - qty, before)
+            last_key, carried = [part[-1] for part in parts], after[-1]
+            yield batch.append_column("accepted", pa.array(qty <= before)).append_column("stock_after", pa.array(after))
 
-    schema = StructType(list(requests.schema)).add("accepted", "boolean").add("stock_after", "long")
-    return requests.sortWithinPartitions(*keys, *order_by).mapInArrow(serve, schema).drop("opening")
+    together = requests.unionByName(stock, allowMissingColumns=True).fillna(0, ["qty", "opening"])
+    schema = StructType(list(together.schema)).add("accepted", "boolean").add("stock_after", "long")
+    in_turn = together.repartition(*keys).sortWithinPartitions(*keys, *order_by)
+    return in_turn.mapInArrow(serve, schema).drop("opening").where(F.col("qty") > 0)
