@@ -63,9 +63,16 @@ def test_a_rerun_replaces_only_its_week_even_with_no_rows(spark, with_sales, sto
     assert rows_of(store.read(LEDGER_RUNS), "run_id", "first_day") == [(1, None), (2, SECOND_WEEK), (3, SECOND_WEEK)]
 
 
-def test_an_invoice_that_spans_two_loads_counts_its_amount_once(spark, with_sales, store, store_dir):
-    invoice = {"doc_no": "A", "invoice_amount": Decimal(4)}
-    data_dir = with_sales(sale(FIRST_WEEK, **invoice), sale(FIRST_WEEK, **invoice), sale(SECOND_WEEK, **invoice))
-    for as_of in (date(2019, 11, 9), date(2019, 11, 16)):
-        weekly_ledger(spark, data_dir, as_of=as_of, backfill=False, store_dir=store_dir)
+@pytest.mark.parametrize("days", [(9, 16), (16, 9)])
+def test_an_invoice_that_spans_two_loads_has_its_amount_on_its_first_line(
+    spark, with_sales, store, store_dir, stored_frames, days
+):
+    line = partial(sale, doc_no="A", invoice_amount=Decimal(4))
+    data_dir = with_sales(line(SECOND_WEEK, sku_id=404), line(FIRST_WEEK), line(FIRST_WEEK), line(SECOND_WEEK))
+    load = partial(weekly_ledger, spark, data_dir, backfill=False, store_dir=store_dir)
+    load(as_of=date(2019, 11, days[0]))
+    stored_before = set(store.read(LEDGER).inputFiles())
+    stored_frames.clear()
+    load(as_of=date(2019, 11, days[1]))
     assert [amount for _, amount in rows_of(store.read(LEDGER), "line_id", "invoice_amount")] == [4, 0, 0]
+    assert not any(stored_before & set(frame.inputFiles()) for frame in stored_frames)

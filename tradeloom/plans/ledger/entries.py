@@ -5,10 +5,11 @@ from pyspark.sql import functions as F
 
 from tradeloom.functions.dates import on_days, week_number, week_start
 from tradeloom.plans.ledger.direct import PIECES, direct_lines
-from tradeloom.plans.ledger.indirect import account_returns, account_sales, sale_amount
+from tradeloom.plans.ledger.indirect import account_lines, opening_lines, sale_amount, with_amount_once, with_signs
 from tradeloom.plans.periods import Weeks
-from tradeloom.plans.trade import DISCOUNTS, INVOICE_KEY
+from tradeloom.plans.trade import DISCOUNTS, INVOICE_KEY, of_kind
 from tradeloom.sources.schemas import MONEY_TOTAL
+from tradeloom.sources.scratch import write_aside
 
 _INDIRECT_DETAILS = ("line_id", "account_list", "retailer_code", "category", "rate", *DISCOUNTS)
 
@@ -30,21 +31,37 @@ def _as_entries(lines: DataFrame, *details: str) -> DataFrame:
     )
 
 
-def indirect_sales_entries(
-    trade_lines: DataFrame, retailers: DataFrame, skus: DataFrame, weeks: Weeks, counted: DataFrame | None = None
-) -> DataFrame:
-    """The IS lines, valued at the selling rate plus tax."""
-    sales = account_sales(trade_lines.where(on_days("doc_date", *weeks)), retailers, skus, counted=counted)
-    valued = sales.withColumns({"sale_flag": F.lit("IS"), "amount": sale_amount()})
-    renamed = valued.withColumnsRenamed({"doc_date": "line_date", "qty": "pieces"})
-    return _as_entries(renamed, *_INDIRECT_DETAILS, "invoice_amount", "opens_invoice")
+def _indirect_lines(lines: DataFrame, retailers: DataFrame, skus: DataFrame, weeks: Weeks) -> DataFrame:
+    is_sale = F.col("kind") == "sale"
+    valued = with_signs(account_lines(lines.where(on_days("doc_date", *weeks)), retailers, skus)).withColumns(
+        {
+            "sale_flag": F.when(is_sale, "IS").otherwise("IR"),
+            "amount": F.when(is_sale, sale_amount()),
+            "line_date": F.col("doc_date"),
+        }
+    )
+    return _as_entries(valued, *_INDIRECT_DETAILS, "invoice_amount")
+
+
+def indirect_sales_entries(trade_lines: DataFrame, retailers: DataFrame, skus: DataFrame, weeks: Weeks) -> DataFrame:
+    """The IS lines for totalling, valued at the selling rate plus tax, without the invoices' own amounts."""
+    return _indirect_lines(of_kind(trade_lines, "sale"), retailers, skus, weeks).drop("invoice_amount")
+
 
+def indirect_entries(trade_lines: DataFrame, retailers: DataFrame, skus: DataFrame, weeks: Weeks) -> DataFrame:
+    """The IS lines, and the IR lines, which count pieces but have no amount, with each invoice's amount once.
 
-def indirect_return_entries(trade_lines: DataFrame, retailers: DataFrame, skus: DataFrame, weeks: Weeks) -> DataFrame:
-    """The IR lines, which count pieces but have no amount."""
-    returns = account_returns(trade_lines.where(on_days("doc_date", *weeks)), retailers, skus)
-    flagged = returns.withColumns({"sale_flag": F.lit("IR"), "amount": F.lit(None), "line_date": F.col("doc_date")})
-    return _as_entries(flagged, *_INDIRECT_DETAILS)
+    An invoice may have lines in other weeks. Their keys are looked up in the input, so the line that carries the
+    amount does not depend on which weeks were loaded before.
+    """
+    entries = write_aside(_indirect_lines(of_kind(trade_lines, "sale", "return"), retailers, skus, weeks))
+    sales = entries.where(F.col("sale_flag") == "IS").select(*INVOICE_KEY, "line_id", "account_list")
+    other_weeks = of_kind(trade_lines, "sale").where(~on_days("doc_date", *weeks))
+    # Lines that agree in shop and product are on the same lists, so only the first of them can open the invoice.
+    strays = other_weeks.join(sales.select(*INVOICE_KEY), INVOICE_KEY, "semi")
+    strays = write_aside(strays.groupBy(*INVOICE_KEY, "retailer_code", "sku_id").agg(F.min("line_id").alias("line_id")))
+    rivals = account_lines(strays, retailers, skus).select(*sales.columns)
+    return with_amount_once(entries, opening_lines(sales.union(rivals)))
 
 
 def direct_entries(billing_lines: DataFrame, distributors: DataFrame, skus: DataFrame, weeks: Weeks) -> DataFrame:

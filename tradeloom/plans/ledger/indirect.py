@@ -9,7 +9,6 @@ from tradeloom.functions.columns import first_that_applies, is_set, or_zero
 from tradeloom.functions.dates import week_number, week_start
 from tradeloom.operators.joins import lookup
 from tradeloom.operators.mutations import update_where
-from tradeloom.operators.selection import mark_first_per_key
 from tradeloom.plans.periods import DEFAULT_AS_OF, business_day, business_month, with_calendar
 from tradeloom.plans.products import of_known_products
 from tradeloom.plans.trade import INVOICE_KEY, RETAILER_KEY, money_total, of_kind
@@ -42,36 +41,43 @@ def account_lines(lines: DataFrame, retailers: DataFrame, skus: DataFrame) -> Da
         {"account_list": F.lit("transfer"), "confirmed": F.col("confirm_flag")}
     )
     accounts = key.unionByName(transfer).select(*RETAILER_KEY, "category", "account_list", "confirmed")
-    listed = lookup(of_known_products(lines, skus), accounts, RETAILER_KEY, "inner")
-    return listed.withColumn("net_rate", or_zero("net_rate"))
+    return lookup(of_known_products(lines, skus), accounts, RETAILER_KEY, "inner", hot_in=lines)
 
 
-def account_sales(
-    trade_lines: DataFrame, retailers: DataFrame, skus: DataFrame, *, counted: DataFrame | None = None
-) -> DataFrame:
-    """Sales to listed accounts, with ``invoice_amount`` only on the line that ``opens_invoice``.
+def opening_lines(sales: DataFrame) -> DataFrame:
+    """The ``line_id`` and ``account_list`` of each invoice's first line: 'key' before 'transfer', then by id."""
+    key_line = F.min(F.when(F.col("account_list") == "key", F.col("line_id")))
+    account_list = F.when(key_line.isNull(), "transfer").otherwise("key")
+    first = F.coalesce(key_line, F.min("line_id")).alias("line_id"), account_list.alias("account_list")
+    return sales.groupBy(*INVOICE_KEY).agg(*first).drop(*INVOICE_KEY)
+
+
+def with_amount_once(lines: DataFrame, opening: DataFrame) -> DataFrame:
+    """Keep ``invoice_amount`` only on the :func:`opening_lines`, which ``opens_invoice`` marks.
 
     Uploads repeat that allowance on every line of the invoice, so it could not otherwise be summed.
-    ``counted`` lists invoices whose allowance already stands elsewhere; none of their lines gets it.
     """
-    sales = account_lines(of_kind(trade_lines, "sale"), retailers, skus)
-    sales = mark_first_per_key(sales, INVOICE_KEY, ["account_list", "line_id"], "opens_invoice")
-    if counted is not None:
-        sales = lookup(sales, counted.withColumn("counted", F.lit(True)), INVOICE_KEY, hot_in=trade_lines)
-        sales = update_where(sales, F.col("counted"), {"opens_invoice": F.lit(False)}).drop("counted")
-    return update_where(sales, ~F.col("opens_invoice"), {"invoice_amount": F.lit(0)})
+    marked = lines.join(opening.withColumn("opens_invoice", F.lit(True)), ["line_id", "account_list"], "left")
+    return update_where(marked.fillna({"opens_invoice": False}), ~F.col("opens_invoice"), {"invoice_amount": F.lit(0)})
+
+
+def with_signs(lines: DataFrame) -> DataFrame:
+    """Add ``pieces``, and count a missing net rate as 0. A return's pieces, saleable or not, and tax are negated."""
+    returned = {"pieces": -(or_zero("qty") + or_zero("unsaleable_qty")), "tax": -F.col("tax")}
+    counted = lines.withColumns({"pieces": F.col("qty"), "net_rate": or_zero("net_rate")})
+    return update_where(counted, F.col("kind") == "return", returned)
 
 
 def account_returns(trade_lines: DataFrame, retailers: DataFrame, skus: DataFrame) -> DataFrame:
-    """Returns from listed accounts, with ``pieces`` (saleable or not) and ``tax`` negated."""
-    return account_lines(of_kind(trade_lines, "return"), retailers, skus).withColumns(
-        {"pieces": -(or_zero("qty") + or_zero("unsaleable_qty")), "tax": -F.col("tax")}
-    )
+    """Returns from listed accounts, with their signs."""
+    return with_signs(account_lines(of_kind(trade_lines, "return"), retailers, skus))
 
 
 def ledger_indirect_sales(spark: SparkSession, data_dir: str) -> DataFrame:
     """Distributors' sales to key and transferred accounts by reporting week, with each invoice amount once."""
-    sales = account_sales(*read_tables(spark, data_dir, "trade_lines", "retailers", "skus"))
+    trade_lines, retailers, skus = read_tables(spark, data_dir, "trade_lines", "retailers", "skus")
+    listed = account_lines(of_kind(trade_lines, "sale"), retailers, skus)
+    sales = with_amount_once(listed, opening_lines(listed))
     return sales.withColumn("week_start", week_start("doc_date")).select(
         "line_id",
         "account_list",
@@ -81,7 +87,7 @@ def ledger_indirect_sales(spark: SparkSession, data_dir: str) -> DataFrame:
         "doc_no",
         "sku_id",
         "qty",
-        "net_rate",
+        or_zero("net_rate").alias("net_rate"),
         "invoice_amount",
         "confirmed",
     )

@@ -6,13 +6,15 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tradeloom.plans.ledger.entries import direct_entries, indirect_return_entries, indirect_sales_entries
+from tradeloom.operators.sets import union_all
+from tradeloom.plans.ledger.entries import direct_entries, indirect_entries
 from tradeloom.plans.ledger.reports import control_totals, rep_details, rep_headers
 from tradeloom.plans.periods import DEFAULT_AS_OF, Weeks
 from tradeloom.plans.trade import INVOICE_KEY
 from tradeloom.session import run_together
 from tradeloom.sources.literals import literal_rows
-from tradeloom.sources.store import TableStore, Version
+from tradeloom.sources.scratch import freeze
+from tradeloom.sources.store import TableStore
 from tradeloom.sources.tables import read_tables
 
 LEDGER = "ledger"
@@ -49,14 +51,10 @@ def weekly_ledger(
             stamped = rows.withColumn("run_id", F.lit(run_id).cast("bigint"))
             draft.replace_parts(table, stamped, part=F.col("week_start"), replaces=weeks.include)
 
-        load(
-            LEDGER,
-            indirect_sales_entries(trade_lines, retailers, skus, weeks, _invoices_in_other_weeks(draft, weeks))
-            .unionByName(indirect_return_entries(trade_lines, retailers, skus, weeks), allowMissingColumns=True)
-            .unionByName(direct_entries(billing_lines, distributors, skus, weeks), allowMissingColumns=True),
-        )
+        indirect = indirect_entries(trade_lines, retailers, skus, weeks)
+        load(LEDGER, union_all([indirect, direct_entries(billing_lines, distributors, skus, weeks)], fill_missing=True))
         ledger = draft.read(LEDGER, filter(weeks.include, draft.parts(LEDGER)))
-        details = rep_details(ledger, retailers)
+        details = freeze(rep_details(ledger, retailers))
         run_together(
             spark,
             [
@@ -67,9 +65,3 @@ def weekly_ledger(
             ],
         )
     return ledger.select("week_start", "sale_flag", *INVOICE_KEY, "line_date", "sku_id", "pieces", "amount")
-
-
-def _invoices_in_other_weeks(version: Version, weeks: Weeks) -> DataFrame | None:
-    """Invoices whose amount stands in a stored week that stays, so one that spans weeks still counts once."""
-    staying = [week for week in version.parts(LEDGER) if not weeks.include(week)]
-    return version.read(LEDGER, staying).where("opens_invoice").select(*INVOICE_KEY) if staying else None
