@@ -11,7 +11,7 @@ from tests.builders import sale, sku
 from tests.support import UNUSUAL_SESSION, calendar_rows, rows_of, run_sql, settings, values_of, write_tables
 from tradeloom.expected import expected_sql
 from tradeloom.plans.maintenance.load_testing import generate_test_sales
-from tradeloom.plans.replenishment.forecast import FORECAST_ERRORS, FORECASTS, demand_forecast
+from tradeloom.plans.replenishment.forecast import FORECAST_ERRORS, FORECASTS, PRODUCT_MODEL, demand_forecast
 from tradeloom.plans.sales.coverage import approx_retailer_reach
 from tradeloom.plans.sales.invoicing import approx_invoice_bands
 
@@ -100,3 +100,9 @@ def test_generated_sales_are_uniform_independent_and_repeatable(spark, tmp_path)
         assert rows_of(generate_test_sales(spark, data_dir, row_count=20_000, seed=5)) == rows
     assert rows_of(generate_test_sales(spark, data_dir, row_count=20_000, seed=6)) != rows
     assert values_of(generate_test_sales(spark, data_dir), "sale_id") == [1, 2, 3]
+
+
+def test_a_later_forecast_still_learns_from_the_first_weeks(spark, tmp_path, store, store_dir):
+    data_dir = write_tables(tmp_path, skus=[sku()], trade_lines=[sale(date(2018, 9, 30))])
+    demand_forecast(spark, data_dir, as_of=date(2019, 12, 25), store_dir=store_dir)
+    assert values_of(store.read(PRODUCT_MODEL), "sku_id") == [1]

@@ -7,10 +7,11 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.builders import NOON, TODAY, distributor, plan_input, sku, stock_report
-from tests.support import rows_of, stopped_before_publishing, values_of, write_tables
+from tests.support import plan_of, rows_of, settings, stopped_before_publishing, values_of, write_tables
 from tradeloom.plans.replenishment.headers import ORDER_HEADERS
 from tradeloom.plans.replenishment.orders import (
     ORDER_LINES,
+    SETTLED,
     STOCK_UPLOADS,
     allocation_adjusted_orders,
     suggested_orders,
@@ -89,7 +90,9 @@ def test_each_upload_is_used_by_one_order(spark, tmp_path, store, store_dir):
     first = stock_report("upload", processed="N", qty=10)
     not_due = stock_report("upload", processed="N", qty=20, distributor_id=2)
     assert order_from(first, not_due) == [40]
+    settled = store.current().folders(STOCK_UPLOADS, [SETTLED])
     assert order_from(first, not_due) == []
+    assert settled and store.current().folders(STOCK_UPLOADS, [SETTLED]) == settled
     assert order_from(first, not_due, stock_report("upload", processed="N", qty=30)) == [20]
     marks = rows_of(store.read(STOCK_UPLOADS), "qty", "processed", "order_id", "order_date")
     assert marks == [(10, "Y", 1, TODAY), (20, "N", None, None), (30, "Y", 2, TODAY)]
@@ -106,6 +109,22 @@ def test_orders_use_the_stored_price_list_until_it_is_refreshed(spark, tmp_path,
     assert values_of(suggested_orders(spark, data_dir, refresh_prices=True, store_dir=store_dir), "rate") == [4]
 
 
+def test_a_price_list_of_another_day_is_refreshed(spark, tmp_path, store_dir):
+    prices = [{"state_code": "S", "valid_from": date(2019, 11, day), "rate": Decimal(day)} for day in (1, 10)]
+    data_dir = write_tables(tmp_path, distributors=[distributor()], skus=[sku(prices=prices)], plan_inputs=[needing(5)])
+    build_price_list(spark, data_dir, as_of=date(2019, 11, 1), store_dir=store_dir)
+    assert values_of(suggested_orders(spark, data_dir, store_dir=store_dir), "rate") == [10]
+
+
+def test_an_order_for_one_distributor_reads_only_its_stock_and_billing(spark, sample_dir, stored_frames):
+    with settings(spark, {"spark.sql.maxMetadataStringLength": "2000"}):
+        suggested_orders(spark, sample_dir, distributor_ids=[7])
+        plans = "".join(map(plan_of, stored_frames)).splitlines()
+    for table in ("stock_reports", "billing_lines"):
+        scans = [line for line in plans if f"{table}.parquet" in line]
+        assert scans and all("EqualTo(distributor_id,7)" in scan for scan in scans)
+
+
 def test_a_failed_run_is_logged(spark, tmp_path, store, store_dir):
     with pytest.raises(ValueError, match="not in the business calendar"):
         suggested_orders(spark, write_tables(tmp_path), as_of=date(2030, 1, 1), store_dir=store_dir)

@@ -26,6 +26,7 @@ PRODUCT_MODEL = "demand_model_products"
 FORECASTS = "demand_forecasts"
 FORECAST_ERRORS = "demand_forecast_errors"
 
+FIRST_TRADING_DAY = date(2018, 9, 30)
 HALF_LIFE_WEEKS = 20
 BASELINE_WEEKS = 13
 
@@ -111,18 +112,17 @@ def demand_forecast(
     data_dir: str,
     *,
     as_of: date = DEFAULT_AS_OF,
-    training_weeks: int = 55,
+    first_day: date = FIRST_TRADING_DAY,
     held_out_weeks: int = 4,
     store_dir: str | None = None,
 ) -> DataFrame:
     """Fit and store the demand model, and try it on the last complete weeks, which it has not seen.
 
-    The baseline is each product's mean over the last 13 training weeks. The summed absolute errors of
-    model and baseline are stored beside the forecasts.
+    It learns from every earlier week that starts on or after ``first_day``. The baseline is each product's mean
+    over the last 13 of those. The summed absolute errors of model and baseline are stored beside the forecasts.
     """
     last_day = Weeks.ended_by(as_of).last_day
     origin = last_day + timedelta(days=1, weeks=-held_out_weeks)
-    first_day = origin - timedelta(weeks=training_weeks)
     store = TableStore(spark, store_dir)
     with store.commit("demand_forecast") as draft:
         trade_lines, skus, calendar = read_tables(

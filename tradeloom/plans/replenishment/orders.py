@@ -15,8 +15,14 @@ from tradeloom.plans.periods import DEFAULT_AS_OF, BusinessDay, business_day
 from tradeloom.plans.replenishment import stock
 from tradeloom.plans.replenishment.allocation import Adjustment, standard_adjustment, with_adjust_rule
 from tradeloom.plans.replenishment.headers import StockSource, add_headers, number_orders, with_pending_uploads
-from tradeloom.plans.replenishment.pricing import PRICE_LIST, prices_on, refresh_price_list, with_terms
-from tradeloom.plans.replenishment.scope import Scope
+from tradeloom.plans.replenishment.pricing import (
+    PRICE_LIST,
+    has_outdated_prices,
+    prices_on,
+    refresh_price_list,
+    with_terms,
+)
+from tradeloom.plans.replenishment.scope import Scope, of_distributors
 from tradeloom.plans.replenishment.targets import with_target_stock
 from tradeloom.plans.replenishment.units import with_order_unit
 from tradeloom.plans.trade import STOCK_KEY, of_kind
@@ -26,6 +32,7 @@ from tradeloom.sources.tables import read_table, read_tables
 
 ORDER_LINES = "order_lines"
 STOCK_UPLOADS = "stock_uploads"
+SETTLED = "settled"
 
 _PACK_PIECES = "decimal(38,3)"
 _BUYER_COLUMNS = ("distributor_id", "zone_code", "state_code", "channel", "outstanding")
@@ -76,31 +83,32 @@ def suggested_orders(
 
     With the 'upload' source only distributors with pending stock uploads order, and those uploads are
     marked as used. Headers, lines and marks are published together; a failure goes to the job log.
-    Lines are priced from the store's price list if it has one, else from the product master.
-    ``requested_by`` is the staff id to name in the headers.
+    Lines are priced from the store's price list if it has one, else from the product master; a list of
+    another day is refreshed first. ``requested_by`` is the staff id to name in the headers.
     """
     store = TableStore(spark, store_dir)
     read = partial(read_table, spark, data_dir, verify=True)
     with store.commit("suggested_orders") as draft:
-        scope, stock_reports = Scope.read(spark, data_dir, as_of, verify=True), read("stock_reports")
+        scope = Scope.read(spark, data_dir, as_of, distributor_ids=distributor_ids, verify=True)
+        stock_reports = of_distributors(read("stock_reports"), distributor_ids)
         today = business_day(read("business_calendar"), as_of)
         buyers = scope.due.select(*_BUYER_COLUMNS)
-        if distributor_ids is not None:
-            buyers = buyers.where(F.col("distributor_id").isin(list(distributor_ids)))
 
         if stock_source == "snapshot":
             orders = number_orders(draft, buyers)
-            holdings = _snapshot_holdings(scope, stock_reports, read("billing_lines"), transit_days)
+            billing_lines = of_distributors(read("billing_lines"), distributor_ids)
+            holdings = _snapshot_holdings(scope, stock_reports, billing_lines, transit_days)
             writes = []
         elif stock_source == "upload":
-            uploads = _known_uploads(draft, stock_reports)
-            orders = number_orders(draft, with_pending_uploads(buyers, uploads))
-            holdings = [stock.uploaded_stock(uploads.where(stock.is_pending_upload()), scope.skus)]
-            writes = [partial(draft.replace, STOCK_UPLOADS, _mark_used(uploads, orders, as_of))]
+            uploads = _open_uploads(draft, stock_reports)
+            pending = of_distributors(uploads, distributor_ids).where(stock.is_pending_upload())
+            orders = number_orders(draft, with_pending_uploads(buyers, pending))
+            holdings = [stock.uploaded_stock(pending, scope.skus)]
+            writes = [partial(_store_uploads, draft, _mark_used(uploads, orders, as_of))]
         else:
             raise ValueError(f"unknown stock source {stock_source!r}")
 
-        if refresh_prices:
+        if refresh_prices or has_outdated_prices(draft, as_of):
             refresh_price_list(draft, scope.skus, read("distributors"), as_of)
         prices = draft.read(PRICE_LIST) if PRICE_LIST in draft else prices_on(scope.skus, as_of)
         lines = order_quantities(scope.blank_lines(orders), scope, today, holdings, adjustment)
@@ -150,15 +158,21 @@ def _snapshot_holdings(scope: Scope, stock_reports: DataFrame, billing_lines: Da
     ]
 
 
-def _known_uploads(draft: Draft, stock_reports: DataFrame) -> DataFrame:
-    """The stored uploads with their marks, and those that have arrived since."""
+def _open_uploads(draft: Draft, stock_reports: DataFrame) -> DataFrame:
+    """The stored uploads that are still pending, and all that have arrived since."""
     arrived = of_kind(stock_reports, "upload").withColumns(
         {"order_id": F.lit(None).cast("bigint"), "order_date": F.lit(None).cast("date")}
     )
     if STOCK_UPLOADS not in draft:
         return arrived
-    stored = draft.read(STOCK_UPLOADS)
-    return stored.unionByName(arrived.join(stored, "report_id", "anti"))
+    pending = draft.read(STOCK_UPLOADS, (part for part in draft.parts(STOCK_UPLOADS) if part != SETTLED))
+    return pending.unionByName(draft.not_yet_in(arrived, ["report_id"], STOCK_UPLOADS))
+
+
+def _store_uploads(draft: Draft, uploads: DataFrame) -> None:
+    """Settled uploads never change again, so they are appended, and only the pending ones are rewritten."""
+    state = F.when(stock.is_pending_upload(), "pending").otherwise(SETTLED)
+    draft.replace_parts(STOCK_UPLOADS, uploads, part=state, replaces=lambda part: part != SETTLED)
 
 
 def _mark_used(uploads: DataFrame, orders: DataFrame, day: date) -> DataFrame:

@@ -9,10 +9,11 @@ from tradeloom.operators.mutations import update_where
 from tradeloom.operators.selection import first_per_key
 from tradeloom.plans.periods import DEFAULT_AS_OF
 from tradeloom.plans.products import active_schemes, price_history
-from tradeloom.sources.store import Draft, TableStore
+from tradeloom.sources.store import Draft, TableStore, Version
 from tradeloom.sources.tables import read_tables
 
 PRICE_LIST = "price_list"
+_PRICED_ON = f"{PRICE_LIST}.priced_on"
 _PRICE_KEY = ["state_code", "sku_id"]
 
 
@@ -23,11 +24,16 @@ def prices_on(skus: DataFrame, day: date) -> DataFrame:
     return latest.select(*_PRICE_KEY, "valid_from", "rate", "pack_price")
 
 
-def refresh_price_list(draft: Draft, skus: DataFrame, distributors: DataFrame, day: date) -> DataFrame:
+def refresh_price_list(draft: Draft, skus: DataFrame, distributors: DataFrame, day: date) -> None:
     """Store the day's prices for the states that have distributors, with how many each price applies to."""
     served = distributors.groupBy("state_code").agg(F.count("*").alias("distributor_count"))
     draft.replace(PRICE_LIST, prices_on(skus, day).join(served, "state_code").withColumn("priced_on", F.lit(day)))
-    return draft.read(PRICE_LIST)
+    draft.counters[_PRICED_ON] = day.toordinal()
+
+
+def has_outdated_prices(version: Version, day: date) -> bool:
+    """Whether a price list is stored, but for another day."""
+    return PRICE_LIST in version and version.counters.get(_PRICED_ON) != day.toordinal()
 
 
 def with_terms(lines: DataFrame, prices: DataFrame, skus: DataFrame, day: date) -> DataFrame:
@@ -46,7 +52,7 @@ def with_terms(lines: DataFrame, prices: DataFrame, skus: DataFrame, day: date)
 def build_price_list(
     spark: SparkSession, data_dir: str, *, as_of: date = DEFAULT_AS_OF, store_dir: str | None = None
 ) -> DataFrame:
-    """Refresh the stored price list by state and product, from which order runs on the same store then price."""
+    """Refresh the stored price list by state and product, from which that day's order runs then price."""
     store = TableStore(spark, store_dir)
     with store.commit("build_price_list") as draft:
         refresh_price_list(draft, *read_tables(spark, data_dir, "skus", "distributors", verify=True), as_of)

@@ -1,5 +1,6 @@
 """Which distributors get an order, and which products it can hold."""
 
+from collections.abc import Sequence
 from dataclasses import dataclass
 from datetime import date
 from typing import Self
@@ -65,22 +66,43 @@ def scheduled_on(distributors: DataFrame, day: date) -> DataFrame:
     return distributors.where(is_set("active", "planning_enabled") & F.array_contains("order_dates", day))
 
 
+def of_distributors(rows: DataFrame, distributor_ids: Sequence[int] | None) -> DataFrame:
+    """The rows of these distributors, or all rows if none are named."""
+    return rows if distributor_ids is None else rows.where(F.col("distributor_id").isin(list(distributor_ids)))
+
+
 @dataclass(frozen=True)
 class Scope:
-    """What the stages of one day's order run work from."""
+    """What the stages of one day's order run work from.
+
+    ``inputs`` and ``due`` may be narrowed to some distributors. ``wanted`` never is: it lists the products for
+    which any due distributor has demand or an override, so an order is the same alone as among all others.
+    """
 
     day: date
     skus: DataFrame
     inputs: DataFrame
     due: DataFrame
+    wanted: DataFrame
 
     @classmethod
-    def read(cls, spark: SparkSession, data_dir: str, day: date, *, verify: bool = False) -> Self:
+    def read(
+        cls,
+        spark: SparkSession,
+        data_dir: str,
+        day: date,
+        *,
+        distributor_ids: Sequence[int] | None = None,
+        verify: bool = False,
+    ) -> Self:
         distributors, skus, plan_inputs = read_tables(
             spark, data_dir, "distributors", "skus", "plan_inputs", verify=verify
         )
         inputs = current_inputs(plan_inputs)
-        return cls(day, skus, inputs, due_on(distributors, inputs, day))
+        due = due_on(distributors, inputs, day)
+        planned = lookup(of_kind(inputs, "demand", "override"), due.select("distributor_id"), "distributor_id", "semi")
+        own_inputs, own_due = (of_distributors(rows, distributor_ids) for rows in (inputs, due))
+        return cls(day, skus, own_inputs, own_due, planned.select("sku_id").distinct())
 
     def blank_lines(self, distributors: DataFrame | None = None) -> DataFrame:
         """A line for every planning product, by default for each due distributor.

@@ -19,10 +19,14 @@ UPLIFT_COLUMNS = {4: "w4_pct", 5: "w5_pct", 6: "w6_pct"}
 
 
 def overrides_in_force(plan_inputs: DataFrame, today: BusinessDay) -> DataFrame:
-    """For each distributor and product, the latest override that starts in or before the day's business month."""
+    """For each distributor and product, the latest override that starts in or before the day's business month.
+
+    One with neither safety days nor pieces lifts those before it, and is not in force itself.
+    """
     started = of_kind(plan_inputs, "override").dropna(subset=["biz_year", "biz_month"])
     started = started.where(business_month() <= today.month.literal())
-    return first_per_key(started, STOCK_KEY, [F.desc("biz_year"), F.desc("biz_month"), F.desc("input_id")])
+    latest = first_per_key(started, STOCK_KEY, [F.desc("biz_year"), F.desc("biz_month"), F.desc("input_id")])
+    return latest.where((F.col("safety_days") != 0) | (F.col("target_pieces") != 0))
 
 
 def with_target_stock(lines: DataFrame, scope: Scope, today: BusinessDay) -> DataFrame:

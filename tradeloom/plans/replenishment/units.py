@@ -6,7 +6,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tradeloom.functions.columns import first_that_applies, or_zero
-from tradeloom.operators.joins import lookup
 from tradeloom.operators.selection import first_per_key
 from tradeloom.plans.periods import DEFAULT_AS_OF
 from tradeloom.plans.products import piece_ratios, pieces_in, with_piece_ratio
@@ -18,11 +17,9 @@ _DEFAULT_UNITS = ("planning_unit", "sale_unit", "base_unit")
 
 def _default_units(scope: Scope) -> DataFrame:
     """The unit and ratio of each product for which any due distributor has demand or an override."""
-    planned = of_kind(scope.inputs, "demand", "override")
-    wanted = lookup(planned, scope.due.select("distributor_id"), "distributor_id", "semi").select("sku_id").distinct()
     unit = F.coalesce(*(F.nullif(name, F.lit("")) for name in _DEFAULT_UNITS))
     default = F.struct(unit.alias("unit"), pieces_in(unit, piece_ratios()).alias("ratio"))
-    return scope.skus.join(wanted, "sku_id", "semi").select("sku_id", default.alias("default"))
+    return scope.skus.join(scope.wanted, "sku_id", "semi").select("sku_id", default.alias("default"))
 
 
 def _own_units(scope: Scope) -> DataFrame:
