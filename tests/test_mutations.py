@@ -62,6 +62,6 @@ def test_nulls_in_constraints(table, source):
     assert rows_of(key_violations(table, ["name"])) == []
     assert rows_of(key_violations(table, ["name"], primary=True)) == [(None, 1)]
     assert rows_of(key_violations(source, ["name"])) == [(None, 2)]
-    assert rows_of(orphans(source, table, {"name": "name"})) == [(4, "d")]
+    assert rows_of(orphans(source, {"by_name": (table, {"name": "name"})})) == [(4, "d", "by_name")]
     rules = {"is_a": F.col("name") == "a", "small": F.col("id") < 3}
     assert rows_of(table.select("id", failed_rules(rules))) == [(1, []), (2, []), (3, ["is_a", "small"])]

@@ -89,6 +89,10 @@ def test_each_region_gets_its_own_salvage_folder(spark, sample_dir, store, store
         assert rows_of(in_folder) == rows_of(extract.where(F.col("region_code") == region))
     assert salvage.CURRENT_MAPPINGS in stored and salvage.SKU_NAMES in stored
 
+    one_month = salvage.salvage_by_region(spark, sample_dir, month=BusinessMonth(2019, 3), store_dir=store_dir)
+    assert 0 < one_month.count() < extract.count()
+    assert rows_of(store.read(salvage.SALVAGE)) == rows_of(extract)
+
 
 def test_the_invoice_list_is_stored_in_order_and_paged(spark, awkward_dir, store, store_dir):
     with settings(spark, NO_COALESCING):
@@ -129,3 +133,9 @@ def test_english_long_dates_agree_with_strftime(spark, awkward_dir):
                strftime(doc_date, '%A, %-d %B %Y') AS long_date
         FROM trade_lines"""
     assert_matches_sql(dated, awkward_dir, expected)
+
+
+@pytest.mark.parametrize(("job", "scans"), [("check_foreign_keys", 1), ("lines_above_average", 2), ("reprice_sales", 1)])
+def test_the_largest_table_is_scanned_no_more_than_needed(spark, sample_dir, stored_frames, job, scans):
+    result = JOBS[job](spark, sample_dir)
+    assert sum(plan_of(frame, "formatted").count("trade_lines.parquet") for frame in [*stored_frames, result]) == scans

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from tradeloom.errors import ConstraintViolation
 from tradeloom.functions.columns import all_of, any_of
-from tradeloom.operators.joins import fits_broadcast, lookup
+from tradeloom.operators.joins import lookup
 
 
 def key_violations(rows: DataFrame, key: Sequence[str], *, primary: bool = False) -> DataFrame:
@@ -17,15 +17,18 @@ def key_violations(rows: DataFrame, key: Sequence[str], *, primary: bool = False
     return counts.where(any_of([F.col("row_count") > 1, *null_parts]))
 
 
-def orphans(children: DataFrame, parents: DataFrame, key: Mapping[str, str]) -> DataFrame:
-    """Children without a parent; ``key`` maps child to parent columns. A key with a null part passes."""
-    parent_keys = parents.select(*(F.col(parent).alias(child) for child, parent in key.items()))
-    on = list(key)
-    children = children.where(all_of(F.col(part).isNotNull() for part in on))
-    if fits_broadcast(parent_keys):
-        return lookup(children, parent_keys, on, "anti")
-    # Only distinct keys are shuffled. The missing ones are usually few enough to be sent to the children.
-    return lookup(children, children.select(*on).distinct().join(parent_keys, on, "anti"), on, "semi")
+def orphans(children: DataFrame, links: Mapping[str, tuple[DataFrame, Mapping[str, str]]]) -> DataFrame:
+    """Each child once for every link that finds no parent, named in ``constraint_name``, from one pass over them.
+
+    A link gives the parents, and maps child to parent columns. A key with a null part passes.
+    """
+    checked, rules = children, {}
+    for name, (parents, key) in links.items():
+        parent_keys = parents.select(*(F.col(parent).alias(child) for child, parent in key.items())).distinct()
+        checked = lookup(checked, parent_keys.withColumn(f"_{name}", F.lit(True)), list(key), hot_in=children)
+        rules[name] = any_of([F.col(f"_{name}").isNotNull(), *(F.col(part).isNull() for part in key)])
+    broken = checked.where(~all_of(rules.values()))
+    return broken.select(*children.columns, F.explode(failed_rules(rules)).alias("constraint_name"))
 
 
 def failed_rules(rules: Mapping[str, Column]) -> Column:

@@ -11,32 +11,36 @@ from tradeloom.sources.store import TableStore
 from tradeloom.sources.tables import copy_missing_tables, read_table, read_tables
 
 TRADE_LINES = "trade_lines"
+LAST_REPRICING = "trade_lines_last_repricing"
 
 
 def repriced(trade_lines: DataFrame, distributors: DataFrame, skus: DataFrame) -> DataFrame:
-    """The lines, with each sale's rate and gross set from the price in force in its state on its date, if any."""
+    """The lines with their ``old_rate``. A sale's rate and gross follow the price in force in its state, if any."""
     prices = price_history(skus).select("sku_id", "state_code", "valid_from", F.col("rate").alias("price"))
     located = lookup(trade_lines, distributors.select("distributor_id", "state_code"), "distributor_id")
+    priced = lookup_as_of(located, prices, ["sku_id", "state_code"], at="doc_date", valid_from="valid_from")
     return update_where(
-        lookup_as_of(located, prices, ["sku_id", "state_code"], at="doc_date", valid_from="valid_from"),
+        priced.withColumn("old_rate", F.col("rate")),
         (F.col("kind") == "sale") & F.col("price").isNotNull(),
         {"rate": F.col("price"), "gross": F.col("qty") * F.col("price")},
-    ).select(*trade_lines.columns)
+    ).select(*trade_lines.columns, "old_rate")
 
 
 def reprice_sales(spark: SparkSession, data_dir: str, *, store_dir: str | None = None) -> DataFrame:
     """Update the rates of the stored sales from the price list, and show each line's rate before and after.
 
-    A store that has no lines yet gets the input's, already repriced.
+    A store that has no lines yet gets the input's, already repriced. The old rates stay readable in
+    ``trade_lines_last_repricing``, which shares its files with the updated table.
     """
     store = TableStore(spark, store_dir)
     with store.commit("reprice_sales") as draft:
         is_stored = TRADE_LINES in draft
         before = draft.read(TRADE_LINES) if is_stored else read_table(spark, data_dir, TRADE_LINES, verify=True)
-        draft.replace(TRADE_LINES, repriced(before, *read_tables(spark, data_dir, "distributors", "skus", verify=True)))
-    compared = store.read(TRADE_LINES).join(before.select("line_id", F.col("rate").alias("old_rate")), "line_id")
+        masters = read_tables(spark, data_dir, "distributors", "skus", verify=True)
+        draft.replace(LAST_REPRICING, repriced(before, *masters))
+        draft.keep_copy(LAST_REPRICING, TRADE_LINES, without=["old_rate"])
     changed = ~F.col("rate").eqNullSafe(F.col("old_rate"))
-    return compared.select(
+    return store.read(LAST_REPRICING).select(
         "line_id", "kind", "old_rate", "rate", F.col("gross").cast(MONEY_TOTAL), changed.alias("changed")
     )
 

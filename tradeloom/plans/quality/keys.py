@@ -18,18 +18,17 @@ UNIQUE_KEYS = {
 }
 CASELESS_COLUMNS = ("row_guid", "email")
 
-# Name: child table, parent table, child columns with the parent columns they refer to.
+# For each child table, its links by name: parent table, child columns with the parent columns they refer to.
+_TO_DISTRIBUTOR = ("distributors", {"distributor_id": "distributor_id"})
 FOREIGN_KEYS = {
-    "line_distributor": ("trade_lines", "distributors", {"distributor_id": "distributor_id"}),
-    "line_sku": ("trade_lines", "skus", {"sku_id": "sku_id"}),
-    "line_retailer": (
-        "trade_lines",
-        "retailers",
-        {"distributor_id": "distributor_id", "retailer_code": "retailer_code"},
-    ),
-    "retailer_distributor": ("retailers", "distributors", {"distributor_id": "distributor_id"}),
-    "claim_distributor": ("claim_lines", "distributors", {"distributor_id": "distributor_id"}),
-    "staff_manager": ("staff", "staff", {"manager_id": "staff_id"}),
+    "trade_lines": {
+        "line_distributor": _TO_DISTRIBUTOR,
+        "line_sku": ("skus", {"sku_id": "sku_id"}),
+        "line_retailer": ("retailers", {"distributor_id": "distributor_id", "retailer_code": "retailer_code"}),
+    },
+    "retailers": {"retailer_distributor": _TO_DISTRIBUTOR},
+    "claim_lines": {"claim_distributor": _TO_DISTRIBUTOR},
+    "staff": {"staff_manager": ("staff", {"manager_id": "staff_id"})},
 }
 
 
@@ -48,9 +47,10 @@ def check_unique_keys(spark: SparkSession, data_dir: str) -> DataFrame:
 def check_foreign_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     """The rows that refer to a missing master row, each named by its table's first column."""
     findings = []
-    for name, (child, parent, key) in FOREIGN_KEYS.items():
-        children = read_table(spark, data_dir, child)
-        links = children.select(F.col(children.columns[0]).alias("row_id"), *key)
-        broken = orphans(links, read_table(spark, data_dir, parent), key)
-        findings.append(broken.select(F.lit(name).alias("constraint_name"), "row_id"))
+    for table, declared in FOREIGN_KEYS.items():
+        children = read_table(spark, data_dir, table)
+        links = {name: (read_table(spark, data_dir, parent), key) for name, (parent, key) in declared.items()}
+        linking = dict.fromkeys(column for _, key in declared.values() for column in key)
+        broken = orphans(children.select(F.col(children.columns[0]).alias("row_id"), *linking), links)
+        findings.append(broken.select("constraint_name", "row_id"))
     return union_all(findings)

@@ -1,6 +1,6 @@
 """Sales set against each other: best products, ranked retailers, large lines and running totals."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tradeloom.functions.columns import or_zero
@@ -10,6 +10,7 @@ from tradeloom.operators.ordering import GroupAggregate, OrderedRows, RunningSum
 from tradeloom.operators.selection import top_per_key
 from tradeloom.plans.trade import RETAILER_KEY, STOCK_KEY, money_total, of_kind
 from tradeloom.sources.schemas import MONEY_TOTAL, require_schema
+from tradeloom.sources.scratch import freeze
 from tradeloom.sources.tables import read_table, read_tables
 
 BEST_SELLERS_SCHEMA = f"distributor_id bigint, place int, sku_id bigint, sku_name string, gross {MONEY_TOTAL}"
@@ -65,11 +66,14 @@ def retailer_rankings(spark: SparkSession, data_dir: str, *, bands: int = 11, di
 def lines_above_average(spark: SparkSession, data_dir: str) -> DataFrame:
     """Sales lines larger than both the overall mean and their distributor's mean for the product."""
     sales = of_kind(read_table(spark, data_dir, "trade_lines"), "sale").where(F.col("qty").isNotNull())
-    total, count = F.sum("qty"), F.count("qty")
-    # A whole number exceeds a mean exactly if it exceeds the mean rounded down, which needs no floating point.
-    mean = F.struct((total / count).alias("value"), floor_div(total, count).alias("floor"))
-    overall = sales.select(mean).scalar()
-    per_pair = sales.groupBy(*STOCK_KEY).agg(mean.alias("pair"))
+    sums = freeze(sales.groupBy(*STOCK_KEY).agg(F.sum("qty").alias("total"), F.count("qty").alias("lines")))
+
+    def mean(total: Column, count: Column) -> Column:
+        # A whole number exceeds a mean exactly if it exceeds the mean rounded down, which needs no floating point.
+        return F.struct((total / count).alias("value"), floor_div(total, count).alias("floor"))
+
+    overall = sums.select(mean(F.sum("total"), F.sum("lines"))).scalar()
+    per_pair = sums.select(*STOCK_KEY, mean(F.col("total"), F.col("lines")).alias("pair"))
     return (
         lookup(sales.where(F.col("qty") > overall["floor"]), per_pair, STOCK_KEY, "inner", hot_in=sales)
         .where(F.col("qty") > F.col("pair.floor"))

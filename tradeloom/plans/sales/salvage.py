@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from tradeloom.functions.columns import is_set
 from tradeloom.operators.joins import lookup
-from tradeloom.plans.periods import BusinessMonth, with_calendar
+from tradeloom.plans.periods import BusinessMonth, month_label, with_calendar
 from tradeloom.plans.trade import INVOICE_KEY, of_kind
 from tradeloom.session import run_together
 from tradeloom.sources.store import TableStore
@@ -31,6 +31,7 @@ def salvage_by_region(
     """Extract salvage lines with their product's current codes and the region of their distributor, if active.
 
     Stores the full extract, a folder per region, and the mappings and product names that were used.
+    Extracting one month replaces only that month's lines.
     """
     store = TableStore(spark, store_dir)
     with store.commit("salvage_by_region") as draft:
@@ -39,8 +40,11 @@ def salvage_by_region(
         )
         mappings, names = current_mappings(skus), skus.select("sku_id", "sku_name")
         regions = distributors.where(is_set("active")).select("distributor_id", "region_code")
-        lines = lookup(with_calendar(of_kind(trade_lines, "salvage"), calendar, month=month), regions, "distributor_id")
-        extract = lookup(lookup(lines, mappings, "sku_id"), names, "sku_id").select(
+        salvaged = of_kind(trade_lines, "salvage")
+        lines = with_calendar(salvaged, calendar, month=month)
+        for master, key in ((regions, "distributor_id"), (mappings, "sku_id"), (names, "sku_id")):
+            lines = lookup(lines, master, key, hot_in=salvaged)
+        extract = lines.select(
             "line_id",
             "mapped_code",
             "biz_year",
@@ -52,7 +56,10 @@ def salvage_by_region(
             "qty",
             "gross",
         )
-        tables = {SALVAGE: extract, CURRENT_MAPPINGS: mappings, SKU_NAMES: names}
+        draft.replace_parts(
+            SALVAGE, extract, part=month_label(), replaces=lambda stored: not month or stored == str(month)
+        )
+        tables = {CURRENT_MAPPINGS: mappings, SKU_NAMES: names}
         run_together(spark, [partial(draft.replace, table, rows) for table, rows in tables.items()])
         draft.replace(SALVAGE_BY_REGION, draft.read(SALVAGE).dropna(subset="region_code"), part=F.col("region_code"))
-    return store.read(SALVAGE)
+    return store.read(SALVAGE, [str(month)] if month else None)

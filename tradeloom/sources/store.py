@@ -14,7 +14,7 @@ import bisect
 import json
 import logging
 import uuid
-from collections.abc import Callable, Iterable, Iterator
+from collections.abc import Callable, Collection, Iterable, Iterator
 from contextlib import contextmanager
 from datetime import UTC, datetime
 from typing import Any
@@ -33,7 +33,7 @@ log = logging.getLogger(__name__)
 
 JOB_LOG = "job_log"
 _JOB_LOG_SCHEMA = "job string, failed_at timestamp, error string, reason string"
-_WHOLE_TABLE = ""
+WHOLE_TABLE = ""
 _PART_COLUMN = "stored_part"
 
 # The part that written rows belong to: a column to split them by, or one name for them all.
@@ -118,12 +118,12 @@ class Draft(Version):
         if name not in self.schema(table).names:
             self._tables[table] = self._tables[table] | {"schema": self.schema(table).add(name, kind).jsonValue()}
 
-    def replace(self, table: str, rows: DataFrame, *, part: Part = _WHOLE_TABLE) -> None:
+    def replace(self, table: str, rows: DataFrame, *, part: Part = WHOLE_TABLE) -> None:
         """Make ``rows`` the whole table."""
         schema = rows.schema.toNullable().jsonValue()
         self._tables[table] = {"schema": schema, "parts": self._write(table, rows, part)}
 
-    def append(self, table: str, rows: DataFrame, *, part: Part = _WHOLE_TABLE) -> None:
+    def append(self, table: str, rows: DataFrame, *, part: Part = WHOLE_TABLE) -> None:
         """Add rows of the table's schema, creating the table if need be."""
         self.replace_parts(table, rows, part=part, replaces=lambda _: False)
 
@@ -135,9 +135,14 @@ class Draft(Version):
         parts = {name: kept.get(name, []) + written.get(name, []) for name in kept | written}
         self._tables[table] = self._tables[table] | {"parts": parts}
 
-    def keep_copy(self, table: str, name: str) -> None:
-        """Keep the table's present rows under another name. Folders never change, so no data moves."""
-        self._tables[name] = self._entry(table)
+    def keep_copy(self, table: str, name: str, *, without: Collection[str] = ()) -> None:
+        """Keep the table's rows, less some columns, under another name. Folders never change, so no data moves."""
+        schema = StructType([field for field in self.schema(table) if field.name not in without])
+        self._tables[name] = self._entry(table) | {"schema": schema.jsonValue()}
+
+    def drop(self, table: str) -> None:
+        """Drop a table if it exists. Earlier versions still have it."""
+        self._tables.pop(table, None)
 
     def _write(self, table: str, rows: DataFrame, part: Part) -> dict[str, list[str]]:
         folder = f"tables/{table}/{uuid.uuid4().hex}"
