@@ -1,6 +1,7 @@
 """Streams give the batch answer, whatever the batches, the arrival order and the stops in between."""
 
 import os
+import shutil
 from functools import partial
 from pathlib import Path
 
@@ -8,11 +9,16 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 
-from tests.builders import sale, sku, stock_report
+from tests.builders import change, retailer, sale, sku, stock_report
 from tests.support import assert_matches_sql, rows_of, write_rows, write_tables
 from tradeloom.expected import expected_sql
 from tradeloom.sources.files import Folder
-from tradeloom.streaming.retailers import follow_retailer_master, record_retailer_history
+from tradeloom.streaming.retailers import (
+    PENDING_CHANGES,
+    RETAILER_STATES,
+    follow_retailer_master,
+    record_retailer_history,
+)
 from tradeloom.streaming.sales import DAILY_NET_SALES, follow_daily_net_sales
 from tradeloom.streaming.stock import consume_stock_uploads
 
@@ -60,8 +66,10 @@ def test_history_holds_each_insert_and_delete_once(follow, awkward_dir):
     assert_matches_sql(follow(record_retailer_history, "retailer_feed"), awkward_dir, expected)
 
 
-def test_the_master_ends_as_if_changes_had_come_in_order(follow, awkward_dir, monkeypatch):
-    monkeypatch.setattr("tradeloom.streaming.retailers.RETAILERS_PER_BUCKET", 4)
+@pytest.mark.parametrize("share", [0.25, 100])
+def test_the_master_ends_as_if_changes_had_come_in_order(follow, awkward_dir, monkeypatch, share):
+    monkeypatch.setattr("tradeloom.streaming.retailers.FOLD_AT_SHARE", share)
+    monkeypatch.setattr("tradeloom.streaming.retailers.MAX_PENDING_FOLDERS", 2)
     current = follow(follow_retailer_master, "retailer_feed", data_dir=awkward_dir)
     assert_matches_sql(current, awkward_dir, expected_sql()["retailers_after_feed"])
 
@@ -98,3 +106,22 @@ def test_a_stream_whose_progress_is_behind_its_table_is_refused(spark, tmp_path,
     write_rows(tmp_path / "landing" / "a.parquet", "trade_lines", [sale()])
     with pytest.raises(StreamingQueryException, match="progress was lost"):
         follow_daily_net_sales(spark, str(tmp_path / "landing"), store_dir=store_dir)
+
+
+def test_progress_lost_after_the_first_batch_is_refused_every_time(spark, tmp_path, store_dir):
+    run = partial(follow_daily_net_sales, spark, str(tmp_path / "landing"), store_dir=store_dir)
+    write_rows(tmp_path / "landing" / "a.parquet", "trade_lines", [sale()])
+    run()
+    shutil.rmtree(Path(store_dir, "progress"))
+    write_rows(tmp_path / "landing" / "b.parquet", "trade_lines", [sale()])
+    for _ in range(2):
+        with pytest.raises(StreamingQueryException, match="progress was lost"):
+            run()
+
+
+def test_a_small_batch_writes_only_its_own_changes(spark, tmp_path, store, store_dir):
+    data_dir, landing = write_tables(tmp_path, retailers=[retailer(key) for key in range(1000)]), tmp_path / "landing"
+    write_rows(landing / "a.parquet", "retailer_feed", [change(key, "D", key) for key in range(40)])
+    assert follow_retailer_master(spark, str(landing), data_dir=data_dir, store_dir=store_dir).count() == 960
+    assert store.read(PENDING_CHANGES).count() == 40
+    assert len(list(Path(store_dir, "tables", RETAILER_STATES).iterdir())) == 1

@@ -1,23 +1,24 @@
 """Following the retailer feed: a history of inserts and deletes, and a master that stays current."""
 
-import math
-
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tradeloom.functions.dates import calendar_month_label
 from tradeloom.operators.mutations import update_where
 from tradeloom.plans.retailers.feed import CHANGE_ORDER, DELETE, IMAGE_COLUMNS, INSERT, last_changes
-from tradeloom.sources.store import Draft, TableStore, parts_of
+from tradeloom.sources.store import Draft, TableStore, Version, parts_of
 from tradeloom.sources.tables import read_table
 from tradeloom.streaming.runner import consume, read_arrivals
 
 RETAILER_HISTORY = "retailer_history"
 RETAILER_STATES = "retailer_states"
+PENDING_CHANGES = "retailer_states_pending"
+
+# Pending changes are folded into the states once they are this share of them, so each row is rewritten rarely.
+FOLD_AT_SHARE = 0.25
+MAX_PENDING_FOLDERS = 64
 
-RETAILERS_PER_BUCKET = 1_000_000
-MIN_BUCKETS = 8
-_BUCKETS = f"{RETAILER_STATES}.buckets"
+_CHANGE_COLUMNS = ("retailer_id", "op", *IMAGE_COLUMNS, *CHANGE_ORDER)
 
 
 def record_retailer_history(
@@ -46,22 +47,28 @@ def record_retailer_history(
     return store.read(RETAILER_HISTORY)
 
 
-def _bucket(draft: Draft) -> Column:
-    return F.pmod(F.xxhash64("retailer_id"), F.lit(draft.counters[_BUCKETS]))
-
-
-def _merge_changes(draft: Draft, batch: DataFrame) -> None:
-    """Rewrite the buckets that the batch touches. A change counts only if it was made after the stored one."""
-    touched = parts_of(batch, _bucket(draft))
+def retailer_states(version: Version) -> DataFrame:
+    """The stored states with the pending changes applied. A change counts only if it was made after the stored one."""
+    states = version.read(RETAILER_STATES)
+    if PENDING_CHANGES not in version:
+        return states
     state = F.struct(*IMAGE_COLUMNS, F.struct(*CHANGE_ORDER).alias("decided_by"), (F.col("op") == DELETE).alias("gone"))
-    changes = last_changes(batch).select("retailer_id", state.alias("new"))
+    changes = last_changes(version.read(PENDING_CHANGES)).select("retailer_id", state.alias("new"))
     is_newer = F.col("decided_by").isNull() | (F.col("new.decided_by") > F.col("decided_by"))
-    merged = update_where(
-        draft.read(RETAILER_STATES, touched).join(changes, "retailer_id", "full"),
+    return update_where(
+        states.join(changes, "retailer_id", "full"),
         F.col("new").isNotNull() & is_newer,
         {name: F.col("new")[name] for name in (*IMAGE_COLUMNS, "decided_by", "gone")},
-    )
-    draft.replace_parts(RETAILER_STATES, merged.drop("new"), part=_bucket(draft), replaces=lambda part: part in touched)
+    ).drop("new")
+
+
+def _merge_changes(draft: Draft, batch: DataFrame) -> None:
+    draft.append(PENDING_CHANGES, last_changes(batch))
+    if draft.read(PENDING_CHANGES).count() > FOLD_AT_SHARE * draft.read(RETAILER_STATES).count():
+        draft.replace(RETAILER_STATES, retailer_states(draft))
+        draft.drop(PENDING_CHANGES)
+    elif len(draft.folders(PENDING_CHANGES)) > MAX_PENDING_FOLDERS:
+        draft.replace(PENDING_CHANGES, last_changes(draft.read(PENDING_CHANGES)))
 
 
 def follow_retailer_master(
@@ -69,16 +76,16 @@ def follow_retailer_master(
 ) -> DataFrame:
     """Apply arriving changes to a stored copy of the master, and return the retailers that now exist.
 
-    Deleted retailers stay in the table, marked as gone, so that an older change cannot revive them.
+    A batch only appends its deciding changes; read the master through :func:`retailer_states`. Deleted
+    retailers stay in it, marked as gone, so that an older change cannot revive them.
     """
     store = TableStore(spark, store_dir)
-    changes = read_arrivals(spark, landing_dir, "retailer_feed", files_per_batch)
+    changes = read_arrivals(spark, landing_dir, "retailer_feed", files_per_batch).select(*_CHANGE_COLUMNS)
     with store.commit(RETAILER_STATES) as draft:
         if RETAILER_STATES not in draft:
             master = read_table(spark, data_dir, "retailers", verify=True)
-            draft.counters[_BUCKETS] = max(MIN_BUCKETS, math.ceil(master.count() / RETAILERS_PER_BUCKET))
             unchanged = {"decided_by": F.lit(None).cast(changes.select(*CHANGE_ORDER).schema), "gone": F.lit(False)}
-            draft.replace(RETAILER_STATES, master.withColumns(unchanged), part=_bucket(draft))
-    consume(changes.select("retailer_id", "op", *IMAGE_COLUMNS, *CHANGE_ORDER), store, RETAILER_STATES, _merge_changes)
-    existing = store.read(RETAILER_STATES).where(~F.col("gone"))
+            draft.replace(RETAILER_STATES, master.withColumns(unchanged))
+    consume(changes, store, RETAILER_STATES, _merge_changes)
+    existing = retailer_states(store.current()).where(~F.col("gone"))
     return existing.select("retailer_id", *IMAGE_COLUMNS, F.col("decided_by.change_id").alias("last_change_id"))

@@ -1,6 +1,8 @@
 """Running a stream of arriving files into a table store."""
 
+import json
 from collections.abc import Callable
+from uuid import UUID
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -22,18 +24,20 @@ def consume(arrivals: DataFrame, store: TableStore, job: str, apply: Callable[[D
     """Apply everything that has arrived since the job last ran, one commit per batch, and stop.
 
     Spark hands over a batch again if it stopped before noting it as done. The batch's number is
-    committed with its rows, so such a repeat is skipped.
+    committed with its rows, so such a repeat is skipped. So is the stream's id: a stream that has lost its
+    progress starts again from batch 0 under a new id, and is refused instead of being taken for a repeat.
     """
-    last_batch = f"{job}.last_batch"
+    last_batch, progress = f"{job}.last_batch", f"progress/{job}"
 
     def commit_batch(batch: DataFrame, number: int) -> None:
+        stream = UUID(json.loads(store.folder.read_text(f"{progress}/metadata"))["id"]).int
         with store.commit(job) as draft:
             committed = draft.counters.get(last_batch, -1)
-            if number < committed:
-                raise Refused(f"{job} is at batch {number}, but its table is at {committed}: its progress was lost")
+            if number < committed or draft.counters.setdefault(f"{job}.stream", stream) != stream:
+                raise Refused(f"{job} is at batch {number}, but its table is past {committed}: its progress was lost")
             if number > committed:
                 apply(draft, batch)
                 draft.counters[last_batch] = number
 
-    writer = arrivals.writeStream.option("checkpointLocation", store.folder / f"progress/{job}")
+    writer = arrivals.writeStream.option("checkpointLocation", store.folder / progress)
     writer.foreachBatch(commit_batch).trigger(availableNow=True).start().awaitTermination()
