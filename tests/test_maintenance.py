@@ -93,20 +93,36 @@ def test_replaced_catalog_tables_are_kept(spark, tmp_path):
     }
 
 
-def test_a_partial_or_doubled_backup_is_mended_and_a_wrong_count_is_reported(spark, tmp_path):
-    url = "jdbc:derby:memory:partial_backup;create=true"
+def test_a_partial_or_doubled_backup_is_mended_and_a_wrong_count_is_reported(spark, tmp_path, monkeypatch):
+    url, append = "jdbc:derby:memory:partial_backup;create=true", RemoteDatabase.append
 
     def copy(*keys):
         data_dir = write_tables(tmp_path, retailers=[retailer(key) for key in keys])
         return backup.remote_table_copy(spark, data_dir, url=url)
 
-    committed_twice = spark.createDataFrame(copy(2).toArrow())
-    RemoteDatabase(url).append("retailers_backup", committed_twice)
+    def commit_one_task_twice(database, table, rows):
+        if not rows.isEmpty():
+            monkeypatch.undo()
+            append(database, table, rows.union(rows.where("retailer_id = 3")))
+
+    copy(2)
+    monkeypatch.setattr(RemoteDatabase, "append", commit_one_task_twice)
     assert values_of(copy(1, 2, 3), "retailer_id") == [1, 2, 3]
     with pytest.raises(RuntimeError, match="holds 3 rows, but the source has 1"):
         copy(1)
 
 
+def test_a_backup_keeps_doubled_rows_that_it_did_not_send_and_refuses_odd_names(spark):
+    database = RemoteDatabase("jdbc:derby:memory:older_backup;create=true", connections=1)
+    database.append("copies", spark.range(1).union(spark.range(1)))
+    with pytest.raises(RuntimeError, match="holds 3 rows"):
+        database.copy("copies", spark.range(5, 6), "id")
+    assert values_of(database.read(spark, "copies", split_on="id", low=0, high=5), "id") == [0, 0, 5]
+    # This injection attempt is made up for the test.
+    with pytest.raises(ValueError, match="plain SQL name"):
+        database.copy("copies; DROP TABLE copies", spark.range(1), "id")
+
+
 @pytest.mark.parametrize("batch_id", [1, None])
 def test_claims_and_balances_change_together(spark, tmp_path, store, store_dir, batch_id):
     claim = {"claim_id": 1, "distributor_id": 1, "amount": Decimal(30), "created_at": NOON}
