@@ -4,17 +4,18 @@ from datetime import date, datetime
 from xml.dom import minidom
 from xml.parsers.expat import ExpatError
 
-from tests.builders import NOON
-from tests.support import rows_of, run_sql, write_tables
+from tests.builders import inbox_record
+from tests.support import rows_of, run_sql, settings, write_tables
 from tradeloom.plans.inbox import invoice_requests, schema_events
-from tradeloom.sources.delimited import write_delimited
-from tradeloom.sources.literals import literal_rows
+from tradeloom.plans.inbox.invoice_headers import apply_invoice_requests
+from tradeloom.plans.inbox.scheduler_log import strict_job_log_load
+from tradeloom.sources.store import JOB_LOG
 
 ERROR_CODES = {
-    ' 2 |I1|2/28/2019|C1|The "Shop"|1 Lane||Z1': 0,
+    ' 2 |I1|2/28/2019|C1|The "Shop", Ltd|1 Lane||Z1': 0,
     "1||not a date|C1||||": 0,
     "0|I1||||||": 0,
-    None: -1,
+    "": -1,
     "2|I1|2019-02-28|C1|A|B|1 Lane||Z1": -1,
     "|I1||||||": 1,
     "02|I1||||||": 1,
@@ -25,23 +26,79 @@ ERROR_CODES = {
     "2|I1|2019-02-28|||||": 6,
     "2|I1|2019-02-28|C1||||": 7,
     "2|I1|2019-02-28|C1|Shop||Town|": 8,
-    "2|I1|2019-02-28|C1|Two\nlines|1 Lane|| ": 9,
+    "2|I1|2019-02-28|C1|Shop|1 Lane|| ": 9,
 }
 
 
 def test_each_request_ends_in_one_table_with_its_first_error(spark, tmp_path, store, store_dir):
-    records = [(record_id, "requests.txt", payload) for record_id, payload in enumerate(ERROR_CODES)]
-    for delivery, rows in enumerate([records[:9] + records[:2], records]):
-        folder = str(tmp_path / f"delivery {delivery}")
-        write_delimited(literal_rows(spark, rows, invoice_requests.REQUEST_FILE_SCHEMA), folder)
-        verdicts = invoice_requests.load_invoice_requests(spark, folder, store_dir=store_dir)
-
-    assert rows_of(verdicts, "record_id", "error_code") == list(enumerate(ERROR_CODES.values()))
+    folder, lines = tmp_path / "in box", list(ERROR_CODES)
+    (folder / "day=2").mkdir(parents=True)
+    files = {"a+b [1]%.txt": lines[:9], "day=2/b.txt": lines[9:]}
+    with settings(spark, {"spark.sql.files.maxPartitionBytes": "40"}):
+        for (name, own), line_end in zip(files.items(), ("\n", "\r\n"), strict=True):
+            (folder / name).write_bytes(line_end.join(own).encode())
+            verdicts = invoice_requests.load_invoice_requests(spark, str(folder), store_dir=store_dir)
+
+    records = [(name, line_no, line) for name, own in files.items() for line_no, line in enumerate(own, 1)]
+    assert rows_of(verdicts, "file_name", "line_no", "error_code") == [(*at, ERROR_CODES[line]) for *at, line in records]
     assert verdicts.select("error_text").distinct().count() == len(set(ERROR_CODES.values()))
     valid = rows_of(store.read(invoice_requests.VALID_REQUESTS), *invoice_requests.REQUEST_FIELDS)
-    assert valid[-1] == ("2", "I1", date(2019, 2, 28), "C1", 'The "Shop"', "1 Lane", None, "Z1")
+    assert valid[-1] == ("2", "I1", date(2019, 2, 28), "C1", 'The "Shop", Ltd', "1 Lane", None, "Z1")
     quarantined = store.read(invoice_requests.QUARANTINED_REQUESTS)
-    assert rows_of(quarantined, "record_id", "file_name", "payload") == records[3:]
+    assert rows_of(quarantined, "file_name", "line_no", "payload") == records[3:]
+
+
+def test_requests_are_applied_in_order_and_no_number_is_generated_twice(spark, tmp_path, store, store_dir):
+    folder = tmp_path / "requests"
+    folder.mkdir()
+
+    def apply(**files):
+        for name, lines in files.items():
+            (folder / name).write_bytes("\n".join(lines).encode("latin-1"))
+        headers = apply_invoice_requests(spark, str(folder), store_dir=store_dir)
+        return rows_of(headers, "invoice_no", "requested_no", "customer_id", "file_name", "line_no")
+
+    def save(number, customer):
+        return f"2|{number}|2019-02-28|{customer}|Shop|1 Lane||Z1"
+
+    assert apply(a=[save("I1", "C1"), "1|||C2||||", save("G7", "C3"), "\xff"], b=[save("I1", "C4"), save("", "C5")]) == [
+        ("G7", "G7", "C3", "a", 3),
+        ("G8", None, "C2", "a", 2),
+        ("G9", None, "C5", "b", 2),
+        ("I1", "I1", "C4", "b", 1),
+    ]
+    later = apply(c=["3|G9||||||", "3|G7||||||", "0|I1||||||", "1|||C6||||"])
+    assert later == [("G10", None, "C6", "c", 4), ("G8", None, "C2", "a", 2), ("I1", "I1", "C4", "b", 1)]
+    version = store.current().number
+    assert apply() == later and store.current().number == version
+    assert rows_of(store.read(invoice_requests.QUARANTINED_REQUESTS), "line_no", "payload") == [(4, "\ufffd")]
+
+
+LOG_FAULTS = {
+    None: "layout",
+    "j|1|1|20190228|0|ok|": "layout",
+    "j|1.0|1|20190229|0|ok": "number",
+    "j|1|2147483648|20190228|0|ok": "number",
+    "j|1|1|20190229||ok": "date",
+    "j|1|1|101|240000|ok": "date",
+    "j|1|1||60|ok": "time",
+    "j|1|1|20190228|-1|ok": "time",
+}
+
+
+def test_a_faulty_log_record_fails_the_first_attempt_and_is_quarantined(spark, tmp_path, store, store_dir):
+    def load(*payloads):
+        records = [inbox_record(number, "job", payload) for number, payload in enumerate(payloads)]
+        return rows_of(strict_job_log_load(spark, write_tables(tmp_path, inbox_records=records), store_dir=store_dir))
+
+    first, undated = " Backup |+1|02|20190310|23005|ok", "j|||||"
+    loaded = (0, None, 1, "Backup", 1, 2, datetime(2019, 3, 10, 2, 30, 5), "2019-03-10 02:30:05", "ok")
+    assert load(first) == [loaded] and JOB_LOG not in store.current()
+    faulty = [(number, fault, *[None] * 7) for number, fault in enumerate(LOG_FAULTS.values(), 2)]
+    for _ in range(2):
+        assert load(first, undated, *LOG_FAULTS) == [loaded, (1, None, 2, "j", *[None] * 5), *faulty]
+    ((job, reason),) = rows_of(store.read(JOB_LOG), "job", "reason")
+    assert job.endswith("attempt 1") and reason in [f"record {row[0]} has a faulty {row[1]}" for row in faulty]
 
 
 def event(kind, posted="2019-01-02T03:04:05.678", command="drop table t"):
@@ -55,10 +112,7 @@ def event(kind, posted="2019-01-02T03:04:05.678", command="drop table t"):
 def test_table_events_are_audited_once_and_broken_ones_quarantined(spark, tmp_path, store, store_dir):
     payloads = [event("DROP_TABLE"), event("ALTER_TABLE", "2019-02-30T00:00:00", "🛒" * 3000), event("drop_table")]
     payloads += [event("DROP_TABLE")[:-1], None, event("DROP_TABLE")]
-    records = [
-        {"record_id": record_id, "feed": "ddl", "file_name": "ddl.txt", "received_at": NOON, "payload": payload}
-        for record_id, payload in enumerate(payloads)
-    ]
+    records = [inbox_record(record_id, "ddl", payload) for record_id, payload in enumerate(payloads)]
     for arrived in (records[:4], records):
         audit = schema_events.ddl_audit_log(spark, write_tables(tmp_path, inbox_records=arrived), store_dir=store_dir)
 

@@ -1,4 +1,4 @@
-"""Strict conversion of typed text. Whatever is not written in an accepted form gives null, never an error."""
+"""Strict conversion. Whatever is not given in an accepted form becomes null or, through :func:`or_fail`, an error."""
 
 from datetime import date
 from enum import Enum
@@ -6,7 +6,7 @@ from enum import Enum
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from tradeloom.functions.columns import ColumnOrName, as_column, holds
+from tradeloom.functions.columns import ColumnOrName, all_of, as_column, holds
 from tradeloom.functions.dates import on_days
 from tradeloom.functions.numbers import int_div
 
@@ -58,6 +58,28 @@ def try_compact_time(text: ColumnOrName) -> Column:
     return F.make_dt_interval(F.lit(0), int_div(number, 10_000), int_div(number, 100) % 100, number % 100)
 
 
+def try_date_from_parts(year: Column, month: Column, day: Column) -> Column:
+    """That day, if it is a real one of the years 1 to 9999."""
+    midnight = F.try_make_timestamp_ntz(year, month, day, F.lit(0), F.lit(0), F.lit(0))
+    return F.when(year.between(1, 9999), midnight.cast("date"))
+
+
+def try_time_from_parts(hour: Column, minute: Column, second: Column) -> Column:
+    """That time of day, if it is a real one, as the time since midnight. The second may have a fraction."""
+    is_real = hour.between(0, 23) & minute.between(0, 59) & (second >= 0) & (second < 60)
+    return F.when(is_real, F.make_dt_interval(F.lit(0), hour, minute, second))
+
+
+def failed(converted: ColumnOrName, *given: ColumnOrName) -> Column:
+    """Whether a conversion gave null although nothing that it was given is null."""
+    return as_column(converted).isNull() & all_of(as_column(part).isNotNull() for part in given)
+
+
+def or_fail(converted: ColumnOrName, *given: ColumnOrName, message: Column) -> Column:
+    """A conversion that stops the job on bad input, with or without ANSI mode. Null input still gives null."""
+    return F.when(failed(converted, *given), F.raise_error(message)).otherwise(as_column(converted))
+
+
 def fits(moment: ColumnOrName, days: tuple[date, date]) -> Column:
     """Whether a time lies in a range such as ``SMALL_DATETIME_RANGE``; false for null."""
     return holds(on_days(moment, *days))

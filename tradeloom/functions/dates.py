@@ -147,6 +147,11 @@ def digits_of(day: ColumnOrName, separator: str = "") -> Column:
     return F.replace(as_column(day).cast("string"), F.lit("-"), F.lit(separator))
 
 
+def to_the_second(moment: ColumnOrName) -> Column:
+    """A time without a zone written like '2019-11-20 09:05:00'. A fraction is cut off."""
+    return F.substring_index(as_column(moment).cast("string"), ".", 1)
+
+
 def calendar_month_label(day: ColumnOrName) -> Column:
     """The calendar month of a date or time, written like '2019-11'."""
     return F.substring_index(F.to_date(day).cast("string"), "-", 2)

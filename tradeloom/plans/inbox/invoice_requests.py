@@ -10,14 +10,15 @@ from tradeloom.functions.conversion import DateForm, try_date
 from tradeloom.functions.text import blank_to_null
 from tradeloom.plans.inbox.fields import with_payload_fields
 from tradeloom.session import run_together
-from tradeloom.sources.delimited import read_delimited
+from tradeloom.sources.lines import TextFolder
 from tradeloom.sources.scratch import freeze
-from tradeloom.sources.store import TableStore
+from tradeloom.sources.store import Draft, TableStore
 
 VALID_REQUESTS = "invoice_requests"
 QUARANTINED_REQUESTS = "invoice_requests_quarantine"
+REQUEST_FILES = "invoice_request_files"
 
-REQUEST_FILE_SCHEMA = "record_id bigint, file_name string, payload string"
+REQUEST_KEY = ["file_name", "line_no"]
 REQUEST_FIELDS = ("action", "invoice_no", "invoice_date", "customer_id", "customer_name", "addr1", "addr2", "zip")
 QUERY, INSERT, UPDATE, DELETE = "0", "1", "2", "3"
 
@@ -57,22 +58,33 @@ def validate_requests(records: DataFrame) -> DataFrame:
     )
 
 
-def load_invoice_requests(spark: SparkSession, request_dir: str, *, store_dir: str | None = None) -> DataFrame:
-    """Load request files into a typed table and a quarantine, and return the verdict on every record so far.
+def take_new_requests(draft: Draft, folder: TextFolder) -> DataFrame:
+    """Check every line of the files not yet taken, log or quarantine it, and return them all with their verdicts."""
+    names = [row.file_name for row in draft.not_yet_in(folder.files(), ["file_name"], REQUEST_FILES).collect()]
+    checked = freeze(validate_requests(folder.lines(names)))
+    valid = F.col("error_code") == 0
+    routed = {
+        VALID_REQUESTS: checked.where(valid).drop("payload"),
+        QUARANTINED_REQUESTS: checked.where(~valid),
+        REQUEST_FILES: checked.groupBy("file_name").agg(F.count("*").alias("line_count")),
+    }
+    for table, rows in routed.items():
+        draft.create_if_missing(table, rows.schema)
+    if names:
+        run_together(checked.sparkSession, [partial(draft.append, table, rows) for table, rows in routed.items()])
+    return checked
+
 
-    The files are delimited text of ``REQUEST_FILE_SCHEMA``. Each record ends in exactly one of the two
-    tables, however often its file is delivered or loaded.
+def load_invoice_requests(
+    spark: SparkSession, request_dir: str, *, line_end: str | None = None, store_dir: str | None = None
+) -> DataFrame:
+    """Load raw request files into a typed table and a quarantine, and return the verdict on every line so far.
+
+    A line is a request with '|' between its fields; there is no header or quoting. Each line ends in exactly one
+    of the two tables, however often the folder is loaded. A file is known by its name, and must arrive whole.
     """
     store = TableStore(spark, store_dir)
     with store.commit("load_invoice_requests") as draft:
-        records = read_delimited(spark, request_dir, REQUEST_FILE_SCHEMA).dropDuplicates(["record_id"])
-        checked = freeze(
-            validate_requests(draft.not_yet_in(records, ["record_id"], VALID_REQUESTS, QUARANTINED_REQUESTS))
-        )
-        valid = F.col("error_code") == 0
-        routed = {VALID_REQUESTS: checked.where(valid).drop("payload"), QUARANTINED_REQUESTS: checked.where(~valid)}
-        run_together(spark, [partial(draft.append, table, rows) for table, rows in routed.items()])
-    verdicts = draft.read(VALID_REQUESTS).unionByName(draft.read(QUARANTINED_REQUESTS), allowMissingColumns=True)
-    return verdicts.select(
-        "record_id", "action", "invoice_no", "invoice_date", "customer_id", "customer_name", "error_code", "error_text"
-    )
+        take_new_requests(draft, TextFolder(spark, request_dir, line_end))
+    verdicts = draft.read(VALID_REQUESTS).unionByName(draft.read(QUARANTINED_REQUESTS).drop("payload"))
+    return verdicts.select(*REQUEST_KEY, *REQUEST_FIELDS[:5], "error_code", "error_text")

@@ -1,14 +1,37 @@
 """The scheduler's log of job steps."""
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from functools import partial
+
+from pyspark.errors import SparkRuntimeException
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tradeloom.functions.conversion import DateForm, try_compact_time, try_date
-from tradeloom.functions.text import fold
+from tradeloom.errors import ConstraintViolation
+from tradeloom.functions.columns import any_of, first_that_applies
+from tradeloom.functions.conversion import (
+    DateForm,
+    failed,
+    or_fail,
+    try_compact_time,
+    try_date,
+    try_date_from_parts,
+    try_int,
+    try_time_from_parts,
+)
+from tradeloom.functions.dates import to_the_second
+from tradeloom.functions.numbers import int_div
+from tradeloom.functions.text import blank_to_null, fold
+from tradeloom.operators.sets import union_all
 from tradeloom.plans.inbox.fields import with_payload_fields
+from tradeloom.sources.scratch import freeze
+from tradeloom.sources.store import TableStore
 from tradeloom.sources.tables import read_table
 
+JOB_RUNS = "job_runs"
+QUARANTINED_RUNS = "job_runs_quarantine"
+
 LOG_FIELDS = ("job_name", "enabled", "step", "run_date", "run_time", "outcome")
+_NUMBER_FIELDS = LOG_FIELDS[1:5]
 
 
 def enabled_runs(records: DataFrame) -> DataFrame:
@@ -33,3 +56,70 @@ def job_history_report(spark: SparkSession, data_dir: str) -> DataFrame:
     # However busy a job is, it has one row per day by now.
     days_so_far = Window.partitionBy("job_name").orderBy("run_date")
     return daily.withColumn("last_ok_at", F.max("last_ok_at").over(days_so_far))
+
+
+def _checked(records: DataFrame) -> DataFrame:
+    """Add each record's cleaned fields, what they convert to, and its first ``fault`` or null."""
+
+    def parts(number: str) -> list[Column]:
+        return [part.cast("int") for part in (int_div(number, 10_000), int_div(number, 100) % 100, F.col(number) % 100)]
+
+    faults = {
+        "layout": ~F.col("complete"),
+        "number": any_of(failed(f"{name}_number", name) for name in _NUMBER_FIELDS),
+        "date": failed("day", "run_date"),
+        "time": failed("clock", "run_time"),
+    }
+    return (
+        with_payload_fields(records, LOG_FIELDS)
+        .withColumns({name: blank_to_null(name) for name in LOG_FIELDS})
+        .withColumns({f"{name}_number": try_int(name) for name in _NUMBER_FIELDS})
+        .withColumn("day", try_date_from_parts(*parts("run_date_number")))
+        .withColumn("clock", try_time_from_parts(*parts("run_time_number")))
+        .withColumn("fault", first_that_applies(faults))
+    )
+
+
+def _load_all_or_nothing(store: TableStore, checked: DataFrame, attempt: int) -> None:
+    """Append the records in their types. The first value that does not convert stops the write, and is logged."""
+    strictly = partial(or_fail, message=F.format_string("record %d has a faulty %s", "record_id", "fault"))
+    typed = checked.select(
+        strictly(F.when(F.col("complete"), F.col("record_id")), "record_id").alias("record_id"),
+        F.lit(attempt).alias("loaded_in"),
+        "job_name",
+        *(strictly(f"{name}_number", name).alias(name) for name in ("enabled", "step")),
+        strictly("day", "run_date").alias("run_date"),
+        strictly("clock", "run_time").alias("run_time"),
+        "outcome",
+    )
+    with store.commit(f"strict_job_log_load attempt {attempt}") as draft:
+        try:
+            run_at = F.col("run_date").cast("timestamp_ntz") + F.col("run_time")
+            draft.append(JOB_RUNS, typed.withColumn("run_at", run_at))
+        except SparkRuntimeException as error:
+            if error.getCondition() != "USER_RAISED_EXCEPTION":
+                raise
+            raise ConstraintViolation(error.getMessageParameters()["errorMessage"]) from error
+
+
+def strict_job_log_load(spark: SparkSession, data_dir: str, *, store_dir: str | None = None) -> DataFrame:
+    """Load new log records into a typed table, all or nothing, and return every record so far with its fault, if any.
+
+    A bad number or an impossible date or time fails the first attempt. The faulty records are then quarantined, and
+    a second attempt loads the others. A record that is in either table is not loaded again.
+    """
+    store = TableStore(spark, store_dir)
+    records = read_table(spark, data_dir, "inbox_records", verify=True).where(F.col("feed") == "job")
+    checked = freeze(_checked(store.current().not_yet_in(records, ["record_id"], JOB_RUNS, QUARANTINED_RUNS)))
+    faulty = checked.dropna(subset="fault").select("record_id", "file_name", "payload", "fault")
+    with store.commit("strict_job_log_load") as draft:
+        draft.create_if_missing(QUARANTINED_RUNS, faulty.schema)
+    try:
+        _load_all_or_nothing(store, checked, 1)
+    except ConstraintViolation:
+        with store.commit("strict_job_log_load") as draft:
+            draft.append(QUARANTINED_RUNS, faulty)
+        _load_all_or_nothing(store, checked.where(F.col("fault").isNull()), 2)
+    outcome = union_all(map(store.current().read, (JOB_RUNS, QUARANTINED_RUNS)), fill_missing=True)
+    run_text = to_the_second("run_at").alias("run_text")
+    return outcome.select("record_id", "fault", "loaded_in", *LOG_FIELDS[:3], "run_at", run_text, "outcome")
