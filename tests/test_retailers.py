@@ -7,7 +7,7 @@ import pytest
 from pyspark.errors import AnalysisException
 from pyspark.sql import functions as F
 
-from tests.builders import change, distributor, retailer
+from tests.builders import change, distributor, retailer, sale
 from tests.support import rows_of, values_of, write_tables
 from tradeloom.errors import ConstraintViolation, Refused, SchemaMismatch
 from tradeloom.plans.retailers import credit, history, master, search, view
@@ -105,3 +105,44 @@ def test_neither_criteria_nor_table_names_act_as_query_text(spark, data_dir):
 def test_criteria_can_be_written_as_json():
     parsed = search.Criteria.parse('{"status": 1, "created_to": "2018-06-30"}')
     assert parsed == search.Criteria(status=1, created_to=date(2018, 6, 30))
+
+
+def test_a_late_change_corrects_the_audit_of_the_update_after_it(spark, tmp_path, store_dir):
+    def audit(*changes):
+        shops = [retailer(key, retailer_name="A") for key in (1, 2, 3)]
+        feed = [change(number, "U", key, retailer_name=name) for number, key, name in changes]
+        data_dir = write_tables(tmp_path, retailers=shops, retailer_feed=feed)
+        table = history.retailer_column_audit(spark, data_dir, store_dir=store_dir)
+        return rows_of(table, "change_id", "old_value", "new_value")
+
+    on_time = [(2, 1, "C"), (4, 2, "C"), (5, 3, "C")]
+    assert audit(*on_time) == [(2, "A", "C"), (4, "A", "C"), (5, "A", "C")]
+    assert audit(*on_time, (1, 1, "B"), (3, 2, "C")) == [(1, "A", "B"), (2, "B", "C"), (3, "A", "C"), (5, "A", "C")]
+
+
+def test_a_rebuild_starts_its_keys_anew_and_bad_explicit_keys_are_refused(spark, tmp_path, store, store_dir):
+    lines = [sale(retailer_code=code) for code in ("Z", "R9", None, "Y", "Z")]
+    data_dir = write_tables(tmp_path, retailers=RETAILERS, retailer_feed=FEED + FEED, trade_lines=lines)
+    expected = [(1, "R1", "master"), (5, "R5", "master"), (9, "R9", "feed"), (10, "Z", "trade"), (11, "Y", "trade")]
+    for _ in range(2):
+        rebuilt = master.rebuild_retailer_master(spark, data_dir, store_dir=store_dir)
+        assert rows_of(rebuilt, "retailer_id", "retailer_code", "origin") == expected
+    for keys in ([20, None], [20, 20], [20, 5]):
+        batch = literal_rows(spark, zip(keys), "retailer_id bigint")
+        with pytest.raises(ConstraintViolation), store.commit("test") as draft:
+            master.MASTER.append_with_keys(draft, batch)
+    with pytest.raises(Refused, match="explicit keys"), store.commit("test") as draft:
+        master.MASTER.append(draft, batch, ["retailer_id"])
+    assert master.MASTER.last_key(store.current()) == 11
+
+
+def test_a_delete_through_the_view_must_name_its_table_and_leaves_the_other(spark, tmp_path, store, store_dir):
+    cases = [(1, 1), (1, 0), (1, None), (2, None), (404, 0)]
+    shops = [retailer(key, distributor_id=supplier, status=status) for key, (supplier, status) in enumerate(cases)]
+    suppliers = [distributor(1, distributor_name="One"), distributor(2, active="N")]
+    data_dir = write_tables(tmp_path, retailers=shops, distributors=suppliers)
+    left = view.delete_through_view(spark, data_dir, store_dir=store_dir)
+    assert rows_of(left) == [(0, 1, 1, True, "One"), (2, 1, None, True, "One"), (4, 404, 0, False, None)]
+    with pytest.raises(Refused, match="must be directed"):
+        view.retailer_view(store).delete(F.lit(True))
+    assert (store.read("retailers").count(), store.read("distributors").count()) == (3, 2)

@@ -1,4 +1,4 @@
-"""A named join of two stored tables that can be read and updated like one."""
+"""A named join of two stored tables that can be read, updated and deleted from like one."""
 
 from collections.abc import Mapping
 from dataclasses import dataclass
@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from tradeloom.errors import Refused
 from tradeloom.operators.joins import lookup
-from tradeloom.operators.mutations import update_from
+from tradeloom.operators.mutations import delete_matching, update_from
 from tradeloom.operators.selection import first_per_key
 from tradeloom.sources.store import TableStore, Version
 
@@ -48,6 +48,15 @@ class JoinView:
             values = {name: F.col("_new")[name] for name in assignments}
             draft.replace(table, update_from(draft.read(table), selected.select(key, "_new"), [key], values))
 
+    def delete(self, condition: Column, *, table: str | None = None) -> None:
+        """Delete the selected rows from one base table, which must be named, and leave the other as it is stored."""
+        keys = {self.child: self.child_key, self.parent: self.parent_key}
+        with self.store.commit(f"delete from {self.name}") as draft:
+            if table not in keys:
+                raise Refused(f"a delete through {self.name} must be directed at {self.child} or {self.parent}")
+            selected = self.read().where(condition).select(keys[table]).distinct()
+            draft.replace(table, delete_matching(draft.read(table), selected, [keys[table]]))
+
     def _joined(self, version: Version) -> DataFrame:
         children, parents = version.read(self.child), version.read(self.parent)
         hidden = [name for name in children.columns if name != self.parent_key]

@@ -3,7 +3,9 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tradeloom.functions.dates import calendar_month_label
 from tradeloom.operators.changes import changed_columns, row_images
+from tradeloom.operators.joins import lookup
 from tradeloom.operators.ordering import Neighbour, OrderedRows
 from tradeloom.plans.retailers.feed import (
     AUDITED_COLUMNS,
@@ -13,12 +15,14 @@ from tradeloom.plans.retailers.feed import (
     last_changes,
     with_master_as_first_change,
 )
-from tradeloom.sources.store import TableStore
+from tradeloom.sources.scratch import write_aside
+from tradeloom.sources.store import Draft, TableStore, parts_of
 from tradeloom.sources.tables import read_tables
 
 LAST_COMPARED = "retailers_last_compared"
 ROW_IMAGES = "retailer_row_images"
 COLUMN_AUDIT = "retailer_column_audit"
+AUDITED_CHANGES = "retailer_changes_audited"
 
 
 def retailer_change_feed(spark: SparkSession, data_dir: str, *, store_dir: str | None = None) -> DataFrame:
@@ -52,9 +56,30 @@ def updated_columns(feed: DataFrame, master: DataFrame) -> DataFrame:
 
 
 def retailer_column_audit(spark: SparkSession, data_dir: str, *, store_dir: str | None = None) -> DataFrame:
-    """Append every column change that is not yet in the audit table, and return the table."""
+    """Append the column changes of every retailer with new feed rows to the audit table, and return the table.
+
+    A change that arrives late gives the update after it another old image. That update's stored rows are then
+    superseded in the same commit, by rewriting the months in which they lie.
+    """
     store = TableStore(spark, store_dir)
     with store.commit("retailer_column_audit") as draft:
-        audit = updated_columns(*read_tables(spark, data_dir, "retailer_feed", "retailers", verify=True))
-        draft.append(COLUMN_AUDIT, draft.not_yet_in(audit, ["change_id", "column_name"], COLUMN_AUDIT))
+        feed, master = read_tables(spark, data_dir, "retailer_feed", "retailers", verify=True)
+        unseen = draft.not_yet_in(feed.select("change_id", "retailer_id").distinct(), ["change_id"], AUDITED_CHANGES)
+        if COLUMN_AUDIT in draft:
+            touched = write_aside(unseen.select("retailer_id").distinct())
+            audit = updated_columns(*(lookup(rows, touched, "retailer_id", "semi") for rows in (feed, master)))
+            _supersede(draft, write_aside(audit), touched)
+        else:
+            draft.append(COLUMN_AUDIT, updated_columns(feed, master), part=calendar_month_label("changed_at"))
+        draft.append(AUDITED_CHANGES, unseen)
     return store.read(COLUMN_AUDIT)
+
+
+def _supersede(draft: Draft, audit: DataFrame, retailers: DataFrame) -> None:
+    """Make ``audit`` the stored rows of these retailers, appending wherever no stored row has to go."""
+    month = calendar_month_label("changed_at")
+    stored = lookup(draft.read(COLUMN_AUDIT), retailers, "retailer_id", "semi")
+    outdated = write_aside(stored.subtract(audit))
+    months = parts_of(outdated, month)
+    rows = draft.read(COLUMN_AUDIT, months).join(outdated, ["change_id", "column_name"], "anti")
+    draft.replace_parts(COLUMN_AUDIT, rows.union(audit.subtract(stored)), part=month, replaces=months.__contains__)

@@ -6,23 +6,23 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tradeloom.functions.text import fold
+from tradeloom.operators.identity import IdentityTable
 from tradeloom.operators.joins import lookup
-from tradeloom.operators.mutations import MERGE_ACTION, after_merge, merge, shaped_like
-from tradeloom.operators.ordering import OrderedRows
+from tradeloom.operators.mutations import MERGE_ACTION, after_merge, merge
 from tradeloom.operators.selection import drop_duplicates, first_per_key
-from tradeloom.operators.sequences import NumberSequence
+from tradeloom.operators.sets import union_all
 from tradeloom.plans.retailers.feed import CHANGE_ORDER, CONTACT_COLUMNS, IMAGE_COLUMNS, INSERT, surviving_images
 from tradeloom.plans.trade import RETAILER_KEY
-from tradeloom.sources.schemas import require_schema
+from tradeloom.sources.schemas import TABLES, require_schema
 from tradeloom.sources.scratch import freeze
 from tradeloom.sources.store import TableStore
-from tradeloom.sources.tables import copy_missing_tables, read_table
+from tradeloom.sources.tables import copy_missing_tables, read_table, read_tables
 
 log = logging.getLogger(__name__)
 
 RETAILERS = "retailers"
 DISTINCT_RETAILERS = "distinct_retailers"
-LAST_RETAILER_ID = "last_retailer_id"
+MASTER = IdentityTable(RETAILERS, "retailer_id", "last_retailer_id")
 
 NEW_RETAILERS_SCHEMA = """
     change_id bigint, distributor_id bigint, retailer_code string, retailer_name string,
@@ -52,18 +52,9 @@ def append_retailers(store: TableStore, batch: DataFrame) -> tuple[DataFrame, in
     """
     with store.commit("append_retailers") as draft:
         batch = require_schema(batch, NEW_RETAILERS_SCHEMA, "new retailers")
-        master = draft.read(RETAILERS)
-        unknown = lookup(batch, master.select(*RETAILER_KEY), RETAILER_KEY, "anti")
-        new = OrderedRows.of(first_per_key(unknown, RETAILER_KEY, CHANGE_ORDER), CHANGE_ORDER)
-        highest = master.agg(F.max("retailer_id")).first()[0] or 0
-        # A key that was given out is not used again, even if its retailer has been deleted since.
-        highest = max(highest, draft.counters.get(LAST_RETAILER_ID, highest))
-        key, last_key = NumberSequence().draw(new.position, new.count, after=highest)
-        appended = new.rows.withColumn("retailer_id", key).drop(new.position)
-        if new.count:
-            draft.append(RETAILERS, shaped_like(appended, master))
-            draft.counters[LAST_RETAILER_ID] = last_key
-    return appended, last_key
+        unknown = lookup(batch, draft.read(RETAILERS).select(*RETAILER_KEY), RETAILER_KEY, "anti")
+        appended = MASTER.append(draft, first_per_key(unknown, RETAILER_KEY, CHANGE_ORDER), CHANGE_ORDER)
+    return appended, MASTER.last_key(draft)
 
 
 def append_with_identity(spark: SparkSession, data_dir: str, *, store_dir: str | None = None) -> DataFrame:
@@ -76,6 +67,29 @@ def append_with_identity(spark: SparkSession, data_dir: str, *, store_dir: str |
     return appended.select(F.col("retailer_id").alias("new_retailer_id"), "change_id", *RETAILER_KEY, "retailer_name")
 
 
+def rebuild_retailer_master(spark: SparkSession, data_dir: str, *, store_dir: str | None = None) -> DataFrame:
+    """Drop and rebuild the stored master, in one commit, and return it with each shop's ``origin``.
+
+    Shops of the 'master', and those that only the 'feed' inserts, keep their keys. Shops known only from 'trade'
+    documents are numbered after them, in the order of their first lines. A rerun gives the same table.
+    """
+    store = TableStore(spark, store_dir)
+    with store.commit("rebuild_retailer_master") as draft:
+        master, feed, lines = read_tables(spark, data_dir, RETAILERS, "retailer_feed", "trade_lines", verify=True)
+        MASTER.recreate(draft, TABLES[RETAILERS])
+        MASTER.append_with_keys(draft, master, part="master")
+        inserted = first_per_key(feed.where(F.col("op") == INSERT), ["retailer_id"], CHANGE_ORDER)
+        MASTER.append_with_keys(draft, inserted.join(master, "retailer_id", "anti"), part="feed")
+        traded = lines.dropna(subset="retailer_code").groupBy(*RETAILER_KEY).agg(F.min("line_id").alias("line_id"))
+        known = draft.read(RETAILERS).select(*RETAILER_KEY).distinct()
+        MASTER.append(draft, traded.join(known, RETAILER_KEY, "anti"), ["line_id"], part="trade")
+    log.info("the last retailer key is now %d", draft.counters[MASTER.counter])
+    return union_all(
+        draft.read(RETAILERS, [part]).select("retailer_id", *RETAILER_KEY, "retailer_name", F.lit(part).alias("origin"))
+        for part in ("master", "feed", "trade")
+    )
+
+
 def deduplicate_contacts(spark: SparkSession, data_dir: str, *, store_dir: str | None = None) -> DataFrame:
     """Store the retailers without those entered again under the same name, email and mobile; the lowest id stays."""
     store = TableStore(spark, store_dir)

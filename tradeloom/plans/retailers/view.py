@@ -24,3 +24,17 @@ def align_with_distributors(spark: SparkSession, data_dir: str, *, store_dir: st
     view.update(F.col("active") == "N", {"status": F.lit(CLOSED)})
     view.update((F.col("status") == OPEN) & (fold("category") == "supermarket"), {"channel": F.lit("modern")})
     return view.read()
+
+
+def delete_through_view(spark: SparkSession, data_dir: str, *, store_dir: str | None = None) -> DataFrame:
+    """Delete closed shops and the shops of inactive distributors, and return those that are left.
+
+    Shops of unknown distributors are not in the view, so they stay. No distributor is deleted.
+    """
+    store = TableStore(spark, store_dir)
+    view = retailer_view(store)
+    copy_missing_tables(store, data_dir, view.child, view.parent)
+    view.delete((F.col("status") == CLOSED) | (F.col("active") == "N"), table=view.child)
+    left = store.read(view.child).select("retailer_id", "distributor_id", "status")
+    shown = view.read().select("retailer_id", F.lit(True).alias("in_view"), "distributor_name")
+    return left.join(shown, "retailer_id", "left").fillna({"in_view": False})
