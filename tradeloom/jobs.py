@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 
 from tradeloom.plans import ad_hoc
 from tradeloom.plans.claims import audits, settlement
-from tradeloom.plans.inbox import invoice_requests, scheduler_log, schema_events
+from tradeloom.plans.inbox import invoice_headers, invoice_requests, scheduler_log, schema_events
 from tradeloom.plans.inventory import fulfilment, valuation
 from tradeloom.plans.ledger import direct, indirect, weekly
 from tradeloom.plans.ledger import reports as ledger_reports
@@ -20,6 +20,7 @@ from tradeloom.plans.sales import (
     documents,
     geography,
     invoicing,
+    mix,
     promotions,
     rankings,
     revenue,
@@ -59,6 +60,7 @@ JOBS_BY_AREA: dict[str, list[Job]] = {
         coverage.assortment_retention,
         coverage.approx_retailer_reach,
         coverage.product_sales_totals,
+        mix.sales_mix_angles,
         documents.document_date_fields,
         documents.load_time_fields,
         documents.localized_document_dates,
@@ -96,10 +98,12 @@ JOBS_BY_AREA: dict[str, list[Job]] = {
     "retailers": [
         master.merge_retailer_master,
         master.append_with_identity,
+        master.rebuild_retailer_master,
         master.deduplicate_contacts,
         history.retailer_change_feed,
         history.retailer_column_audit,
         view.align_with_distributors,
+        view.delete_through_view,
         credit.load_credit_limits,
         retailer_reports.programme_members,
         retailer_reports.retailer_status_counts,
@@ -121,7 +125,13 @@ JOBS_BY_AREA: dict[str, list[Job]] = {
         access.users_by_role,
         access.user_coverage,
     ],
-    "inbox": [invoice_requests.load_invoice_requests, schema_events.ddl_audit_log, scheduler_log.job_history_report],
+    "inbox": [
+        invoice_requests.load_invoice_requests,
+        invoice_headers.apply_invoice_requests,
+        schema_events.ddl_audit_log,
+        scheduler_log.job_history_report,
+        scheduler_log.strict_job_log_load,
+    ],
     "quality": [
         keys.check_unique_keys,
         keys.check_foreign_keys,
