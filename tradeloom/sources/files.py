@@ -6,7 +6,7 @@ from pyspark.sql import SparkSession
 
 
 class Folder:
-    """A folder on storage that the whole cluster sees. Nothing in it is ever replaced or removed."""
+    """A folder on storage that the whole cluster sees. No file in it is ever replaced."""
 
     def __init__(self, spark: SparkSession, location: str):
         self._apache = spark._jvm.org.apache
@@ -24,6 +24,10 @@ class Folder:
         self._fs.mkdirs(self._path(self / name))
         return self / name
 
+    def remove_at_exit(self) -> None:
+        """Have the folder removed when the application ends. Only for one that this run has made itself."""
+        self._fs.deleteOnExit(self._path(self.location))
+
     def subfolders(self, name: str) -> list[str]:
         """The names of the folders directly inside ``name``."""
         entries = self._fs.listStatus(self._path(self / name))

@@ -6,6 +6,7 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 
 from tradeloom.session import is_single_process
+from tradeloom.sources.files import Folder
 
 SETTING = "spark.checkpoint.dir"
 
@@ -35,9 +36,13 @@ def freeze(rows: DataFrame) -> DataFrame:
 
 
 def write_aside(rows: DataFrame) -> DataFrame:
-    """Like :func:`freeze`, but as Parquet, so that Spark plans the next step from the true size."""
+    """Like :func:`freeze`, but as Parquet, so that Spark plans the next step from the true size.
+
+    The folder is new, and is removed again when the application ends.
+    """
     folder = new_folder(rows.sparkSession, "aside")
     rows.write.parquet(folder)
+    Folder(rows.sparkSession, folder).remove_at_exit()
     return rows.sparkSession.read.schema(rows.schema).parquet(folder)
 
 
