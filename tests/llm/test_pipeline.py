@@ -46,7 +46,8 @@ def test_planted_and_odd_rows(stage_results):
     assert ids_lost(given, civil) == Counter(range(0, 90, 4))
     assert ids_lost(civil, distinct) == Counter([100, 901, 902, 905, 906])
     assert set(ids_lost(distinct, shortened)) - {None} == {102, 103}
-    assert [(row.doc_id, row.text, row.n_chars) for row in set(shortened) - set(distinct)] == [(102, "first\nline end", 14)]
+    (cut,) = set(shortened) - set(distinct)
+    assert (cut.doc_id, cut.text, cut.n_chars) == (102, "first\nline end", 14)
     assert ids_lost(shortened, clean) == Counter([104])
     library = SentencePieceProcessor(model_file=tokenizer_file(PIECE_MODEL))
     expected = Counter((row.doc_id, *library.encode(row.text or "")) for row in clean)

@@ -121,5 +121,6 @@ def test_dictionary_and_parse_combine_into_the_suffix_array(parts, trigger_bytes
 def test_the_internal_nodes_of_a_suffix_tree_are_its_right_maximal_repeats():
     text = b"banana$"
     parent, depth = suffix_tree(np.array([list(text[at:].ljust(len(text), b"\0")) for at in range(len(text))]))
-    assert [text[at : at + depth[parent[at]]] for at in range(len(text))] == [b"", b"ana", b"na", b"ana", b"na", b"a", b""]
+    longest_repeats = [text[at : at + depth[parent[at]]] for at in range(len(text))]
+    assert longest_repeats == [b"", b"ana", b"na", b"ana", b"na", b"a", b""]
     assert len(parent) == len(text) + 4

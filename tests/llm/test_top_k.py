@@ -18,7 +18,7 @@ def vectors(spark, rows):
 
 def by_brute_force(queries, candidates, k):
     for query_id, query in sorted(queries):
-        scored = [(-sum(map(int.__mul__, query, vector)), vec_id) for vec_id, vector in candidates if vec_id != query_id]
+        scored = [(-sum(map(int.__mul__, query, vector)), key) for key, vector in candidates if key != query_id]
         yield from ((query_id, rank, vec_id, -score) for rank, (score, vec_id) in enumerate(sorted(scored)[:k], 1))
 
 

@@ -17,16 +17,7 @@ from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tradeloom.llm.arrays import (
-    ALPHANUMERIC,
-    Ragged,
-    code_points,
-    offsets_of,
-    ranges,
-    rolling_hashes,
-    slices,
-    spaced_words,
-)
+from tradeloom.llm.arrays import ALPHANUMERIC, Ragged, code_points, ranges, rolling_hashes, slices, spaced_words
 from tradeloom.llm.documents import IDENTITY, identity, join_findings, readable
 from tradeloom.llm.tasks import blocks_of, share, stage, text_function, text_slices
 from tradeloom.sources.literals import literal_rows

@@ -12,7 +12,6 @@ import numpy as np
 import pyarrow as pa
 from numpy.lib.stride_tricks import sliding_window_view
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from tradeloom.llm.arrays import Ragged, offsets_of, ranges, softmax
 from tradeloom.llm.documents import readable

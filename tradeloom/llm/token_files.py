@@ -95,7 +95,7 @@ def read_token_files(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def read_token_range(spark: SparkSession, folder: str, start: int, stop: int) -> DataFrame:
-    """The ids from ``start`` up to ``stop`` of the stream, as runs with their ``start``. Only their blocks are decoded."""
+    """The stream's ids from ``start`` up to ``stop``, as runs with their ``start``. Only their blocks are decoded."""
     pages = _pages(spark, folder).where((F.col("start") < stop) & (F.col("start") + F.col("count") > start))
     return pages.mapInArrow(partial(_unpack_range, start, stop), "start long, ids array<long>")
 
