@@ -1,4 +1,4 @@
-"""From raw documents to token ids: drop toxic ones, near duplicates, repeated passages and benchmark leaks, then encode.
+"""From raw documents to token ids, without toxic texts, near duplicates, repeated passages and benchmark leaks.
 
 Each stage takes ``(spark, docs, sf_dir)``, where ``sf_dir`` is the data folder with ``labels`` and ``benchmark``, and
 works on all that the stage before it kept. All but the last return the columns that they were given.
