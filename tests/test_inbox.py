@@ -40,7 +40,8 @@ def test_each_request_ends_in_one_table_with_its_first_error(spark, tmp_path, st
             verdicts = invoice_requests.load_invoice_requests(spark, str(folder), store_dir=store_dir)
 
     records = [(name, line_no, line) for name, own in files.items() for line_no, line in enumerate(own, 1)]
-    assert rows_of(verdicts, "file_name", "line_no", "error_code") == [(*at, ERROR_CODES[line]) for *at, line in records]
+    expected = [(name, line_no, ERROR_CODES[line]) for name, line_no, line in records]
+    assert rows_of(verdicts, "file_name", "line_no", "error_code") == expected
     assert verdicts.select("error_text").distinct().count() == len(set(ERROR_CODES.values()))
     valid = rows_of(store.read(invoice_requests.VALID_REQUESTS), *invoice_requests.REQUEST_FIELDS)
     assert valid[-1] == ("2", "I1", date(2019, 2, 28), "C1", 'The "Shop", Ltd', "1 Lane", None, "Z1")
@@ -61,7 +62,8 @@ def test_requests_are_applied_in_order_and_no_number_is_generated_twice(spark, t
     def save(number, customer):
         return f"2|{number}|2019-02-28|{customer}|Shop|1 Lane||Z1"
 
-    assert apply(a=[save("I1", "C1"), "1|||C2||||", save("G7", "C3"), "\xff"], b=[save("I1", "C4"), save("", "C5")]) == [
+    first = [save("I1", "C1"), "1|||C2||||", save("G7", "C3"), "\xff"]
+    assert apply(a=first, b=[save("I1", "C4"), save("", "C5")]) == [
         ("G7", "G7", "C3", "a", 3),
         ("G8", None, "C2", "a", 2),
         ("G9", None, "C5", "b", 2),

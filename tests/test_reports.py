@@ -135,7 +135,9 @@ def test_english_long_dates_agree_with_strftime(spark, awkward_dir):
     assert_matches_sql(dated, awkward_dir, expected)
 
 
-@pytest.mark.parametrize(("job", "scans"), [("check_foreign_keys", 1), ("lines_above_average", 2), ("reprice_sales", 1)])
+@pytest.mark.parametrize(
+    ("job", "scans"), [("check_foreign_keys", 1), ("lines_above_average", 2), ("reprice_sales", 1)]
+)
 def test_the_largest_table_is_scanned_no_more_than_needed(spark, sample_dir, stored_frames, job, scans):
     result = JOBS[job](spark, sample_dir)
     assert sum(plan_of(frame, "formatted").count("trade_lines.parquet") for frame in [*stored_frames, result]) == scans

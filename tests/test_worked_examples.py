@@ -29,7 +29,7 @@ ON_BOTH_LISTS = retailer(key_account="Y", account_active="Y", transferred="Y", c
 
 @pytest.fixture
 def result(spark, tmp_path):
-    """Run a job on these tables, and give the columns named in ``columns`` as sorted rows."""
+    """Run a job on these tables, and give the named columns, or else all, as sorted rows."""
     return lambda job, columns, **tables: rows_of(JOBS[job](spark, write_tables(tmp_path, **tables)), *columns.split())
 
 
@@ -230,7 +230,8 @@ def test_due_distributors(result):
     inputs = [plan_input("demand", distributor_id=key, run_id=run) for key, run in [(1, 2), (2, 1), (4, 2)]]
     inputs += [plan_input("override", distributor_id=key, safety_days=days) for key, days in [(2, 0), (3, 1)]]
     buyers = [*map(distributor, (1, 2, 3)), distributor(4, order_dates=None)]
-    assert result("due_distributors", "", distributors=buyers, plan_inputs=inputs) == [(1, True, False), (3, False, True)]
+    found = result("due_distributors", "", distributors=buyers, plan_inputs=inputs)
+    assert found == [(1, True, False), (3, False, True)]
 
 
 def test_stock_on_hand(result):
@@ -361,11 +362,12 @@ def test_contact_overlap(result):
 
 def test_sound_alike_retailers(result):
     shops = [retailer(key, retailer_name=name) for key, name in enumerate(["Rubin", "Robert", "ru-pert"], 1)]
+    incoming = {1: "Rupert", 8: "Ashcraft", 9: "42"}
     assert result(
         "sound_alike_retailers",
         "change_id sound_code match_count first_match_id own_score",
         retailers=[*shops, retailer(4, distributor_id=2, retailer_name="Robert")],
-        retailer_feed=[change(n, "U", n, retailer_name=name) for n, name in [(1, "Rupert"), (8, "Ashcraft"), (9, "42")]],
+        retailer_feed=[change(n, "U", n, retailer_name=name) for n, name in incoming.items()],
     ) == [(1, "R163", 2, 2, 2), (8, "A261", 0, None, None)]
 
 
@@ -431,7 +433,8 @@ def test_check_unique_keys(result):
 def test_check_foreign_keys(result):
     lines = [sale(line_id=1), sale(line_id=2, retailer_code=None), sale(line_id=3, distributor_id=404, sku_id=404)]
     tables = {"distributors": [distributor()], "skus": [sku()], "retailers": [retailer()], "trade_lines": lines}
-    assert result("check_foreign_keys", "", **tables) == [("line_distributor", 3), ("line_retailer", 3), ("line_sku", 3)]
+    found = result("check_foreign_keys", "", **tables)
+    assert found == [("line_distributor", 3), ("line_retailer", 3), ("line_sku", 3)]
 
 
 def test_zero_value_audit(result):
