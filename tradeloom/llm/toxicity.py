@@ -6,6 +6,7 @@ exactly zero. See McMahan et al., "Ad click prediction: a view from the trenches
 
 from collections.abc import Iterator
 from dataclasses import dataclass
+from itertools import product
 
 import numpy as np
 import pyarrow as pa
@@ -27,14 +28,20 @@ _FILTER_BITS = 20
 
 @dataclass(frozen=True)
 class Ftrl:
-    """Settings of the fit. A coordinate's rate is ``alpha / (beta + sqrt(sum of its squared gradients))``."""
+    """Settings of the fit. A coordinate's rate is ``alpha / (beta + sqrt(sum of its squared gradients))``.
+
+    An update hides a ``dropout`` share of the text's features, so that each insult learns to count on its own. That
+    share falls to zero by the last epoch, which fits the scores to whole texts again.
+    """
 
     alpha: float = 1.0
     beta: float = 1.0
     l1: float = 1.0
     l2: float = 0.1
-    epochs: int = 3
+    epochs: int = 4
     min_documents: int = 3
+    dropout: float = 0.5
+    seed: int = 0
 
 
 DEFAULT_FIT = Ftrl()
@@ -79,7 +86,7 @@ def fit_toxicity(texts: pa.Array, labels: np.ndarray, fit: Ftrl = DEFAULT_FIT) -
     """Fit on texts in memory, one update for each text and epoch."""
     if not len(texts):
         return ToxicityModel(np.empty(0, np.uint32), np.empty(0), -np.inf)
-    toxic = labels == 1
+    toxic, random = labels == 1, np.random.default_rng(fit.seed)
     features, examples = _frequent_features(texts, fit.min_documents)
     bias = len(features)
     values = np.append(_feature_values(examples, toxic, len(features)), 1.0)
@@ -90,8 +97,8 @@ def fit_toxicity(texts: pa.Array, labels: np.ndarray, fit: Ftrl = DEFAULT_FIT) -
         pulled = pull[at]
         return (pulled.clip(-fit.l1, fit.l1) - pulled) / ((fit.beta + root[at]) / fit.alpha + fit.l2)
 
-    for row in np.tile(np.arange(len(examples)), fit.epochs):
-        at = np.append(examples[row], bias)
+    for dropout, row in product(np.linspace(fit.dropout, 0, fit.epochs), range(len(examples))):
+        at = np.append(examples[row][random.random(len(examples[row])) >= dropout], bias)
         weights, value, before = weights_at(at), values[at], root[at]
         gradient = (_sigmoid(prior + weights @ value) - toxic[row]) * value
         root[at] = after = np.sqrt(before * before + gradient * gradient)
@@ -144,14 +151,15 @@ def _frequent_features(texts: pa.Array, min_documents: int) -> tuple[np.ndarray,
 
 
 def _feature_values(examples: Ragged, toxic: np.ndarray, count: int) -> np.ndarray:
-    """What a present feature is worth: how much likelier it is in one class, less two standard errors.
+    """What a present feature is worth: how much likelier it is in toxic texts, less two standard errors.
 
     A toxic text differs from a clean one in a few words among thousands. Scaling by this log-count ratio (Wang and
-    Manning, 2012) keeps the fit from explaining a label by the many words that only happen to be there.
+    Manning, 2012) keeps the fit from explaining a label by the many words that only happen to be there. Words that
+    are likelier in clean texts are worth next to nothing, so no amount of them offsets an insult.
     """
     in_toxic = np.bincount(examples.values[np.repeat(toxic, examples.lengths)], minlength=count)
     in_all = np.bincount(examples.values, minlength=count)
     share = (in_toxic.sum() + 1) / (in_all.sum() + 2)
     ratio = np.log((in_toxic + 4 * share) / (in_all - in_toxic + 4 * (1 - share)) * (1 - share) / share)
     error = np.sqrt(1 / (in_toxic + 1) + 1 / (in_all - in_toxic + 4))
-    return np.maximum(np.abs(ratio) - 2 * error, 0.01)
+    return np.maximum(ratio - 2 * error, 0.01)
