@@ -93,6 +93,14 @@ def test_no_group_exceeds_the_limit_although_all_documents_share_a_passage(spark
     assert repeated_runs(documents(spark, rows), Windows("word", 10, group_limit=10), refuse_crowds).count() > 0
 
 
+def test_a_long_periodic_text_travels_as_a_few_segments(spark):
+    def all_different(segments):
+        return np.arange(segments["windows"].to_numpy().sum())
+
+    rows = [(1, "x" * 2_000_000), (2, "once " + "again and " * 200_000)]
+    assert repeated_runs(documents(spark, rows), Windows("byte", 200), all_different).count() < 10
+
+
 def test_a_cut_keeps_the_white_space_of_the_rest(spark):
     rows = [(1, "a b c"), (2, " x\ty\na b  c z\n"), (3, "a b c\nq"), (4, "r\ns a b c\n"), (5, "a b c")]
     assert rows_of(remove_repeated_passages(documents(spark, rows), min_words=3), "doc_id", "kept") == [

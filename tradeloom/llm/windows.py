@@ -21,7 +21,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tradeloom.llm.arrays import Ragged, changes, ranges, rolling_hashes, row_hashes, slices, spaced_words
+from tradeloom.llm.arrays import Ragged, changes, offsets_of, ranges, rolling_hashes, row_hashes, slices, spaced_words
 from tradeloom.llm.documents import IDENTITY, identity
 from tradeloom.llm.tasks import SLICE_BYTES, map_groups, stage, text_slices
 from tradeloom.operators.joins import lookup
@@ -60,7 +60,7 @@ def repeated_runs(docs: DataFrame, windows: Windows, classify: Classifier) -> Da
     listed = stage(_segments_with_shared_prefix(texts, windows))
     placed = texts.join(listed, list(IDENTITY)).mapInArrow(
         partial(_cut_listed, windows),
-        "doc_id long, text_tag long, prefix long, start long, lead long, windows long, text binary",
+        "doc_id long, text_tag long, prefix long, start long, stretch long, lead long, windows long, text binary",
     )
     placements, groups = zip(*_bounded_groups(placed, windows), strict=True)
     runs = map_groups(
@@ -72,7 +72,8 @@ def repeated_runs(docs: DataFrame, windows: Windows, classify: Classifier) -> Da
     )
     located = lookup(reduce(DataFrame.unionByName, placements), stage(runs), "digest", "inner")
     start = F.col("start") + F.col("skipped")
-    end = start + F.col("repeated") + (windows.size - 1)
+    # The copies of a periodic segment follow within a window's length, so what they cover has no gaps.
+    end = start + F.col("stretch") + F.col("repeated") + (windows.size - 1)
     return located.select(*IDENTITY, start.alias("start"), end.alias("end"), "first_doc")
 
 
@@ -93,11 +94,12 @@ def _bounded_groups(placed: DataFrame, windows: Windows) -> Iterator[tuple[DataF
         placed = stage(placed.withColumn("digest", F.unhex(F.substring(F.sha2("text", 256), 1, 32))))
         distinct = stage(
             placed.groupBy("prefix", "digest", "lead", "windows", "text").agg(
-                F.count("*").alias("copies"), F.min("doc_id").alias("first_doc")
+                F.sum(F.when(F.col("stretch") > 0, 2).otherwise(1)).alias("copies"), F.min("doc_id").alias("first_doc")
             )
         )
         crowded = stage(distinct.groupBy("prefix").count().where(F.col("count") > windows.group_limit).drop("count"))
-        yield placed.select("doc_id", "start", "text_tag", "digest"), lookup(distinct, crowded, "prefix", "anti")
+        places = placed.select("doc_id", "start", "stretch", "text_tag", "digest")
+        yield places, lookup(distinct, crowded, "prefix", "anti")
         if crowded.isEmpty():
             return
         choices = math.ceil(choices / _FAN_OUT)
@@ -125,6 +127,7 @@ def _lengthen_prefixes(placed: DataFrame, windows: Windows, choices: int) -> Dat
         *IDENTITY,
         F.xxhash64("prefix", "run", units(lead - moved, F.lit(windows.size - choices + 1))).alias("prefix"),
         (F.col("start") + lead - farthest).alias("start"),
+        "stretch",
         (farthest - moved).alias("lead"),
         (farthest - nearest + 1).alias("windows"),
         units(lead - farthest, farthest - nearest + windows.size).alias("text"),
@@ -132,10 +135,13 @@ def _lengthen_prefixes(placed: DataFrame, windows: Windows, choices: int) -> Dat
 
 
 class _Segments:
-    """The segments of some texts: the ``row`` of each, its first window, their count, and its prefix."""
+    """The segments of some texts: the ``row`` of each, and its ``columns``.
+
+    Periodic text, such as one word over and over, gives the same segment many times running. Only the first is kept,
+    and its ``stretch`` says how many units further on the last begins.
+    """
 
     def __init__(self, texts: pa.Array, windows: Windows):
-        self._windows = windows
         self._bytes = units = Ragged.of_texts(texts)
         if windows.unit == "word":
             self._bytes, offsets = spaced_words(units)
@@ -146,21 +152,41 @@ class _Segments:
         cuts = cuts[changes(cuts)]
         row = np.searchsorted(units.offsets, cuts[:-1], "right") - 1
         inside = cuts[:-1] < stops[row]
-        self._first = cuts[:-1][inside]
-        self.row, self.count = row[inside], np.diff(cuts)[inside]
-        self.start = self._first - units.offsets[self.row]
-        self.lead = picked[self._first] - self._first
-        self.prefix = prefixes[picked[self._first]].view(np.int64)
+        row, first, count = row[inside], cuts[:-1][inside], np.diff(cuts)[inside]
+        prefix = prefixes[picked[first]].view(np.int64)
+        starts, ends = first, first + count + windows.size - 1
+        if windows.unit == "word":
+            starts, ends = self._bytes.offsets[starts], self._bytes.offsets[ends] - 1
+
+        alike = ~changes(row, prefix, count, ends - starts)
+        kept = np.flatnonzero(~_same_as_before(self._bytes.values, starts, ends, alike))
+        last = kept + np.diff(kept, append=len(row)) - 1
+        self.row, self._starts, self._lengths = row[kept], starts[kept], (ends - starts)[kept]
         self.first_of_row = np.searchsorted(self.row, np.arange(len(units)))
+        self.columns = {
+            "prefix": prefix[kept],
+            "start": first[kept] - units.offsets[self.row],
+            "stretch": first[last] - first[kept],
+            "lead": picked[first[kept]] - first[kept],
+            "windows": count[kept],
+        }
 
     def texts(self, chosen: np.ndarray) -> Iterator[tuple[np.ndarray, pa.Array]]:
         """The chosen segments with their text, a bounded amount at a time."""
-        starts = self._first[chosen]
-        ends = starts + self.count[chosen] + self._windows.size - 1
-        if self._windows.unit == "word":
-            starts, ends = self._bytes.offsets[starts], self._bytes.offsets[ends] - 1
-        for part in slices(ends - starts, 2 * SLICE_BYTES):
-            yield chosen[part], self._bytes.cut(starts[part], ends[part] - starts[part]).to_binary()
+        for part in slices(self._lengths[chosen], 2 * SLICE_BYTES):
+            yield chosen[part], self._bytes.cut(self._starts[chosen[part]], self._lengths[chosen[part]]).to_binary()
+
+
+def _same_as_before(data: np.ndarray, starts: np.ndarray, ends: np.ndarray, alike: np.ndarray) -> np.ndarray:
+    """Which of the ``alike`` stretches have just the bytes of the one before. Overlaps are compared only once."""
+    at = np.flatnonzero(alike)
+    lengths, shifts = ends[at] - starts[at], starts[at] - starts[at - 1]
+    unseen = np.where(changes(at - np.arange(len(at)), shifts), lengths, np.minimum(shifts, lengths))
+    positions, seen = ranges(ends[at] - unseen, unseen), np.cumsum(unseen)
+    differences = offsets_of(data[positions] != data[positions - np.repeat(shifts, unseen)])
+    same = np.zeros(len(alike), bool)
+    same[at] = differences[seen] == differences[seen - lengths]
+    return same
 
 
 def _pick_suffixes(units: np.ndarray, windows: Windows) -> tuple[np.ndarray, np.ndarray]:
@@ -190,14 +216,15 @@ def _list_prefixes(windows: Windows, batches: Iterator[pa.RecordBatch]) -> Itera
         for rows in text_slices(batch["text"]):
             segments = _Segments(batch["text"][rows], windows)
             number = np.arange(len(segments.row)) - segments.first_of_row[segments.row]
-            found.append((segments.row + rows.start, segments.prefix, number.astype(np.int32)))
-        row, prefix, number = map(np.concatenate, zip(*found, strict=True))
+            prefix, stretch = segments.columns["prefix"], segments.columns["stretch"]
+            found.append((segments.row + rows.start, prefix, number.astype(np.int32), stretch > 0))
+        row, prefix, number, periodic = map(np.concatenate, zip(*found, strict=True))
         # A prefix that repeats within the batch is known to be shared. One occurrence goes on to meet those of other
         # batches; the rest are salted, so a frequent prefix does not crowd one task.
         _, first, which, count = np.unique(prefix, return_index=True, return_inverse=True, return_counts=True)
         salt = np.arange(1, len(row) + 1, dtype=np.int32)
         salt[first] = 0
-        columns = {"prefix": prefix, "number": number, "salt": salt, "seen": count[which] > 1}
+        columns = {"prefix": prefix, "number": number, "salt": salt, "seen": periodic | (count[which] > 1)}
         yield pa.record_batch({name: batch[name].take(row) for name in IDENTITY} | columns)
 
 
@@ -206,9 +233,8 @@ def _cut_listed(windows: Windows, batches: Iterator[pa.RecordBatch]) -> Iterator
         segments, numbers = _Segments(docs["text"], windows), Ragged.of_lists(docs["numbers"])
         for chosen, text in segments.texts(np.sort(segments.first_of_row[numbers.owners()] + numbers.values)):
             columns = {name: docs[name].take(segments.row[chosen]) for name in IDENTITY}
-            place = {"prefix": segments.prefix, "start": segments.start, "lead": segments.lead}
-            columns |= {name: values[chosen] for name, values in place.items()}
-            yield pa.record_batch(columns | {"windows": segments.count[chosen], "text": text})
+            columns |= {name: values[chosen] for name, values in segments.columns.items()}
+            yield pa.record_batch(columns | {"text": text})
 
 
 def _runs_of_segments(classify: Classifier, segments: pa.RecordBatch) -> pa.RecordBatch:
