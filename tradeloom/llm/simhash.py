@@ -64,10 +64,11 @@ def near_duplicate_groups(
         "node long, other long",
         _BLOCK_ROWS,
     )
-    equal = lookup(prints.dropna(), distinct, "fingerprint", "inner").select("doc_id", "first_id")
-    roots = smallest_reachable(near.union(equal)).withColumnRenamed("node", "doc_id")
-    component = F.coalesce("other", "doc_id").alias("component_id")
-    return prints.join(roots, "doc_id", "left").select("doc_id", "fingerprint", component)
+    # From here on a fingerprint goes by its first id, so exact copies take no part in the search for components.
+    members = stage(lookup(prints, distinct, "fingerprint"))
+    roots = smallest_reachable(near.union(_links_through_shared_ids(members))).withColumnRenamed("node", "first_id")
+    component = F.when(F.col("doc_id").isNotNull(), F.coalesce("other", "first_id"))
+    return lookup(members, roots, "first_id").select("doc_id", "fingerprint", component.alias("component_id"))
 
 
 def drop_near_duplicates(docs: DataFrame, *, shingle_words: int = 3, max_distance: int = 3) -> DataFrame:
@@ -84,6 +85,13 @@ def drop_near_duplicates(docs: DataFrame, *, shingle_words: int = 3, max_distanc
     return alone.unionByName(once)
 
 
+def _links_through_shared_ids(members: DataFrame) -> DataFrame:
+    """Links between the different fingerprints that rows with one id have."""
+    spans = members.groupBy("doc_id").agg(F.min("first_id").alias("other"), F.max("first_id").alias("last"))
+    several = spans.where(F.col("other") != F.col("last"))
+    return members.join(several, "doc_id").select(F.col("first_id").alias("node"), "other")
+
+
 def _fingerprints(shingle_words: int, column: pa.Array) -> pa.Array:
     words, bounds = spaced_words(Ragged.of_texts(pc.ascii_lower(column)))
     n_words = np.diff(bounds)
