@@ -19,8 +19,7 @@ from pyspark.sql import functions as F
 
 from tradeloom.llm.arrays import ALPHANUMERIC, Ragged, code_points, ranges, rolling_hashes, slices, spaced_words
 from tradeloom.llm.documents import IDENTITY, identity, join_findings, readable
-from tradeloom.llm.tasks import blocks_of, share, stage, text_function, text_slices
-from tradeloom.sources.literals import literal_rows
+from tradeloom.llm.tasks import blocks_of, share, stage, stage_in_turn, text_function, text_slices
 
 PROBES_PER_PASS = 20_000
 
@@ -76,10 +75,10 @@ def flag_contaminated(
     spark = docs.sparkSession
     cut = text_function(partial(_cut_probes, matching), "array<string>")
     probes = benchmark.select(F.col("item_id").cast("long"), F.explode(cut(readable("text"))).alias("probe"))
-    texts, leaks = docs.select(*identity(), readable("text").alias("text")), literal_rows(spark, [], _LEAKS)
-    for block in blocks_of(probes.distinct(), probes.columns, probes_per_pass):
-        search = partial(_search, share(spark, GramIndex(block, matching)))
-        leaks = leaks.unionByName(texts.mapInArrow(search, _LEAKS))
+    texts = docs.select(*identity(), readable("text").alias("text"))
+    indexes = (GramIndex(block, matching) for block in blocks_of(probes.distinct(), probes.columns, probes_per_pass))
+    passes = (texts.mapInArrow(partial(_search, share(spark, index)), _LEAKS) for index in indexes)
+    leaks = stage_in_turn(spark, passes, _LEAKS)
     closest = leaks.groupBy(*IDENTITY, "item_id").agg(F.min("edits").alias("edits"))
     listed = closest.groupBy(*IDENTITY).agg(F.sort_array(F.collect_list(F.struct("edits", "item_id"))).alias("leaks"))
     joined, found = join_findings(docs, stage(listed), "left")

@@ -1,7 +1,7 @@
 """Running numpy code in Spark tasks on bounded pieces of data, and keeping what lies between the steps."""
 
 import pickle
-from collections.abc import Callable, Iterator, Sequence
+from collections.abc import Callable, Iterable, Iterator, Sequence
 from typing import TypeVar
 
 import numpy as np
@@ -41,6 +41,11 @@ def stage(rows: DataFrame) -> DataFrame:
             conf.set(key, value)
 
 
+def stage_in_turn(spark: SparkSession, parts: Iterable[DataFrame], schema: str) -> DataFrame:
+    """Stage one part after the other, so that only its broadcasts are needed, and read them all as one table."""
+    return spark.read.schema(schema).parquet(*(file for part in parts for file in stage(part).inputFiles()))
+
+
 class _WithItsCode:
     """Broadcasts use plain pickling, which would look for an object's class on the executor."""
 

@@ -22,9 +22,8 @@ from pyspark.sql import functions as F
 
 from tradeloom.functions.columns import ColumnOrName
 from tradeloom.llm.arrays import Ragged, ranges, slices
-from tradeloom.llm.tasks import blocks_of, share, stage
+from tradeloom.llm.tasks import blocks_of, share, stage, stage_in_turn
 from tradeloom.operators.selection import first_per_key, top_per_key
-from tradeloom.sources.literals import literal_rows
 
 QUERIES_PER_PASS = 16_384
 # The head of a list is so many times k long. Longer heads give a higher cutoff, and so fewer entries in phase 2.
@@ -62,10 +61,8 @@ def search_top_k(
     spark = candidates.sparkSession
     # Equal vectors tie for every query, so only their first k ids, and one more in place of the query's own, can rank.
     contenders = stage(top_per_key(_usable(candidates), ["vector"], ["vec_id"], k + 1).drop("place"))
-    found = literal_rows(spark, [], _RESULT)
-    for block in blocks_of(_usable(queries), ["vec_id"], queries_per_pass):
-        found = found.unionByName(_search_block(_Queries(block, lists), contenders, k))
-    return found
+    blocks = blocks_of(_usable(queries), ["vec_id"], queries_per_pass)
+    return stage_in_turn(spark, (_search_block(_Queries(block, lists), contenders, k) for block in blocks), _RESULT)
 
 
 def _usable(rows: DataFrame) -> DataFrame:
