@@ -15,6 +15,7 @@ UNSTATED_JOBS = [
     "approx_retailer_reach",
     "ddl_audit_log",
     "demand_forecast",
+    "distributor_demand",
     "generate_test_sales",
     "localized_document_dates",
 ]

@@ -1,13 +1,14 @@
 """Order runs: a worked example, their options, and what they store."""
 
-from datetime import date
+from datetime import date, timedelta
 from decimal import Decimal
 
 import pytest
 from pyspark.sql import functions as F
 
-from tests.builders import NOON, TODAY, distributor, plan_input, sku, stock_report
+from tests.builders import NOON, TODAY, distributor, plan_input, sale, sku, stock_report
 from tests.support import plan_of, rows_of, settings, stopped_before_publishing, values_of, write_tables
+from tradeloom.plans.replenishment.forecast import FIRST_TRADING_DAY, distributor_demand
 from tradeloom.plans.replenishment.headers import ORDER_HEADERS
 from tradeloom.plans.replenishment.orders import (
     ORDER_LINES,
@@ -125,6 +126,22 @@ def test_an_order_for_one_distributor_reads_only_its_stock_and_billing(spark, sa
         assert scans and all("EqualTo(distributor_id,7)" in scan for scan in scans)
 
 
+def test_orders_can_plan_from_the_forecast(spark, tmp_path, store_dir):
+    """Every week one distributor sells 70 pieces of a product and its variant, and another 14: 10 and 2 a day."""
+    weekly = [{"qty": 49}, {"qty": 21, "sku_id": 2}, {"qty": 14, "distributor_id": 2}]
+    covers = [plan_input("override", distributor_id=key, safety_days=3) for key in (1, 2)]
+    data_dir = write_tables(
+        tmp_path,
+        distributors=[distributor(1), distributor(2)],
+        skus=[sku(1), sku(2, parent_id=1)],
+        plan_inputs=[plan_input("demand", avg_daily_qty=99), *covers],
+        trade_lines=[sale(FIRST_TRADING_DAY + timedelta(weeks=week), **line) for week in range(59) for line in weekly],
+    )
+    assert rows_of(distributor_demand(spark, data_dir, store_dir=store_dir)) == [(1, 1, 10), (2, 1, 2)]
+    orders = suggested_orders(spark, data_dir, own_forecast=True, store_dir=store_dir)
+    assert rows_of(orders, "distributor_id", "order_qty") == [(1, 30), (2, 6)]
+
+
 def test_a_failed_run_is_logged(spark, tmp_path, store, store_dir):
     with pytest.raises(ValueError, match="not in the business calendar"):
         suggested_orders(spark, write_tables(tmp_path), as_of=date(2030, 1, 1), store_dir=store_dir)

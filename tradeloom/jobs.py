@@ -92,6 +92,7 @@ JOBS_BY_AREA: dict[str, list[Job]] = {
         allocation.allocation_balance,
         pricing.build_price_list,
         forecast.demand_forecast,
+        forecast.distributor_demand,
     ],
     "inventory": [valuation.closing_stock_value, fulfilment.apply_sales_to_stock],
     "claims": [audits.claims_missing_tax, audits.claim_journal_trace, settlement.publish_together],

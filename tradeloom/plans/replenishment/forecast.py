@@ -13,9 +13,10 @@ from pyspark.sql import functions as F
 
 from tradeloom.functions.columns import or_zero
 from tradeloom.functions.dates import on_days, week_start
-from tradeloom.operators.joins import for_each_listed
+from tradeloom.operators.joins import for_each_listed, lookup
 from tradeloom.plans.periods import DEFAULT_AS_OF, Weeks
-from tradeloom.plans.trade import of_kind
+from tradeloom.plans.replenishment.scope import with_planning_product
+from tradeloom.plans.trade import STOCK_KEY, of_kind
 from tradeloom.session import run_together
 from tradeloom.sources.scratch import freeze
 from tradeloom.sources.store import TableStore
@@ -25,6 +26,7 @@ NETWORK_MODEL = "demand_model_network"
 PRODUCT_MODEL = "demand_model_products"
 FORECASTS = "demand_forecasts"
 FORECAST_ERRORS = "demand_forecast_errors"
+DISTRIBUTOR_DEMAND = "distributor_demand"
 
 FIRST_TRADING_DAY = date(2018, 9, 30)
 HALF_LIFE_WEEKS = 20
@@ -93,6 +95,12 @@ def fit_products(demand: DataFrame, totals: DataFrame) -> DataFrame:
     return moments.select("sku_id", F.try_divide("first", all_weights).alias("share"), typical.alias("typical"))
 
 
+def fit_model(demand: DataFrame, weeks: DataFrame) -> dict[str, DataFrame]:
+    """Both parts of the model, by the names of their tables."""
+    totals = network_totals(demand, weeks)
+    return {NETWORK_MODEL: fit_network(totals), PRODUCT_MODEL: fit_products(demand, totals)}
+
+
 def predict(lines: DataFrame, network: DataFrame, products: DataFrame) -> DataFrame:
     """Add two figures to rows of a product and a calendar week; both are 0 where the model has seen nothing.
 
@@ -132,8 +140,7 @@ def demand_forecast(
         weeks = calendar_weeks(calendar.where(on_days("cal_date", first_day, last_day)), origin)
         seen = F.col("week_start") < origin
         history = demand.where(seen)
-        totals = network_totals(history, weeks.where(seen))
-        model = {NETWORK_MODEL: fit_network(totals), PRODUCT_MODEL: fit_products(history, totals)}
+        model = fit_model(history, weeks.where(seen))
         run_together(spark, [partial(draft.replace, table, rows) for table, rows in model.items()])
 
         recent = history.where(F.col("week_start") >= origin - timedelta(weeks=BASELINE_WEEKS))
@@ -152,3 +159,38 @@ def demand_forecast(
         ]
         draft.replace(FORECAST_ERRORS, draft.read(FORECASTS).agg(*errors))
     return store.read(FORECASTS).select("sku_id", "week_start", "actual_qty", "baseline_qty", "forecast_qty")
+
+
+def distributor_demand(
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    as_of: date = DEFAULT_AS_OF,
+    first_day: date = FIRST_TRADING_DAY,
+    store_dir: str | None = None,
+) -> DataFrame:
+    """Store the expected pieces per day of each distributor and planning product, for order runs to plan from.
+
+    The model is fitted on all complete weeks. A product's mean demand in the week after them is shared out among the
+    distributors by what they sold of it in the last 13.
+    """
+    origin = Weeks.ended_by(as_of).last_day + timedelta(days=1)
+    store = TableStore(spark, store_dir)
+    with store.commit("distributor_demand") as draft:
+        trade_lines, skus, calendar = read_tables(
+            spark, data_dir, "trade_lines", "skus", "business_calendar", verify=True
+        )
+        lines = trade_lines.where(on_days("doc_date", first_day, origin - timedelta(days=1)))
+        weeks = calendar_weeks(calendar.where(on_days("cal_date", first_day, origin)), origin)
+        model = fit_model(freeze(weekly_demand(lines)), weeks.where(F.col("week_start") < origin))
+        coming = for_each_listed(skus.select("sku_id"), weeks.where(F.col("week_start") == origin))
+        expected = predict(coming, model[NETWORK_MODEL], model[PRODUCT_MODEL])
+
+        recent = of_kind(lines, "sale").where(on_days("doc_date", origin - timedelta(weeks=BASELINE_WEEKS)))
+        sold = freeze(recent.where(F.col("qty") > 0).groupBy(*STOCK_KEY).agg(F.sum("qty").alias("sold")))
+        totals = sold.groupBy("sku_id").agg(F.sum("sold").alias("all_sold")).join(expected, "sku_id")
+        shared = lookup(sold, totals.select("sku_id", "all_sold", "avg_daily_qty"), "sku_id", "inner")
+        own = (F.col("avg_daily_qty") * F.col("sold") / F.col("all_sold")).cast("decimal(24,6)")
+        planned = with_planning_product(shared, skus, hot_in=sold).groupBy("distributor_id", "planning_sku_id")
+        draft.replace(DISTRIBUTOR_DEMAND, planned.agg(F.sum(own)).toDF(*STOCK_KEY, "avg_daily_qty"))
+    return store.read(DISTRIBUTOR_DEMAND)

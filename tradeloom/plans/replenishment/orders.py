@@ -14,6 +14,7 @@ from tradeloom.operators.mutations import delete_where, update_where
 from tradeloom.plans.periods import DEFAULT_AS_OF, BusinessDay, business_day
 from tradeloom.plans.replenishment import stock
 from tradeloom.plans.replenishment.allocation import Adjustment, standard_adjustment, with_adjust_rule
+from tradeloom.plans.replenishment.forecast import DISTRIBUTOR_DEMAND
 from tradeloom.plans.replenishment.headers import StockSource, add_headers, number_orders, with_pending_uploads
 from tradeloom.plans.replenishment.pricing import (
     PRICE_LIST,
@@ -72,6 +73,7 @@ def suggested_orders(
     *,
     as_of: date = DEFAULT_AS_OF,
     stock_source: StockSource = "snapshot",
+    own_forecast: bool = False,
     transit_days: int = stock.DEFAULT_TRANSIT_DAYS,
     distributor_ids: Sequence[int] | None = None,
     refresh_prices: bool = False,
@@ -85,11 +87,13 @@ def suggested_orders(
     marked as used. Headers, lines and marks are published together; a failure goes to the job log.
     Lines are priced from the store's price list if it has one, else from the product master; a list of
     another day is refreshed first. ``requested_by`` is the staff id to name in the headers.
+    With ``own_forecast``, demand comes from the store's ``distributor_demand`` and not from the planning inputs.
     """
     store = TableStore(spark, store_dir)
     read = partial(read_table, spark, data_dir, verify=True)
     with store.commit("suggested_orders") as draft:
-        scope = Scope.read(spark, data_dir, as_of, distributor_ids=distributor_ids, verify=True)
+        demand = draft.read(DISTRIBUTOR_DEMAND) if own_forecast else None
+        scope = Scope.read(spark, data_dir, as_of, distributor_ids=distributor_ids, demand=demand, verify=True)
         stock_reports = of_distributors(read("stock_reports"), distributor_ids)
         today = business_day(read("business_calendar"), as_of)
         buyers = scope.due.select(*_BUYER_COLUMNS)

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from tradeloom.functions.columns import holds, is_set
 from tradeloom.operators.joins import for_each_listed, lookup
+from tradeloom.operators.mutations import shaped_like
 from tradeloom.plans.periods import DEFAULT_AS_OF
 from tradeloom.plans.trade import of_kind
 from tradeloom.sources.tables import read_table, read_tables
@@ -93,12 +94,19 @@ class Scope:
         day: date,
         *,
         distributor_ids: Sequence[int] | None = None,
+        demand: DataFrame | None = None,
         verify: bool = False,
     ) -> Self:
+        """``demand`` gives ``avg_daily_qty`` by distributor and product, rounded to stand in for the input's."""
         distributors, skus, plan_inputs = read_tables(
             spark, data_dir, "distributors", "skus", "plan_inputs", verify=verify
         )
-        inputs = current_inputs(plan_inputs)
+        if demand is None:
+            inputs = current_inputs(plan_inputs)
+        else:
+            given = demand.withColumns({"kind": F.lit("demand"), "input_id": F.lit(0)})
+            whole = given.withColumn("avg_daily_qty", F.round("avg_daily_qty").cast("bigint"))
+            inputs = plan_inputs.where(F.col("kind") != "demand").union(shaped_like(whole, plan_inputs))
         due = due_on(distributors, inputs, day)
         planned = lookup(of_kind(inputs, "demand", "override"), due.select("distributor_id"), "distributor_id", "semi")
         own_inputs, own_due = (of_distributors(rows, distributor_ids) for rows in (inputs, due))
