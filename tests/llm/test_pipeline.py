@@ -10,6 +10,8 @@ from sentencepiece import SentencePieceProcessor
 
 import corpus_pipeline
 from tests.llm.corpus import documents, odd_rows, prose
+from tests.support import plan_of
+from tests.test_expected_results import UNSCALABLE
 from tradeloom.llm.queries import PIECE_MODEL, tokenizer_file
 
 ITEM, PASSAGE = prose(500, 25), prose(501, 60)
@@ -37,7 +39,7 @@ def ids_lost(before, after):
     return Counter(row.doc_id for row in (Counter(before) - Counter(after)).elements())
 
 
-def test_planted_and_odd_rows(stage_results):
+def test_planted_and_odd_rows(stage_results, stored_frames):
     rows = [(number, prose(number, 80) + ("" if number % 4 else " gronk")) for number in range(90)]
     rows += [(100, prose(1, 80)), (101, f"{prose(101, 70)} {PASSAGE}"), (102, f"first\nline {PASSAGE} end")]
     rows += [(103, PASSAGE), (104, f"{prose(104, 70)} {ITEM}")]
@@ -52,6 +54,11 @@ def test_planted_and_odd_rows(stage_results):
     library = SentencePieceProcessor(model_file=tokenizer_file(PIECE_MODEL))
     expected = Counter((row.doc_id, *library.encode(row.text or "")) for row in clean)
     assert Counter((row.doc_id, *row.ids) for row in encoded) == expected
+    assert all(row.lossless and row.n_tokens == len(row.ids) for row in encoded)
+
+    # No step pairs all rows or calls Python twice. A plan that has run is printed in its final and its initial form.
+    for plan in (plan_of(frame).rpartition("== Initial Plan ==")[2] for frame in stored_frames):
+        assert not UNSCALABLE.search(plan) and plan.count("in_slices(") <= 1
 
 
 def test_an_empty_corpus(stage_results):

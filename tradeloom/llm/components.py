@@ -22,7 +22,7 @@ def smallest_reachable(links: DataFrame) -> DataFrame:
     """For links between ``node`` and ``other``: each node that reaches a smaller one, with the smallest as ``other``.
 
     Two moves alternate until only stars are left: every node hands its larger neighbours over to its smallest one,
-    and then its smaller ones. Links never multiply, rounds are logarithmic, and no task sees all the links of a hub.
+    and then its smaller ones. Links never multiply, the passes are few, and no task sees all the links of a hub.
     See Kiveris et al., "Connected components in MapReduce and beyond" (2014).
     """
     downward = links.select(F.greatest("node", "other").alias("node"), F.least("node", "other").alias("other"))

@@ -6,7 +6,6 @@ token of the prefix before it. The ids are then read off that table backwards. S
 many tokens, so little time" (2024).
 """
 
-import hashlib
 import math
 import re
 from itertools import chain, pairwise
@@ -190,23 +189,14 @@ def decode_pieces(rows: DataFrame, codec: PieceCodec, *, ids: str = "ids", outpu
     return rows.withColumn(output, text_function(lambda lists: shared.value(lists), "string")(ids))
 
 
-def round_trip_digests(docs: DataFrame, codec: PieceCodec) -> DataFrame:
-    """Encode and decode each text: ``doc_id``, ``n_tokens``, and the SHA-256 of the ids and of the decoded text.
-
-    Ids are digested as decimals joined by commas. They never leave the task, which makes this a cheap audit.
-    """
+def encode_and_decode(docs: DataFrame, codec: PieceCodec) -> DataFrame:
+    """Add ``ids`` and ``decoded`` as :func:`encode_pieces` and :func:`decode_pieces` would, but in one step."""
     shared = share(docs.sparkSession, codec)
 
-    def digests(texts: pa.Array) -> list[str]:
-        return [hashlib.sha256(text).hexdigest() for text in texts.cast(pa.binary()).to_pylist()]
-
-    def audit(texts: pa.Array) -> pa.Array:
-        encoded, parts = shared.value.encode(texts), []
-        for ids in (pa.concat_arrays([encoded[rows]]) for rows in text_slices(encoded)):
-            decimals = pc.binary_join(ids.cast(pa.list_(pa.string())), ",")
-            columns = [pc.list_value_length(ids).cast(pa.int64()), digests(decimals), digests(shared.value.decode(ids))]
-            parts.append(pa.StructArray.from_arrays(columns, ["n_tokens", "ids_sha256", "decoded_sha256"]))
-        return pa.concat_arrays(parts)
+    def round_trip(texts: pa.Array) -> pa.Array:
+        ids = shared.value.encode(texts)
+        decoded = pa.concat_arrays([shared.value.decode(ids[rows]) for rows in text_slices(ids)])
+        return pa.StructArray.from_arrays([ids, decoded], ["ids", "decoded"])
 
-    audited = text_function(audit, "n_tokens long, ids_sha256 string, decoded_sha256 string", TEXT_BYTES_PER_CALL)
-    return docs.select("doc_id", audited(readable("text")).alias("audit")).select("doc_id", "audit.*")
+    both = text_function(round_trip, "ids array<int>, decoded string", TEXT_BYTES_PER_CALL)(readable("text"))
+    return docs.withColumns({"ids": both["ids"], "decoded": both["decoded"]})

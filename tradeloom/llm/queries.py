@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from tradeloom.llm.decontamination import flag_contaminated
 from tradeloom.llm.documents import read_corpus_table, spread
 from tradeloom.llm.language_id import identify_language, train_language_id
-from tradeloom.llm.piece_codec import PieceCodec, round_trip_digests
+from tradeloom.llm.piece_codec import PieceCodec, encode_and_decode
 from tradeloom.llm.quality import score_quality, train_quality
 from tradeloom.llm.simhash import near_duplicate_groups
 from tradeloom.llm.substring_dedup import remove_repeated_passages
@@ -71,7 +71,13 @@ def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def piece_round_trip(spark: SparkSession, data_dir: str, *, tokenizer_dir: str | None = None) -> DataFrame:
     """The count and digest of each document's SentencePiece ids, and the digest of the text that they decode to."""
-    return round_trip_digests(_documents(spark, data_dir), PieceCodec(tokenizer_file(PIECE_MODEL, tokenizer_dir)))
+    codec = PieceCodec(tokenizer_file(PIECE_MODEL, tokenizer_dir))
+    return encode_and_decode(_documents(spark, data_dir), codec).select(
+        "doc_id",
+        F.size("ids").cast("long").alias("n_tokens"),
+        F.sha2(F.array_join(F.col("ids").cast("array<string>"), ","), 256).alias("ids_sha256"),
+        F.sha2("decoded", 256).alias("decoded_sha256"),
+    )
 
 
 def benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -40,7 +40,7 @@ def suffix_ranks(strings: Ragged) -> np.ndarray:
     """The rank of every suffix of these strings among all, by prefix doubling. Equal suffixes share a rank."""
     count = len(strings.values)
     left = np.repeat(strings.offsets[1:], strings.lengths) - np.arange(count)
-    # The first round compares as many symbols as fit one number; zero stands for the end of a string.
+    # The first pass compares as many symbols as fit one number; zero stands for the end of a string.
     bits = (int(strings.values.max(initial=0)) + 1).bit_length()
     depth = 63 // bits
     symbols, keys = np.append(strings.values.astype(np.int64) + 1, np.zeros(depth, np.int64)), np.zeros(count, np.int64)
