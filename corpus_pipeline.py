@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from tradeloom.llm.decontamination import flag_contaminated
 from tradeloom.llm.documents import read_corpus_table, spread
-from tradeloom.llm.piece_codec import PieceCodec, encode_pieces
+from tradeloom.llm.piece_codec import PieceCodec, encode_and_decode
 from tradeloom.llm.queries import PIECE_MODEL, THRESHOLD, TOXICITY_FOLD, tokenizer_file
 from tradeloom.llm.simhash import drop_near_duplicates
 from tradeloom.llm.substring_dedup import remove_repeated_passages
@@ -56,9 +56,13 @@ def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 
 def encode(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Each row's ``doc_id``, SentencePiece ``ids`` and ``n_tokens``. Null and empty texts have no ids."""
-    encoded = encode_pieces(spread(docs), PieceCodec(tokenizer_file(PIECE_MODEL)))
-    return encoded.select("doc_id", "ids", F.size("ids").cast("long").alias("n_tokens"))
+    """Each row's ``doc_id``, SentencePiece ``ids`` and ``n_tokens``, and whether they decode to the very same text.
+
+    Null and empty texts have no ids, and count as ``lossless``.
+    """
+    coded = encode_and_decode(spread(docs), PieceCodec(tokenizer_file(PIECE_MODEL)))
+    lossless = F.col("decoded") == F.coalesce("text", F.lit(""))
+    return coded.select("doc_id", "ids", F.size("ids").cast("long").alias("n_tokens"), lossless.alias("lossless"))
 
 
 STAGES = [
