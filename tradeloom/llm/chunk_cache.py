@@ -10,10 +10,11 @@ from tradeloom.llm.arrays import SPACE, Ragged
 # Every call hashes the remembered chunks anew, so a call should bring much more text than they are.
 TEXT_BYTES_PER_CALL = 2**23
 CAPACITY = 2**19
+LONGEST_REMEMBERED = 32
 
 
 class ChunkCache:
-    """Cuts texts into chunks, and remembers the ids of up to ``capacity`` frequent ones.
+    """Cuts texts into chunks, and remembers the ids of up to ``capacity`` short and frequent ones.
 
     A cut lies before a space or line feed that follows anything but white space, between such a line feed and a
     letter A-Z, and between such a letter and a full stop or comma.
@@ -35,7 +36,8 @@ class ChunkCache:
 
         uses = np.bincount(which.to_numpy(), minlength=len(known))
         uses[: len(self._uses)] += self._uses
-        kept = np.argsort(-uses, kind="stable")[: self._capacity]
+        short = np.flatnonzero(Ragged.of_texts(known).lengths <= LONGEST_REMEMBERED)
+        kept = short[np.argsort(-uses[short], kind="stable")[: self._capacity]]
         self._chunks, self._ids, self._uses = known.take(kept), ids.take(kept), uses[kept]
         return Ragged(encoded.values, encoded.offsets[np.searchsorted(bounds, texts.offsets)])
 
