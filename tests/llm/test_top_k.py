@@ -6,7 +6,7 @@ import random
 import pytest
 from pyspark.sql import functions as F
 
-from tests.support import rows_of
+from tests.support import rows_of, settings
 from tradeloom.llm.top_k import quantized, search_top_k
 from tradeloom.sources.literals import literal_rows
 
@@ -28,7 +28,8 @@ def test_with_ties_copies_and_negative_scores(spark, lists, per_pass, size):
     rows = [(number, [draw.randint(0, size) for _ in range(7)]) for number in range(600)]
     rows += [(number, [size] * 7) for number in range(600, 900)]
     queries = [*rows[::50], (601, [size] * 7), (1000, [0] * 7), (1001, [-size] * 7), (1002, [1, -1])]
-    found = search_top_k(vectors(spark, queries), vectors(spark, rows), 5, lists=lists, queries_per_pass=per_pass)
+    with settings(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": "290"}):
+        found = search_top_k(vectors(spark, queries), vectors(spark, rows), 5, lists=lists, queries_per_pass=per_pass)
     assert rows_of(found) == list(by_brute_force(queries, rows, 5))
 
 

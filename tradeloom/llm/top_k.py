@@ -31,7 +31,7 @@ HEAD_FACTOR = 8
 
 _ENTRY = "query_id long, vec_id long, score long"
 _RESULT = "query_id long, rank int, vec_id long, score long"
-_SCORES_AT_ONCE = 2**20
+_QUERIES_AT_ONCE = 128
 _PAIRS_AT_ONCE = 2**14
 # No score of two usable vectors reaches this size.
 _SCORE_LIMIT = 2**62
@@ -90,14 +90,14 @@ class _Queries:
 
     def local_lists(self, candidates: pa.RecordBatch) -> Iterator[tuple[slice, np.ndarray]]:
         """For each slice of the dimensions and run of queries, their partial scores with these candidates."""
-        matrix, step = _matrix(candidates["vector"], self.width), max(1, _SCORES_AT_ONCE // len(candidates))
+        matrix = _matrix(candidates["vector"], self.width)
         for dimensions in np.array_split(np.arange(self.width), self.lists):
             left, right = self.vectors[:, dimensions], matrix[:, dimensions].T
             # Floating point is far faster, and exact while every sum stays below 2**53.
             if len(dimensions) * int(np.abs(left).max(initial=0)) * int(np.abs(right).max(initial=0)) < 2**53:
                 left, right = left.astype(np.float64), right.astype(np.float64)
-            for at in range(0, len(left), step):
-                yield slice(at, at + step), (left[at : at + step] @ right).astype(np.int64)
+            for run in (slice(at, at + _QUERIES_AT_ONCE) for at in range(0, len(left), _QUERIES_AT_ONCE)):
+                yield run, (left[run] @ right).astype(np.int64)
 
 
 def _search_block(block: _Queries, candidates: DataFrame, k: int) -> DataFrame:
@@ -132,12 +132,19 @@ def _search_block(block: _Queries, candidates: DataFrame, k: int) -> DataFrame:
 def _list_heads(
     queries: Broadcast[_Queries], length: int, batches: Iterator[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:
+    def head_of(scores: np.ndarray, ids: np.ndarray) -> list[np.ndarray]:
+        highest = np.argpartition(scores, -min(length, scores.shape[1]), axis=1)[:, -length:]
+        return [np.take_along_axis(values, highest, axis=1) for values in (scores, ids)]
+
+    heads, askers = {}, {}
     for batch in batches:
-        ids, count = batch["vec_id"].to_numpy(), min(length, len(batch))
-        for run, scores in queries.value.local_lists(batch):
-            head = np.argpartition(scores, -count, axis=1)[:, -count:]
-            pairs = {"query_id": queries.value.ids[run].repeat(count), "vec_id": ids[head].ravel()}
-            yield pa.record_batch(pairs | {"score": np.take_along_axis(scores, head, axis=1).ravel()})
+        for number, (run, scores) in enumerate(queries.value.local_lists(batch)):
+            head = head_of(scores, batch["vec_id"].to_numpy()[None, :])
+            heads[number] = head_of(*np.concatenate([heads[number], head], axis=2)) if number in heads else head
+            askers[number] = queries.value.ids[run]
+    for number, (scores, ids) in heads.items():
+        query_ids = askers[number].repeat(ids.shape[1])
+        yield pa.record_batch({"query_id": query_ids, "vec_id": ids.ravel(), "score": scores.ravel()})
 
 
 def _entries_over_threshold(
