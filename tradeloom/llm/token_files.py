@@ -96,13 +96,20 @@ def read_token_files(spark: SparkSession, folder: str) -> DataFrame:
 
 def read_token_range(spark: SparkSession, folder: str, start: int, stop: int) -> DataFrame:
     """The stream's ids from ``start`` up to ``stop``, as runs with their ``start``. Only their blocks are decoded."""
-    pages = _pages(spark, folder).where((F.col("start") < stop) & (F.col("start") + F.col("count") > start))
+    holding = (F.max(F.when(F.col("shard_start") <= at, F.col("shard"))) for at in (start, stop - 1))
+    first, last = _shards(spark, folder).agg(*holding).first()
+    # The filter on the shard reaches the scan, so the other shards' pages are not read.
+    pages = _pages(spark, folder).where(F.col("shard").between(first or 0, last or 0))
+    pages = pages.where((F.col("start") < stop) & (F.col("start") + F.col("count") > start))
     return pages.mapInArrow(partial(_unpack_range, start, stop), "start long, ids array<long>")
 
 
+def _shards(spark: SparkSession, folder: str) -> DataFrame:
+    return spark.read.schema(_SHARDS).parquet(f"{folder}/shards")
+
+
 def _pages(spark: SparkSession, folder: str) -> DataFrame:
-    shards = spark.read.schema(_SHARDS).parquet(f"{folder}/shards")
-    pages = spark.read.schema(_PAGES).parquet(f"{folder}/pages").join(F.broadcast(shards), "shard")
+    pages = spark.read.schema(_PAGES).parquet(f"{folder}/pages").join(F.broadcast(_shards(spark, folder)), "shard")
     return pages.withColumn("start", F.col("shard_start") + F.col("offset"))
 
 
