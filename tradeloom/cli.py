@@ -9,7 +9,7 @@ from types import NoneType, UnionType
 from typing import Any, Literal, get_args, get_origin
 
 from tradeloom.errors import Refused
-from tradeloom.jobs import JOBS, JOBS_BY_AREA, Job
+from tradeloom.jobs import JOBS_BY_AREA, Job
 from tradeloom.session import build_session
 
 
@@ -45,10 +45,10 @@ def _add_arguments(command: argparse.ArgumentParser, job: Job) -> None:
     command.add_argument("--output", help="write the result as Parquet to this new folder instead of showing its start")
 
 
-def build_parser() -> argparse.ArgumentParser:
+def build_parser(jobs_by_area: Mapping[str, Sequence[Job]] = JOBS_BY_AREA) -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="tradeloom", description=__doc__)
     commands = parser.add_subparsers(dest="job", metavar="job", required=True)
-    for area, jobs in JOBS_BY_AREA.items():
+    for area, jobs in jobs_by_area.items():
         for job in jobs:
             description = inspect.getdoc(job)
             summary = f"[{area}] {description.splitlines()[0]}"
@@ -56,13 +56,14 @@ def build_parser() -> argparse.ArgumentParser:
     return parser
 
 
-def main(arguments: Sequence[str] | None = None) -> None:
-    options = vars(build_parser().parse_args(arguments))
+def main(arguments: Sequence[str] | None = None, jobs_by_area: Mapping[str, Sequence[Job]] = JOBS_BY_AREA) -> None:
+    by_name = {job.__name__: job for jobs in jobs_by_area.values() for job in jobs}
+    options = vars(build_parser(jobs_by_area).parse_args(arguments))
     name, output = options.pop("job"), options.pop("output")
     logging.basicConfig(format="%(name)s: %(message)s")
     logging.getLogger("tradeloom").setLevel(logging.INFO)
     try:
-        result = JOBS[name](build_session(f"tradeloom {name}"), **options)
+        result = by_name[name](build_session(f"tradeloom {name}"), **options)
     except Refused as refusal:
         raise SystemExit(f"{name} was refused: {refusal}") from refusal
     if output:
