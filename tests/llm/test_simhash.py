@@ -11,7 +11,7 @@ from xxhash import xxh64_intdigest
 from tests.llm.corpus import documents, odd_rows, prose
 from tests.support import rows_of
 from tradeloom.llm.components import smallest_reachable
-from tradeloom.llm.simhash import block_masks, close_pairs, drop_near_duplicates, near_duplicate_groups
+from tradeloom.llm.simhash import block_masks, close_pairs, drop_near_duplicates, fingerprint, near_duplicate_groups
 from tradeloom.sources.literals import literal_rows
 
 
@@ -51,6 +51,11 @@ def test_one_row_of_each_group_stays_with_its_columns(spark):
     assert Counter(row.doc_id for row in kept.collect()) == Counter([None, None, -7, 1, 900, 903, 905, 906])
 
 
+def test_a_text_that_is_hashed_in_several_parts(spark):
+    text = prose(1, 150_000)
+    assert documents(spark, [(1, text)]).select(fingerprint("text")).first()[0] % 2**64 == plain_fingerprint(text)
+
+
 def test_an_empty_table(spark):
     assert drop_near_duplicates(documents(spark, [])).collect() == []
 

@@ -31,6 +31,7 @@ _LANES = 64
 _MAX_TABLES = 64
 _PLANES_BETWEEN_CHECKS = 8
 _WORDS_AT_ONCE = 2**14
+_SHINGLES_AT_ONCE = 2**17
 _BLOCK_ROWS = 2**15
 _ALL_LANES = np.uint64(2**64 - 1)
 _BITS_OF_BYTE = np.unpackbits(np.arange(256, dtype=np.uint8)[:, None], axis=1, bitorder="little").astype(np.float64)
@@ -97,15 +98,22 @@ def _fingerprints(shingle_words: int, column: pa.Array) -> pa.Array:
     n_words = np.diff(bounds)
     counts = np.maximum(n_words - shingle_words + 1, n_words > 0)
     first, row = ranges(bounds[:-1], counts), np.repeat(np.arange(len(counts)), counts)
-    starts, ends = words.offsets[first], words.offsets[np.minimum(first + shingle_words, bounds[1:][row])] - 1
-    shingles = map(words.values.tobytes().__getitem__, map(slice, starts.tolist(), ends.tolist()))
-    hashes = np.fromiter(map(xxh64_intdigest, shingles, repeat(SEED)), "<u8", len(first))
-    octets = hashes.view(np.uint8).reshape(-1, 8).T
-    tallies = (np.bincount(256 * row + octet, minlength=256 * len(counts)).reshape(-1, 256) for octet in octets)
-    ones = np.hstack([tally @ _BITS_OF_BYTE for tally in tallies])
+    spaced, ones = words.values.tobytes(), np.zeros((len(counts), 64))
+    for part in (slice(at, at + _SHINGLES_AT_ONCE) for at in range(0, len(first), _SHINGLES_AT_ONCE)):
+        after = np.minimum(first[part] + shingle_words, bounds[1:][row[part]])
+        places = map(slice, words.offsets[first[part]].tolist(), (words.offsets[after] - 1).tolist())
+        hashes = np.fromiter(map(xxh64_intdigest, map(spaced.__getitem__, places), repeat(SEED)), "<u8", len(after))
+        ones += _count_ones(hashes, row[part], len(counts))
     return pa.array(np.packbits(2 * ones > counts[:, None], bitorder="little").view("<i8"))
 
 
+def _count_ones(hashes: np.ndarray, row: np.ndarray, rows: int) -> np.ndarray:
+    """For each row and bit, how many of the row's hashes have it set."""
+    octets = hashes.view(np.uint8).reshape(-1, 8).T
+    tallies = (np.bincount(256 * row + octet, minlength=256 * rows).reshape(-1, 256) for octet in octets)
+    return np.hstack([tally @ _BITS_OF_BYTE for tally in tallies])
+
+
 def block_masks(count: int, max_distance: int, bucket: int) -> list[int]:
     """The bits that key each table, as signed numbers: the fewest tables that keep buckets near this size."""
     key_bits, agreeing = math.log2(max(count / bucket, 1)), 1
