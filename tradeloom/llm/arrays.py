@@ -14,6 +14,7 @@ SPACE = ord(" ")
 
 # Odd 64-bit multipliers: the golden ratio, and the two of the SplitMix64 finalizer.
 _BASE, _MIX_1, _MIX_2 = 0x9E3779B97F4A7C15, 0xBF58476D1CE4E5B9, 0x94D049BB133111EB
+_HASHED_AT_ONCE = 2**15
 
 
 class Ragged:
@@ -150,6 +151,15 @@ def rolling_hashes(values: np.ndarray, width: int) -> np.ndarray:
     return hashes
 
 
+def gram_buckets(values: np.ndarray, width: int, bits: int) -> np.ndarray:
+    """The highest ``bits`` of :func:`rolling_hashes`, at most 31. The full hashes are only ever held for a stretch."""
+    buckets = np.empty(max(len(values) - width + 1, 0), np.int32)
+    for at in range(0, len(buckets), _HASHED_AT_ONCE):
+        stretch = values[at : at + _HASHED_AT_ONCE + width - 1]
+        buckets[at : at + _HASHED_AT_ONCE] = rolling_hashes(stretch, width) >> (64 - bits)
+    return buckets
+
+
 def row_hashes(rows: Ragged) -> np.ndarray:
     """A 64-bit hash of each row of bytes, taken eight bytes at a time. No row may be empty."""
     padded = np.concatenate([rows.values, np.zeros(8, np.uint8)])

@@ -12,7 +12,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
-from tradeloom.llm.arrays import Ragged, code_points, rolling_hashes, softmax, word_hashes
+from tradeloom.llm.arrays import Ragged, code_points, gram_buckets, softmax, word_hashes
 from tradeloom.llm.documents import readable
 from tradeloom.llm.tasks import share, text_function, text_slices
 from tradeloom.llm.training import SampleBound, labelled_sample
@@ -50,7 +50,7 @@ class QualityModel:
         totals, counts = np.zeros(len(texts)), np.zeros(len(texts))
         for buckets, count in _features(texts):
             filled = np.flatnonzero(buckets.lengths)
-            shares = self._log_odds.take(buckets.values)
+            shares = self._log_odds[buckets.values]
             totals[filled] += np.add.reduceat(shares, buckets.offsets[filled], dtype=np.float64)
             counts += count
         return softmax(np.column_stack([np.zeros(len(texts)), totals / counts]))[:, 1]
@@ -105,9 +105,9 @@ def fit_quality(texts: pa.Array, labels: np.ndarray, fit: Descent = DEFAULT_FIT)
 def _features(texts: pa.Array) -> Iterator[tuple[Ragged, np.ndarray]]:
     """For each kind of feature, its buckets in every text and how many of them are real."""
 
-    def of_grams(units: Ragged, width: int, hashes: np.ndarray, doubled: np.ndarray | None = None) -> tuple:
-        buckets = np.full(len(units.values), _NO_FEATURE)
-        buckets[: len(hashes)] = hashes >> (64 - BUCKET_BITS)
+    def of_grams(units: Ragged, width: int, hashed: np.ndarray, doubled: np.ndarray | None = None) -> tuple:
+        buckets = np.full(len(units.values), _NO_FEATURE, np.int32)
+        buckets[: len(hashed)] = hashed
         if doubled is not None:
             buckets[np.flatnonzero(doubled)] = _DOUBLED
         for back in range(1, width):
@@ -116,11 +116,11 @@ def _features(texts: pa.Array) -> Iterator[tuple[Ragged, np.ndarray]]:
 
     yield Ragged(np.full(len(texts), _END), np.arange(len(texts) + 1)), np.ones(len(texts))
     words = word_hashes(Ragged.of_texts(texts))
-    yield of_grams(words, 1, words.values)
-    yield of_grams(words, 2, rolling_hashes(words.values, 2), words.values[1:] == words.values[:-1])
+    yield of_grams(words, 1, words.values >> (64 - BUCKET_BITS))
+    yield of_grams(words, 2, gram_buckets(words.values, 2, BUCKET_BITS), words.values[1:] == words.values[:-1])
     characters = code_points(texts)
     for width in CHARACTER_GRAMS:
-        yield of_grams(characters, width, rolling_hashes(characters.values, width))
+        yield of_grams(characters, width, gram_buckets(characters.values, width, BUCKET_BITS))
 
 
 def _bags(texts: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray]]:
