@@ -17,7 +17,7 @@ from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tradeloom.llm.arrays import ALPHANUMERIC, Ragged, code_points, ranges, rolling_hashes, slices, spaced_words
+from tradeloom.llm.arrays import ALPHANUMERIC, Ragged, code_points, gram_buckets, ranges, slices, spaced_words
 from tradeloom.llm.documents import IDENTITY, identity, join_findings, readable
 from tradeloom.llm.tasks import blocks_of, share, stage, stage_in_turn, text_function, text_slices
 
@@ -130,7 +130,8 @@ class GramIndex:
         # The texts are laid in one line, with so many zeros between them that no band touches two.
         ends = texts.offsets[1:] + self._margin * np.arange(1, len(texts) + 1)
         line = np.zeros(ends[-1] + self._margin, np.uint32)
-        line[ranges(ends - texts.lengths, texts.lengths)] = texts.values
+        for row, end in enumerate(ends):
+            line[end - len(texts[row]) : end] = texts[row]
         for probes, diagonals in self._candidate_bands(line):
             for at in range(0, len(probes), _ALIGNED_AT_ONCE):
                 probe, diagonal = probes[at : at + _ALIGNED_AT_ONCE], diagonals[at : at + _ALIGNED_AT_ONCE]
@@ -139,12 +140,12 @@ class GramIndex:
                 yield np.searchsorted(ends, diagonal[close], "right"), probe[close], edits[close]
 
     def _slots(self, characters: np.ndarray) -> np.ndarray:
-        return (rolling_hashes(characters, self._matching.gram) >> (64 - self._bits)).view(np.int64)
+        return gram_buckets(characters, self._matching.gram, self._bits)
 
     def _candidate_bands(self, line: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
         """The probe and first diagonal of each band with as many shared q-grams as the lemma demands."""
         slots = self._slots(line)
-        positions = np.flatnonzero(self._used.take(slots))
+        positions = np.flatnonzero(self._used[slots])
         first = self._first.take(slots[positions])
         counts = self._first.take(slots[positions] + 1) - first
         for part in slices(counts, _HITS_AT_ONCE):
