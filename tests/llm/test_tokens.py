@@ -113,6 +113,16 @@ def test_token_files_hold_the_stream_in_order(spark, byte_level, tmp_path):
     assert [number for run in runs for number in run.ids] == stream[1001:30_007]
 
 
+@pytest.mark.parametrize("doc_id", [None, 7])
+def test_rows_that_share_an_id_are_spread_over_shards_in_order(spark, byte_level, tmp_path, doc_id):
+    texts = [prose(number, 9) for number in range(200)]
+    docs = documents(spark, [(doc_id, text) for text in texts])
+    write_token_files(docs, str(tmp_path), tokenizer_file(BYTE_LEVEL_TOKENIZER), end_id=2)
+    found = sorted(read_token_files(spark, str(tmp_path)).collect(), key=lambda row: row.start)
+    assert [np.frombuffer(row.ids, "<u4").tolist()[:-1] for row in found] == list(map(byte_level, sorted(texts)))
+    assert max(len(page.doc_ids) for page in spark.read.parquet(str(tmp_path / "pages")).collect()) < 50
+
+
 def test_token_files_of_an_empty_table(spark, tmp_path):
     write_token_files(documents(spark, []), str(tmp_path), tokenizer_file(BYTE_LEVEL_TOKENIZER), end_id=2)
     assert read_token_files(spark, str(tmp_path)).collect() == []

@@ -39,6 +39,8 @@ _SHARDS = "shard int, shard_start long"
 # A reader holds a whole row group, and the writer looks at its size only after so many rows.
 _FILE_OPTIONS = {"compression": "none", "parquet.block.size": str(2**25), "parquet.page.size.row.check.min": "4"}
 _BYTES_PER_LIBRARY_CALL = 2**10
+# Shards also end within one id, by so many opening characters, so that all rows without an id are not one task's.
+_SHARD_KEY_CHARS = 16
 
 
 class ByteLevelEncoder:
@@ -78,7 +80,8 @@ def write_token_files(docs: DataFrame, folder: str, tokenizer_file: str, *, end_
     spark = docs.sparkSession
     encoder = share(spark, ChunkCache(ByteLevelEncoder(tokenizer_file)))
     texts = docs.select(F.col("doc_id").cast("long"), readable("text").alias("text"))
-    shards = texts.repartitionByRange(shuffle_width(spark), "doc_id").sortWithinPartitions("doc_id", "text")
+    opening = F.substring("text", 1, _SHARD_KEY_CHARS)
+    shards = texts.repartitionByRange(shuffle_width(spark), "doc_id", opening).sortWithinPartitions("doc_id", "text")
     pages = shards.withColumn("shard", F.spark_partition_id()).mapInArrow(partial(_pack_shard, encoder, end_id), _PAGES)
     pages.write.options(**_FILE_OPTIONS).parquet(f"{folder}/pages")
 
