@@ -13,8 +13,11 @@ from tokenizers import Tokenizer
 from tests.llm.test_repeats import bytes_by_brute_force
 from tests.llm.test_simhash import groups_by_brute_force
 from tests.support import rows_of
+from tradeloom.cli import main
 from tradeloom.expected import expected_sql
 from tradeloom.llm import queries
+from tradeloom.llm.__main__ import CORPUS_JOBS
+from tradeloom.llm.token_files import read_token_files
 
 
 @pytest.fixture(scope="module")
@@ -71,6 +74,11 @@ def test_token_file_round_trip(spark, small_dir, texts):
     assert rows_of(queries.token_file_round_trip(spark, small_dir)) == expected
 
 
+def test_token_files_are_written_from_the_command_line(spark, small_dir, texts, tmp_path):
+    main(["token_file_round_trip", small_dir, "--folder", str(tmp_path)], CORPUS_JOBS)
+    assert read_token_files(spark, str(tmp_path)).count() == len(texts)
+
+
 def test_every_verbatim_leak_is_flagged_and_little_else(spark, sample_dir):
     leaking = "SELECT DISTINCT doc_id FROM documents d JOIN benchmark b ON contains(d.text, b.text)"
     verbatim = set(run_sql(sample_dir, leaking))
