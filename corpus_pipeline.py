@@ -7,15 +7,18 @@ works on all that the stage before it kept. All but the last return the columns
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tradeloom.cli import main
 from tradeloom.llm.decontamination import flag_contaminated
 from tradeloom.llm.documents import read_corpus_table, spread
 from tradeloom.llm.piece_codec import PieceCodec, encode_and_decode
 from tradeloom.llm.queries import PIECE_MODEL, THRESHOLD, TOXICITY_FOLD, tokenizer_file
 from tradeloom.llm.simhash import drop_near_duplicates
+from tradeloom.llm.stored_stages import run_stored
 from tradeloom.llm.substring_dedup import remove_repeated_passages
 from tradeloom.llm.tasks import stage
 from tradeloom.llm.toxicity import score_toxicity, train_toxicity
 from tradeloom.llm.training import in_fold
+from tradeloom.sources.store import TableStore
 
 
 def _wrapped(docs: DataFrame) -> DataFrame:
@@ -80,3 +83,15 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     for _, apply in STAGES:
         docs = stage(apply(spark, docs, sf_dir))
     return docs
+
+
+def prepare_corpus(spark: SparkSession, data_dir: str, *, store_dir: str) -> DataFrame:
+    """Apply the stages, keep each result as a table of the stage's name, and report the rows that went in and out.
+
+    A run that was stopped goes on after its last finished stage, unless an input table has changed since.
+    """
+    return run_stored(TableStore(spark, store_dir), STAGES, data_dir, also_read=("labels", "benchmark"))
+
+
+if __name__ == "__main__":
+    main(jobs_by_area={"corpus": [prepare_corpus]})
