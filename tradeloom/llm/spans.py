@@ -21,7 +21,8 @@ def remove_spans(docs: DataFrame, spans: DataFrame, unit: Literal["byte", "word"
     since a cut may fall inside a character. Kept words are a string with their own white space.
     """
     per_document = stage(spans.groupBy(*IDENTITY).agg(F.collect_set(F.struct("start", "end")).alias("spans")))
-    joined, found = join_findings(docs, per_document, "left")
+    # The spans grow with the corpus, so they are never broadcast.
+    joined, found = join_findings(docs, per_document.hint("merge"), "left")
     kept = "binary" if unit == "byte" else "string"
     returns = f"n_units long, n_removed long, removed array<struct<start: long, end: long>>, kept {kept}"
     cut = text_function(partial(_cut, unit), returns)("text", F.col(found)["spans"])

@@ -58,7 +58,8 @@ def repeated_runs(docs: DataFrame, windows: Windows, classify: Classifier) -> Da
     """The units ``start`` to ``end`` of a document that repeated windows cover, and the ``first_doc`` with them."""
     texts = docs.select(*identity(), "text")
     listed = stage(_segments_with_shared_prefix(texts, windows))
-    placed = texts.join(listed, list(IDENTITY)).mapInArrow(
+    # The lists grow with the corpus, and their compressed size says little of their size in memory: never broadcast.
+    placed = texts.join(listed.hint("merge"), list(IDENTITY)).mapInArrow(
         partial(_cut_listed, windows),
         "doc_id long, text_tag long, prefix long, start long, stretch long, lead long, windows long, text binary",
     )
