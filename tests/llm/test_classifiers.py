@@ -69,6 +69,13 @@ def test_toxicity_is_learned_from_a_skip_gram_with_few_weights_and_found_anywher
     assert len(model.features) < 20
 
 
+def test_unseen_forms_of_an_insult_are_toxic_but_one_word_that_begins_alike_is_not():
+    texts = [f"{prose(n, 50)} {f'gronkle{n}a so gronkle{n}o' * (n % 3 == 0)} {prose(n + 999, 50)}" for n in range(300)]
+    model = fit_toxicity(pa.array(texts), np.arange(300) % 3 == 0)
+    unseen = [f"Gronkled {prose(1, 500)} gronkling", "gronklet", "gronklet, gronklet", "gron gronklet", "", None]
+    assert (model.scores(pa.array(unseen)) >= 0.3).tolist() == [True] + [False] * 5
+
+
 def test_a_sample_keeps_its_bounds_whatever_the_partitioning(spark):
     docs, marks = documents(spark, [(n, f"{n:010}") for n in range(500)]), labels(spark, [(n, 1) for n in range(900)])
     by_rows, _ = labelled_sample(docs, marks, "marked", SampleBound(rows=30, text_bytes=10**6))

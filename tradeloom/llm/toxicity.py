@@ -6,14 +6,14 @@ exactly zero. See McMahan et al., "Ad click prediction: a view from the trenches
 
 from collections.abc import Iterator
 from dataclasses import dataclass
-from itertools import product
+from itertools import chain, product
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 
-from tradeloom.llm.arrays import ALPHANUMERIC, Ragged, changes, mix, offsets_of, word_hashes
+from tradeloom.llm.arrays import ALPHANUMERIC, Ragged, changes, mix, offsets_of, row_hashes, spaced_words
 from tradeloom.llm.documents import readable
 from tradeloom.llm.tasks import share, text_function, text_slices
 from tradeloom.llm.training import SampleBound, labelled_sample
@@ -21,6 +21,9 @@ from tradeloom.llm.training import SampleBound, labelled_sample
 SAMPLE = SampleBound(rows=12_000, text_bytes=32 * 2**20)
 # Besides single words, the features are the pairs of words at these distances: bigrams, and bigrams with a skip.
 PAIR_DISTANCES = (1, 2)
+# So many different words with one stem are a skip-gram too, at any distance. A stem is so many of a word's first bytes.
+FAMILY_SIZES = (2, 3)
+STEM_BYTES = (4, 6)
 
 _COUNTER_BITS = 25
 _FILTER_BITS = 20
@@ -116,18 +119,23 @@ def _sigmoid(logits: np.ndarray) -> np.ndarray:
 
 def _feature_sets(texts: pa.Array, wanted: np.ndarray | None = None) -> Ragged:
     """The different features of each text; only those whose leading bits are set in the table ``wanted``, if given."""
-    words = word_hashes(Ragged.of_texts(pc.utf8_lower(texts)), ALPHANUMERIC)
-    keys = []
-    for row, hashes in _grams(words):
+    spellings, offsets = spaced_words(Ragged.of_texts(pc.utf8_lower(texts)), ALPHANUMERIC)
+    words, keys = Ragged(row_hashes(spellings), offsets), []
+    for row, hashes in chain(_grams(words), _families(words, spellings)):
         if wanted is not None:
             chosen = np.flatnonzero(wanted[hashes >> (65 - len(wanted).bit_length())])
             row, hashes = row[chosen], hashes[chosen]
-        keys.append(row << 32 | (hashes >> 32).view(np.int64))
+        keys.append(_by_row(row, hashes))
     keys = np.sort(np.concatenate(keys))
     keys = keys[changes(keys)]
     return Ragged(keys.astype(np.uint32), np.searchsorted(keys, np.arange(len(texts) + 1) << 32))
 
 
+def _by_row(row: np.ndarray, hashes: np.ndarray) -> np.ndarray:
+    """Sort keys with the row in their upper half and the leading 32 bits of the hash in the lower."""
+    return row << 32 | (hashes >> 32).view(np.int64)
+
+
 def _grams(words: Ragged) -> Iterator[tuple[np.ndarray, np.ndarray]]:
     row = words.owners()
     yield row, words.values
@@ -137,6 +145,23 @@ def _grams(words: Ragged) -> Iterator[tuple[np.ndarray, np.ndarray]]:
         yield row[distance:][together], pairs[together]
 
 
+def _families(words: Ragged, spellings: Ragged) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """The stems that a text has in several forms.
+
+    An inflected insult has too many forms to learn one by one. Its stem alone is no feature, since a harmless word
+    may begin alike.
+    """
+    row = words.owners()
+    different = np.unique(_by_row(row, words.values), return_index=True)[1]
+    for size in STEM_BYTES:
+        inflected = different[spellings.lengths[different] > size + len(" ")]
+        stems = row_hashes(spellings.cut(spellings.offsets[inflected], np.full(len(inflected), size)))
+        keys, forms = np.unique(_by_row(row[inflected], stems), return_counts=True)
+        for least in FAMILY_SIZES:
+            found = keys[forms >= least]
+            yield found >> 32, mix((found << 32 | least).view(np.uint64))
+
+
 def _frequent_features(texts: pa.Array, min_documents: int) -> tuple[np.ndarray, Ragged]:
     """The features that a counting filter finds in enough texts, and each text as indexes into them."""
     counters = np.zeros(2**_COUNTER_BITS, np.uint8)
