@@ -7,21 +7,23 @@ import pyarrow as pa
 
 from tradeloom.llm.arrays import SPACE, Ragged
 
-# Every call hashes the remembered chunks anew, so a call should bring much more text than they are.
-TEXT_BYTES_PER_CALL = 2**23
 CAPACITY = 2**19
 LONGEST_REMEMBERED = 32
+# Every call hashes the remembered chunks anew, so it should bring so many bytes of text for each of them.
+_BYTES_PER_REMEMBERED = 16
 
 
 class ChunkCache:
     """Cuts texts into chunks, and remembers the ids of up to ``capacity`` short and frequent ones.
 
     A cut lies before a space or line feed that follows anything but white space, between such a line feed and a
-    letter A-Z, and between such a letter and a full stop or comma.
+    letter A-Z, and between such a letter and a full stop or comma. Callers hand over about ``bytes_per_call`` of text
+    at a time, so the capacity bounds the working memory too.
     """
 
     def __init__(self, encode_chunks: Callable[[pa.Array], Ragged], capacity: int = CAPACITY):
         self._encode_chunks, self._capacity = encode_chunks, capacity
+        self.bytes_per_call = _BYTES_PER_REMEMBERED * capacity
         self._chunks, self._ids = pa.array([], pa.string()), pa.array([], pa.list_(pa.int32()))
         self._uses = np.empty(0, np.int64)
 

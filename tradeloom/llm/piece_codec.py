@@ -18,11 +18,12 @@ from pyspark.sql import DataFrame
 from sentencepiece import SentencePieceProcessor
 
 from tradeloom.llm.arrays import SPACE, Ragged, offsets_of
-from tradeloom.llm.chunk_cache import TEXT_BYTES_PER_CALL, ChunkCache, spans_a_cut
+from tradeloom.llm.chunk_cache import ChunkCache, spans_a_cut
 from tradeloom.llm.documents import readable
 from tradeloom.llm.tasks import share, text_function, text_slices
 
 SPACE_SIGN = "▁"
+_REMEMBERED_CHUNKS = 2**17
 _REMEMBERED_PAIRS = 2**19
 # A model that folds characters or trims white space changes this text by more than its spaces.
 _NORMALIZER_PROBE = "A ﬁ  \t\nＡ "
@@ -159,7 +160,8 @@ class PieceCodec:
         surfaces |= {number: model.decode([number]).encode() for number in special}
         surfaces |= {number: bytes([byte]) for byte, number in enumerate(byte_ids)}
         self.decode = PieceDecoder([surfaces[n] for n in ids], [pieces.get(n, "").startswith(" ") for n in ids])
-        self._cache = ChunkCache(PrefixTableEncoder(pieces, scores, byte_ids))
+        self._cache = ChunkCache(PrefixTableEncoder(pieces, scores, byte_ids), _REMEMBERED_CHUNKS)
+        self.bytes_per_call = self._cache.bytes_per_call
 
     def encode(self, column: pa.Array) -> pa.Array:
         texts = Ragged.of_texts(column)
@@ -176,7 +178,7 @@ def encode_pieces(docs: DataFrame, codec: PieceCodec, *, output: str = "ids") ->
     Only the text counts: null and empty texts have no ids, and repeated rows each get the same.
     """
     shared = share(docs.sparkSession, codec)
-    encode = text_function(lambda texts: shared.value.encode(texts), "array<int>", TEXT_BYTES_PER_CALL)
+    encode = text_function(lambda texts: shared.value.encode(texts), "array<int>", codec.bytes_per_call)
     return docs.withColumn(output, encode(readable("text")))
 
 
@@ -198,5 +200,5 @@ def encode_and_decode(docs: DataFrame, codec: PieceCodec) -> DataFrame:
         decoded = pa.concat_arrays([shared.value.decode(ids[rows]) for rows in text_slices(ids)])
         return pa.StructArray.from_arrays([ids, decoded], ["ids", "decoded"])
 
-    both = text_function(round_trip, "ids array<int>, decoded string", TEXT_BYTES_PER_CALL)(readable("text"))
+    both = text_function(round_trip, "ids array<int>, decoded string", codec.bytes_per_call)(readable("text"))
     return docs.withColumns({"ids": both["ids"], "decoded": both["decoded"]})

@@ -22,7 +22,7 @@ from tokenizers import Tokenizer
 from tokenizers.pre_tokenizers import ByteLevel
 
 from tradeloom.llm.arrays import Ragged, offsets_of, slices
-from tradeloom.llm.chunk_cache import TEXT_BYTES_PER_CALL, ChunkCache, spans_a_cut
+from tradeloom.llm.chunk_cache import ChunkCache, spans_a_cut
 from tradeloom.llm.documents import readable
 from tradeloom.llm.patched_blocks import pack, unpack
 from tradeloom.llm.tasks import share, text_slices
@@ -119,9 +119,9 @@ def _pages(spark: SparkSession, folder: str) -> DataFrame:
 def _pack_shard(
     encoder: Broadcast[ChunkCache], end_id: int, batches: Iterator[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:
-    offset = 0
-    for docs in (batch[rows] for batch in batches for rows in text_slices(batch["text"], TEXT_BYTES_PER_CALL)):
-        ids = encoder.value.encode(Ragged.of_texts(docs["text"]))
+    cache, offset = encoder.value, 0
+    for docs in (batch[rows] for batch in batches for rows in text_slices(batch["text"], cache.bytes_per_call)):
+        ids = cache.encode(Ragged.of_texts(docs["text"]))
         for rows in slices(ids.lengths + 1, PAGE_IDS):
             page = ids.part(rows)
             stream = np.insert(page.values, page.offsets[1:], end_id)
