@@ -27,6 +27,29 @@ def fewest_edits(probe, text):
     return costs.min()
 
 
+def closest_match(item, text, stretch=160):
+    """The fewest edits among the whole item and all of its stretches that are within a tenth, if any is."""
+    wanted, characters = (np.array([*map(ord, each)]) for each in (item, " ".join(text.split()) + " "))
+    steps, within = np.arange(len(characters) + 1, dtype=np.int16), []
+    for size in {len(item), min(stretch, len(item))}:
+        parts = np.lib.stride_tricks.sliding_window_view(wanted, size)
+        costs = np.zeros((len(parts), len(steps)), np.int16)
+        for column in parts.T:
+            reached = costs + 1
+            reached[:, 1:] = np.minimum(reached[:, 1:], costs[:, :-1] + (characters != column[:, None]))
+            costs = np.minimum.accumulate(reached - steps, axis=1) + steps
+        if costs.min() <= size // 10:
+            within.append(costs.min())
+    return min(within, default=None)
+
+
+def leaks_of(spark, texts, items, **options):
+    found = flag_contaminated(documents(spark, enumerate(texts)), benchmark(spark, enumerate(items)), **options)
+    rows = found.collect()
+    leaks = {(row.doc_id, leak.item_id): leak.edits for row in rows for leak in row.leaks}
+    return leaks, {row.doc_id for row in rows if row.contaminated}
+
+
 def edited(text, edits, draw):
     # The damage is made up for the test: insertions, deletions, substitutions or a mix of them.
     kinds = draw.choice([[(0, "z")], [(1, "")], [(1, "z")], [(0, "z"), (1, ""), (1, "z")]])
@@ -58,6 +81,55 @@ def test_matches_equal_full_alignment(monkeypatch, hits_at_once):
     }
 
 
+def test_whole_items_and_excerpts_from_anywhere(spark):
+    items = [prose(size, 99)[: size - 1] + "a" for size in (180, 246, 335)]
+    # The damage is made up for the test: insertions in the middle, and excerpts with every tenth character replaced.
+    texts = [
+        item[: len(item) // 2] + "z" * added + item[len(item) // 2 :]
+        for item in items
+        for added in (17, len(item) // 10, len(item) // 10 + 1)
+    ]
+    excerpts = [items[1][40:200], items[2][41:201], items[2][123:283]]
+    texts += excerpts + ["".join("z" if at % 10 == 5 else each for at, each in enumerate(text)) for text in excerpts]
+    expected = {
+        (row, number): edits
+        for row, text in enumerate(texts)
+        for number, item in enumerate(items)
+        if (edits := closest_match(item, text)) is not None
+    }
+    assert expected[1, 0] == 18 and (2, 0) not in expected and expected[12, 1] == 16
+    assert leaks_of(spark, texts, items) == (expected, {row for row, _ in expected})
+
+
+@pytest.mark.parametrize("at_once", [2**18, 100])
+def test_items_of_any_length_equal_full_alignment(monkeypatch, at_once):
+    monkeypatch.setattr(decontamination, "_HITS_AT_ONCE", at_once)
+    monkeypatch.setattr(decontamination, "_STRETCHES_AT_ONCE", at_once)
+    draw, matching = random.Random(1), Matching(gram=5, probe_chars=40)
+    items = [prose(size, 199).replace(" ", "")[:size] for size in (41, 59, 79, 119, 161, 300)] + ["ab" * 35]
+    texts = [edited(item, len(item) // 10 + more, draw) for item in items for more in (-2, 0, 1, 6)]
+    texts += [edited(item[draw.randrange(len(item) - 39) :][:40], edits, draw) for item in items for edits in (0, 4, 5)]
+    probes = decontamination._cut_probes(matching, pa.array(items))
+    index = GramIndex(pa.table({"item_id": probes.value_parent_indices(), "probe": probes.flatten()}), matching)
+    found = {}
+    for rows, matched, edits in index.matches(pa.array(texts)):
+        for row, number, count in zip(rows, index.item_ids.take(matched).to_pylist(), edits, strict=True):
+            found[row, number] = min(count, found.get((row, number), count))
+    assert found == {
+        (row, number): edits
+        for row, text in enumerate(texts)
+        for number, item in enumerate(items)
+        if (edits := closest_match(item, text, 40)) is not None
+    }
+
+
+def test_no_stretch_is_lost_between_the_sections_of_a_long_item(spark):
+    item = prose(3, 1500).replace(" ", "")
+    texts = [item[at : at + 160] for at in (0, *range(2398, 2404), *range(4799, 4805), len(item) - 160)]
+    leaks, _ = leaks_of(spark, texts, [item], probes_per_pass=16)
+    assert leaks == {(row, 0): 0 for row in range(len(texts))}
+
+
 @pytest.mark.parametrize("per_pass", [100, 7])
 def test_planted_and_odd_rows(spark, per_pass):
     short, long = prose(1, 20), prose(2, 150)

@@ -6,6 +6,7 @@ only the bands that reach that bound are aligned. No match is lost. See Rasmusse
 filters for finding all epsilon-matches over a given length" (2006).
 """
 
+import math
 from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import partial
@@ -17,7 +18,7 @@ from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tradeloom.llm.arrays import ALPHANUMERIC, Ragged, code_points, gram_buckets, ranges, slices, spaced_words
+from tradeloom.llm.arrays import ALPHANUMERIC, Ragged, changes, code_points, gram_buckets, ranges, slices, spaced_words
 from tradeloom.llm.documents import IDENTITY, identity, join_findings, readable
 from tradeloom.llm.tasks import blocks_of, share, stage, stage_in_turn, text_function, text_slices
 
@@ -25,7 +26,10 @@ PROBES_PER_PASS = 20_000
 
 _LEAKS = "doc_id long, text_tag long, item_id long, edits int"
 _HITS_AT_ONCE = 2**20
+_STRETCHES_AT_ONCE = 2**18
 _ALIGNED_AT_ONCE = 2048
+# The stretches along a band are aligned from coarse to fine. The last stride takes all that are still in question.
+_STRIDES = (128, 16, 1)
 _MAX_TABLE_BITS = 24
 
 
@@ -34,7 +38,7 @@ class Matching:
     """When a text counts as holding an item. Case is ignored, and ASCII punctuation counts as white space.
 
     The whole item must be there, with at most ``error_rate`` edits per character. For an item longer than
-    ``probe_chars``, any of its half-overlapping stretches of that length will do. An item shorter than ``min_chars``
+    ``probe_chars``, any stretch of that length will also do, wherever it starts. An item shorter than ``min_chars``
     would be found by chance, and is no evidence of a leak.
     """
 
@@ -44,10 +48,17 @@ class Matching:
     min_chars: int = 32
 
     def __post_init__(self) -> None:
-        lengths = np.arange(self.min_chars, self.probe_chars + 1)
-        if not len(lengths) or self.intact_grams(lengths).min() < 1:
+        lengths = np.arange(self.min_chars, self.section_chars + 1)
+        if self.min_chars > self.probe_chars or self.intact_grams(lengths).min() < 1:
             raise ValueError("so many edits could break every q-gram of a probe; use a shorter gram")
 
+    @property
+    def section_chars(self) -> int:
+        """The length from which an item's budget is too small to spoil each of its stretches."""
+        allowed = self.probe_chars * self.error_rate
+        spoiling = int(self.edit_budget(np.array(self.probe_chars))) + 1
+        return self.probe_chars * max(math.ceil(allowed / (spoiling - allowed)), 2)
+
     def edit_budget(self, lengths: np.ndarray) -> np.ndarray:
         return (lengths * self.error_rate + 1e-9).astype(np.int64)
 
@@ -67,16 +78,22 @@ def flag_contaminated(
 ) -> DataFrame:
     """Add ``contaminated``, and ``leaks``: the items in each whole text with their fewest edits, closest first.
 
+    The edits are those of the item's closest matching stretch, or of the whole item if no stretch matches.
+
     Columns of those names are replaced. Null and empty texts are clean, and such items match nothing. A null id is
     reported like any other; repeated documents are each flagged, and a repeated item is listed once. If either table
-    is empty, nothing is flagged. The benchmark is broadcast ``probes_per_pass`` probes at a time, each with one scan
-    of the corpus, which bounds memory and never changes the result.
+    is empty, nothing is flagged. The benchmark is broadcast ``probes_per_pass`` probes at a time, or fewer if they are
+    long, each with one scan of the corpus, which bounds memory and never changes the result.
     """
     spark = docs.sparkSession
     cut = text_function(partial(_cut_probes, matching), "array<string>")
     probes = benchmark.select(F.col("item_id").cast("long"), F.explode(cut(readable("text"))).alias("probe"))
     texts = docs.select(*identity(), readable("text").alias("text"))
-    indexes = (GramIndex(block, matching) for block in blocks_of(probes.distinct(), probes.columns, probes_per_pass))
+    indexes = (
+        GramIndex(block[rows], matching)
+        for block in blocks_of(probes.distinct(), probes.columns, probes_per_pass)
+        for rows in slices(pc.utf8_length(block["probe"]).to_numpy(), 2 * matching.probe_chars * probes_per_pass)
+    )
     passes = (texts.mapInArrow(partial(_search, share(spark, index)), _LEAKS) for index in indexes)
     leaks = stage_in_turn(spark, passes, _LEAKS)
     closest = leaks.groupBy(*IDENTITY, "item_id").agg(F.min("edits").alias("edits"))
@@ -93,10 +110,13 @@ def _normalized(texts: pa.Array) -> pa.Array:
 
 
 def _cut_probes(matching: Matching, items: pa.Array) -> pa.Array:
+    """Each item whole or, if it cannot match unless a stretch does, in sections that hold every one of those."""
+    size = matching.section_chars
+
     def probes(item: str) -> list[str]:
-        last = max(len(item) - matching.probe_chars, 0)
-        starts = [*range(0, last, matching.probe_chars // 2), last] if len(item) >= matching.min_chars else []
-        return [item[start : start + matching.probe_chars] for start in starts]
+        last = max(len(item) - size, 0)
+        starts = [*range(0, last, size - matching.probe_chars + 1), last] if len(item) >= matching.min_chars else []
+        return [item[start : start + size] for start in starts]
 
     return pa.array([probes(item.rstrip(" ")) for item in _normalized(items).to_pylist()], pa.list_(pa.string()))
 
@@ -107,11 +127,11 @@ class GramIndex:
     def __init__(self, block: pa.Table, matching: Matching):
         self.item_ids, self._matching = block["item_id"].combine_chunks(), matching
         self._probes = code_points(block["probe"].combine_chunks())
-        lengths = self._probes.lengths
-        self._budget, self._needed = matching.edit_budget(lengths), matching.intact_grams(lengths)
-        # A band is two steps wide, so every ``k + 1`` neighbouring diagonals lie inside one.
-        self._step = max(int(self._budget.max()), 1)
-        self._margin = matching.probe_chars + 4 * self._step
+        self._lengths = lengths = self._probes.lengths
+        self._stretch, self._longest = np.minimum(lengths, matching.probe_chars), int(lengths.max())
+        # Diagonals are counted in cells of one step, so a stretch's ``k + 1`` neighbouring diagonals lie inside two.
+        self._step = max(int(matching.edit_budget(self._stretch).max()), 1)
+        self._margin = self._longest + 2 * int(matching.edit_budget(lengths).max()) + 4 * self._step
 
         grams = lengths - matching.gram + 1
         self._bits = min(int(grams.sum()).bit_length() + 4, _MAX_TABLE_BITS)
@@ -132,45 +152,122 @@ class GramIndex:
         line = np.zeros(ends[-1] + self._margin, np.uint32)
         for row, end in enumerate(ends):
             line[end - len(texts[row]) : end] = texts[row]
-        for probes, diagonals in self._candidate_bands(line):
-            for at in range(0, len(probes), _ALIGNED_AT_ONCE):
-                probe, diagonal = probes[at : at + _ALIGNED_AT_ONCE], diagonals[at : at + _ALIGNED_AT_ONCE]
-                edits = self._align(line, probe, diagonal)
-                close = edits <= self._budget[probe]
-                yield np.searchsorted(ends, diagonal[close], "right"), probe[close], edits[close]
+        cells_per_probe = (len(line) + self._margin) // self._step
+        for hits in self._hits(line, cells_per_probe):
+            matched = []
+            for lengths, bands in self._candidate_bands(hits, cells_per_probe):
+                probe, diagonal = bands // cells_per_probe, bands % cells_per_probe * self._step
+                row = np.searchsorted(ends, diagonal, "right")
+                pair = probe * len(texts) + row
+                # A whole probe is never closer than one of its stretches.
+                unsettled = np.flatnonzero(~np.isin(pair, matched))
+                for part in slices((self._lengths - lengths + 1)[probe[unsettled]], _STRETCHES_AT_ONCE):
+                    at = unsettled[part]
+                    length = lengths[probe[at]]
+                    edits = self._closest(line, hits, bands[at], pair[at], probe[at], diagonal[at], length)
+                    close = edits <= self._matching.edit_budget(length)
+                    matched.extend(pair[at[close]])
+                    yield row[at[close]], probe[at[close]], edits[close]
 
     def _slots(self, characters: np.ndarray) -> np.ndarray:
         return gram_buckets(characters, self._matching.gram, self._bits)
 
-    def _candidate_bands(self, line: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-        """The probe and first diagonal of each band with as many shared q-grams as the lemma demands."""
+    def _band_cells(self, lengths: np.ndarray) -> np.ndarray:
+        """Over how many cells the q-grams of a match of each length can lie."""
+        return (self._matching.edit_budget(lengths) + self._step - 1) // self._step + 1
+
+    def _hits(self, line: np.ndarray, cells_per_probe: int) -> Iterator[np.ndarray]:
+        """The shared q-grams as sorted keys of probe, cell and place in the probe. Each match lies within one part."""
         slots = self._slots(line)
         positions = np.flatnonzero(self._used[slots])
+        positions = positions[line.take(positions) > 0]
         first = self._first.take(slots[positions])
         counts = self._first.take(slots[positions] + 1) - first
         for part in slices(counts, _HITS_AT_ONCE):
-            part = slice(part.start, part.stop + self._margin)
+            part = slice(part.start, np.searchsorted(positions, positions[part.stop - 1] + self._margin))
             entries = ranges(first[part], counts[part])
-            diagonals = np.repeat(positions[part], counts[part]) - self._place.take(entries)
-            keys = self._probe.take(entries).astype(np.int64) << 32 | diagonals // self._step
-            bands, hits = np.unique(keys, return_counts=True)
-            hits[:-1] += np.where(np.diff(bands) == 1, hits[1:], 0)
-            bands = bands[hits >= self._needed.take(bands >> 32)]
-            yield bands >> 32, (bands & 0xFFFFFFFF) * self._step
-
-    def _align(self, line: np.ndarray, probe: np.ndarray, diagonal: np.ndarray) -> np.ndarray:
-        """The fewest edits that turn each probe into some text along its band, widened by the budget on both sides."""
-        lengths, width = self._probes.lengths[probe], 4 * self._step
-        rows, across = np.arange(lengths.max() + width)[:, None], np.arange(width, dtype=np.int32)[:, None]
-        text = line[diagonal - self._step + rows]
-        wanted = self._probes.values.take(self._probes.offsets[probe] + rows, mode="clip")
-        costs, best = np.zeros((width, len(probe)), np.int32), np.empty((lengths.max(), len(probe)), np.int32)
-        for row in range(lengths.max()):
+            places = self._place.take(entries)
+            cells = (np.repeat(positions[part], counts[part]) - places) // self._step
+            cells += self._probe.take(entries).astype(np.int64) * cells_per_probe
+            yield np.sort(cells * self._longest + places)
+
+    def _candidate_bands(self, hits: np.ndarray, cells_per_probe: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+        """For stretches, then whole probes: their lengths, and the first cell of each band that the lemma allows."""
+        cells = np.append(hits // self._longest, np.iinfo(np.int64).max)
+        first = np.flatnonzero(changes(cells[:-1]))
+        bands = cells.take(first)
+        probe = bands // cells_per_probe
+        for lengths, wanted in ((self._stretch, True), (self._lengths, self._lengths > self._stretch)):
+            last_needed = cells.take(first + (self._matching.intact_grams(lengths) - 1).take(probe), mode="clip")
+            yield lengths, bands[last_needed - bands < np.where(wanted, self._band_cells(lengths), 0).take(probe)]
+
+    def _closest(
+        self,
+        line: np.ndarray,
+        hits: np.ndarray,
+        bands: np.ndarray,
+        pair: np.ndarray,
+        probe: np.ndarray,
+        diagonal: np.ndarray,
+        length: np.ndarray,
+    ) -> np.ndarray:
+        """Edits per band. Within the budget, the least for a pair of text and probe is that of its closest stretch.
+
+        Every stretch of that length is aligned, unless a lower bound shows that it cannot be closer than one that
+        was. An edit breaks at most q of its q-grams, and moving it by one character saves at most one edit.
+        """
+        gram, counts = self._matching.gram, self._lengths[probe] - length + 1
+        band, start = np.repeat(np.arange(len(bands)), counts), ranges(0, counts)
+        grams, cells = length[band] - gram + 1, self._band_cells(length)[band]
+        broken = grams.copy()
+        for cell in range(cells.max()):
+            key = (bands[band] + cell) * self._longest + start
+            broken -= np.where(cell < cells, np.searchsorted(hits, key + grams) - np.searchsorted(hits, key), 0)
+        at_least = np.maximum(broken + gram - 1, 0) // gram
+
+        edits = self._matching.edit_budget(length).astype(np.int32) + 1
+        new_pair = changes(pair)
+        for stride in _STRIDES:
+            to_beat = np.minimum.reduceat(edits, np.flatnonzero(new_pair))[np.cumsum(new_pair) - 1]
+            left = at_least < to_beat[band]
+            band, start, at_least = band[left], start[left], at_least[left]
+            if not len(band):
+                break
+            chosen = ranges(0, np.bincount(band)) % stride == 0
+            done, done_start = band[chosen], start[chosen]
+            costs = np.empty(len(done), np.int32)
+            for at in range(0, len(done), _ALIGNED_AT_ONCE):
+                part = slice(at, at + _ALIGNED_AT_ONCE)
+                some = done[part]
+                costs[part] = self._align(line, probe[some], diagonal[some], done_start[part], length[some])
+            np.minimum.at(edits, done, costs)
+            before = np.cumsum(chosen) - 1
+            for near in (before, np.minimum(before + 1, len(done) - 1)):
+                bound = costs[near] - np.abs(start - done_start[near])
+                np.maximum(at_least, bound, out=at_least, where=done[near] == band)
+        return edits
+
+    def _align(
+        self, line: np.ndarray, probe: np.ndarray, diagonal: np.ndarray, start: np.ndarray, length: np.ndarray
+    ) -> np.ndarray:
+        """The fewest edits that turn each stretch into some text within its budget of its band's first cell."""
+        longest, budget = int(length.max()), int(self._matching.edit_budget(length).max())
+        width = self._step + 2 * budget
+        rows = np.arange(longest + width)[:, None]
+        text = line.take(diagonal + start - budget + rows, mode="clip")
+        wanted = self._probes.values.take(self._probes.offsets[probe] + start + rows[:longest], mode="clip")
+        kind = np.min_scalar_type(longest + width)
+        costs, best = np.zeros((width, len(probe)), kind), np.empty((longest, len(probe)), kind)
+        gaps, last_rows = [2**bit for bit in range((width - 1).bit_length())], set((length - 1).tolist())
+        for row in range(longest):
             reached = costs + (text[row : row + width] != wanted[row])
             np.minimum(reached[:-1], costs[1:] + 1, out=reached[:-1])
-            costs = np.minimum.accumulate(reached - across) + across
-            best[row] = costs.min(axis=0)
-        return best[lengths - 1, np.arange(len(probe))]
+            for gap in gaps:
+                np.minimum(reached[gap:], reached[:-gap] + gap, out=reached[gap:])
+            costs = reached
+            if row in last_rows:
+                best[row] = costs.min(axis=0)
+        return best[length - 1, np.arange(len(probe))]
 
 
 def _search(index: Broadcast[GramIndex], batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
