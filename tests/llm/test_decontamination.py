@@ -1,6 +1,7 @@
 """The q-gram filter loses no match that aligning every item with every whole text finds."""
 
 import random
+import re
 from collections import Counter
 
 import numpy as np
@@ -147,9 +148,23 @@ def test_planted_and_odd_rows(spark, per_pass):
     ]
     found = flag_contaminated(documents(spark, rows), benchmark(spark, items), probes_per_pass=per_pass).collect()
     assert len(found) == len(rows)
-    assert all(row.contaminated == bool(row.leaks) and row.finding == "extra" for row in found)
+    assert all(row.contaminated == any(leak.item_id != 5 for leak in row.leaks) for row in found)
+    assert all(row.finding == "extra" for row in found)
+    one_word = [(doc_id, 5, 0) for doc_id, text in rows if re.search(r"\bka\b", text or "", re.IGNORECASE)]
     assert Counter((row.doc_id, leak.item_id, leak.edits) for row in found for leak in row.leaks) == Counter(
         [(1, 1, 0), (2, 1, 0), (3, 1, 2), (3, 2, 0), (4, 2, 0), (7, 1, 0), (None, 1, 0), (905, None, 0), (905, None, 0)]
+        + one_word
+    )
+
+
+@pytest.mark.parametrize(("evidence_chars", "contaminated"), [(None, set()), (1, {0, 1, 2})])
+def test_short_items_are_found_exactly_on_word_boundaries(spark, evidence_chars, contaminated):
+    # The questions and their misspellings are made up for the test.
+    items = ["Who built it?", "谁建造了这座桥", "built it", "BUILT IT", "?!"]
+    texts = ["WHO, built it", "ask “who built it” now", "请问谁建造了这座桥呢。", "who built items", "rebuilt it", "who bilt it"]
+    assert leaks_of(spark, texts, items, matching=Matching(evidence_chars=evidence_chars)) == (
+        dict.fromkeys([(0, 0), (0, 2), (0, 3), (1, 0), (1, 2), (1, 3), (2, 1)], 0),
+        contaminated,
     )
 
 

@@ -3,14 +3,16 @@
 A match of a probe of ``m`` characters with at most ``k`` edits leaves at least ``m + 1 - q (k + 1)`` of its q-grams
 intact, all on ``k + 1`` neighbouring diagonals. So shared q-grams are counted in overlapping bands of diagonals, and
 only the bands that reach that bound are aligned. No match is lost. See Rasmussen, Stoye and Myers, "Efficient q-gram
-filters for finding all epsilon-matches over a given length" (2006).
+filters for finding all epsilon-matches over a given length" (2006). Items too short for that are searched exactly.
 """
 
 import math
+import unicodedata
 from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import partial
 
+import ahocorasick
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
@@ -24,13 +26,15 @@ from tradeloom.llm.tasks import blocks_of, share, stage, stage_in_turn, text_fun
 
 PROBES_PER_PASS = 20_000
 
-_LEAKS = "doc_id long, text_tag long, item_id long, edits int"
+_LEAKS = "doc_id long, text_tag long, item_id long, edits int, evidence boolean"
 _HITS_AT_ONCE = 2**20
 _STRETCHES_AT_ONCE = 2**18
 _ALIGNED_AT_ONCE = 2048
 # The stretches along a band are aligned from coarse to fine. The last stride takes all that are still in question.
 _STRIDES = (128, 16, 1)
 _MAX_TABLE_BITS = 24
+# How the character names begin in scripts that put no space between words.
+_UNSPACED = ("CJK", "IDEOGRAPHIC", "HIRAGANA", "KATAKANA", "HALFWIDTH", "THAI", "LAO", "KHMER", "MYANMAR", "TIBETAN")
 
 
 @dataclass(frozen=True)
@@ -39,18 +43,24 @@ class Matching:
 
     The whole item must be there, with at most ``error_rate`` edits per character. For an item longer than
     ``probe_chars``, any stretch of that length will also do, wherever it starts. An item shorter than ``min_chars``
-    would be found by chance, and is no evidence of a leak.
+    must be there without edits, and neither begin nor end inside a word.
+
+    Every match is listed. A short item also turns up by chance, so only one of at least ``evidence_chars`` makes a text
+    contaminated. That is ``min_chars`` unless given; with 1, every match does.
     """
 
     error_rate: float = 0.1
     gram: int = 8
     probe_chars: int = 160
     min_chars: int = 32
+    evidence_chars: int | None = None
 
     def __post_init__(self) -> None:
         lengths = np.arange(self.min_chars, self.section_chars + 1)
         if self.min_chars > self.probe_chars or self.intact_grams(lengths).min() < 1:
             raise ValueError("so many edits could break every q-gram of a probe; use a shorter gram")
+        if not self.is_evidence(np.array(self.probe_chars)):
+            raise ValueError("evidence_chars must not exceed probe_chars")
 
     @property
     def section_chars(self) -> int:
@@ -65,6 +75,9 @@ class Matching:
     def intact_grams(self, lengths: np.ndarray) -> np.ndarray:
         return lengths + 1 - self.gram * (self.edit_budget(lengths) + 1)
 
+    def is_evidence(self, lengths: np.ndarray) -> np.ndarray:
+        return lengths >= (self.min_chars if self.evidence_chars is None else self.evidence_chars)
+
 
 DEFAULT_MATCHING = Matching()
 
@@ -78,7 +91,8 @@ def flag_contaminated(
 ) -> DataFrame:
     """Add ``contaminated``, and ``leaks``: the items in each whole text with their fewest edits, closest first.
 
-    The edits are those of the item's closest matching stretch, or of the whole item if no stretch matches.
+    The edits are those of the item's closest matching stretch, or of the whole item if no stretch matches. A text is
+    contaminated if one of its leaks is long enough to be evidence under ``matching``.
 
     Columns of those names are replaced. Null and empty texts are clean, and such items match nothing. A null id is
     reported like any other; repeated documents are each flagged, and a repeated item is listed once. If either table
@@ -90,16 +104,20 @@ def flag_contaminated(
     probes = benchmark.select(F.col("item_id").cast("long"), F.explode(cut(readable("text"))).alias("probe"))
     texts = docs.select(*identity(), readable("text").alias("text"))
     indexes = (
-        GramIndex(block[rows], matching)
+        _indexes_of(block[rows], matching)
         for block in blocks_of(probes.distinct(), probes.columns, probes_per_pass)
         for rows in slices(pc.utf8_length(block["probe"]).to_numpy(), 2 * matching.probe_chars * probes_per_pass)
     )
     passes = (texts.mapInArrow(partial(_search, share(spark, index)), _LEAKS) for index in indexes)
     leaks = stage_in_turn(spark, passes, _LEAKS)
-    closest = leaks.groupBy(*IDENTITY, "item_id").agg(F.min("edits").alias("edits"))
-    listed = closest.groupBy(*IDENTITY).agg(F.sort_array(F.collect_list(F.struct("edits", "item_id"))).alias("leaks"))
-    joined, found = join_findings(docs, stage(listed), "left")
-    columns = {"contaminated": F.col(found).isNotNull(), "leaks": F.coalesce(F.col(found)["leaks"], F.array())}
+    evidence = F.bool_or("evidence").alias("evidence")
+    closest = leaks.groupBy(*IDENTITY, "item_id").agg(F.min("edits").alias("edits"), evidence)
+    in_order = F.sort_array(F.collect_list(F.struct("edits", "item_id"))).alias("leaks")
+    joined, found = join_findings(docs, stage(closest.groupBy(*IDENTITY).agg(in_order, evidence)), "left")
+    columns = {
+        "contaminated": F.coalesce(F.col(found)["evidence"], F.lit(False)),
+        "leaks": F.coalesce(F.col(found)["leaks"], F.array()),
+    }
     return joined.withColumns(columns).drop(found)
 
 
@@ -115,7 +133,7 @@ def _cut_probes(matching: Matching, items: pa.Array) -> pa.Array:
 
     def probes(item: str) -> list[str]:
         last = max(len(item) - size, 0)
-        starts = [*range(0, last, size - matching.probe_chars + 1), last] if len(item) >= matching.min_chars else []
+        starts = [*range(0, last, size - matching.probe_chars + 1), last] if item else []
         return [item[start : start + size] for start in starts]
 
     return pa.array([probes(item.rstrip(" ")) for item in _normalized(items).to_pylist()], pa.list_(pa.string()))
@@ -128,6 +146,7 @@ class GramIndex:
         self.item_ids, self._matching = block["item_id"].combine_chunks(), matching
         self._probes = code_points(block["probe"].combine_chunks())
         self._lengths = lengths = self._probes.lengths
+        self.evidence = matching.is_evidence(lengths)
         self._stretch, self._longest = np.minimum(lengths, matching.probe_chars), int(lengths.max())
         # Diagonals are counted in cells of one step, so a stretch's ``k + 1`` neighbouring diagonals lie inside two.
         self._step = max(int(matching.edit_budget(self._stretch).max()), 1)
@@ -270,8 +289,49 @@ class GramIndex:
         return best[length - 1, np.arange(len(probe))]
 
 
-def _search(index: Broadcast[GramIndex], batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+class PhraseIndex:
+    """A block of short probes in one Aho-Corasick automaton."""
+
+    def __init__(self, block: pa.Table, matching: Matching):
+        self.item_ids = block["item_id"].combine_chunks()
+        self.evidence = matching.is_evidence(pc.utf8_length(block["probe"]).to_numpy())
+        self._automaton, self._probes_of = ahocorasick.Automaton(), {}
+        for probe, phrase in enumerate(block["probe"].to_pylist()):
+            self._probes_of.setdefault(phrase, []).append(probe)
+            self._automaton.add_word(phrase, phrase)
+        self._automaton.make_automaton()
+
+    def matches(self, column: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
+        """The row, probe and edits, always zero, of the matches in these texts."""
+        for row, text in enumerate(_normalized(column).to_pylist()):
+            phrases = set()
+            for last, phrase in self._automaton.iter(text):
+                end = last + 1
+                if phrase not in phrases and _is_boundary(text, end - len(phrase)) and _is_boundary(text, end):
+                    phrases.add(phrase)
+            if probes := [probe for phrase in phrases for probe in self._probes_of[phrase]]:
+                yield np.full(len(probes), row), np.array(probes), np.zeros(len(probes), np.int32)
+
+
+def _is_boundary(text: str, at: int) -> bool:
+    """Whether a word can end just before this place. In a script without spaces, it can anywhere."""
+    return at == 0 or any(
+        unicodedata.category(character)[0] not in "LMN" or unicodedata.name(character, "").startswith(_UNSPACED)
+        for character in text[at - 1 : at + 1]
+    )
+
+
+def _indexes_of(block: pa.Table, matching: Matching) -> list[GramIndex | PhraseIndex]:
+    short = pc.utf8_length(block["probe"]).to_numpy() < matching.min_chars
+    kinds = (GramIndex, ~short), (PhraseIndex, short)
+    return [kind(block.filter(rows), matching) for kind, rows in kinds if rows.any()]
+
+
+def _search(
+    indexes: Broadcast[list[GramIndex | PhraseIndex]], batches: Iterator[pa.RecordBatch]
+) -> Iterator[pa.RecordBatch]:
     for docs in (batch[rows] for batch in batches for rows in text_slices(batch["text"])):
-        for row, probe, edits in index.value.matches(docs["text"]):
-            found = {"item_id": index.value.item_ids.take(probe), "edits": edits}
-            yield pa.record_batch({name: docs[name].take(row) for name in IDENTITY} | found)
+        for index in indexes.value:
+            for row, probe, edits in index.matches(docs["text"]):
+                found = {"item_id": index.item_ids.take(probe), "edits": edits, "evidence": index.evidence[probe]}
+                yield pa.record_batch({name: docs[name].take(row) for name in IDENTITY} | found)
