@@ -1,6 +1,7 @@
 """Distributed numbering and windows against single-task windows, and sequences against counting."""
 
 import random
+from collections import Counter
 from decimal import Decimal
 
 import pytest
@@ -10,7 +11,7 @@ from hypothesis import strategies as st
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
-from tests.support import NO_COALESCING, largest_partition_share, rows_of, settings
+from tests.support import NO_COALESCING, largest_partition_share, rows_of, settings, values_of
 from tradeloom.errors import SequenceExhausted
 from tradeloom.operators.ordering import GroupAggregate, Neighbour, OrderedRows, RunningSum, band_of
 from tradeloom.operators.sequences import NumberSequence
@@ -60,6 +61,42 @@ def test_a_hot_group_is_not_gathered_in_one_task(spark):
         assert largest_partition_share(totals.where("total > 0")) < 0.3
 
 
+def test_a_large_table_gets_more_tasks_not_larger_ones(spark):
+    with settings(spark, {"spark.sql.shuffle.partitions": "2"}):
+        totals = OrderedRows.of(spark.range(600_000), ["id"]).with_windows(total=RunningSum("id"))
+        right = totals.where("2 * total = id * (id + 1)")
+        sizes = values_of(right.groupBy(F.spark_partition_id()).count(), "count")
+    assert sum(sizes) == 600_000
+    assert max(sizes) <= 250_000
+
+
+@pytest.mark.parametrize("task_rows", [20, 100])
+def test_windows_stay_exact_when_tasks_are_full(spark, monkeypatch, task_rows):
+    monkeypatch.setattr("tradeloom.operators.ordering.MAX_TASK_ROWS", task_rows)
+    rows, order = skewed_rows(spark, 500), ["group", F.desc("id")]
+    overall = Window.orderBy(*order)
+    expected = rows.select(
+        "*",
+        F.row_number().over(overall),
+        F.sum("value").over(overall),
+        F.count("id").over(Window.partitionBy("value").orderBy(*order)),
+        F.sum("value").over(Window.partitionBy("group")),
+        F.lag("id").over(Window.partitionBy("group").orderBy(*order)),
+        F.lead("id", 50).over(overall),
+    )
+    with settings(spark, {"spark.sql.shuffle.partitions": "2"}):
+        found = OrderedRows.of(rows, order).with_windows(
+            total=RunningSum("value"),
+            scattered_count=RunningSum(F.lit(1), ["value"]),
+            group_total=GroupAggregate(F.sum, "value", ["group"]),
+            before=Neighbour("id", -1, ["group"]),
+            blocks_later=Neighbour("id", 50),
+        )
+        placed = found.withColumn("task", F.spark_partition_id()).toArrow()
+    assert rows_of(placed, *found.columns) == rows_of(expected)
+    assert max(Counter(rows_of(placed, "task")).values()) <= task_rows
+
+
 @pytest.mark.parametrize("bands", [1, 3, 11])
 def test_bands_equal_ntile(spark, bands):
     places = spark.range(1, 40).select(F.col("id").alias("count"), F.explode(F.sequence(F.lit(1), "id")).alias("at"))

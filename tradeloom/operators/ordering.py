@@ -23,9 +23,11 @@ from tradeloom.functions.numbers import int_div
 from tradeloom.session import shuffle_width
 from tradeloom.sources.scratch import freeze
 
-# Blocks are hashed to tasks, so several per task even out the load.
+# The blocks of a small table are hashed to tasks, so several per task even out the load.
 BLOCKS_PER_TASK = 8
 MIN_BLOCK_ROWS = 16
+# A task holds its rows once for each grouping that it sorts by, so a larger table gets more tasks, not larger ones.
+MAX_TASK_ROWS = 250_000
 
 # monotonically_increasing_id counts the rows of a partition in its lower 33 bits.
 _INDEX_MASK = 2**33 - 1
@@ -125,7 +127,16 @@ class OrderedRows:
             name: column.inside_block(name, Window.partitionBy(_BLOCK, *column.within).orderBy(self.position))
             for name, column in columns.items()
         }
-        return blocks.repartition(_BLOCK).withColumns(results).where(at_home).drop(_BLOCK)
+        return self._deal(blocks).withColumns(results).where(at_home).drop(_BLOCK)
+
+    def _deal(self, blocks: DataFrame) -> DataFrame:
+        """Shuffle whole blocks to tasks, giving none more than ``MAX_TASK_ROWS`` besides lent rows and summaries."""
+        if self.count <= MAX_TASK_ROWS:
+            return blocks.repartition(_BLOCK)
+        # Hashing would fill the tasks unevenly, and adaptive execution would merge them by their compressed size.
+        per_task = min(BLOCKS_PER_TASK, MAX_TASK_ROWS // self._block_rows())
+        tasks = math.ceil(self._block_count() / per_task)
+        return blocks.withColumn(_BLOCK, F.col(_BLOCK).cast("int")).repartitionById(tasks, _BLOCK)
 
     def _block(self, offset: int = 0) -> Column:
         """The block of the row at ``offset`` from this one."""
@@ -133,7 +144,10 @@ class OrderedRows:
 
     def _block_rows(self) -> int:
         blocks = BLOCKS_PER_TASK * shuffle_width(self.rows.sparkSession)
-        return max(MIN_BLOCK_ROWS, math.ceil(self.count / blocks))
+        return min(MAX_TASK_ROWS, max(MIN_BLOCK_ROWS, math.ceil(self.count / blocks)))
+
+    def _block_count(self) -> int:
+        return math.ceil(self.count / self._block_rows())
 
     def _summaries(self, within: Sequence[str], columns: dict[str, RunningSum | GroupAggregate]) -> DataFrame:
         """For each group that spans blocks, one row per block with what that block must know about the group."""
@@ -146,14 +160,14 @@ class OrderedRows:
             spans = F.count("*").over(group) > 1
             return per_block.withColumns(shared | {"_spans": spans}).where("_spans").drop("_spans")
         before, _ = _totals_before(per_block, _BLOCK)
-        all_blocks = self.rows.sparkSession.range(math.ceil(self.count / self._block_rows()), numPartitions=1)
+        all_blocks = self.rows.sparkSession.range(self._block_count(), numPartitions=1)
         return all_blocks.toDF(_BLOCK).withColumns(before)
 
 
 def _totals_before(summaries: DataFrame, index: str) -> tuple[dict[str, Column], dict]:
     """For each other column, its sum over all lower values of ``index``, and its grand total.
 
-    There is a row per shuffle partition or block, so their number is set by the session, not by the data.
+    There is a row per shuffle partition or block: as many as the session sets, or one per ``MAX_TASK_ROWS`` rows.
     """
     by_index = {row[index]: row for row in summaries.collect()}
     before, totals = {}, {}
