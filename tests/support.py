@@ -65,6 +65,22 @@ def plan_of(rows: DataFrame, mode: str = "simple") -> str:
     return printed.getvalue()
 
 
+def shuffled(rows: DataFrame, metric: str = "shuffleBytesWritten") -> int:
+    """Run a query, and total one of Spark's metrics over its shuffles."""
+
+    def total(node) -> int:
+        kind, children = node.nodeName(), node.children()
+        if kind == "AdaptiveSparkPlan":
+            return total(node.executedPlan())
+        if kind.endswith("QueryStage"):
+            return total(node.plan())
+        own = node.metrics().apply(metric).value() if kind == "Exchange" else 0
+        return own + sum(total(children.apply(index)) for index in range(children.size()))
+
+    rows.collect()
+    return total(rows._jdf.queryExecution().executedPlan())
+
+
 def largest_partition_share(rows: DataFrame) -> float:
     sizes = values_of(rows.groupBy(F.spark_partition_id()).count(), "count")
     return max(sizes) / sum(sizes)

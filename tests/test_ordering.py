@@ -11,7 +11,7 @@ from hypothesis import strategies as st
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
-from tests.support import NO_COALESCING, largest_partition_share, rows_of, settings, values_of
+from tests.support import NO_COALESCING, largest_partition_share, rows_of, settings, shuffled, values_of
 from tradeloom.errors import SequenceExhausted
 from tradeloom.operators.ordering import GroupAggregate, Neighbour, OrderedRows, RunningSum, band_of
 from tradeloom.operators.sequences import NumberSequence
@@ -97,6 +97,14 @@ def test_windows_stay_exact_when_tasks_are_full(spark, monkeypatch, task_rows):
     assert max(Counter(rows_of(placed, "task")).values()) <= task_rows
 
 
+def test_a_value_is_shuffled_once_however_many_sums_use_it(spark):
+    value = (F.hash("id") / 100).cast("decimal(18,2)").alias("value")
+    ordered = OrderedRows.of(spark.range(20_000).select("id", value), ["id"])
+    one = ordered.with_windows(total=RunningSum("value"))
+    four = ordered.with_windows(**{f"times_{factor}": RunningSum(F.col("value") * factor) for factor in (1, 3, 5, 7)})
+    assert 0 < shuffled(four) < 1.3 * shuffled(one)
+
+
 @pytest.mark.parametrize("bands", [1, 3, 11])
 def test_bands_equal_ntile(spark, bands):
     places = spark.range(1, 40).select(F.col("id").alias("count"), F.explode(F.sequence(F.lit(1), "id")).alias("at"))

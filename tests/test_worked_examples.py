@@ -112,6 +112,21 @@ def test_invoice_history_windows(result):
     ) == [("B", 1, 5, -1, 5, 0, 0, 2), ("a", 0, 1, -1, 5, 0, 0, 2), ("c", 5, -1, 0, 5, 0, 5, 2)]
 
 
+def test_running_sales_total_with_null_keys_and_a_line_repeated_across_blocks(result):
+    undated = [sale(None, line_id=8, gross=None), sale(None, line_id=9, distributor_id=None, gross=5)]
+    repeated = [sale(line_id=1, distributor_id=None, gross=2)] * 40
+    assert result(
+        "running_sales_total",
+        "running_count line_id rows_total range_total distributor_total",
+        trade_lines=[sale(line_id=2, gross=1), *repeated, *undated],
+    ) == [
+        (0, 8, None, 5, None),
+        (1, 9, 5, 5, 5),
+        *((1 + copy, 1, 5 + 2 * copy, 86, 5 + 2 * copy) for copy in range(1, 41)),
+        (42, 2, 86, 86, 1),
+    ]
+
+
 def test_unpivot_discounts(result):
     lines = [sale(db_disc=0, cash_disc=-1), sale(), sale(kind="return", db_disc=5)]
     assert result("unpivot_discounts", "discount_name amount", trade_lines=lines) == [("cash_disc", -1), ("db_disc", 0)]

running_sales_total: shuffle each amount once

Symptom: running_sales_total shuffled 115 MB for 48 MB of input.
Evidence: 81 MB of that was the shuffle that deals rows to their blocks, where each line carried three wide copies of gross and a count term; the sort moves the same lines in 23 MB.
Fix: OrderedRows.with_windows fills in the terms of running sums after that shuffle instead of before it, and returns the new columns in keyword order.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 531 -> 512 s, shuffle 1.18 -> 0.75 GB, spill 0.00 -> 0.00 GB, read 0.29 -> 0.29 GB, longest task 4 -> 5 s, peak JVM execution memory of a task 168 -> 168 MB; at 6 GB of input CPU 1944 -> 1910 s, shuffle 7.06 -> 4.46 GB, spill 3.37 -> 1.49 GB, read 1.74 -> 1.74 GB, longest task 10 -> 8 s, peak JVM execution memory of a task 1040 -> 1040 MB; with hot keys, at 1 GB of input CPU 516 -> 491 s, shuffle 1.19 -> 0.76 GB, spill 0.00 -> 0.00 GB, read 0.30 -> 0.30 GB, longest task 4 -> 4 s, peak JVM execution memory of a task 168 -> 168 MB.

@@ -111,9 +111,7 @@ class OrderedRows:
         offsets = [0, *(column.offset for column in columns.values() if isinstance(column, Neighbour))]
         lent_to = F.sequence(F.greatest(self._block(-max(offsets)), F.lit(0)), self._block(-min(offsets)))
         at_home = F.col(_BLOCK) == self._block()
-        summed = {name: column.value for name, column in columns.items() if isinstance(column, RunningSum)}
         blocks = self.rows.withColumn(_BLOCK, F.explode(lent_to))
-        blocks = blocks.withColumns({name: F.when(at_home, as_column(value)) for name, value in summed.items()})
 
         by_group: dict[tuple[str, ...], dict[str, RunningSum | GroupAggregate]] = {}
         for name, column in columns.items():
@@ -122,12 +120,20 @@ class OrderedRows:
         for within, summarised in by_group.items():
             blocks = blocks.unionByName(self._summaries(within, summarised), allowMissingColumns=True)
 
+        # The terms of the running sums are filled in after the shuffle, so a value travels once however many use it.
+        is_summary = F.col(self.position).isNull()
+        terms = {
+            name: F.when(is_summary, F.col(name)).when(at_home, as_column(column.value))
+            for name, column in columns.items()
+            if isinstance(column, RunningSum)
+        }
         # A summary has no position, so it sorts ahead of its group's rows.
         results = {
             name: column.inside_block(name, Window.partitionBy(_BLOCK, *column.within).orderBy(self.position))
             for name, column in columns.items()
         }
-        return self._deal(blocks).withColumns(results).where(at_home).drop(_BLOCK)
+        windowed = self._deal(blocks).withColumns(terms).withColumns(results).where(at_home)
+        return windowed.select(*dict.fromkeys([*self.rows.columns, *columns]))
 
     def _deal(self, blocks: DataFrame) -> DataFrame:
         """Shuffle whole blocks to tasks, giving none more than ``MAX_TASK_ROWS`` besides lent rows and summaries."""
