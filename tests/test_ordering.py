@@ -105,6 +105,27 @@ def test_a_value_is_shuffled_once_however_many_sums_use_it(spark):
     assert 0 < shuffled(four) < 1.3 * shuffled(one)
 
 
+@pytest.mark.parametrize(("count", "max_edges"), [(0, 100), (1, 100), (17, 100), (1500, 100), (1500, 5)])
+def test_summaries_of_edge_groups_alone_give_exact_windows(spark, monkeypatch, count, max_edges):
+    monkeypatch.setattr("tradeloom.operators.ordering.MAX_EDGE_GROUPS", max_edges)
+    rows = skewed_rows(spark, count).withColumn("batch", F.nullif(F.col("id") % 200, F.lit(0)))
+    order = ["group", F.desc("batch"), "id"]
+    expected = rows.select(
+        "*",
+        F.row_number().over(Window.orderBy(*order)),
+        F.sum("value").over(Window.orderBy(*order)),
+        F.sum("value").over(Window.partitionBy("group").orderBy(*order)),
+        F.sum("id").over(Window.partitionBy("group", "batch")),
+    )
+    found = OrderedRows.of(rows, order).with_windows(
+        groups_lead_order=True,
+        total=RunningSum("value"),
+        group_total=RunningSum("value", ["group"]),
+        batch_total=GroupAggregate(F.sum, "id", ["group", "batch"]),
+    )
+    assert rows_of(found) == rows_of(expected)
+
+
 @pytest.mark.parametrize("bands", [1, 3, 11])
 def test_bands_equal_ntile(spark, bands):
     places = spark.range(1, 40).select(F.col("id").alias("count"), F.explode(F.sequence(F.lit(1), "id")).alias("at"))

@@ -12,7 +12,16 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.builders import sale
-from tests.support import NO_BROADCAST, NO_COALESCING, assert_matches_sql, plan_of, rows_of, settings, write_tables
+from tests.support import (
+    NO_BROADCAST,
+    NO_COALESCING,
+    assert_matches_sql,
+    plan_of,
+    rows_of,
+    settings,
+    shuffled,
+    write_tables,
+)
 from tradeloom.expected import expected_sql
 from tradeloom.jobs import JOBS
 from tradeloom.plans.periods import BusinessMonth
@@ -67,6 +76,12 @@ def test_salting_reads_no_columns_beyond_the_row_id(spark, awkward_dir, job):
     assert "payouts" not in broadcast
 
 
+def test_invoice_history_shuffles_no_summaries_of_groups_inside_a_block(spark, tmp_path):
+    lines = [sale(date(2019, 11, day), distributor_id=number) for number in range(1000) for day in (1, 2, 3)]
+    history = invoicing.invoice_history_windows(spark, write_tables(tmp_path, trade_lines=lines))
+    assert len(lines) <= shuffled(history, "shuffleRecordsWritten") < 1.5 * len(lines)
+
+
 def test_extracting_one_month_of_payouts_keeps_the_others(spark, tmp_path, store, store_dir):
     def paying(amount):
         starts = (datetime(2019, 10, 26, 23, 59), datetime(2019, 10, 27))

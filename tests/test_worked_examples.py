@@ -112,6 +112,15 @@ def test_invoice_history_windows(result):
     ) == [("B", 1, 5, -1, 5, 0, 0, 2), ("a", 0, 1, -1, 5, 0, 0, 2), ("c", 5, -1, 0, 5, 0, 5, 2)]
 
 
+def test_invoice_history_of_null_keys_and_repeated_lines_across_blocks(result):
+    lines = [sale(None, distributor_id=None, doc_no=f"{number:02d}", gross=number) for number in range(1, 41)]
+    assert result(
+        "invoice_history_windows",
+        "gross first_gross last_gross day_last_gross invoice_count",
+        trade_lines=[*lines, *lines, sale(None, distributor_id=None, doc_no=None, gross=None)],
+    ) == [(2 * number, 0, 80, 80, 41) for number in range(41)]
+
+
 def test_running_sales_total_with_null_keys_and_a_line_repeated_across_blocks(result):
     undated = [sale(None, line_id=8, gross=None), sale(None, line_id=9, distributor_id=None, gross=5)]
     repeated = [sale(line_id=1, distributor_id=None, gross=2)] * 40

invoice_history_windows: summarise only groups at block edges

Symptom: invoice_history_windows wrote 48 MB of shuffle and read 56 MB for 48 MB of input.
Evidence: 20 MB of that was 409,000 summaries per block and distributor or day, shuffled twice and then nearly all dropped because their group lies in one block.
Fix: with the new groups_lead_order option, OrderedRows.with_windows keeps only the groups with which a block starts before it summarises, as no other can span blocks; nothing is broadcast.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 412 -> 337 s, shuffle 0.53 -> 0.29 GB, spill 0.00 -> 0.00 GB, read 0.10 -> 0.10 GB, longest task 5 -> 5 s, peak JVM execution memory of a task 84 -> 84 MB; at 6 GB of input CPU 968 -> 913 s, shuffle 3.08 -> 1.76 GB, spill 0.00 -> 0.00 GB, read 0.62 -> 0.62 GB, longest task 6 -> 12 s, peak JVM execution memory of a task 369 -> 369 MB; with hot keys, at 1 GB of input CPU 367 -> 372 s, shuffle 0.52 -> 0.30 GB, spill 0.00 -> 0.00 GB, read 0.11 -> 0.11 GB, longest task 4 -> 8 s, peak JVM execution memory of a task 84 -> 84 MB.

@@ -28,6 +28,8 @@ BLOCKS_PER_TASK = 8
 MIN_BLOCK_ROWS = 16
 # A task holds its rows once for each grouping that it sorts by, so a larger table gets more tasks, not larger ones.
 MAX_TASK_ROWS = 250_000
+# The groups at block edges are listed by one hash per block, and only for tables of up to this many blocks.
+MAX_EDGE_GROUPS = 100_000
 
 # monotonically_increasing_id counts the rows of a partition in its lower 33 bits.
 _INDEX_MASK = 2**33 - 1
@@ -105,8 +107,14 @@ class OrderedRows:
         numbered = placed.withColumn(position, or_zero(before["count"]) + F.col("_index") + 1)
         return cls(numbered.drop(*place), totals["count"] or 0, position)
 
-    def with_windows(self, **columns: RunningSum | GroupAggregate | Neighbour) -> DataFrame:
-        """The rows with one more column for each keyword."""
+    def with_windows(
+        self, *, groups_lead_order: bool = False, **columns: RunningSum | GroupAggregate | Neighbour
+    ) -> DataFrame:
+        """The rows with one more column for each of ``columns``.
+
+        ``groups_lead_order`` promises that the order begins with each grouping, and that no group column has a
+        collation. Only the groups at block edges are then summarised, which pays where groups are many and small.
+        """
         # A row near the edge of its block is also lent to the blocks that need it as a neighbour.
         offsets = [0, *(column.offset for column in columns.values() if isinstance(column, Neighbour))]
         lent_to = F.sequence(F.greatest(self._block(-max(offsets)), F.lit(0)), self._block(-min(offsets)))
@@ -118,7 +126,8 @@ class OrderedRows:
             if not isinstance(column, Neighbour):
                 by_group.setdefault(tuple(column.within), {})[name] = column
         for within, summarised in by_group.items():
-            blocks = blocks.unionByName(self._summaries(within, summarised), allowMissingColumns=True)
+            rows = self._rows_of_edge_groups(within) if groups_lead_order and within else self.rows
+            blocks = blocks.unionByName(self._summaries(rows, within, summarised), allowMissingColumns=True)
 
         # The terms of the running sums are filled in after the shuffle, so a value travels once however many use it.
         is_summary = F.col(self.position).isNull()
@@ -155,9 +164,21 @@ class OrderedRows:
     def _block_count(self) -> int:
         return math.ceil(self.count / self._block_rows())
 
-    def _summaries(self, within: Sequence[str], columns: dict[str, RunningSum | GroupAggregate]) -> DataFrame:
+    def _rows_of_edge_groups(self, within: Sequence[str]) -> DataFrame:
+        """The rows of the groups with which a block starts. If each group lies together, no other can span blocks."""
+        if self._block_count() > MAX_EDGE_GROUPS:
+            return self.rows
+        # Null keys have a hash too, and a collision only lets through a group that then proves to lie in one block.
+        hashed = self.rows.withColumn("_group", F.xxhash64(*within))
+        starts = hashed.where(self._block() != self._block(-1)).select("_group").collect()
+        listed = ", ".join(f"{group}L" for (group,) in starts) or "NULL"
+        return hashed.where(f"_group IN ({listed})").drop("_group")
+
+    def _summaries(
+        self, rows: DataFrame, within: Sequence[str], columns: dict[str, RunningSum | GroupAggregate]
+    ) -> DataFrame:
         """For each group that spans blocks, one row per block with what that block must know about the group."""
-        per_block = self.rows.groupBy(self._block().alias(_BLOCK), *within).agg(
+        per_block = rows.groupBy(self._block().alias(_BLOCK), *within).agg(
             *(column.of_block().alias(name) for name, column in columns.items())
         )
         if within:

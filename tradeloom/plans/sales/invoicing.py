@@ -22,6 +22,7 @@ def invoice_history_windows(spark: SparkSession, data_dir: str) -> DataFrame:
     valued = invoices(read_table(spark, data_dir, "trade_lines")).withColumn("gross", or_zero("gross"))
     distributor, in_turn = ["distributor_id"], F.struct("row_no", "gross")
     history = OrderedRows.of(valued, ["distributor_id", "invoice_date", "doc_no"]).with_windows(
+        groups_lead_order=True,
         previous_gross=Neighbour("gross", -1, distributor),
         second_next_gross=Neighbour("gross", 2, distributor),
         first=GroupAggregate(F.min, in_turn, distributor),
