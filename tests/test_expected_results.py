@@ -57,6 +57,7 @@ def test_with_masters_that_are_too_large_to_broadcast(spark, awkward_dir, job):
         "append_with_identity",
         "apply_sales_to_stock",
         "archive_sales_by_year",
+        "gross_vs_list",
         "invoice_history_windows",
         "lines_above_average",
         "payroll_grouping_sets",

@@ -3,7 +3,8 @@
 import csv
 import re
 from datetime import date, datetime
-from decimal import Decimal
+from decimal import Decimal, localcontext
+from itertools import combinations_with_replacement
 from pathlib import Path
 from urllib.parse import urlparse
 
@@ -11,10 +12,11 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
-from tests.builders import sale
+from tests.builders import distributor, sale, sku
 from tests.support import (
     NO_BROADCAST,
     NO_COALESCING,
+    UNUSUAL_SESSION,
     assert_matches_sql,
     plan_of,
     rows_of,
@@ -24,8 +26,10 @@ from tests.support import (
 )
 from tradeloom.expected import expected_sql
 from tradeloom.jobs import JOBS
-from tradeloom.plans.periods import BusinessMonth
-from tradeloom.plans.sales import documents, invoicing, promotions, salvage
+from tradeloom.plans.periods import BusinessMonth, with_calendar
+from tradeloom.plans.sales import documents, invoicing, promotions, revenue, salvage
+from tradeloom.plans.trade import DISCOUNTS, money_total, of_kind
+from tradeloom.sources.tables import read_tables
 
 
 @pytest.mark.parametrize(
@@ -82,6 +86,57 @@ def test_invoice_history_shuffles_no_summaries_of_groups_inside_a_block(spark, t
     assert len(lines) <= shuffled(history, "shuffleRecordsWritten") < 1.5 * len(lines)
 
 
+def test_gross_vs_list_shuffles_less_than_plain_decimal_sums(spark, sample_dir):
+    lines, calendar = read_tables(spark, sample_dir, "trade_lines", "business_calendar")
+    amounts = map(F.expr, ["list_price * qty", "gross", "gross - list_price * qty", *DISCOUNTS])
+    plain = (
+        with_calendar(of_kind(lines, "sale"), calendar)
+        .groupBy("biz_year", "biz_month", "distributor_id", "sku_id")
+        .agg(F.sum("qty"), *map(money_total, amounts))
+    )
+    assert 0 < shuffled(revenue.gross_vs_list(spark, sample_dir)) < 0.8 * shuffled(plain)
+
+
+def test_gross_vs_list_does_not_shuffle_product_names_with_its_totals(spark, awkward_dir):
+    with settings(spark, NO_BROADCAST):
+        plan = plan_of(revenue.gross_vs_list(spark, awkward_dir), "formatted")
+    moved = [columns for columns in re.findall(r"\) Exchange\nInput (.*)", plan) if "biz_month" in columns]
+    assert moved
+    assert not any("sku_name" in columns for columns in moved)
+
+
+@pytest.mark.parametrize("session", [{}, UNUSUAL_SESSION])
+def test_gross_vs_list_is_exact_for_amounts_of_any_size(spark, tmp_path, session):
+    sizes = [Decimal(size) for size in ("0.01", "999999.99", "1000000.00", "1234567.89", "9999999999999999.99")]
+    pairs = combinations_with_replacement([None, Decimal(0), *sizes, *(-size for size in sizes)], 2)
+    groups = [(pair, qty) for pair in pairs for qty in (None, 1, 2, -(10**18))]
+    lines, expected = [], []
+    for sku_id, (pair, qty) in enumerate(groups):
+        for amount in pair:
+            lines.append(sale(sku_id=sku_id, qty=qty, **dict.fromkeys(["list_price", "gross", *DISCOUNTS], amount)))
+        total = None if pair == (None, None) else sum(amount or 0 for amount in pair)
+        with localcontext(prec=38):
+            against_list = (None, None) if None in (total, qty) else (total * qty, total - total * qty)
+        expected.append((sku_id, *against_list, *[total] * 5))
+    with settings(spark, session):
+        found = revenue.gross_vs_list(spark, write_tables(tmp_path, trade_lines=lines))
+        assert rows_of(found, "sku_id", "list_value", "gross_minus_list", "gross", *DISCOUNTS) == expected
+
+
+def test_gross_vs_list_keeps_null_keys_and_repeated_rows(spark, tmp_path):
+    data_dir = write_tables(
+        tmp_path,
+        trade_lines=[*[sale()] * 2, sale(distributor_id=None), sale(sku_id=None, gross=None), sale(None)],
+        distributors=[*[distributor(distributor_name="North")] * 2, distributor(None, distributor_name="No id")],
+        skus=[sku(sku_name="Soap"), sku(None, sku_name="No id")],
+    )
+    assert rows_of(revenue.gross_vs_list(spark, data_dir), "distributor_name", "sku_name", "gross") == [
+        (None, "Soap", 10),
+        *[("North", None, None)] * 2,
+        *[("North", "Soap", 20)] * 2,
+    ]
+
+
 def test_extracting_one_month_of_payouts_keeps_the_others(spark, tmp_path, store, store_dir):
     def paying(amount):
         starts = (datetime(2019, 10, 26, 23, 59), datetime(2019, 10, 27))

@@ -11,7 +11,15 @@ from tradeloom.functions.columns import first_that_applies, or_zero
 from tradeloom.functions.dates import on_days
 from tradeloom.operators.joins import lookup
 from tradeloom.plans.periods import BusinessMonth, with_calendar
-from tradeloom.plans.trade import DISCOUNTS, RETAILER_KEY, STANDARD_INVOICE, money_total, net_valued_lines, of_kind
+from tradeloom.plans.trade import (
+    DISCOUNTS,
+    RETAILER_KEY,
+    STANDARD_INVOICE,
+    money_total,
+    net_valued_lines,
+    of_kind,
+    split_money_totals,
+)
 from tradeloom.session import run_together
 from tradeloom.sources.schemas import MONEY_TOTAL
 from tradeloom.sources.scratch import stage_temp_table
@@ -52,15 +60,16 @@ def gross_vs_list(spark: SparkSession, data_dir: str, *, month: BusinessMonth |
     list_value = F.col("list_price") * F.col("qty")
     amounts = {"list_value": list_value, "gross": "gross", "gross_minus_list": F.col("gross") - list_value}
     amounts |= {discount: discount for discount in DISCOUNTS}
+    parts, whole_amounts = split_money_totals(amounts, wide=["list_value", "gross_minus_list"])
     totals = (
         with_calendar(of_kind(trade_lines, "sale"), calendar, month=month)
         .groupBy(*_MONTHLY_KEY)
-        .agg(F.sum("qty").alias("qty"), *(money_total(amount).alias(name) for name, amount in amounts.items()))
+        .agg(F.sum("qty").alias("qty"), *parts)
+        .join(distributors.select("distributor_id", "distributor_name"), "distributor_id", "left")
     )
-    named = lookup(totals, skus.select("sku_id", "sku_name"), "sku_id", hot_in=trade_lines).join(
-        distributors.select("distributor_id", "distributor_name"), "distributor_id", "left"
-    )
-    return named.select(*_MONTHLY_KEY, "distributor_name", "sku_name", "qty", *amounts)
+    # That join shuffles the totals again if the distributors are many, so whatever widens the rows comes after it.
+    named = lookup(totals, skus.select("sku_id", "sku_name"), "sku_id", hot_in=trade_lines)
+    return named.select(*_MONTHLY_KEY, "distributor_name", "sku_name", "qty", *whole_amounts)
 
 
 def sell_in_vs_sell_out(spark: SparkSession, data_dir: str) -> DataFrame:

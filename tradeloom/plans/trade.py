@@ -1,10 +1,13 @@
 """What the document lines that distributors upload mean. A line that was sent twice counts twice."""
 
+from collections.abc import Collection, Mapping
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tradeloom.functions.columns import ColumnOrName
-from tradeloom.sources.schemas import MONEY_TOTAL
+from tradeloom.functions.columns import ColumnOrName, as_column
+from tradeloom.functions.numbers import int_div
+from tradeloom.sources.schemas import MONEY, MONEY_TOTAL
 
 DISCOUNTS = ("scheme_disc", "special_disc", "db_disc", "cash_disc")
 
@@ -16,6 +19,10 @@ RETAILER_KEY = ["distributor_id", "retailer_code"]
 INVOICE_KEY = ["distributor_id", "doc_no"]
 STOCK_KEY = ["distributor_id", "sku_id"]
 
+# The longest decimal that Spark sums as a bigint. It holds any amount below a million.
+_SHORT_MONEY = "decimal(8,2)"
+_MILLION = 1_000_000
+
 
 def of_kind(rows: DataFrame, *kinds: str) -> DataFrame:
     """The rows of some of the source tables that are stacked under a ``kind`` column."""
@@ -27,6 +34,33 @@ def money_total(amount: ColumnOrName) -> Column:
     return F.sum(amount).cast(MONEY_TOTAL)
 
 
+def split_money_totals(
+    amounts: Mapping[str, ColumnOrName], *, wide: Collection[str]
+) -> tuple[list[Column], list[Column]]:
+    """Aggregates that total each amount in two parts, and the columns that add those up again, exactly.
+
+    Spark keeps the sum of a long decimal in 32 bytes that compress badly. The part below a million takes 8 and the
+    part above compresses well, so the two are smaller to shuffle. Amounts are ``MONEY``, whose whole millions fit a
+    bigint, unless they are named in ``wide``: those are ``MONEY_TOTAL``, and go whole to one part or the other.
+    """
+    low_sums, high_sums, totals = [], [], []
+    for name, value in amounts.items():
+        amount, low, high = as_column(value), F.col(f"{name}_low"), F.col(f"{name}_high")
+        if name in wide:
+            short = amount.try_cast(_SHORT_MONEY)
+            high_sum = money_total(F.when(short.isNull(), amount))
+        else:
+            millions = int_div(amount.cast("bigint"), _MILLION)
+            short = (amount - millions * _MILLION).cast(_SHORT_MONEY)
+            high_sum = money_total(millions).cast("bigint")
+            high = high.cast(MONEY_TOTAL) * _MILLION
+        low_sums.append(money_total(short).cast(MONEY).alias(f"{name}_low"))
+        high_sums.append(high_sum.alias(f"{name}_high"))
+        totals.append(F.coalesce(low + high, low, high).cast(MONEY_TOTAL).alias(name))
+    # Side by side, high parts that are zero compress as one run.
+    return low_sums + high_sums, totals
+
+
 def invoices(trade_lines: DataFrame) -> DataFrame:
     """One row per sales invoice, with its earliest date and its gross value."""
     return (
